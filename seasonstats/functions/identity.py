@@ -1,0 +1,12 @@
+"""Document ids."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def document_id(data_type: str, *parts: str) -> Column:
+    """The named columns, then the data type, joined by "_".
+
+    Null parts are skipped, dates read yyyy-MM-dd, and text is left as it is.
+    """
+    return F.concat_ws("_", *parts, F.lit(data_type))

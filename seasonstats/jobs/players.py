@@ -1,0 +1,132 @@
+"""The batter and pitcher jobs: season, daily and situation documents, then the player index."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seasonstats.functions.aggregates import row_count
+from seasonstats.jobs.publishing import Stage, publish_stages
+from seasonstats.plans import batter, pitcher, result_sets
+from seasonstats.plans.documents import player_index
+from seasonstats.plans.games import played_in
+from seasonstats.sinks.store import DocumentStore, Publication
+from seasonstats.sources.records import Records
+from seasonstats.sources.roster import on_roster
+from seasonstats.sources.schemas import (
+    BATTER_ROSTER,
+    BATTERS,
+    CURRENT_SEASON,
+    FIELDING,
+    PITCHERS,
+    PLAYER_SEASON,
+    TEAM_YEARLY,
+    Side,
+)
+from seasonstats.workspace import materialize
+
+MODES = ("entire", "current")
+
+
+@dataclass(frozen=True)
+class PlayerRecords:
+    """The rows that one side's documents are built from."""
+
+    sheets: DataFrame
+    games: DataFrame
+    splits: DataFrame
+
+
+def entire_history(records: Records, side: Side) -> PlayerRecords:
+    return PlayerRecords(*records.read_all(side.sheets, side.games, side.splits))
+
+
+def current_batters(records: Records, season: int, sheets_by_path: bool = True) -> PlayerRecords:
+    """One season's batter records, with games and splits limited to the roster.
+
+    Sheets are chosen by the season's number in the path they came in. That also takes older
+    seasons refetched this year, whose documents are then rebuilt without their games. Turn
+    ``sheets_by_path`` off to choose by the ``season`` column and leave those documents alone.
+    """
+    everything = entire_history(records, BATTERS)
+    roster = records.read(BATTER_ROSTER)
+    of_season = F.col("season") == season
+    named_in_path = F.col("source_file").contains(str(season))
+    return PlayerRecords(
+        sheets=everything.sheets.where(named_in_path if sheets_by_path else of_season),
+        games=on_roster(everything.games.where(played_in(season)), roster),
+        splits=on_roster(everything.splits.where(of_season), roster),
+    )
+
+
+def batter_sets(records: Records, batters: PlayerRecords) -> tuple[Stage, Stage]:
+    """The batters' own result sets and their index, which share one roll-up of the game log."""
+    clubs, fielding = records.read(TEAM_YEARLY), records.read(FIELDING)
+    seasons = materialize(batter.season_documents(batters.sheets, batters.games, clubs))
+    own = {
+        result_sets.BATTER_SEASONS: seasons,
+        result_sets.BATTER_DAYS: batter.daily_documents(batters.games),
+        result_sets.BATTER_SPLITS: batter.split_documents(batters.splits),
+    }
+    index = result_sets.BATTER_INDEX
+    return own, {index: player_index(seasons, batters.games, fielding, index)}
+
+
+def pitcher_sets(records: Records, pitchers: PlayerRecords) -> tuple[Stage, Stage]:
+    """The pitchers' own result sets and their index, which share one roll-up of the game log."""
+    clubs, fielding = records.read(TEAM_YEARLY), records.read(FIELDING)
+    seasons = materialize(pitcher.season_documents(pitchers.sheets, pitchers.games, clubs))
+    own = {
+        result_sets.PITCHER_SEASONS: seasons,
+        result_sets.PITCHER_DAYS: pitcher.daily_documents(pitchers.games),
+        result_sets.PITCHER_SPLITS: pitcher.split_documents(pitchers.splits),
+    }
+    index = result_sets.PITCHER_INDEX
+    return own, {index: player_index(seasons, pitchers.games, fielding, index)}
+
+
+def run_batter_job(
+    spark: SparkSession,
+    data_root: str,
+    store_root: str | None = None,
+    mode: str = "entire",
+    season: int = CURRENT_SEASON,
+    sheets_by_path: bool = True,
+) -> list[Publication]:
+    """Publish the batters' documents of all history ("entire") or of one season ("current")."""
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
+    records = Records(spark, data_root)
+    if mode == "entire":
+        batters = entire_history(records, BATTERS)
+    else:
+        batters = current_batters(records, season, sheets_by_path)
+    return publish_stages(DocumentStore(spark, store_root), batter_sets(records, batters))
+
+
+def run_pitcher_job(
+    spark: SparkSession, data_root: str, store_root: str | None = None
+) -> list[Publication]:
+    """Publish the pitchers' documents of all history."""
+    records = Records(spark, data_root)
+    stages = pitcher_sets(records, entire_history(records, PITCHERS))
+    return publish_stages(DocumentStore(spark, store_root), stages)
+
+
+def batter_current_season_job(
+    spark: SparkSession, data_root: str, store_root: str | None = None, season: int = CURRENT_SEASON
+) -> DataFrame:
+    """Run the batter job for one season and list the season documents that the store then holds.
+
+    Each comes with its main figures and its number of daily and situation documents.
+    """
+    store = DocumentStore(spark, store_root)
+    run_batter_job(spark, data_root, store.root, "current", season)
+    overview = store.read(result_sets.BATTER_SEASONS).select(
+        *PLAYER_SEASON, "player_name", "team", "g", "pa", "ab", "h", "hr", "avg", "is_regulated"
+    )
+    counted = {"daily_docs": result_sets.BATTER_DAYS, "situation_docs": result_sets.BATTER_SPLITS}
+    for name, result_set in counted.items():
+        counts = store.read(result_set).groupBy(*PLAYER_SEASON).agg(row_count(name))
+        overview = overview.join(counts, list(PLAYER_SEASON), "left")
+    return overview.fillna(0, subset=list(counted))

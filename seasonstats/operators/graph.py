@@ -1,0 +1,111 @@
+"""Graph algorithms as joins and aggregates.
+
+A node's links are never gathered in one place: sums combine on the map side, and joins on a node
+go through ``join_lookup``, which splits a hub. Loops write their state to the shared folder, so
+lineage stays short and a lost executor costs little.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seasonstats.operators.joins import join_lookup
+from seasonstats.operators.unions import stack
+from seasonstats.workspace import materialize
+
+
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, save_every: int = 5
+) -> DataFrame:
+    """Apply ``step`` repeatedly. Steps between two saves share the shuffles of their fixed inputs."""
+    for done in range(times):
+        if done and done % save_every == 0:
+            state = materialize(state)
+        state = step(state)
+    return state
+
+
+def _choose_leaders(links: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """For each node, the one with the least hash among itself and its neighbours."""
+    a, b = F.col("a"), F.col("b")
+    first_of_link = F.when(F.xxhash64(F.lit(seed), a) <= F.xxhash64(F.lit(seed), b), a).otherwise(b)
+    ends = links.select(*by, F.explode(F.array(a, b)).alias("node"), first_of_link.alias("leader"))
+    least = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+    return ends.groupBy(*by, "node").agg(least.alias("leader"))
+
+
+def _contract(links: DataFrame, leaders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The links that remain between different leaders."""
+    for end in ("a", "b"):
+        led = join_lookup(links, leaders.withColumnRenamed("node", end), [*by, end])
+        links = led.withColumn(end, F.col("leader")).drop("leader")
+    ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return links.where("a != b").select(*by, *ordered).distinct()
+
+
+def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` of the undirected links ``a``-``b`` with a ``leader`` that its component shares.
+
+    Every ``by`` group is a graph of its own. This is randomised contraction (Boegeholz, Brand and
+    Todor, 2020): each pass merges nodes into a neighbour chosen by a fresh hash, and the graph
+    shrinks by a constant factor whatever its shape. So a chain of n links takes about log n
+    passes, and the loop ends only when no link is left.
+    """
+    passes = []
+    while not passes or not links.isEmpty():
+        passes.append(materialize(_choose_leaders(links, by, seed=len(passes))))
+        links = materialize(_contract(links, passes[-1], by))
+    final = passes.pop()
+    for leaders in reversed(passes):
+        onward = final.select(*by, F.col("node").alias("leader"), F.col("leader").alias("final"))
+        final = join_lookup(leaders, onward, [*by, "leader"]).select(
+            *by, "node", F.coalesce("final", "leader").alias("leader")
+        )
+    return final
+
+
+def _score_flows(links: DataFrame, damping: float) -> DataFrame:
+    """PageRank as flows: a target receives ``share`` of its source's score plus a ``fixed`` amount.
+
+    Nodes without outgoing weight give to everyone. They do so through one extra node, the null
+    one, which receives whatever they receive and so always holds the sum of their scores.
+    """
+    weights = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    ends = stack([weights.drop("target"), weights.select(F.col("target").alias("source"))])
+    nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("given")).fillna(0))
+    along_links = join_lookup(weights.where("weight > 0"), nodes, ["source"]).select(
+        "source",
+        "target",
+        (damping * F.col("weight") / F.col("given")).alias("share"),
+        F.lit(0.0).alias("fixed"),
+    )
+    to_everyone = nodes.select(
+        F.col("source").alias("target"),
+        F.lit(damping / max(nodes.count(), 1)).alias("share"),
+        F.lit(1 - damping).alias("fixed"),
+    )
+    flows = stack([along_links, to_everyone])
+    dead_ends = nodes.where("given = 0").withColumnRenamed("source", "target")
+    receivers = F.when(F.isnull("given"), F.array("target")).otherwise(F.array("target", F.lit(None)))
+    return join_lookup(flows, dead_ends, ["target"]).select(
+        "source", F.explode(receivers).alias("target"), "share", "fixed"
+    )
+
+
+def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Each ``node`` with its ``score``, from links with a ``source``, ``target`` and ``weight``.
+
+    Scores start at 1 and keep that mean. Each iteration is one join and one aggregate.
+    """
+    flows = materialize(_score_flows(links, damping))
+    receiver = F.col("target").alias("source")
+
+    def pass_on(scores: DataFrame) -> DataFrame:
+        received = F.col("share") * F.coalesce("score", F.lit(0.0)) + F.col("fixed")
+        sent = join_lookup(flows, scores, ["source"])
+        return sent.groupBy(receiver).agg(F.sum(received).alias("score"))
+
+    start = flows.where("source IS NULL").groupBy(receiver).agg(F.sum(F.lit(1.0)).alias("score"))
+    scores = iterate(start, pass_on, iterations)
+    return scores.where("source IS NOT NULL").withColumnRenamed("source", "node")

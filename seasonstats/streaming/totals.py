@@ -1,0 +1,159 @@
+"""Running totals of the game logs. A batch costs what it holds, however long the history is."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seasonstats.files import join_path
+from seasonstats.functions.aggregates import closing_value, decision_counts, row_count, sums, totals
+from seasonstats.functions.innings import outs
+from seasonstats.functions.rates import batting_average
+from seasonstats.operators.unions import stack
+from seasonstats.plans.games import dated, days_to_land, season_totals, with_outs
+from seasonstats.plans.sheets import qualifying_marks
+from seasonstats.sinks.table import RETIRED
+from seasonstats.sources.schemas import (
+    BATTER_DAILY,
+    BATTER_YEARLY,
+    PITCHER_DAILY,
+    PLAYER_SEASON,
+    TEAM_YEARLY,
+)
+from seasonstats.streaming.runner import CATCH_UP, Pace, StreamJob, first_deliveries, updates_into
+from seasonstats.workspace import materialize
+
+OVERDUE_AFTER_DAYS = 14
+
+WORKLOAD_DAYS = 7
+WORKLOAD_OUTINGS = 4
+WORKLOAD_OUTS = 45
+
+
+def stream_pitcher_season_totals(
+    spark: SparkSession, data_root: str, folder: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep each pitcher's season totals, decisions and last printed ERA in ``season_totals``."""
+    job = StreamJob(spark, data_root, folder, pace)
+    games = dated(with_outs(job.read(PITCHER_DAILY)))
+    seasons = games.groupBy(*PLAYER_SEASON).agg(
+        row_count("g"),
+        *totals("outs", "h", "bb", "so", "er"),
+        *decision_counts(),
+        F.max("game_date").alias("last_game"),
+        closing_value("season_era").alias("era"),
+    )
+    table = job.table("season_totals", PLAYER_SEASON)
+    job.run(season_totals=updates_into(seasons, table))
+    return table.read()
+
+
+def stream_qualified_batters(
+    spark: SparkSession, data_root: str, folder: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the batters who have the plate appearances to qualify in ``qualified_batters``.
+
+    The sheets are read when the job starts. A batter is judged by them whenever a game lands, and
+    leaves the list again if that puts them short.
+    """
+    job = StreamJob(spark, data_root, folder, pace)
+    marks = materialize(qualifying_marks(*job.records.read_all(BATTER_YEARLY, TEAM_YEARLY)))
+    seasons = season_totals(job.read(BATTER_DAILY), "pa", "ab", "h")
+    judged = seasons.join(marks, list(PLAYER_SEASON)).select(
+        *marks.columns,
+        "pa",
+        batting_average().alias("avg"),
+        (F.col("pa") < F.col("needed")).alias(RETIRED),
+    )
+    table = job.table("qualified_batters", PLAYER_SEASON)
+    job.run(qualified_batters=updates_into(judged, table))
+    return table.read()
+
+
+def stream_weekly_batting(
+    spark: SparkSession, data_root: str, folder: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep each batter's Monday-to-Sunday lines in ``weekly_batting``, counting no line twice.
+
+    Lines without a date, or that landed more than 14 days after their game, go to the plain
+    Parquet table ``set_aside`` instead. A line's own columns decide this, not the stream's clock.
+    """
+    job = StreamJob(spark, data_root, folder, pace)
+    games = job.read(BATTER_DAILY)
+    in_time = (days_to_land() <= OVERDUE_AFTER_DAYS).eqNullSafe(True)
+    counts = ("pa", "ab", "h", "hr")
+    weeks = (
+        first_deliveries(games.where(in_time), *counts)
+        .groupBy("player_id", F.trunc("game_date", "week").alias("week_start"))
+        .agg(row_count("g"), *totals(*counts))
+        .withColumn("avg", batting_average())
+    )
+    reason = F.when(F.isnull("game_date"), "undated").otherwise("overdue")
+    set_aside = games.where(~in_time).withColumn("reason", reason).writeStream.format("parquet")
+    table = job.table("weekly_batting", ["player_id", "week_start"])
+    job.run(
+        weekly_batting=updates_into(weeks, table),
+        set_aside=set_aside.option("path", join_path(job.folder, "set_aside")),
+    )
+    return table.read()
+
+
+def stream_pitcher_workload_alerts(
+    spark: SparkSession, data_root: str, folder: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep an alert in ``workload_alerts`` for any seven days with too many outings or outs.
+
+    Every calendar day ends such a period, with or without a game.
+    """
+    job = StreamJob(spark, data_root, folder, pace)
+    lines = first_deliveries(job.read(PITCHER_DAILY), outs().alias("outs"))
+    period_ends = F.array(*(F.date_add("game_date", days) for days in range(WORKLOAD_DAYS)))
+    periods = (
+        lines.withColumn("period_end", F.explode(period_ends))
+        .groupBy("player_id", "period_end")
+        .agg(row_count("g"), *totals("outs"), F.sum(F.greatest("outs", F.lit(0))).alias("peak"))
+    )
+    many_outings, many_outs = F.col("g") >= WORKLOAD_OUTINGS, F.col("outs") >= WORKLOAD_OUTS
+    reason = F.when(many_outings & many_outs, "both").when(many_outings, "outings")
+    # A line with negative innings can undo an alert. Only a period whose other lines reach the
+    # limit can have raised one, so only such periods are ever withdrawn.
+    alerts = (
+        periods.where(many_outings | (F.col("peak") >= WORKLOAD_OUTS))
+        .drop("peak")
+        .withColumn("reason", reason.when(many_outs, "outs"))
+        .withColumn(RETIRED, F.isnull("reason"))
+    )
+    table = job.table("workload_alerts", ["player_id", "period_end"])
+    job.run(workload_alerts=updates_into(alerts, table))
+    return table.read()
+
+
+def _faced(games: DataFrame, rows: str, runs: str, hits: str) -> DataFrame:
+    lines = first_deliveries(games.where("opponent IS NOT NULL"), "opponent", "r", "h").fillna(0)
+    return lines.select("opponent", "game_date", F.lit(1), "r", "h").toDF(
+        "club", "game_date", rows, runs, hits
+    )
+
+
+def stream_club_day_scores(
+    spark: SparkSession, data_root: str, folder: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the runs and hits that each club scored and conceded on each day in ``club_days``.
+
+    Pitchers who faced a club show what it scored, and batters what it conceded. The two streams
+    are added up together instead of being joined, so neither has to wait for the other.
+    """
+    job = StreamJob(spark, data_root, folder, pace)
+    scored = _faced(job.read(PITCHER_DAILY), "pitcher_rows", "runs_for", "hits_for")
+    conceded = _faced(job.read(BATTER_DAILY), "batter_rows", "runs_against", "hits_against")
+    days = (
+        stack([scored, conceded])
+        .groupBy("club", "game_date")
+        .agg(
+            *totals("pitcher_rows"),
+            *sums("runs_for", "hits_for"),
+            *totals("batter_rows"),
+            *sums("runs_against", "hits_against"),
+        )
+    )
+    table = job.table("club_days", ["club", "game_date"])
+    job.run(club_days=updates_into(days, table))
+    return table.read()
