@@ -120,6 +120,5 @@ def matchup_strikeout_model(
         chance = F.lit(DEFAULT_STRIKEOUT_CHANCE)
     else:
         chance = from_log_odds(log_odds(F.lit(base_rate)) + F.col("shift"))
-    return scored.select(*roles, "pa", "so").withColumns(
-        {"base_rate": F.lit(base_rate).cast("double"), "so_chance": chance}
-    )
+    base = F.lit(base_rate).cast("double")
+    return scored.select(*roles, "pa", "so", base.alias("base_rate"), chance.alias("so_chance"))

@@ -45,6 +45,7 @@ VALUES = {
     "res": ["승", "패", "세", "홀", "무", "", " 승", decomposed("승")],
     "throwing": ["우투", "좌투", ""],
     "hitting": ["우타", "좌타", "양타"],
+    "note": ["", "rain delay", "\U0001f327 " * 40],
     "ip": [0.0, 1 / 3, 2 / 3, 1.0, 0.5, 5.1, 5.2, 5.6666, 7 + 1 / 3, 9.0, 0.0005, -1 / 3, -5.1],
     "season_avg": [0.0, 0.25, 0.333, 0.3335, 0.5, 0.667, 1.0, -0.1],
     "season_era": [0.0, 2.25, 3.0, 4.5, 54.0, -1.0],
