@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonstats.functions.aggregates import row_count
-from seasonstats.operators.unions import stack
+from seasonstats.functions.aggregates import latest_where, row_count
+from seasonstats.operators.frames import labelled, stack
 from seasonstats.plans import result_sets
 from seasonstats.plans.games import dated, with_season
-from seasonstats.plans.sheets import latest_where, with_club
+from seasonstats.plans.sheets import with_club
 from seasonstats.sinks.store import ResultSet
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import (
@@ -26,7 +26,7 @@ def _shared_ids(label: str, rows: DataFrame, result_set: ResultSet, *further: st
     shared = records.groupBy(*result_set.id_parts).agg(row_count("records")).where("records > 1")
     if "season" not in shared.columns:
         shared = with_season(shared)
-    return shared.select(F.lit(label).alias("result_set"), result_set.id(), "season", "records")
+    return labelled(shared.select(result_set.id(), "season", "records"), result_set=label)
 
 
 def document_id_collisions(spark: SparkSession, data_root: str) -> DataFrame:
@@ -63,7 +63,7 @@ def _coverage_gaps(records: Records, side: Side) -> DataFrame:
         main_missing.alias("no_main_sheet"),
         F.array_max(F.array(*sheet_missing.values())).alias("no_other_sheet"),
         (F.count("game") == 0).alias("no_games"),
-        latest_where("team", sheet == side.main_sheet).alias("team"),
+        latest_where("team", f"sheet = '{side.main_sheet}'").alias("team"),
     )
     gaps = ["no_main_sheet", "no_other_sheet", "no_games", "no_team_games"]
     return (

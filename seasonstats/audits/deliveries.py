@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import row_count
+from seasonstats.operators.frames import stack
 from seasonstats.operators.joins import join_lookup
 from seasonstats.operators.ordered import with_previous
-from seasonstats.operators.unions import stack
 from seasonstats.plans.games import dated, days_to_land
 from seasonstats.sources.records import Records
 from seasonstats.sources.roster import listed_entries

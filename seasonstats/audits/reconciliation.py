@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from seasonstats.functions import innings
 from seasonstats.functions.aggregates import row_count, totals
-from seasonstats.functions.rates import ratio
 from seasonstats.functions.situations import BATTER_FAMILIES, situation_family
 from seasonstats.plans.games import dated, distinct_lines, season_totals
 from seasonstats.sources.records import Records
@@ -27,16 +26,17 @@ def innings_drift_audit(spark: SparkSession, data_root: str) -> DataFrame:
     some lines write thirds as .1 and .2.
     """
     games = dated(Records(spark, data_root).read(PITCHER_DAILY)).where("ip IS NOT NULL")
-    exact = F.col("exact")
-    return (
+    seasons = (
         games.withColumn("exact", innings.exact_innings())
         .groupBy(*PLAYER_SEASON)
         .agg(
-            innings.snapped_outs(F.sum(exact)).alias("rule_outs"),
-            F.sum(innings.recorded_outs(exact)).alias("true_outs"),
-            F.count_if(innings.in_scorebook_notation(exact)).alias("scorebook_rows"),
+            F.sum("exact").alias("summed"),
+            F.sum(innings.recorded_outs("exact")).alias("true_outs"),
+            F.count_if(innings.in_scorebook_notation("exact")).alias("scorebook_rows"),
         )
-        .withColumn("drift", F.col("rule_outs") - F.col("true_outs"))
+    )
+    return seasons.withColumn("rule_outs", innings.snapped_outs("summed")).selectExpr(
+        *PLAYER_SEASON, "rule_outs", "true_outs", "scorebook_rows", "rule_outs - true_outs AS drift"
     )
 
 
@@ -56,7 +56,7 @@ def season_avg_reconciliation(spark: SparkSession, data_root: str) -> DataFrame:
     at_bats, hits = (F.sum(name).over(so_far) for name in ("ab", "h"))
     gap = F.least(*(F.abs(F.col(edge) - F.col("true_avg")) for edge in ("low", "high")))
     days = (
-        bands.withColumn("true_avg", F.when(at_bats > 0, ratio(hits, at_bats)))
+        bands.withColumn("true_avg", F.when(at_bats > 0, hits / at_bats))
         .groupBy(*PLAYER_SEASON, "game_date", "true_avg")
         .agg((F.min(gap) > AVERAGE_TOLERANCE).alias("bad"))
     )

@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of parts in the absolute form of ``path``."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).depth()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``, sorted."""
     filesystem, location = _resolve(spark, path)

@@ -8,29 +8,34 @@ DECISIONS = {"w": "승", "l": "패", "sv": "세", "hld": "홀"}
 
 
 def row_count(name: str) -> Column:
-    return F.count("*").alias(name)
+    return F.expr(f"count(*) AS {name}")
 
 
 def sums(*names: str) -> list[Column]:
-    """Sums that skip nulls and stay null when there is nothing to add."""
-    return [F.sum(name).alias(name) for name in names]
+    """Sums under their columns' own names. They skip nulls and are null with nothing to add."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def totals(*names: str) -> list[Column]:
-    """Sums in which null counts as 0."""
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    """Sums under their columns' own names, in which null counts as 0."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
-def pooled(numerator: Column | str, denominator: Column | str) -> Column:
-    """A group's rate from its sums, which weighs each row by its denominator."""
-    return F.try_divide(F.sum(numerator), F.sum(denominator))
+def pooled(numerator: str, denominator: str) -> Column:
+    """A group's rate from the sums of two SQL terms, which weighs each row by its denominator."""
+    return F.expr(f"try_divide(sum({numerator}), sum({denominator}))")
 
 
 def decision_counts() -> list[Column]:
     """``w``, ``l``, ``sv`` and ``hld``; only an exact spelling in ``res`` counts."""
-    return [F.count_if(F.col("res") == text).alias(name) for name, text in DECISIONS.items()]
+    return [F.expr(f"count_if(res = '{text}') AS {name}") for name, text in DECISIONS.items()]
 
 
 def closing_value(name: str, date: str = "game_date") -> Column:
     """A running figure as of the last date; the greatest if that date has several."""
-    return F.max(F.struct(date, name))[name]
+    return F.expr(f"max(struct({date}, {name})).{name}")
+
+
+def latest_where(name: str, condition: str) -> Column:
+    """The column on the last row to land among those that meet a SQL condition."""
+    return F.expr(f"max_by(`{name}`, loaded_at) FILTER (WHERE {condition})")

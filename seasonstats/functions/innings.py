@@ -1,49 +1,42 @@
-"""Innings pitched, which are recorded in thirds."""
-
-from decimal import Decimal
+"""Innings pitched, which the game log records in thirds and the documents publish rounded."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # From these fractions on, a sum of rounded innings stands for one, two and three more outs.
-OUT_THRESHOLDS = (Decimal("0.3"), Decimal("0.6"), Decimal("0.9"))
-
-# Scorebooks write one and two outs as these fractions of an inning.
-SCOREBOOK_FRACTIONS = (Decimal("0.1"), Decimal("0.2"))
+OUT_THRESHOLDS = ("0.3", "0.6", "0.9")
 
 
 def outs() -> Column:
     """The outs that a line's ``ip`` stands for."""
-    return F.round(3 * F.col("ip")).cast("bigint")
+    return F.expr("bigint(round(3 * ip))")
 
 
 def exact_innings() -> Column:
     """``ip`` rounded to three places, as a decimal whose sum doesn't depend on row order."""
-    return F.col("ip").cast("decimal(18,3)")
-
-
-def _fraction(innings: Column) -> Column:
-    return innings - F.floor(innings)
+    return F.expr("cast(ip AS decimal(18, 3))")
 
 
-def snapped_outs(summed_innings: Column) -> Column:
-    """A sum of rounded innings, such as 0.999 or 7.334, snapped back to whole outs."""
-    extra = sum((_fraction(summed_innings) >= limit).cast("int") for limit in OUT_THRESHOLDS)
-    return 3 * F.floor(summed_innings).cast("bigint") + extra
+def snapped_outs(summed: str) -> Column:
+    """A column of summed exact innings, such as 0.999 or 7.334, snapped back to whole outs."""
+    extra = " + ".join(f"int({summed} - floor({summed}) >= {limit})" for limit in OUT_THRESHOLDS)
+    return F.expr(f"3 * bigint(floor({summed})) + {extra}")
 
 
-def published_innings(whole_outs: Column) -> Column:
-    """Outs as published innings: a whole number plus 0, 0.333 or 0.667."""
+def published_innings(summed: str) -> Column:
+    """A column of summed exact innings as published: a whole number plus 0, 0.333 or 0.667."""
+    whole_outs = snapped_outs(summed)
     return F.floor(whole_outs / 3) + F.round(F.pmod(whole_outs, 3) / 3, 3)
 
 
-def in_scorebook_notation(innings: Column) -> Column:
-    """Whether exact innings are written like 5.1 or 5.2 rather than 5.333 or 5.667."""
-    return _fraction(innings).isin(*SCOREBOOK_FRACTIONS)
+def in_scorebook_notation(exact: str) -> Column:
+    """Whether a column of exact innings reads like 5.1 or 5.2 rather than 5.333 or 5.667."""
+    return F.expr(f"{exact} - floor({exact}) IN (0.1, 0.2)")
 
 
-def recorded_outs(innings: Column) -> Column:
-    """The outs that exact innings stand for, in either notation."""
-    from_scorebook = 3 * F.floor(innings) + 10 * _fraction(innings)
-    either = F.when(in_scorebook_notation(innings), from_scorebook).otherwise(F.round(3 * innings))
+def recorded_outs(exact: str) -> Column:
+    """The outs that a column of exact innings stands for, in either notation."""
+    from_scorebook = F.expr(f"3 * floor({exact}) + 10 * ({exact} - floor({exact}))")
+    from_thirds = F.expr(f"round(3 * {exact})")
+    either = F.when(in_scorebook_notation(exact), from_scorebook).otherwise(from_thirds)
     return either.cast("bigint")

@@ -14,37 +14,25 @@ QUALIFYING_PA_PER_GAME = 3.1
 # Plate appearances in a season from which a batter counts as a regular.
 REGULAR_PLATE_APPEARANCES = 100
 
+# SQL terms that several formulas share. They are worked out in 64 bits, so that adding up stored
+# 32-bit counts can't overflow.
+EXTRA_BASES = "(doubles + 2L * triples + 3L * hr)"
+TOTAL_BASES = f"(h + {EXTRA_BASES})"
+TIMES_ON_BASE = "(bigint(h) + bb + hbp)"
+ON_BASE_CHANCES = "(bigint(ab) + bb + hbp + sf)"
+CHANCES_HANDLED = "(bigint(po) + assists)"
+FIELDING_CHANCES = f"({CHANCES_HANDLED} + errors)"
+STEAL_ATTEMPTS = "(bigint(sb) + cs)"
 
-def wide(name: str) -> Column:
-    """A stored 32-bit count as a bigint, so that arithmetic on it can't overflow."""
-    return F.col(name).cast("bigint")
 
+def ratio(numerator: str, denominator: str) -> Column:
+    """The unrounded quotient of two SQL terms."""
+    return F.expr(f"try_divide({numerator}, {denominator})")
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    return F.try_divide(numerator, denominator)
 
-
-def rate(numerator: Column | str, denominator: Column | str, places: int, per: int = 1) -> Column:
+def rate(numerator: str, denominator: str, places: int, per: int = 1) -> Column:
     """A published rate: divided, then scaled to ``per`` (9 innings, 100 tries), then rounded."""
-    return F.round(ratio(numerator, denominator) * per, places)
-
-
-def extra_bases() -> Column:
-    """Bases gained on hits beyond first base."""
-    return wide("doubles") + 2 * wide("triples") + 3 * wide("hr")
-
-
-def total_bases() -> Column:
-    return F.col("h") + extra_bases()
-
-
-def times_on_base() -> Column:
-    return wide("h") + F.col("bb") + F.col("hbp")
-
-
-def on_base_chances() -> Column:
-    """A batter's plate appearances that count toward on-base percentage."""
-    return wide("ab") + F.col("bb") + F.col("hbp") + F.col("sf")
+    return F.expr(f"round(try_divide({numerator}, {denominator}) * {per}, {places})")
 
 
 def batting_average() -> Column:
@@ -52,38 +40,28 @@ def batting_average() -> Column:
 
 
 def slugging() -> Column:
-    return ratio(total_bases(), "ab")
+    return ratio(TOTAL_BASES, "ab")
 
 
 def on_base_percentage() -> Column:
-    return ratio(times_on_base(), on_base_chances())
+    return ratio(TIMES_ON_BASE, ON_BASE_CHANCES)
 
 
 def earned_run_average() -> Column:
     """Earned runs per nine innings, from ``er`` and ``outs``."""
-    return ratio(27 * wide("er"), "outs")
+    return ratio("27L * er", "outs")
 
 
 def whip() -> Column:
     """Walks and hits per inning, from ``h``, ``bb`` and ``outs``."""
-    return ratio(3 * (wide("h") + F.col("bb")), "outs")
+    return ratio("3L * h + 3L * bb", "outs")
 
 
 def fielding_percentage() -> Column:
     """The share of a fielder's chances handled without an error."""
-    handled = wide("po") + F.col("assists")
-    return ratio(handled, handled + F.col("errors"))
-
-
-def steal_attempts() -> Column:
-    return wide("sb") + F.col("cs")
+    return ratio(CHANCES_HANDLED, FIELDING_CHANCES)
 
 
 def needed_plate_appearances() -> Column:
     """What a batter needs to qualify, given the club's games in ``team_g``."""
     return F.floor(F.col("team_g") * QUALIFYING_PA_PER_GAME)
-
-
-def yes_no(condition: Column) -> Column:
-    """The flag "Y" where the condition holds, and "N" where it fails or is unknown."""
-    return F.when(condition, "Y").otherwise("N")

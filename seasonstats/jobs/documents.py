@@ -6,106 +6,84 @@ documents hold is described in ``seasonstats.plans``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonstats.jobs.publishing import Stage, publish_stages
-from seasonstats.operators.unions import stack
-from seasonstats.plans import batter, fielder, pitcher, result_sets, runner, team
-from seasonstats.plans.documents import player_index
-from seasonstats.sinks.store import DocumentStore
+from seasonstats.jobs.publishing import publish_in_order
+from seasonstats.operators.frames import stack
+from seasonstats.plans import result_sets
+from seasonstats.plans.recipes import read_inputs
+from seasonstats.sinks.store import DocumentStore, ResultSet
 from seasonstats.sources.records import Records
-from seasonstats.sources.schemas import BASE_RUNNING, BATTERS, FIELDING, PITCHERS, TEAM_YEARLY
 
 
-def _publish(spark: SparkSession, store_root: str | None, stage: Stage) -> DataFrame:
-    store = DocumentStore(spark, store_root)
-    publish_stages(store, [stage])
-    return stack(map(store.read, stage))
-
-
-def _batter_seasons(records: Records) -> DataFrame:
-    return batter.season_documents(*records.read_all(BATTERS.sheets, BATTERS.games, TEAM_YEARLY))
-
-
-def _pitcher_seasons(records: Records) -> DataFrame:
-    return pitcher.season_documents(*records.read_all(PITCHERS.sheets, PITCHERS.games, TEAM_YEARLY))
+def _publish(
+    spark: SparkSession, data_root: str, store_root: str | None, *wanted: ResultSet
+) -> DataFrame:
+    inputs = read_inputs(Records(spark, data_root), wanted)
+    publications = publish_in_order(DocumentStore(spark, store_root), wanted, inputs)
+    return stack(publication.documents() for publication in publications)
 
 
 def batter_season(spark: SparkSession, data_root: str, store_root: str | None = None) -> DataFrame:
     """Batters' seasons: game logs rolled up onto the sheets, with rates and qualification."""
-    documents = _batter_seasons(Records(spark, data_root))
-    return _publish(spark, store_root, {result_sets.BATTER_SEASONS: documents})
+    return _publish(spark, data_root, store_root, result_sets.BATTER_SEASONS)
 
 
 def pitcher_season(spark: SparkSession, data_root: str, store_root: str | None = None) -> DataFrame:
     """Pitchers' seasons: game logs rolled up onto the sheets, with rates and qualification."""
-    documents = _pitcher_seasons(Records(spark, data_root))
-    return _publish(spark, store_root, {result_sets.PITCHER_SEASONS: documents})
+    return _publish(spark, data_root, store_root, result_sets.PITCHER_SEASONS)
 
 
 def batter_daily_documents(
     spark: SparkSession, data_root: str, store_root: str | None = None
 ) -> DataFrame:
     """Batters' game lines, one per player and date, with the game's batting average."""
-    documents = batter.daily_documents(Records(spark, data_root).read(BATTERS.games))
-    return _publish(spark, store_root, {result_sets.BATTER_DAYS: documents})
+    return _publish(spark, data_root, store_root, result_sets.BATTER_DAYS)
 
 
 def pitcher_daily_documents(
     spark: SparkSession, data_root: str, store_root: str | None = None
 ) -> DataFrame:
     """Pitchers' game lines, one per player and date, with innings rounded to three places."""
-    documents = pitcher.daily_documents(Records(spark, data_root).read(PITCHERS.games))
-    return _publish(spark, store_root, {result_sets.PITCHER_DAYS: documents})
+    return _publish(spark, data_root, store_root, result_sets.PITCHER_DAYS)
 
 
 def batter_situation_documents(
     spark: SparkSession, data_root: str, store_root: str | None = None
 ) -> DataFrame:
     """Batters' situational splits, labelled with their family."""
-    documents = batter.split_documents(Records(spark, data_root).read(BATTERS.splits))
-    return _publish(spark, store_root, {result_sets.BATTER_SPLITS: documents})
+    return _publish(spark, data_root, store_root, result_sets.BATTER_SPLITS)
 
 
 def pitcher_situation_documents(
     spark: SparkSession, data_root: str, store_root: str | None = None
 ) -> DataFrame:
     """Pitchers' situational splits, labelled with their family."""
-    documents = pitcher.split_documents(Records(spark, data_root).read(PITCHERS.splits))
-    return _publish(spark, store_root, {result_sets.PITCHER_SPLITS: documents})
+    return _publish(spark, data_root, store_root, result_sets.PITCHER_SPLITS)
 
 
 def fielder_season(spark: SparkSession, data_root: str, store_root: str | None = None) -> DataFrame:
     """Fielding seasons by position, with fielding and caught-stealing percentages."""
-    documents = fielder.season_documents(Records(spark, data_root).read(FIELDING))
-    return _publish(spark, store_root, {result_sets.FIELDER_SEASONS: documents})
+    return _publish(spark, data_root, store_root, result_sets.FIELDER_SEASONS)
 
 
 def runner_season(spark: SparkSession, data_root: str, store_root: str | None = None) -> DataFrame:
     """Base-running seasons, with steal attempts and their success rate."""
-    documents = runner.season_documents(Records(spark, data_root).read(BASE_RUNNING))
-    return _publish(spark, store_root, {result_sets.RUNNER_SEASONS: documents})
+    return _publish(spark, data_root, store_root, result_sets.RUNNER_SEASONS)
 
 
 def team_documents(spark: SparkSession, data_root: str, store_root: str | None = None) -> DataFrame:
     """The clubs' batting, pitching, fielding and running sheets, in one container."""
-    stage = team.sheet_documents(Records(spark, data_root).read(TEAM_YEARLY))
-    return _publish(spark, store_root, stage)
+    return _publish(spark, data_root, store_root, *result_sets.CLUB_SHEETS)
 
 
 def batter_player_index(
     spark: SparkSession, data_root: str, store_root: str | None = None
 ) -> DataFrame:
-    """The searchable index of batters: team, name, qualification, hands and positions by season."""
-    records, index = Records(spark, data_root), result_sets.BATTER_INDEX
-    games, fielding = records.read_all(BATTERS.games, FIELDING)
-    entries = player_index(_batter_seasons(records), games, fielding, index)
-    return _publish(spark, store_root, {index: entries})
+    """The searchable index of batters: team, name, qualification, hands and positions."""
+    return _publish(spark, data_root, store_root, result_sets.BATTER_INDEX)
 
 
 def pitcher_player_index(
     spark: SparkSession, data_root: str, store_root: str | None = None
 ) -> DataFrame:
-    """The searchable index of pitchers: team, name, qualification, hands and positions by season."""
-    records, index = Records(spark, data_root), result_sets.PITCHER_INDEX
-    games, fielding = records.read_all(PITCHERS.games, FIELDING)
-    entries = player_index(_pitcher_seasons(records), games, fielding, index)
-    return _publish(spark, store_root, {index: entries})
+    """The searchable index of pitchers: team, name, qualification, hands and positions."""
+    return _publish(spark, data_root, store_root, result_sets.PITCHER_INDEX)

@@ -1,79 +1,98 @@
-"""Upkeep of the batters' game log: setting bad lines aside, and compacting its files."""
+"""Upkeep of the game logs: setting bad lines aside, and compacting their files."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.files import join_path
-from seasonstats.functions.aggregates import row_count
-from seasonstats.functions.rates import wide
+from seasonstats.functions.aggregates import DECISIONS, row_count
 from seasonstats.operators.joins import join_lookup
 from seasonstats.plans.games import LINE_KEY, with_season
 from seasonstats.session import run_together
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.records import Records
-from seasonstats.sources.schemas import BATTER_DAILY, BATTING_COUNTS
+from seasonstats.sources.schemas import BATTER_DAILY, BATTING_COUNTS, PITCHER_DAILY, PITCHING_COUNTS
 from seasonstats.workspace import output_folder
 
+# Each fault with the SQL condition that shows it. A line is charged with the first that it has.
+BATTING_FAULTS = {
+    "no_date": "game_date IS NULL",
+    "missing_count": "pa IS NULL OR ab IS NULL OR h IS NULL",
+    "negative_count": f"least({', '.join(BATTING_COUNTS)}) < 0",
+    "hits_over_ab": "h > ab",
+    "ab_over_pa": "ab > pa",
+    "extra_bases_over_hits": "nvl(doubles, 0L) + nvl(triples, 0L) + nvl(hr, 0L) > h",
+    "future_date": "game_date > date(loaded_at)",
+}
+PITCHING_FAULTS = {
+    "no_date": "game_date IS NULL",
+    "missing_count": "ip IS NULL OR h IS NULL OR r IS NULL OR er IS NULL",
+    "negative_count": f"least(ip, {', '.join(PITCHING_COUNTS)}) < 0",
+    "ip_not_in_thirds": "abs(3 * ip - rint(3 * ip)) > 0.01",
+    "earned_over_runs": "er > r",
+    "home_runs_over_hits": "hr > h",
+    "unknown_decision": f"res NOT IN {tuple(DECISIONS.values())}",
+    "future_date": "game_date > date(loaded_at)",
+}
 
-def first_fault() -> Column:
-    """The name of the first rule that a batter's line breaks, or null if it breaks none."""
-    extra_base_hits = sum(F.coalesce(wide(name), F.lit(0)) for name in ("doubles", "triples", "hr"))
-    faults = {
-        "no_date": F.col("game_date").isNull(),
-        "missing_count": F.col("pa").isNull() | F.col("ab").isNull() | F.col("h").isNull(),
-        "negative_count": F.least(*BATTING_COUNTS) < 0,
-        "hits_over_ab": F.col("h") > F.col("ab"),
-        "ab_over_pa": F.col("ab") > F.col("pa"),
-        "extra_bases_over_hits": extra_base_hits > F.col("h"),
-        "future_date": F.col("game_date") > F.col("loaded_at").cast("date"),
-    }
-    return F.coalesce(*(F.when(broken, name) for name, broken in faults.items()))
 
-
-def game_log_validation(
-    spark: SparkSession, data_root: str, output_root: str | None = None
-) -> DataFrame:
-    """Split the game log into the tables ``accepted`` and ``quarantine``, and list the latter.
+def validate(games: DataFrame, faults: Mapping[str, str], folder: str) -> DataFrame:
+    """Split a game log into the tables ``accepted`` and ``quarantine``, and list the latter.
 
     Every row goes whole into exactly one of them, a quarantined one with its ``reason``. A rerun
     replaces both. The list has one row per different line, with its number of ``copies``.
     """
-    folder = output_folder(spark, output_root, "validation")
+    spark = games.sparkSession
     accepted = RevisedTable(spark, join_path(folder, "accepted"))
     quarantine = RevisedTable(spark, join_path(folder, "quarantine"))
-    checked = Records(spark, data_root).read(BATTER_DAILY).withColumn("reason", first_fault())
-    run_together(
-        spark,
-        [
-            partial(accepted.replace, checked.where("reason IS NULL").drop("reason")),
-            partial(quarantine.replace, checked.where("reason IS NOT NULL")),
-        ],
-    )
+    first_fault = F.coalesce(*(F.when(F.expr(shown), fault) for fault, shown in faults.items()))
+    checked = games.withColumn("reason", first_fault)
+    writes = [
+        partial(accepted.overwrite, checked.where("reason IS NULL").drop("reason")),
+        partial(quarantine.overwrite, checked.where("reason IS NOT NULL")),
+    ]
+    run_together(spark, writes)
     return quarantine.read().groupBy(*LINE_KEY, "reason").agg(row_count("copies"))
 
 
+def game_log_validation(
+    spark: SparkSession, data_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Set the batters' impossible or incomplete lines aside with a reason, and write the rest."""
+    games = Records(spark, data_root).read(BATTER_DAILY)
+    return validate(games, BATTING_FAULTS, output_folder(spark, output_root, "validation"))
+
+
+def pitching_log_validation(
+    spark: SparkSession, data_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Set aside the pitchers' lines that would distort a season document, and write the rest.
+
+    Besides impossible lines, those are innings written like 5.1, which the roll-up takes at face
+    value, and results that it doesn't count as any decision.
+    """
+    games = Records(spark, data_root).read(PITCHER_DAILY)
+    return validate(games, PITCHING_FAULTS, output_folder(spark, output_root, "validation"))
+
+
 def game_log_compaction(
     spark: SparkSession, data_root: str, output_root: str | None = None
 ) -> DataFrame:
-    """Rewrite the per-player files as one table by season, without the rows delivered twice.
+    """Rewrite the batters' files as one table by season, without the rows delivered twice.
 
     A rerun replaces the table. Returns, per season, the rows read and an account of the table as
     read back: its rows, players, hits and longest note.
     """
     games = with_season(Records(spark, data_root).read(BATTER_DAILY))
-    folder = output_folder(spark, output_root, "game-log")
-    table = RevisedTable(spark, folder, partition_by=["season"])
-    table.replace(games.distinct())
-    written = (
-        table.read()
-        .groupBy("season")
-        .agg(
-            row_count("rows_out"),
-            F.count_distinct("player_id").alias("players"),
-            F.coalesce(F.sum("h"), F.lit(0)).alias("hits"),
-            F.max(F.length("note")).alias("longest_note"),
-        )
+    table = RevisedTable(spark, output_folder(spark, output_root, "game-log"), by_season=True)
+    table.overwrite(games.distinct())
+    seasons = table.read().groupBy("season")
+    written = seasons.agg(
+        row_count("rows_out"),
+        F.count_distinct("player_id").alias("players"),
+        F.coalesce(F.sum("h"), F.lit(0)).alias("hits"),
+        F.max(F.length("note")).alias("longest_note"),
     )
     return join_lookup(games.groupBy("season").agg(row_count("rows_in")), written, ["season"])

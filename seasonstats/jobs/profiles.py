@@ -39,5 +39,5 @@ def player_profile_documents(
 ) -> DataFrame:
     """Write every batter's profile to a table, replacing what it held, and return the table."""
     table = RevisedTable(spark, output_folder(spark, output_root, "profiles"))
-    table.replace(player_profiles(Records(spark, data_root)))
+    table.overwrite(player_profiles(Records(spark, data_root)))
     return table.read()

@@ -1,34 +1,44 @@
-"""Publishing several result sets in a fixed order."""
+"""Building several result sets and publishing them in a fixed order."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from seasonstats.session import run_together
+from seasonstats.plans.recipes import Inputs, build
+from seasonstats.session import started_together
 from seasonstats.sinks.store import DocumentStore, Publication, ResultSet
+from seasonstats.sinks.table import Seasons
 
 log = logging.getLogger(__name__)
 
-# Result sets that are published side by side.
-Stage = Mapping[ResultSet, DataFrame]
-Progress = Callable[[Publication], None]
+Listener = Callable[[Publication], None]
 
 
 def log_progress(publication: Publication) -> None:
-    outcome = "updated" if publication.altered_store else "already up to date"
-    log.info("%s: %s", publication.table.path, outcome)
+    outcome = "updated" if publication.alters_store else "already up to date"
+    log.info("%s: %s", publication.result_set.name, outcome)
 
 
-def publish_stages(
-    store: DocumentStore, stages: Iterable[Stage], on_published: Progress = log_progress
+def publish_in_order(
+    store: DocumentStore,
+    result_sets: Sequence[ResultSet],
+    inputs: Inputs,
+    on_published: Listener = log_progress,
+    known_seasons: Mapping[ResultSet, Seasons] | None = None,
 ) -> list[Publication]:
-    """Publish stage after stage. A failure, also one in ``on_published``, stops the later ones."""
+    """Compute all result sets side by side, and let them take effect one after the other.
+
+    A failure, also one in ``on_published``, leaves the sets before it published and the later ones
+    as they were. ``known_seasons`` narrows the comparison for sets whose seasons the caller knows.
+    """
+
+    def prepare(result_set: ResultSet) -> Publication:
+        seasons = (known_seasons or {}).get(result_set)
+        return store.prepare(result_set, build(result_set, inputs), seasons=seasons)
+
     publications = []
-    for stage in stages:
-        publishes = [partial(store.publish, *result) for result in stage.items()]
-        for publication in run_together(store.spark, publishes):
-            publications.append(publication)
-            on_published(publication)
+    with started_together(store.spark, [partial(prepare, each) for each in result_sets]) as running:
+        for prepared in running:
+            publications.append(store.commit(prepared.result()))
+            on_published(publications[-1])
     return publications

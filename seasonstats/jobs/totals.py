@@ -3,45 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonstats.functions.aggregates import closing_value, sums
-from seasonstats.operators.unions import stack
-from seasonstats.plans.games import dated
+from seasonstats.functions.aggregates import closing_value, row_count, sums
+from seasonstats.plans.games import roll_up
+from seasonstats.sinks.merging import merge_into
 from seasonstats.sinks.table import RevisedTable
-from seasonstats.sources.schemas import PLAYER_SEASON
+from seasonstats.sources.records import Records
+from seasonstats.sources.schemas import BATTER_DAILY, PLAYER_SEASON
 
 COUNTS = ("pa", "ab", "h", "hr")
+BEFORE_ANY_LANDING = "0000-01-01 00:00:00"
 
 
 def totals_table(spark: SparkSession, path: str) -> RevisedTable:
-    return RevisedTable(spark, path, key=PLAYER_SEASON, partition_by=["season"])
-
-
-def _not_yet_counted(games: DataFrame, stored: DataFrame) -> DataFrame:
-    (counted_through,) = stored.agg(F.max("landed_through").cast("string")).first()
-    if counted_through is None:
-        return games
-    return games.where(F.col("loaded_at") > F.lit(counted_through).cast("timestamp_ntz"))
-
-
-def _as_totals(games: DataFrame) -> DataFrame:
-    """Each dated game in the shape of a stored total."""
-    return dated(games).select(
-        *PLAYER_SEASON,
-        F.lit(0).alias("g_before"),
-        F.lit(1).alias("g"),
-        *COUNTS,
-        F.col("season_avg").alias("avg"),
-        F.col("game_date").alias("last_game"),
-        F.col("loaded_at").alias("landed_through"),
-    )
+    return RevisedTable(spark, path, PLAYER_SEASON, by_season=True)
 
 
 def _combined(parts: DataFrame) -> DataFrame:
+    """Unite stored totals with those of the increment, which alone have ``new_games``."""
     return parts.groupBy(*PLAYER_SEASON).agg(
-        *sums("g_before", "g", *COUNTS),
+        F.expr("sum(g) - sum(new_games) AS g_before"),
+        *sums("g", *COUNTS),
         closing_value("avg", date="last_game").alias("avg"),
         F.max("last_game").alias("last_game"),
-        F.max("landed_through").alias("landed_through"),
     )
 
 
@@ -49,16 +32,20 @@ def refresh_totals(table: RevisedTable, games: DataFrame) -> DataFrame:
     """Merge newly landed games into the stored totals and return the totals that moved.
 
     New are the games that landed after all those already counted, however long ago they were
-    played. Others are skipped by a filter that reaches the scan, so ``games`` may be an increment
-    or the whole log, and offering the same games again changes nothing. ``g_before`` is the
-    number of games that a total had before this refresh.
+    played. Others are passed over, so offering the same games again changes nothing. ``g_before``
+    is the number of games that a total had before this refresh.
     """
     before = table.head()
-    if before is None:
-        parts = _as_totals(games)
-    else:
-        stored = table.read().withColumn("g_before", F.col("g"))
-        parts = stack([stored, _as_totals(_not_yet_counted(games, stored))])
-    after = table.append(_combined(parts).where("g > g_before"))
-    moved = table.read_at(after.since(before))
-    return moved.select(*PLAYER_SEASON, "g_before", "g", *COUNTS, "avg")
+    counted_through = before.progress if before else BEFORE_ANY_LANDING
+    fresh = games.where(f"loaded_at > TIMESTAMP_NTZ '{counted_through}'")
+    (last_landing,) = fresh.agg(F.max("loaded_at").cast("string")).first()
+    additive = [row_count("g"), row_count("new_games"), *sums(*COUNTS)]
+    increment = roll_up(fresh, "season_avg", *additive).withColumnRenamed("season_avg", "avg")
+    after = merge_into(table, increment, PLAYER_SEASON, _combined, last_landing or counted_through)
+    return table.read(at=after.since(before)).drop("last_game")
+
+
+def refresh_batter_totals(spark: SparkSession, data_root: str, output_root: str) -> DataFrame:
+    """Add the games that landed since the last run to the stored totals; list those that moved."""
+    games = Records(spark, data_root).read(BATTER_DAILY)
+    return refresh_totals(totals_table(spark, output_root), games)

@@ -4,38 +4,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonstats.jobs.publishing import Progress, log_progress, publish_stages
-from seasonstats.operators.unions import stack
+from seasonstats.jobs.publishing import Listener, log_progress, publish_in_order
+from seasonstats.operators.frames import columns_first, stack
+from seasonstats.plans.recipes import read_inputs
 from seasonstats.plans.result_sets import MATCHUP_BATTERS, MATCHUP_PITCHERS, MATCHUPS
-from seasonstats.plans.versus import matchup_documents, player_list
 from seasonstats.sinks.store import DocumentStore, Publication
 from seasonstats.sources.records import Records
-from seasonstats.sources.schemas import VERSUS
+
+RESULT_SETS = (MATCHUPS, MATCHUP_PITCHERS, MATCHUP_BATTERS)
 
 
 def run_versus_job(
-    spark: SparkSession,
     data_root: str,
-    store_root: str | None = None,
+    store: DocumentStore,
     as_of: datetime | None = None,
-    on_published: Progress = log_progress,
+    on_published: Listener = log_progress,
 ) -> list[Publication]:
     """Publish the head-to-head records, then their pitchers, then their batters.
 
     After a stop, run it again: it writes only what is still missing.
     """
-    versus = Records(spark, data_root, as_of).read(VERSUS)
-    stages = [
-        {MATCHUPS: matchup_documents(versus)},
-        {MATCHUP_PITCHERS: player_list(versus, MATCHUP_PITCHERS)},
-        {MATCHUP_BATTERS: player_list(versus, MATCHUP_BATTERS)},
-    ]
-    return publish_stages(DocumentStore(spark, store_root), stages, on_published)
+    inputs = read_inputs(Records(store.spark, data_root, as_of), RESULT_SETS)
+    return publish_in_order(store, RESULT_SETS, inputs, on_published)
 
 
 def versus_job(spark: SparkSession, data_root: str, store_root: str | None = None) -> DataFrame:
     """Run the head-to-head job and return its container; columns that a set lacks are null."""
-    store = DocumentStore(spark, store_root)
-    publications = run_versus_job(spark, data_root, store.root)
-    container = stack(store.read(publication.result_set) for publication in publications)
-    return container.select("data_type", *container.drop("data_type").columns)
+    publications = run_versus_job(data_root, DocumentStore(spark, store_root))
+    return columns_first(stack(each.documents() for each in publications), "data_type")

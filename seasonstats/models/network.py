@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonstats.functions.aggregates import pooled, row_count
-from seasonstats.operators.graph import connected_components, iterate, page_rank
+from seasonstats.functions.aggregates import pooled, row_count, sums
+from seasonstats.operators.components import connected_components
+from seasonstats.operators.frames import stack
 from seasonstats.operators.groups import with_group_figures
 from seasonstats.operators.joins import join_lookup
-from seasonstats.operators.unions import stack
+from seasonstats.operators.pagerank import page_rank
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import VERSUS
-from seasonstats.workspace import materialize
+from seasonstats.workspace import iterate, materialize
 
 ADJUSTMENT_PASSES = 10
 DOMINANCE_ITERATIONS = 20
@@ -26,13 +27,10 @@ def _at_bat_records(spark: SparkSession, data_root: str) -> DataFrame:
 
 def _effects(faced: DataFrame, role: str) -> DataFrame:
     """Each player's ``effect``: hits per at bat beyond the norm and the opponents' effects."""
-    surplus = F.col("h") - F.col("ab") * (F.col("norm") + F.col("effect"))
-    effect = F.sum(surplus) / (F.sum("ab") + BALLAST_AT_BATS)
     return faced.groupBy("season", role).agg(
-        effect.alias("effect"),
-        F.sum("ab").alias("at_bats"),
-        pooled("h", "ab").alias("raw_avg"),
-        (F.max("norm") + effect).alias("adjusted_avg"),
+        F.expr(f"sum(h - ab * (norm + effect)) / (sum(ab) + {BALLAST_AT_BATS}) AS effect"),
+        F.expr("max(norm) AS norm"),
+        *sums("ab", "h"),
     )
 
 
@@ -42,14 +40,11 @@ def matchup_adjusted_averages(spark: SparkSession, data_root: str) -> DataFrame:
     Batters' and pitchers' effects on the season's average are fitted in turn, each side taking
     the other's as given. An id that bats and pitches has one of each.
     """
-    matchups = materialize(
-        with_group_figures(
-            _at_bat_records(spark, data_root), ["season"], pooled("h", "ab").alias("norm")
-        )
-    )
+    norm = pooled("h", "ab").alias("norm")
+    matchups = materialize(with_group_figures(_at_bat_records(spark, data_root), ["season"], norm))
 
     def refit(role: str, opponent_role: str, opponents: DataFrame) -> DataFrame:
-        known = opponents.select("season", opponent_role, "effect")
+        known = opponents.select("season", opponent_role, "effect").hint("shuffle_hash")
         return _effects(join_lookup(matchups, known, ["season", opponent_role]), role)
 
     def next_batters(batters: DataFrame) -> DataFrame:
@@ -59,13 +54,13 @@ def matchup_adjusted_averages(spark: SparkSession, data_root: str) -> DataFrame:
     batters = materialize(iterate(first, next_batters, ADJUSTMENT_PASSES - 1, save_every=3))
     sides = {"batter": batters, "pitcher": refit("pitcher_id", "batter_id", batters)}
     return stack(
-        players.select(
+        players.selectExpr(
             "season",
-            F.lit(side).alias("side"),
-            F.col(f"{side}_id").alias("player_id"),
-            F.col("at_bats").alias("ab"),
-            "raw_avg",
-            "adjusted_avg",
+            f"'{side}' AS side",
+            f"{side}_id AS player_id",
+            "ab",
+            "h / ab AS raw_avg",
+            "norm + effect AS adjusted_avg",
         )
         for side, players in sides.items()
     )
@@ -77,7 +72,7 @@ def matchup_pools(spark: SparkSession, data_root: str) -> DataFrame:
     Statistics are only comparable within a pool. A pool is named after its least player id.
     """
     versus = Records(spark, data_root).read(VERSUS)
-    links = versus.select("season", F.col("pitcher_id").alias("a"), F.col("batter_id").alias("b"))
+    links = versus.selectExpr("season", "pitcher_id AS a", "batter_id AS b")
     pools = with_group_figures(
         connected_components(links, by=["season"]),
         ["season", "leader"],
@@ -92,7 +87,7 @@ def matchup_dominance_rank(spark: SparkSession, data_root: str) -> DataFrame:
 
     Scores average 1. An id that bats and pitches is one player.
     """
-    both_directions = _at_bat_records(spark, data_root).selectExpr(
-        "stack(2, pitcher_id, batter_id, h, batter_id, pitcher_id, ab - h) AS (source, target, weight)"
-    )
-    return page_rank(both_directions, DOMINANCE_ITERATIONS).withColumnRenamed("node", "player_id")
+    hits, outs = "pitcher_id, batter_id, h", "batter_id, pitcher_id, ab - h"
+    records = _at_bat_records(spark, data_root)
+    links = records.selectExpr(f"stack(2, {hits}, {outs}) AS (source, target, weight)")
+    return page_rank(links, DOMINANCE_ITERATIONS).withColumnRenamed("node", "player_id")

@@ -1,24 +1,30 @@
 """Models of a single pitching line: what it costs in runs, and whether it earns the win."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import DECISIONS, pooled, row_count
-from seasonstats.functions.chances import from_log_odds
-from seasonstats.functions.rates import wide
 from seasonstats.operators.joins import join_lookup
 from seasonstats.operators.regression import least_squares
 from seasonstats.plans.games import LINE_KEY, dated, distinct_lines, played_before, played_in
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import CURRENT_SEASON, PITCHER_DAILY
-from seasonstats.workspace import materialize
+
+RUN_TERMS = {
+    "hit_value": "bigint(h) - hr",
+    "hr_value": "hr",
+    "walk_value": "bigint(bb) + hbp",
+    "inning_value": "ip",
+}
 
 LINE_COLUMNS = ("ip", "h", "hr", "bb", "so", "r", "er")
 
-# A starter has to last this long to be credited with the win.
-STARTER_WIN_INNINGS = 5
+# The rows and columns of the win table. The last ones also take all longer and worse outings.
+INNING_CLASSES = 8
+RUN_CLASSES = 7
+
+# Every cell of the win table is given this many outings with the overall share of wins.
+BALLAST_OUTINGS = 5
 
 
 def run_value_weights(spark: SparkSession, data_root: str) -> DataFrame:
@@ -27,53 +33,42 @@ def run_value_weights(spark: SparkSession, data_root: str) -> DataFrame:
     The weights are an ordinary least-squares fit without intercept. They and the ``rmse`` are
     null for a season whose lines don't determine them.
     """
-    terms = {
-        "hit_value": wide("h") - F.col("hr"),
-        "hr_value": F.col("hr"),
-        "walk_value": wide("bb") + F.col("hbp"),
-        "inning_value": F.col("ip"),
-    }
     games = dated(Records(spark, data_root).read(PITCHER_DAILY))
-    complete = games.withColumns(terms).select("season", *terms, "r").dropna()
-    # Equal lines are counted, so the log is read once for both the fit and its residuals.
-    lines = materialize(complete.groupBy(*complete.columns).agg(row_count("lines")))
-    fits = least_squares(lines, ["season"], list(terms), "r", weight="lines")
-    weights = {name: F.col("coefficients")[index] for index, name in enumerate(terms)}
-    residual = F.col("r") - sum(weight * F.col(name) for name, weight in weights.items())
+    terms = [f"{term} AS {name}" for name, term in RUN_TERMS.items()]
+    complete = games.selectExpr("season", *terms, "r").dropna()
+    # Equal lines are counted, and the fit and its residuals share that one pass over the log.
+    lines = complete.groupBy(*complete.columns).agg(row_count("lines"))
+    fits = least_squares(lines, ["season"], list(RUN_TERMS), "r", weight="lines")
+    weights = {name: F.col("coefficients")[index] for index, name in enumerate(RUN_TERMS)}
+    predicted = sum(weight * F.col(name) for name, weight in weights.items())
     return (
         join_lookup(lines, fits, ["season"])
+        .withColumn("residual", F.col("r") - predicted)
         .groupBy("season")
         .agg(
             F.sum("lines").alias("n"),
             *(F.first(weight).alias(name) for name, weight in weights.items()),
-            F.sqrt(pooled(F.col("lines") * residual * residual, "lines")).alias("rmse"),
+            F.sqrt(pooled("lines * residual * residual", "lines")).alias("rmse"),
         )
     )
 
 
-def _win_features() -> dict[str, Column]:
-    """The line's figures, and again for starts of full length, where they weigh differently."""
-    full_start = (F.col("ip") >= STARTER_WIN_INNINGS).cast("double")
-    figures = {name: F.col(name).cast("double") for name in LINE_COLUMNS}
-    in_full_start = {f"full_start_{name}": full_start * value for name, value in figures.items()}
-    return figures | in_full_start | {"full_start": full_start}
-
-
-def _learn_win_chance(outings: DataFrame) -> Column:
-    """Fit a logistic regression and return its prediction as an expression over a line."""
-    tallies = materialize(outings.groupBy(*LINE_COLUMNS, "won").agg(row_count("outings")))
-    outcomes = dict(tallies.groupBy("won").sum("outings").collect())
-    if len(outcomes) < 2:
-        return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
-    features = _win_features()
-    labelled = tallies.withColumns(features | {"label": F.col("won").cast("double")})
-    training = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="outings", regParam=1e-3, tol=1e-3
-    )
-    model = regression.fit(training)
-    weighted = (float(w) * value for w, value in zip(model.coefficients, features.values()))
-    return from_log_odds(sum(weighted, F.lit(model.intercept)))
+def _win_table_cell() -> Column:
+    """The number of a line's cell, by its whole innings and the runs allowed."""
+    innings = f"int(least(greatest(ip, 0), {INNING_CLASSES - 1}))"
+    runs = f"least(greatest(r, 0), {RUN_CLASSES - 1})"
+    return F.expr(f"{innings} * {RUN_CLASSES} + {runs}")
+
+
+def _learn_win_table(outings: DataFrame) -> list[float]:
+    """Each cell's smoothed share of wins, strictly between 0 and 1."""
+    cells = outings.groupBy("cell").agg(F.count_if("won"), F.count("*")).collect()
+    wins, tries = (sum(cell[column] for cell in cells) for column in (1, 2))
+    overall = (wins + 1) / (tries + 2)
+    table = [overall] * (INNING_CLASSES * RUN_CLASSES)
+    for cell, cell_wins, cell_tries in cells:
+        table[cell] = (cell_wins + BALLAST_OUTINGS * overall) / (cell_tries + BALLAST_OUTINGS)
+    return table
 
 
 def pitcher_win_model(
@@ -81,10 +76,12 @@ def pitcher_win_model(
 ) -> DataFrame:
     """Each of a season's outings with the chance that such a line earned a win in earlier seasons.
 
-    Set against ``won``, the chances show who was lucky. Incomplete lines are left out.
+    Set against ``won``, the chances show who was lucky. The model is a table by innings and runs:
+    the scoring rules make the chance jump at five innings, and a line's other figures matter only
+    through the runs that they lead to. Incomplete lines are left out.
     """
     games = Records(spark, data_root).read(PITCHER_DAILY).dropna(subset=list(LINE_COLUMNS))
-    won = F.col("res").eqNullSafe(DECISIONS["w"]).alias("won")
-    outings = distinct_lines(games, *LINE_COLUMNS, won)
-    chance = _learn_win_chance(outings.where(played_before(season)))
+    won = F.col("res").eqNullSafe(DECISIONS["w"])
+    outings = distinct_lines(games, _win_table_cell().alias("cell"), won.alias("won"))
+    chance = F.get(F.lit(_learn_win_table(outings.where(played_before(season)))), "cell")
     return outings.where(played_in(season)).select(*LINE_KEY, "won", chance.alias("win_chance"))

@@ -29,11 +29,12 @@ def shrink(rows: DataFrame, by: Sequence[str], successes: str, trials: str) -> D
     """
     own_rate, norm = ratio(successes, trials), pooled(successes, trials)
     scatter = F.sum(F.col(successes) * own_rate) - F.sum(successes) * norm
-    spread = F.greatest(ratio(scatter - F.count("*") * norm * (1 - norm), F.sum(trials)), F.lit(0.0))
+    beyond_noise = scatter - F.count("*") * norm * (1 - norm)
+    spread = F.greatest(F.try_divide(beyond_noise, F.sum(trials)), F.lit(0.0))
     fitted = with_group_figures(rows, by, norm.alias("norm"), spread.alias("spread"))
 
     signal, noise = F.col(trials) * F.col("spread"), F.col("norm") * (1 - F.col("norm"))
-    trust = F.coalesce(ratio(signal, signal + noise), F.lit(0.0))
+    trust = F.coalesce(F.try_divide(signal, signal + noise), F.lit(0.0))
     estimate = F.col("norm") + trust * (own_rate - F.col("norm"))
     return fitted.withColumn("estimate", estimate).drop("spread")
 
@@ -64,7 +65,8 @@ def batter_average_projection(
         return F.sum(F.when(seasons, F.col(name)).otherwise(0))
 
     def average(seasons: Column) -> Column:
-        return F.when(total("ab", seasons) > 0, ratio(total("h", seasons), total("ab", seasons)))
+        at_bats = total("ab", seasons)
+        return F.when(at_bats > 0, total("h", seasons) / at_bats)
 
     earlier = (F.col("season") < season) & F.col("h").between(0, F.col("ab"))
     last, projected = F.col("season") == season - 1, F.col("season") == season
@@ -82,7 +84,7 @@ def batter_average_projection(
     )
     projection = strictly_inside(F.coalesce("estimate", F.lit(DEFAULT_AVERAGE)))
     return (
-        shrink(players, ["has_career"], "career_h", "career_ab")
+        shrink(materialize(players), ["has_career"], "career_h", "career_ab")
         .where("last_avg IS NOT NULL")
         .withColumns({"ab": F.col("actual_ab"), "projected_avg": projection})
         .select("player_id", "ab", "last_avg", "actual_avg", "projected_avg")

@@ -44,7 +44,7 @@ def similar_batter_seasons(spark: SparkSession, data_root: str) -> DataFrame:
     regulars = materialize(seasons.where(F.col("pa") >= REGULAR_PLATE_APPEARANCES))
     features = {
         "hit_rate": ratio("h", "pa"),
-        "gap_rate": ratio(F.col("doubles") + F.col("triples"), "pa"),
+        "gap_rate": ratio("doubles + triples", "pa"),
         "hr_rate": ratio("hr", "pa"),
         "walk_rate": ratio("bb", "pa"),
         "strikeout_rate": ratio("so", "pa"),

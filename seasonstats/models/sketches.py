@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import row_count, totals
-from seasonstats.operators.unions import stack
+from seasonstats.operators.frames import labelled, stack
 from seasonstats.plans.games import dated
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.records import Records
@@ -31,7 +31,7 @@ def approx_active_batters(
     """
     games = dated(Records(spark, data_root).read(BATTER_DAILY))
     table = RevisedTable(spark, output_folder(spark, output_root, "batter-sketches"))
-    table.replace(
+    table.overwrite(
         games.groupBy("season", F.month("game_date").alias("month")).agg(
             row_count("games"), F.theta_sketch_agg("player_id", SKETCH_SIZE_LOG2).alias("batters")
         )
@@ -40,9 +40,7 @@ def approx_active_batters(
     players = F.theta_sketch_estimate(F.theta_union_agg("batters", SKETCH_SIZE_LOG2))
     levels = {"month": ["season", "month"], "season": ["season"], "all": []}
     return stack(
-        months.groupBy(*span)
-        .agg(*totals("games"), players.alias("players"))
-        .select(F.lit(level).alias("level"), "*")
+        labelled(months.groupBy(*span).agg(*totals("games"), players.alias("players")), level=level)
         for level, span in levels.items()
     )
 
@@ -83,7 +81,4 @@ def approx_heavy_player_ids(spark: SparkSession, data_root: str) -> DataFrame:
     One pass with a summary of fixed size finds the suspects, and a second counts only those.
     """
     records = Records(spark, data_root)
-    return stack(
-        _heavy_ids(records.read(log)).select(F.lit(log.name).alias("source"), "*")
-        for log in GAME_LOGS
-    )
+    return stack(labelled(_heavy_ids(records.read(log)), source=log.name) for log in GAME_LOGS)

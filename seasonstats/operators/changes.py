@@ -1,8 +1,6 @@
 """Finding the rows of a new set that a stored set lacks or holds differently."""
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +8,28 @@ from pyspark.sql import functions as F
 CHANGE = "change"
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
 
-# Given each compared column's offered and stored value, says whether to replace the stored row.
-ValuePairs = Mapping[str, tuple[Column, Column]]
-Comparison = Callable[[ValuePairs], Column]
+# Given the names of the compared columns, says whether the row ``offered`` replaces ``stored``.
+Comparison = Callable[[Sequence[str]], Column]
 
 
-def any_difference(pairs: ValuePairs) -> Column:
+def _some_column(names: Sequence[str], relation: str) -> Column:
+    tests = [f"offered.`{name}` {relation} stored.`{name}`" for name in names]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def any_difference(names: Sequence[str]) -> Column:
     """Some column differs; null equals null and differs from every value."""
-    return reduce(operator.or_, (~new.eqNullSafe(old) for new, old in pairs.values()), F.lit(False))
+    return _some_column(names, "IS DISTINCT FROM")
 
 
-def null_blind_difference(pairs: ValuePairs) -> Column:
+def null_blind_difference(names: Sequence[str]) -> Column:
     """Some column holds two different values. A value that appears or vanishes goes unseen."""
-    return reduce(operator.or_, (new != old for new, old in pairs.values()), F.lit(False))
+    return _some_column(names, "!=")
 
 
-def landed_later(pairs: ValuePairs) -> Column:
+def landed_later(_names: Sequence[str]) -> Column:
     """The offered row landed after the stored one, or the stored one doesn't say when it did."""
-    new, old = pairs["loaded_at"]
-    return old.isNull() | (new > old)
+    return F.expr("stored.loaded_at IS NULL OR offered.loaded_at > stored.loaded_at")
 
 
 def find_changes(
@@ -42,22 +43,16 @@ def find_changes(
     Both sets hold one row per key, so the single join that finds both kinds can't be skewed.
     The offered columns are the ones compared; one that the stored set lacks reads as null.
     """
-
-    def pair(name: str) -> tuple[Column, Column]:
-        old = F.col(f"stored.`{name}`") if name in stored.columns else F.lit(None)
-        return F.col(f"offered.`{name}`"), old
-
-    def matches(name: str) -> Column:
-        # Plain equality lets the join reuse the partitioning that both sides arrive with.
-        new, old = pair(name)
-        return new.eqNullSafe(old) if offered.schema[name].nullable else new == old
-
-    replaces = comparison({name: pair(name) for name in offered.columns if name not in key})
-    change = F.when(F.col("stored._held").isNull(), NEW).when(replaces, CHANGED)
-    held = stored.withColumn("_held", F.lit(True)).alias("stored")
+    lacking = {name: F.lit(None) for name in offered.columns if name not in stored.columns}
+    held = stored.withColumns({**lacking, "_held": F.lit(True)})
+    # Plain equality, where it will do, lets the join reuse the partitioning that the sides have.
+    equals = {name: "<=>" if offered.schema[name].nullable else "=" for name in key}
+    same_key = [F.expr(f"offered.`{name}` {equals[name]} stored.`{name}`") for name in key]
+    replaces = comparison([name for name in offered.columns if name not in key])
+    change = F.when(F.isnull("_held"), NEW).when(replaces, CHANGED)
     return (
         offered.alias("offered")
-        .join(held, [matches(name) for name in key], "left")
+        .join(held.alias("stored"), same_key, "left")
         .select("offered.*", change.alias(CHANGE))
-        .where(F.col(CHANGE).isNotNull())
+        .where(F.isnotnull(CHANGE))
     )

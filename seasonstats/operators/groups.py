@@ -1,18 +1,34 @@
-"""Putting a group's figures next to its rows."""
+"""Putting a group's figures next to its rows, without sending the group to a single task.
+
+Both operators read their input twice. Spark runs its shuffles only once if both readings need the
+same columns of them; a costly input of which that isn't true should be materialized first.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from seasonstats.operators.joins import join_lookup
-from seasonstats.workspace import materialize
 
 
 def with_group_figures(rows: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
-    """Add aggregates over each group to every row of it; null is a group like any other.
+    """Add aggregates over each group to every row of it; null is a group like any other."""
+    return join_lookup(rows, rows.groupBy(*by).agg(*figures), by)
+
+
+def with_standing(rows: DataFrame, by: Sequence[str], rate: str) -> DataFrame:
+    """Add the exact ``group_size``, and in ``at_most`` the rows whose rate doesn't exceed this one.
 
-    This does what an unordered window does, without sending a group to a single task. ``rows`` is
-    computed once.
+    Only a tally of the different rates is put in order. Rates are fractions of a season's counts,
+    so that tally stays small however many rows a group has. Rows with a null rate aren't counted.
     """
-    stored = materialize(rows)
-    return join_lookup(stored, stored.groupBy(*by).agg(*figures), by)
+    tallies = rows.groupBy(*by, rate).agg(F.count(rate).alias("_rows"))
+    group = Window.partitionBy(*by)
+    standings = tallies.select(
+        *by,
+        rate,
+        F.sum("_rows").over(group.orderBy(rate)).alias("at_most"),
+        F.sum("_rows").over(group).alias("group_size"),
+    )
+    return join_lookup(rows, standings, [*by, rate])

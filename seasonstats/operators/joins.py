@@ -20,5 +20,6 @@ def join_lookup(
     are hashed differently and so keep it available.
     """
     renamed = {name: f"_lookup_{name}" for name in on}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
+    other_side = lookup.toDF(*(renamed.get(name, name) for name in lookup.columns))
+    return rows.join(other_side, same_key, how).drop(*renamed.values())

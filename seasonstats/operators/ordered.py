@@ -10,9 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonstats.operators.joins import join_lookup
-from seasonstats.workspace import materialize
-
 SLICE = "_slice"
 
 
@@ -40,25 +37,3 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: str, value: Column)
     across_slices = F.lag(value).over(Window.partitionBy(*by, inner_slice).orderBy(order))
     previous = F.when(F.col("_opens"), across_slices).otherwise(F.col("previous"))
     return neighboured.select(*rows.columns, previous.alias("previous"))
-
-
-def with_standing(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add the exact ``group_size``, and in ``at_most`` the rows whose value doesn't exceed this one.
-
-    Rows with a null value aren't counted and get nulls. ``rows`` is read twice.
-    """
-    tallies = rows.where(F.col(value).isNotNull()).groupBy(*by, value).count()
-    sliced = materialize(in_slices(tallies, by, [value]))
-    group = Window.partitionBy(*by)
-    slice_totals = sliced.groupBy(*by, SLICE).agg(F.sum("count").alias("count"))
-    offsets = slice_totals.select(
-        *by,
-        SLICE,
-        (F.sum("count").over(group.orderBy(SLICE)) - F.col("count")).alias("_below_slice"),
-        F.sum("count").over(group).alias("group_size"),
-    )
-    within_slice = F.sum("count").over(Window.partitionBy(*by, SLICE).orderBy(value))
-    standings = join_lookup(sliced, offsets, [*by, SLICE]).select(
-        *by, value, (F.col("_below_slice") + within_slice).alias("at_most"), "group_size"
-    )
-    return join_lookup(rows, standings, [*by, value])

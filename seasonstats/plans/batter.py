@@ -1,70 +1,76 @@
-"""Batters' season, daily and situation documents."""
+"""Batters' season, daily, situation and index documents."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.functions import rates
-from seasonstats.functions.aggregates import closing_value, row_count, sums
+from seasonstats.functions.aggregates import row_count, sums
+from seasonstats.functions.rates import (
+    ON_BASE_CHANCES,
+    TIMES_ON_BASE,
+    TOTAL_BASES,
+    needed_plate_appearances,
+    rate,
+)
 from seasonstats.functions.situations import BATTER_FAMILIES
-from seasonstats.plans.documents import latest_documents, situation_documents
-from seasonstats.plans.games import dated, with_season
-from seasonstats.plans.result_sets import BATTER_DAYS, BATTER_SEASONS, BATTER_SPLITS
-from seasonstats.plans.sheets import player_sheets, with_club
+from seasonstats.operators.frames import columns_first
+from seasonstats.plans.documents import latest_documents, player_index, situation_documents
+from seasonstats.plans.games import dated, roll_up, with_season
+from seasonstats.plans.result_sets import BATTER_DAYS, BATTER_INDEX, BATTER_SEASONS, BATTER_SPLITS
+from seasonstats.plans.sheets import main_sheet, player_sheets, with_figures, with_qualification
 from seasonstats.sources.schemas import BATTERS, BATTING_COUNTS, PLAYER_SEASON
 
 
-def roll_up(games: DataFrame) -> DataFrame:
-    """Per player-season, in one pass: games, summed counts and the last printed average."""
-    seasons = dated(games).groupBy(*PLAYER_SEASON)
-    printed_average = closing_value("season_avg").alias("avg")
-    return seasons.agg(row_count("g"), *sums(*BATTING_COUNTS), printed_average)
+def _qualified(seasons: DataFrame, club_sheets: DataFrame) -> DataFrame:
+    enough = F.col("pa") >= needed_plate_appearances()
+    return with_qualification(seasons, club_sheets, BATTERS, enough)
 
 
 def season_documents(sheets: DataFrame, games: DataFrame, club_sheets: DataFrame) -> DataFrame:
     """One document per player-season on the main sheet, with rates and the qualification flag.
 
-    Nothing is filled in: missing games, a missing sheet or a zero denominator leave nulls. OPS,
-    isolated power and GPA are built from the rounded rates, so the published figures add up.
+    Nothing is filled in: missing games, a missing sheet or a zero denominator leave nulls. The
+    average is the one printed after the last game. OPS, isolated power and GPA are built from the
+    rounded rates, so the published figures add up.
     """
-    merged_sheets = player_sheets(sheets, BATTERS)
-    seasons = merged_sheets.join(roll_up(games), list(PLAYER_SEASON), "left")
-    slg = F.round(rates.slugging(), 3)
-    obp = F.round(rates.on_base_percentage(), 3)
-    documents = with_club(seasons, club_sheets, BATTERS).select(
-        *merged_sheets.columns,
-        "g",
-        *BATTING_COUNTS,
-        rates.total_bases().alias("tb"),
-        (F.col("doubles") + F.col("triples") + F.col("hr")).alias("xbh"),
-        "avg",
-        slg.alias("slg"),
-        obp.alias("obp"),
-        F.round(slg + obp, 3).alias("ops"),
-        F.round(slg - F.col("avg"), 3).alias("isop"),
-        F.round((obp * 1.8 + slg) / 4, 3).alias("gpa"),
-        rates.rate("ground_outs", "air_outs", 2).alias("go_ao"),
-        rates.rate("bb", "so", 2).alias("bb_k"),
-        rates.yes_no(F.col("pa") >= rates.needed_plate_appearances()).alias("is_regulated"),
+    figures = roll_up(games, "season_avg", row_count("g"), *sums(*BATTING_COUNTS))
+    from_counts = {
+        "tb": F.expr(TOTAL_BASES),
+        "xbh": F.expr("doubles + triples + hr"),
+        "avg": F.col("season_avg"),
+        "slg": rate(TOTAL_BASES, "ab", 3),
+        "obp": rate(TIMES_ON_BASE, ON_BASE_CHANCES, 3),
+    }
+    further_rates = {
+        "ops": F.expr("round(slg + obp, 3)"),
+        "isop": F.expr("round(slg - avg, 3)"),
+        "gpa": rate("obp * 1.8D + slg", "4", 3),
+        "go_ao": rate("ground_outs", "air_outs", 2),
+        "bb_k": rate("bb", "so", 2),
+    }
+    seasons = (
+        with_figures(player_sheets(sheets, BATTERS), figures)
+        .withColumns(from_counts)
+        .withColumns(further_rates)
+        .drop("last_game", "season_avg")
     )
-    return BATTER_SEASONS.identify(documents)
+    return BATTER_SEASONS.identify(_qualified(seasons, club_sheets))
 
 
 def daily_documents(games: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
-    """One document per player and date, from the line that landed last, with that game's average."""
-    lines = with_season(games).select(
-        *PLAYER_SEASON,
-        "game_date",
-        "opponent",
-        *BATTING_COUNTS,
-        "season_avg",
-        rates.rate("h", "ab", 3).alias("game_avg"),
-        "throwing",
-        "hitting",
-        "note",
-        "loaded_at",
-    )
-    return latest_documents(lines, BATTER_DAYS, keep_loaded_at)
+    """One document per player and date, from the line that landed last, with its own average."""
+    documents = with_season(latest_documents(games, BATTER_DAYS, keep_loaded_at))
+    leading = ("id", *PLAYER_SEASON, "game_date", "opponent", *BATTING_COUNTS, "season_avg")
+    return columns_first(documents.withColumn("game_avg", rate("h", "ab", 3)), *leading, "game_avg")
 
 
 def split_documents(splits: DataFrame) -> DataFrame:
     return situation_documents(splits, BATTER_SPLITS, BATTER_FAMILIES)
+
+
+def index_documents(
+    sheets: DataFrame, games: DataFrame, club_sheets: DataFrame, fielding: DataFrame
+) -> DataFrame:
+    """The batters' search entries. Of the game log's figures they read only ``pa``."""
+    appearances = dated(games).groupBy(*PLAYER_SEASON).agg(*sums("pa"))
+    seasons = with_figures(main_sheet(sheets, BATTERS, "player_name", "team"), appearances)
+    return player_index(_qualified(seasons, club_sheets), games, fielding, BATTER_INDEX)

@@ -5,19 +5,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from seasonstats.functions.situations import situation_family
+from seasonstats.operators.frames import columns_first
 from seasonstats.operators.versions import latest
 from seasonstats.sinks.store import ResultSet
-from seasonstats.sources.schemas import PLAYER_SEASON, SPLIT_COUNTS
+from seasonstats.sources.schemas import PLAYER_SEASON
 
 
 def latest_documents(
     versions: DataFrame, result_set: ResultSet, keep_loaded_at: bool = False
 ) -> DataFrame:
-    """One document per key of the result set, from the version that landed last.
+    """One document per key of the result set, with the columns of the version that landed last.
 
     Versions are grouped by the store's own key, so a publish compares them without reshuffling.
     """
-    documents = latest(result_set.identify(versions), result_set.key)
+    documents = latest(result_set.identify(versions.drop("source_file")), result_set.key)
     return documents if keep_loaded_at else documents.drop("loaded_at")
 
 
@@ -25,16 +26,15 @@ def situation_documents(
     splits: DataFrame, result_set: ResultSet, families: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """The latest version of each split, labelled with its family in ``super_category``."""
-    family = situation_family(families).alias("super_category")
-    return latest_documents(splits, result_set).select(
-        "id", "data_type", *PLAYER_SEASON, "category", family, *SPLIT_COUNTS
-    )
+    documents = latest_documents(splits, result_set)
+    classified = documents.withColumn("super_category", situation_family(families))
+    return columns_first(classified, "id", *PLAYER_SEASON, "category", "super_category")
 
 
 def player_index(
     seasons: DataFrame, games: DataFrame, fielding: DataFrame, result_set: ResultSet
 ) -> DataFrame:
-    """Search entries for season documents: one per pair of hands and position of that season.
+    """Search entries for player-seasons: one per pair of hands and position of that season.
 
     Hands come from all of the player's games, of any date. A player without games or fielding
     still gets an entry, with nulls.

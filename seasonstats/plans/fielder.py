@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.functions.rates import fielding_percentage, rate, steal_attempts
+from seasonstats.functions.rates import CHANCES_HANDLED, FIELDING_CHANCES, STEAL_ATTEMPTS, rate
 from seasonstats.plans.documents import latest_documents
 from seasonstats.plans.result_sets import FIELDER_SEASONS
 
@@ -13,7 +13,7 @@ def season_documents(fielding: DataFrame) -> DataFrame:
     return latest_documents(fielding, FIELDER_SEASONS).withColumns(
         {
             "ip": F.round("ip", 3),
-            "fpct": F.round(fielding_percentage(), 3),
-            "cs_per": rate("cs", steal_attempts(), 1, per=100),
+            "fpct": rate(CHANCES_HANDLED, FIELDING_CHANCES, 3),
+            "cs_per": rate("cs", STEAL_ATTEMPTS, 1, per=100),
         }
     )

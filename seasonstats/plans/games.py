@@ -7,7 +7,7 @@ aggregates that combine on the map side, after which the calendar bounds a playe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.functions.aggregates import decision_counts, row_count, totals
+from seasonstats.functions.aggregates import closing_value, decision_counts, row_count, sums, totals
 from seasonstats.functions.innings import outs
 from seasonstats.sources.schemas import PLAYER_DAY, PLAYER_SEASON
 
@@ -31,7 +31,7 @@ def dated(games: DataFrame) -> DataFrame:
 
 def played_before(season: int) -> Column:
     """A test on the stored date rather than on its year, which lets the scan skip row groups."""
-    return F.col("game_date") < F.lit(f"{season:04d}-01-01").cast("date")
+    return F.expr(f"game_date < DATE '{season:04d}-01-01'")
 
 
 def played_in(season: int) -> Column:
@@ -40,7 +40,7 @@ def played_in(season: int) -> Column:
 
 def days_to_land() -> Column:
     """Days from the game to the landing of its line; negative if the line came first."""
-    return F.datediff(F.col("loaded_at").cast("date"), "game_date")
+    return F.expr("datediff(date(loaded_at), game_date)")
 
 
 def distinct_lines(games: DataFrame, *columns: Column | str) -> DataFrame:
@@ -62,3 +62,28 @@ def pitching_totals(games: DataFrame, *counts: str) -> DataFrame:
     """``season_totals`` of a pitchers' log, with its outs and decisions."""
     seasons = dated(with_outs(games)).groupBy(*PLAYER_SEASON)
     return seasons.agg(row_count("g"), *totals("outs", *counts), *decision_counts())
+
+
+def roll_up(games: DataFrame, printed: str, *additive: Column) -> DataFrame:
+    """Per player-season, in one pass: counts and sums, ``last_game`` and a figure as of that date.
+
+    ``printed`` names a running figure such as the season's average; if the last date has several,
+    the greatest counts. Comparing pairs of date and figure would make Spark sort the whole log,
+    because it can only hash-aggregate plain numbers. So the pair is packed into one number, with
+    the figure in thousandths. The rare figure that this can't hold exactly gets a group of its
+    own, and only the groups are then compared as pairs.
+    """
+    thousandths = f"try_cast(rint({printed} * 1000) AS int)"
+    unusual = F.expr(f"if({thousandths} / 1000 = {printed}, NULL, {printed})")
+    packed = f"shiftleft(bigint(unix_date(game_date)), 33) + coalesce({thousandths}, -{2**32})"
+    groups = dated(games).groupBy(*PLAYER_SEASON, unusual.alias("unusual"))
+    parts = groups.agg(
+        F.max("game_date").alias("game_date"),
+        F.expr(f"max_by({printed}, {packed}) AS {printed}"),
+        *additive,
+    )
+    return parts.groupBy(*PLAYER_SEASON).agg(
+        *sums(*parts.columns[-len(additive) :]),
+        F.max("game_date").alias("last_game"),
+        closing_value(printed).alias(printed),
+    )

@@ -1,88 +1,87 @@
-"""Pitchers' season, daily and situation documents."""
+"""Pitchers' season, daily, situation and index documents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.functions import innings
-from seasonstats.functions.aggregates import closing_value, decision_counts, row_count, totals
-from seasonstats.functions.rates import rate, times_on_base, total_bases, wide, yes_no
+from seasonstats.functions.aggregates import decision_counts, row_count, sums
+from seasonstats.functions.innings import exact_innings, published_innings
+from seasonstats.functions.rates import TIMES_ON_BASE, TOTAL_BASES, rate
 from seasonstats.functions.situations import PITCHER_FAMILIES
-from seasonstats.plans.documents import latest_documents, situation_documents
-from seasonstats.plans.games import dated, with_season
-from seasonstats.plans.result_sets import PITCHER_DAYS, PITCHER_SEASONS, PITCHER_SPLITS
-from seasonstats.plans.sheets import player_sheets, with_club
+from seasonstats.operators.frames import columns_first
+from seasonstats.plans.documents import latest_documents, player_index, situation_documents
+from seasonstats.plans.games import dated, roll_up, with_season
+from seasonstats.plans.result_sets import (
+    PITCHER_DAYS,
+    PITCHER_INDEX,
+    PITCHER_SEASONS,
+    PITCHER_SPLITS,
+)
+from seasonstats.plans.sheets import main_sheet, player_sheets, with_figures, with_qualification
 from seasonstats.sources.schemas import PITCHERS, PITCHING_COUNTS, PLAYER_SEASON
 
+AT_BATS_AGAINST = "tbf - bb - hbp - sf - sac"
+BALLS_IN_PLAY = "tbf - bb - hbp - sac - so - hr"
 
-def roll_up(games: DataFrame) -> DataFrame:
-    """Per player-season, in one pass: games, totals, decisions, the last printed ERA, innings."""
-    whole_outs = innings.snapped_outs(F.sum(innings.exact_innings()))
-    seasons = dated(games).groupBy(*PLAYER_SEASON)
-    return seasons.agg(
-        row_count("g"),
-        *totals(*PITCHING_COUNTS),
-        *decision_counts(),
-        closing_value("season_era").alias("era"),
-        innings.published_innings(whole_outs).alias("ip"),
-    )
 
+def _summed_innings() -> Column:
+    return F.sum(exact_innings()).alias("innings")
 
-def _season_rates() -> dict[str, Column]:
-    faced = wide("tbf") - F.col("sac")
-    not_put_on_base = faced - F.col("bb") - F.col("hbp")
-    at_bats = not_put_on_base - F.col("sf")
-    balls_in_play = not_put_on_base - F.col("so") - F.col("hr")
-    obp = rate(times_on_base(), faced, 3)
-    slg = rate(total_bases(), at_bats, 3)
-    return {
-        "wpct": rate("w", F.col("w") + F.col("l"), 3),
-        "whip": rate(F.col("h") + F.col("bb"), "ip", 2),
-        "avg": rate("h", at_bats, 3),
-        "babip": rate(F.col("h") - F.col("hr"), balls_in_play, 3),
-        "p_g": rate("np", "g", 1),
-        "p_ip": rate("np", "ip", 1),
-        "k_9": rate("so", "ip", 2, per=9),
-        "bb_9": rate("bb", "ip", 2, per=9),
-        "k_bb": rate("so", "bb", 2),
-        "obp": obp,
-        "slg": slg,
-        "ops": F.round(obp + slg, 3),
-    }
+
+def _qualified(seasons: DataFrame, club_sheets: DataFrame) -> DataFrame:
+    return with_qualification(seasons, club_sheets, PITCHERS, F.expr("coalesce(ip, 0) >= team_g"))
 
 
 def season_documents(sheets: DataFrame, games: DataFrame, club_sheets: DataFrame) -> DataFrame:
     """One document per player-season on the main sheet, with rates and the qualification flag.
 
     Unlike a batter's, it has no null numbers: a missing count is 0, and so is a rate that can't
-    be computed. A pitcher qualifies with one inning for each of the club's games.
+    be computed. The ERA is the one printed after the last game. A pitcher qualifies with one
+    inning for each of the club's games.
     """
-    seasons = player_sheets(sheets, PITCHERS).join(roll_up(games), list(PLAYER_SEASON), "left")
-    rated = seasons.fillna(0).withColumns(
-        {name: F.coalesce(value, F.lit(0.0)) for name, value in _season_rates().items()}
+    additive = [row_count("g"), *sums(*PITCHING_COUNTS), *decision_counts(), _summed_innings()]
+    figures = (
+        roll_up(games, "season_era", *additive)
+        .withColumns({"era": F.col("season_era"), "ip": published_innings("innings")})
+        .drop("innings", "last_game", "season_era")
     )
-    documents = with_club(rated, club_sheets, PITCHERS).select(
-        *rated.columns, yes_no(F.col("ip") >= F.col("team_g")).alias("is_regulated")
+    rates = {
+        "wpct": rate("w", "w + l", 3),
+        "whip": rate("h + bb", "ip", 2),
+        "avg": rate("h", AT_BATS_AGAINST, 3),
+        "babip": rate("h - hr", BALLS_IN_PLAY, 3),
+        "p_g": rate("np", "g", 1),
+        "p_ip": rate("np", "ip", 1),
+        "k_9": rate("so", "ip", 2, per=9),
+        "bb_9": rate("bb", "ip", 2, per=9),
+        "k_bb": rate("so", "bb", 2),
+        "obp": rate(TIMES_ON_BASE, "bigint(tbf) - sac", 3),
+        "slg": rate(TOTAL_BASES, AT_BATS_AGAINST, 3),
+    }
+    seasons = (
+        with_figures(player_sheets(sheets, PITCHERS), figures)
+        .fillna(0)
+        .withColumns(rates)
+        .withColumn("ops", F.expr("round(obp + slg, 3)"))
+        .fillna(0, subset=[*rates, "ops"])
     )
-    return PITCHER_SEASONS.identify(documents)
+    return PITCHER_SEASONS.identify(_qualified(seasons, club_sheets))
 
 
 def daily_documents(games: DataFrame) -> DataFrame:
     """One document per player and date, from the line that landed last; innings are rounded."""
-    lines = with_season(games).select(
-        *PLAYER_SEASON,
-        "game_date",
-        "opponent",
-        "res",
-        F.round("ip", 3).alias("ip"),
-        *PITCHING_COUNTS,
-        "season_era",
-        "throwing",
-        "hitting",
-        "note",
-        "loaded_at",
-    )
-    return latest_documents(lines, PITCHER_DAYS)
+    documents = with_season(latest_documents(games, PITCHER_DAYS))
+    return columns_first(documents.withColumn("ip", F.round("ip", 3)), "id", *PLAYER_SEASON)
 
 
 def split_documents(splits: DataFrame) -> DataFrame:
     return situation_documents(splits, PITCHER_SPLITS, PITCHER_FAMILIES)
+
+
+def index_documents(
+    sheets: DataFrame, games: DataFrame, club_sheets: DataFrame, fielding: DataFrame
+) -> DataFrame:
+    """The pitchers' search entries. Of the game log's figures they read only ``ip``."""
+    summed = dated(games).groupBy(*PLAYER_SEASON).agg(_summed_innings())
+    innings = summed.withColumn("ip", published_innings("innings"))
+    seasons = with_figures(main_sheet(sheets, PITCHERS, "player_name", "team"), innings)
+    return player_index(_qualified(seasons, club_sheets), games, fielding, PITCHER_INDEX)

@@ -28,20 +28,3 @@ MATCHUP_PITCHERS = ResultSet(
 MATCHUP_BATTERS = ResultSet(
     "versus", "player_batter", ("batter_id", "season"), told_apart_by=("batter", "batter_team")
 )
-
-RESULT_SETS = (
-    FIELDER_SEASONS,
-    RUNNER_SEASONS,
-    *CLUB_SHEETS,
-    BATTER_SEASONS,
-    BATTER_DAYS,
-    BATTER_SPLITS,
-    PITCHER_SEASONS,
-    PITCHER_DAYS,
-    PITCHER_SPLITS,
-    BATTER_INDEX,
-    PITCHER_INDEX,
-    MATCHUPS,
-    MATCHUP_PITCHERS,
-    MATCHUP_BATTERS,
-)

@@ -1,8 +1,9 @@
 """Base-running season documents."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seasonstats.functions.rates import rate, steal_attempts
+from seasonstats.functions.rates import STEAL_ATTEMPTS, rate
 from seasonstats.plans.documents import latest_documents
 from seasonstats.plans.result_sets import RUNNER_SEASONS
 
@@ -10,5 +11,5 @@ from seasonstats.plans.result_sets import RUNNER_SEASONS
 def season_documents(base_running: DataFrame) -> DataFrame:
     """One document per player and season, with steal attempts and their success rate."""
     return latest_documents(base_running, RUNNER_SEASONS).withColumns(
-        {"sba": steal_attempts(), "sb_per": rate("sb", steal_attempts(), 1, per=100)}
+        {"sba": F.expr(STEAL_ATTEMPTS), "sb_per": rate("sb", STEAL_ATTEMPTS, 1, per=100)}
     )

@@ -3,60 +3,77 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasonstats.functions.aggregates import latest_where
 from seasonstats.functions.rates import needed_plate_appearances
 from seasonstats.operators.joins import join_lookup
 from seasonstats.operators.versions import latest
 from seasonstats.sources.schemas import BATTERS, PLAYER_SEASON, Side
 
 
-def latest_where(name: str, condition: Column) -> Column:
-    """An aggregate: the column on the last row to land among those that meet the condition."""
-    return F.max_by(name, F.when(condition, F.col("loaded_at")))
-
-
 def player_sheets(sheets: DataFrame, side: Side) -> DataFrame:
     """One row per player-season on the main sheet, with the latest version of all its sheets.
 
     One aggregate chooses the versions and lays the sheets side by side, so no join is needed and
-    the result is partitioned like a roll-up of the game log.
+    the result is partitioned like a roll-up of the game log. Columns beyond the declared ones come
+    from whichever sheet fills them.
     """
-    values = [
-        latest_where(name, F.col("sheet") == sheet).alias(name)
+    declared = [
+        latest_where(name, f"sheet = '{sheet}'").alias(name)
         for sheet, names in side.sheet_columns.items()
         for name in names
     ]
-    on_main_sheet = F.bool_or(F.col("sheet") == side.main_sheet).alias("on_main_sheet")
-    merged = sheets.groupBy(*PLAYER_SEASON).agg(on_main_sheet, *values)
+    further = [
+        latest_where(name, f"`{name}` IS NOT NULL").alias(name)
+        for name in sheets.columns
+        if name not in side.sheets.columns
+    ]
+    on_main_sheet = F.expr(f"bool_or(sheet = '{side.main_sheet}') AS on_main_sheet")
+    merged = sheets.groupBy(*PLAYER_SEASON).agg(on_main_sheet, *declared, *further)
     return merged.where("on_main_sheet").drop("on_main_sheet")
 
 
-def player_teams(sheets: DataFrame, side: Side) -> DataFrame:
-    """Each player-season on the main sheet with its latest ``team``."""
-    main_sheet = sheets.where(F.col("sheet") == side.main_sheet)
-    return latest(main_sheet, PLAYER_SEASON).select(*PLAYER_SEASON, "team")
+def main_sheet(sheets: DataFrame, side: Side, *columns: str) -> DataFrame:
+    """Each player-season on the main sheet with some columns of its latest version."""
+    versions = sheets.where(f"sheet = '{side.main_sheet}'")
+    return latest(versions, PLAYER_SEASON).select(*PLAYER_SEASON, *columns)
+
+
+def with_figures(sheets: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add figures from the game log to player-seasons, in place of any of the same name."""
+    replaced = [name for name in figures.columns if name not in PLAYER_SEASON]
+    return sheets.drop(*replaced).join(figures, list(PLAYER_SEASON), "left")
 
 
 def with_club(players: DataFrame, club_sheets: DataFrame, side: Side) -> DataFrame:
     """Add ``league`` and ``team_g`` from the latest sheet that the ``team`` has for this side."""
-    own_side = club_sheets.where((F.col("side") == side.name) & F.col("team_name").isNotNull())
-    clubs = latest(own_side, ["team_name", "season"]).select(
-        F.col("team_name").alias("team"), "season", "league", "team_g"
+    own_side = club_sheets.where(f"side = '{side.name}' AND team_name IS NOT NULL")
+    clubs = latest(own_side, ["team_name", "season"]).selectExpr(
+        "team_name AS team", "season", "league", "team_g"
     )
-    return join_lookup(players, clubs, ["team", "season"])
+    return join_lookup(players.drop("league", "team_g"), clubs, ["team", "season"])
 
 
 def with_team_and_club(
     seasons: DataFrame, sheets: DataFrame, club_sheets: DataFrame, side: Side
 ) -> DataFrame:
     """Add ``team``, ``league`` and ``team_g`` to player-seasons; what isn't found is null."""
-    with_team = seasons.join(player_teams(sheets, side), list(PLAYER_SEASON), "left")
+    with_team = seasons.join(main_sheet(sheets, side, "team"), list(PLAYER_SEASON), "left")
     return with_club(with_team, club_sheets, side)
 
 
+def with_qualification(
+    seasons: DataFrame, club_sheets: DataFrame, side: Side, qualifies: Column
+) -> DataFrame:
+    """Add ``is_regulated``: "Y" if a condition on ``team_g`` holds, "N" if not or if unknown."""
+    flag = F.when(qualifies, "Y").otherwise("N")
+    flagged = with_club(seasons, club_sheets, side).withColumn("is_regulated", flag)
+    return flagged.drop("league", "team_g")
+
+
 def qualifying_marks(batter_sheets: DataFrame, club_sheets: DataFrame) -> DataFrame:
     """Each batter-season's ``team`` and the plate appearances ``needed``, where those are known."""
     return (
-        with_club(player_teams(batter_sheets, BATTERS), club_sheets, BATTERS)
+        with_club(main_sheet(batter_sheets, BATTERS, "team"), club_sheets, BATTERS)
         .where("team_g IS NOT NULL")
         .select(*PLAYER_SEASON, "team", needed_plate_appearances().alias("needed"))
     )

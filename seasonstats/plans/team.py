@@ -1,18 +1,12 @@
 """Clubs' season documents."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seasonstats.plans.documents import latest_documents
-from seasonstats.plans.result_sets import CLUB_SHEETS
 from seasonstats.sinks.store import ResultSet
 
 
-def sheet_documents(club_sheets: DataFrame) -> dict[ResultSet, DataFrame]:
-    """The latest batting, pitching, fielding and running sheets, each side a result set."""
-    return {
-        result_set: latest_documents(
-            club_sheets.where(F.col("side") == result_set.data_type).drop("side"), result_set
-        )
-        for result_set in CLUB_SHEETS
-    }
+def sheet_documents(result_set: ResultSet, club_sheets: DataFrame) -> DataFrame:
+    """The latest of the clubs' sheets for the side that the result set's data type names."""
+    own_side = club_sheets.where(f"side = '{result_set.data_type}'").drop("side")
+    return latest_documents(own_side, result_set)

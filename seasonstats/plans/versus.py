@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from seasonstats.operators.frames import columns_first
 from seasonstats.plans.documents import latest_documents
 from seasonstats.plans.result_sets import MATCHUPS
 from seasonstats.sinks.store import ResultSet
@@ -9,11 +10,10 @@ from seasonstats.sinks.store import ResultSet
 
 def matchup_documents(versus: DataFrame) -> DataFrame:
     """One document per pitcher, batter and season, from the version that landed last."""
-    season_first = versus.select("season", *versus.drop("season").columns)
-    return latest_documents(season_first, MATCHUPS)
+    return latest_documents(columns_first(versus, "season"), MATCHUPS)
 
 
-def player_list(versus: DataFrame, result_set: ResultSet) -> DataFrame:
+def player_list(result_set: ResultSet, versus: DataFrame) -> DataFrame:
     """The pitchers or batters of each season, under every name and club that any row gives them."""
     player, season = result_set.id_parts
     return result_set.identify(versus.select(season, player, *result_set.told_apart_by).distinct())

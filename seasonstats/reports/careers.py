@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from seasonstats.functions import rates
 from seasonstats.functions.aggregates import DECISIONS, decision_counts, row_count, sums, totals
 from seasonstats.functions.names import search_form
+from seasonstats.operators.frames import labelled, stack
 from seasonstats.operators.groups import with_group_figures
-from seasonstats.operators.unions import stack
 from seasonstats.plans.games import season_totals, with_outs, with_season
-from seasonstats.plans.sheets import player_teams
+from seasonstats.plans.sheets import main_sheet
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import BATTERS, PITCHERS, PLAYER_SEASON, SIDES, VERSUS
+from seasonstats.workspace import materialize
 
 BEST_SEASON_MIN_OUTS = 90
 
@@ -63,10 +64,10 @@ def pitcher_career_totals(spark: SparkSession, data_root: str) -> DataFrame:
 
 def player_club_stints(spark: SparkSession, data_root: str) -> DataFrame:
     """Careers as unbroken spells with one club. A move or a missing season ends a spell."""
-    records = Records(spark, data_root)
+    all_sheets = Records(spark, data_root).read_all(*(side.sheets for side in SIDES))
     seasons = stack(
-        player_teams(records.read(side.sheets), side).withColumn("side", F.lit(side.name))
-        for side in SIDES
+        labelled(main_sheet(sheets, side, "team"), side=side.name)
+        for side, sheets in zip(SIDES, all_sheets)
     ).where("team IS NOT NULL")
     career = Window.partitionBy("side", "player_id").orderBy("season")
     last_team = F.lag("team").over(career)
@@ -99,7 +100,7 @@ def player_name_directory(spark: SparkSession, data_root: str) -> DataFrame:
             versus.select(both_players.alias("player_id", "player_name")),
         ]
     )
-    # Mentions are counted first, so Python normalizes each of a player's spellings only once.
+    # Mentions are counted first, so each of a player's spellings is normalized only once.
     spellings = mentions.where(F.trim("player_name") != "").groupBy(*mentions.columns).count()
     forms = spellings.groupBy("player_id", search_form("player_name").alias("form")).agg(
         F.sum("count").alias("mentions"), row_count("spellings")
@@ -109,4 +110,5 @@ def player_name_directory(spark: SparkSession, data_root: str) -> DataFrame:
         *sums("spellings"),
         row_count("forms"),
     )
-    return with_group_figures(players, ["search_name"], (F.count("*") - 1).alias("namesakes"))
+    namesakes = (F.count("*") - 1).alias("namesakes")
+    return with_group_figures(materialize(players), ["search_name"], namesakes)

@@ -28,7 +28,7 @@ def batter_rolling_form(spark: SparkSession, data_root: str) -> DataFrame:
     lines = distinct_lines(Records(spark, data_root).read(BATTERS.games), *counts)
     by_day = Window.partitionBy("player_id").orderBy(F.unix_date("game_date"))
     recent = by_day.rangeBetween(1 - FORM_DAYS, Window.currentRow)
-    days = day_totals(lines, *counts).withColumn("bases", rates.total_bases())
+    days = day_totals(lines, *counts).withColumn("bases", F.expr(rates.TOTAL_BASES))
     form = days.select(
         *PLAYER_DAY,
         *(F.sum(name).over(recent).alias(name) for name in ("g", "ab", "h", "hr", "bases")),

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonstats.functions import rates
-from seasonstats.operators.ordered import with_standing
+from seasonstats.functions.aggregates import latest_where
+from seasonstats.operators.groups import with_standing
 from seasonstats.plans.games import pitching_totals, season_totals
-from seasonstats.plans.sheets import latest_where, with_team_and_club
+from seasonstats.plans.sheets import with_team_and_club
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import (
     BATTERS,
@@ -19,7 +20,6 @@ from seasonstats.sources.schemas import (
     PLAYER_SEASON,
     TEAM_YEARLY,
 )
-from seasonstats.workspace import materialize
 
 BOARD_PLACES = 10
 
@@ -53,7 +53,7 @@ def _counting_boards(*names: str) -> dict[str, Column]:
 
 
 def batting_leaders(spark: SparkSession, data_root: str) -> DataFrame:
-    """Top-ten batting boards per league and season; only qualified batters enter the rate boards."""
+    """Top-ten batting boards per league and season; rate boards are for qualified batters."""
     records = Records(spark, data_root)
     games, sheets, clubs = records.read_all(BATTERS.games, BATTERS.sheets, TEAM_YEARLY)
     seasons = with_team_and_club(season_totals(games, *BATTING_COUNTS), sheets, clubs, BATTERS)
@@ -70,7 +70,7 @@ def pitching_leaders(spark: SparkSession, data_root: str) -> DataFrame:
     records = Records(spark, data_root)
     games, sheets, clubs = records.read_all(PITCHERS.games, PITCHERS.sheets, TEAM_YEARLY)
     seasons = with_team_and_club(pitching_totals(games, *PITCHING_COUNTS), sheets, clubs, PITCHERS)
-    qualified = (F.col("outs") > 0) & (F.col("outs") >= 3 * rates.wide("team_g"))
+    qualified = F.expr("outs > 0 AND outs >= 3L * team_g")
     rate_boards = {
         "era": F.when(qualified, rates.earned_run_average()),
         "whip": F.when(qualified, rates.whip()),
@@ -88,12 +88,12 @@ def batter_percentile_ranks(spark: SparkSession, data_root: str) -> DataFrame:
     is_regular = (F.col("pa") >= rates.REGULAR_PLATE_APPEARANCES) & (F.col("ab") > 0)
     measures = {
         "avg_pct": rates.batting_average(),
-        "power_pct": rates.ratio(rates.extra_bases(), "ab"),
+        "power_pct": rates.ratio(rates.EXTRA_BASES, "ab"),
         "walk_pct": rates.ratio("bb", "pa"),
         "strikeout_pct": rates.ratio("so", "pa"),
     }
     regulars = season_totals(games, *BATTING_COUNTS).where(is_regular).withColumns(measures)
-    measured = materialize(regulars.unpivot(list(PLAYER_SEASON), list(measures), "measure", "rate"))
+    measured = regulars.unpivot(list(PLAYER_SEASON), list(measures), "measure", "rate")
     percentile = 100 * F.col("at_most") / F.col("group_size")
     return (
         with_standing(measured, ["season", "measure"], "rate")
@@ -111,10 +111,10 @@ def team_season_overview(spark: SparkSession, data_root: str) -> DataFrame:
     Clubs with the same winning percentage share a place. A missing sheet leaves nulls.
     """
     sheets = Records(spark, data_root).read(TEAM_YEARLY).where(F.col("side").isin(*CLUB_SIDES))
-    on = {side: F.col("side") == side for side in CLUB_SIDES}
+    on = {side: f"side = '{side}'" for side in CLUB_SIDES}
     clubs = sheets.groupBy("team_name", "season").agg(
         F.coalesce(*(latest_where("league", on[side]) for side in CLUB_SIDES)).alias("league"),
-        sum(F.max(on[side].cast("int")) for side in CLUB_SIDES).alias("sheets"),
+        sum(F.expr(f"int(bool_or({on[side]}))") for side in CLUB_SIDES).alias("sheets"),
         latest_where("runs", on["batter"]).alias("scored"),
         latest_where("runs", on["pitcher"]).alias("allowed"),
         latest_where("wins", on["pitcher"]).alias("wins"),
@@ -122,17 +122,13 @@ def team_season_overview(spark: SparkSession, data_root: str) -> DataFrame:
         latest_where("errors", on["fielder"]).alias("errors"),
         latest_where("sb", on["runner"]).alias("sb"),
     )
-    decided = rates.wide("wins") + F.col("losses")
-    offence, defence = F.pow("scored", 2), F.pow("allowed", 2)
-    rated = materialize(
-        clubs.withColumns(
-            {
-                "wpct": rates.ratio("wins", decided),
-                "expected_wins": rates.ratio(decided * offence, offence + defence),
-            }
-        )
-    )
-    place = F.when(F.col("league").isNotNull(), 1 + F.col("group_size") - F.col("at_most"))
-    return with_standing(rated, ["league", "season"], "wpct").select(
-        *rated.columns, place.cast("int").alias("place")
+    decided, offence, defence = "(bigint(wins) + losses)", "pow(scored, 2)", "pow(allowed, 2)"
+    rated = clubs.withColumns(
+        {
+            "wpct": rates.ratio("wins", decided),
+            "expected_wins": rates.ratio(f"{decided} * {offence}", f"{offence} + {defence}"),
+        }
     )
+    is_ranked = F.isnotnull("league") & F.isnotnull("wpct")
+    place = F.when(is_ranked, F.expr("int(1 + group_size - at_most)")).alias("place")
+    return with_standing(rated, ["league", "season"], "wpct").select(*rated.columns, place)

@@ -1,6 +1,6 @@
 """Players and clubs measured against their league or their position."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.functions import rates
@@ -18,9 +18,13 @@ from seasonstats.sources.schemas import (
     PLAYER_SEASON,
     TEAM_YEARLY,
 )
+from seasonstats.workspace import materialize
 
 LEAGUE_SEASON = ("league", "season")
 
+# The usual FIP weighting of home runs, free bases and strikeouts.
+OWN_FAULT_RUNS = "13 * hr + 3 * (bb + hbp) - 2 * so"
+
 
 def team_batting_rollup(spark: SparkSession, data_root: str) -> DataFrame:
     """Batting totals from the game lines per club, with subtotals per league and per season.
@@ -46,7 +50,7 @@ def team_batting_rollup(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def league_adjusted_ops(spark: SparkSession, data_root: str) -> DataFrame:
-    """Batters of different leagues and seasons on one scale, where 100 is their league's average."""
+    """Batters of all leagues and seasons on one scale, where 100 is their league's average."""
     records = Records(spark, data_root)
     games, sheets, clubs = records.read_all(BATTERS.games, BATTERS.sheets, TEAM_YEARLY)
     seasons = season_totals(games, *BATTING_COUNTS).join(
@@ -60,29 +64,24 @@ def league_adjusted_ops(spark: SparkSession, data_root: str) -> DataFrame:
             "league",
             "pa",
             "ab",
-            rates.times_on_base().alias("on_base"),
-            rates.on_base_chances().alias("chances"),
-            rates.total_bases().alias("bases"),
+            F.expr(rates.TIMES_ON_BASE).alias("on_base"),
+            F.expr(rates.ON_BASE_CHANCES).alias("chances"),
+            F.expr(rates.TOTAL_BASES).alias("bases"),
         )
     )
     compared = with_group_figures(
-        batters,
+        materialize(batters),
         LEAGUE_SEASON,
         pooled("on_base", "chances").alias("league_obp"),
         pooled("bases", "ab").alias("league_slg"),
     )
     obp, slg = rates.ratio("on_base", "chances"), rates.ratio("bases", "ab")
-    ops_plus = 100 * (rates.ratio(obp, "league_obp") + rates.ratio(slg, "league_slg") - 1)
+    ops_plus = 100 * (F.try_divide(obp, "league_obp") + F.try_divide(slg, "league_slg") - 1)
     return compared.withColumns({"obp": obp, "slg": slg, "ops_plus": ops_plus}).select(
         *PLAYER_SEASON, "league", "pa", "obp", "slg", "league_obp", "league_slg", "ops_plus"
     )
 
 
-def _own_fault_runs() -> Column:
-    """The usual FIP weighting of home runs, free bases and strikeouts."""
-    return 13 * F.col("hr") + 3 * (F.col("bb") + F.col("hbp")) - 2 * F.col("so")
-
-
 def pitcher_fip(spark: SparkSession, data_root: str) -> DataFrame:
     """Fielding-independent pitching, shifted so that a league's mean equals its ERA that season."""
     records = Records(spark, data_root)
@@ -90,12 +89,12 @@ def pitcher_fip(spark: SparkSession, data_root: str) -> DataFrame:
     pitchers = (
         with_team_and_club(pitching_totals(games, *PITCHING_COUNTS), sheets, clubs, PITCHERS)
         .where("league IS NOT NULL AND outs > 0")
-        .select(*PLAYER_SEASON, "league", "outs", "er", (3 * _own_fault_runs()).alias("core"))
+        .selectExpr(*PLAYER_SEASON, "league", "outs", "er", f"3 * ({OWN_FAULT_RUNS}) AS core")
     )
     compared = with_group_figures(
         pitchers,
         LEAGUE_SEASON,
-        pooled(27 * F.col("er"), "outs").alias("league_era"),
+        pooled("27 * er", "outs").alias("league_era"),
         pooled("core", "outs").alias("league_core"),
     )
     fip = rates.ratio("core", "outs") + F.col("league_era") - F.col("league_core")
@@ -110,12 +109,8 @@ def primary_positions(spark: SparkSession, data_root: str) -> DataFrame:
     The main position has the most outs; ``share`` is its part of the player's time in the field.
     """
     fielding = Records(spark, data_root).read_latest(FIELDING).where("pos IS NOT NULL").fillna(0)
-    handled = rates.wide("po") + F.col("assists")
-    positions = with_group_figures(
-        with_outs(fielding).select(*FIELDING.key, "outs", "po", "assists", "errors"),
-        ["season", "pos"],
-        pooled(handled, handled + F.col("errors")).alias("position_fpct"),
-    )
+    norm = pooled(rates.CHANCES_HANDLED, rates.FIELDING_CHANCES).alias("position_fpct")
+    positions = with_group_figures(with_outs(fielding), ["season", "pos"], norm)
     position = F.struct("pos", "outs", rates.fielding_percentage().alias("fpct"), "position_fpct")
     seasons = positions.groupBy(*PLAYER_SEASON).agg(
         F.min_by(position, F.struct(-F.col("outs"), "pos")).alias("main"),

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import row_count, totals
 from seasonstats.functions.rates import batting_average, ratio
+from seasonstats.operators.frames import columns_first
 from seasonstats.operators.groups import with_group_figures
 from seasonstats.operators.joins import join_lookup
+from seasonstats.operators.versions import latest
 from seasonstats.plans.games import dated
-from seasonstats.plans.sheets import player_teams, with_club
+from seasonstats.plans.sheets import main_sheet, with_club
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import (
     BATTERS,
@@ -19,20 +21,22 @@ from seasonstats.sources.schemas import (
     VERSUS,
     Side,
 )
+from seasonstats.workspace import materialize
 
 TOUGHEST_PLACES = 3
 MIN_MATCHUP_AT_BATS = 10
 
 
-def _usual_hand(records: Records, side: Side, hand: str) -> DataFrame:
-    """The hand that a player's lines name most often in a season."""
-    lines = dated(records.read(side.games)).where(F.col(hand).isNotNull())
-    return (
-        lines.groupBy(*PLAYER_SEASON, hand)
+def _with_usual_hand(matchups: DataFrame, role: str, games: DataFrame, hand: str) -> DataFrame:
+    """Add the hand that the lines of the player in ``role`` name most often that season."""
+    usual = (
+        dated(games.where(F.isnotnull(hand)))
+        .groupBy(F.col("player_id").alias(role), "season", hand)
         .count()
-        .groupBy(F.col("player_id").alias(f"{side.name}_id"), "season")
+        .groupBy(role, "season")
         .agg(F.min_by(hand, F.struct(-F.col("count"), hand)).alias(hand))
     )
+    return join_lookup(matchups, usual, [role, "season"])
 
 
 def platoon_matchups(spark: SparkSession, data_root: str) -> DataFrame:
@@ -41,12 +45,11 @@ def platoon_matchups(spark: SparkSession, data_root: str) -> DataFrame:
     An unknown hand is null and forms a group of its own, so every record counts once.
     """
     records = Records(spark, data_root)
-    matchups = records.read_latest(VERSUS)
-    for side, hand in ((PITCHERS, "throwing"), (BATTERS, "hitting")):
-        hands = _usual_hand(records, side, hand)
-        matchups = join_lookup(matchups, hands, [f"{side.name}_id", "season"])
+    versus, pitching, batting = records.read_all(VERSUS, PITCHERS.games, BATTERS.games)
+    thrown = _with_usual_hand(latest(versus, VERSUS.key), "pitcher_id", pitching, "throwing")
     return (
-        matchups.groupBy("season", "throwing", "hitting")
+        _with_usual_hand(thrown, "batter_id", batting, "hitting")
+        .groupBy("season", "throwing", "hitting")
         .agg(row_count("matchups"), *totals("pa", "ab", "h", "so"))
         .withColumns({"avg": batting_average(), "so_rate": ratio("so", "pa")})
     )
@@ -56,14 +59,15 @@ def versus_toughest_pitchers(spark: SparkSession, data_root: str) -> DataFrame:
     """For every batter, the three pitchers who held them lowest in at least ten career at bats."""
     matchups = Records(spark, data_root).read_latest(VERSUS)
     careers = matchups.groupBy("batter_id", "pitcher_id").agg(
-        F.max_by("pitcher", "season").alias("pitcher"), row_count("seasons"), *totals("ab", "h", "so")
+        F.max_by("pitcher", "season").alias("pitcher"),
+        row_count("seasons"),
+        *totals("ab", "h", "so"),
     )
     rated = careers.where(F.col("ab") >= MIN_MATCHUP_AT_BATS).withColumn("avg", batting_average())
     # Each task passes on only its own top three per batter.
     toughest_first = Window.partitionBy("batter_id").orderBy("avg", F.desc("ab"), "pitcher_id")
-    place = F.row_number().over(toughest_first).alias("place")
-    placed = rated.select("batter_id", place, *rated.drop("batter_id").columns)
-    return placed.where(F.col("place") <= TOUGHEST_PLACES)
+    placed = rated.withColumn("place", F.row_number().over(toughest_first))
+    return columns_first(placed.where(F.col("place") <= TOUGHEST_PLACES), "batter_id", "place")
 
 
 def versus_by_club(spark: SparkSession, data_root: str) -> DataFrame:
@@ -73,8 +77,8 @@ def versus_by_club(spark: SparkSession, data_root: str) -> DataFrame:
         F.count_distinct("pitcher_id").alias("pitchers"), *totals("pa", "ab", "h", "hr")
     )
     overall = [F.sum(name).alias(f"all_{name}") for name in ("ab", "h")]
-    against_others = ratio(F.col("all_h") - F.col("h"), F.col("all_ab") - F.col("ab"))
-    return with_group_figures(clubs, ["batter_id"], *overall).select(
+    against_others = ratio("all_h - h", "all_ab - ab")
+    return with_group_figures(materialize(clubs), ["batter_id"], *overall).select(
         *clubs.columns, batting_average().alias("avg"), against_others.alias("other_avg")
     )
 
@@ -83,7 +87,7 @@ def _league_members(records: Records, side: Side, season: int) -> DataFrame:
     sheets, clubs = (
         rows.where(F.col("season") == season) for rows in records.read_all(side.sheets, TEAM_YEARLY)
     )
-    return with_club(player_teams(sheets, side), clubs, side).select(
+    return with_club(main_sheet(sheets, side, "team"), clubs, side).select(
         F.col("player_id").alias(f"{side.name}_id"),
         F.col("team").alias(f"{side.name}_team"),
         F.col("league").alias(f"{side.name}_league"),

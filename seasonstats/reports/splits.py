@@ -42,7 +42,7 @@ def batter_situation_extremes(spark: SparkSession, data_root: str) -> DataFrame:
 
 
 def pitcher_platoon_table(spark: SparkSession, data_root: str) -> DataFrame:
-    """What each pitcher allowed to left-handed and right-handed batters, next to the season's norm."""
+    """What each pitcher allowed to left- and right-handed batters, next to the season's norm."""
     splits = Records(spark, data_root).read_latest(PITCHER_SITUATION).fillna(0)
     counts = [
         F.sum(F.when(F.col("category") == label, F.col(name)).otherwise(0)).alias(f"{hand}_{name}")

@@ -1,7 +1,8 @@
 """The Spark session that the command line runs on, and helpers for sharing one."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,25 +10,35 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Adaptive execution sizes tasks, broadcasts a join side once it has measured it, and splits
-# crowded join keys. Results don't depend on it, but the run time on skewed data does.
-REQUIRED_SETTINGS = {
+SETTINGS = {
+    # Adaptive execution sizes tasks, broadcasts a join side once it has measured it, and splits
+    # crowded join keys. Results don't depend on it, but the run time on skewed data does.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording where each column was built costs a dozen calls to the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and parallelism come from ``spark-submit`` or settings."""
-    chosen = {**REQUIRED_SETTINGS, **(settings or {})}
+    chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that none leaves the cluster idle.
+@contextmanager
+def started_together(
+    spark: SparkSession, actions: Sequence[Callable[[], T]]
+) -> Iterator[list[Future[T]]]:
+    """Start independent Spark actions side by side, so that none leaves the cluster idle.
 
-    Results keep the order of ``actions``. A failure is raised once all of them have ended.
+    Leaving the block waits until all of them have ended.
     """
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """The results of actions that run side by side, in the order of the actions."""
+    with started_together(spark, actions) as running:
+        return [action.result() for action in running]

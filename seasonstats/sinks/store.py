@@ -5,7 +5,7 @@ writes only new and changed documents and deletes none. It takes effect whole or
 stopped job is restarted by running it again.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,17 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from seasonstats.files import join_path
-from seasonstats.functions.identity import document_id
-from seasonstats.operators.changes import (
-    CHANGE,
-    NEW,
-    UNCHANGED,
-    Comparison,
-    any_difference,
-    find_changes,
-)
-from seasonstats.sinks.table import REVISION, Commit, RevisedTable
-from seasonstats.workspace import output_folder
+from seasonstats.operators.changes import CHANGE, NEW, Comparison, any_difference, find_changes
+from seasonstats.operators.frames import columns_first, labelled
+from seasonstats.sinks.merging import concerned_rows
+from seasonstats.sinks.mirror import Mirror
+from seasonstats.sinks.table import Commit, RevisedTable, Seasons
+from seasonstats.workspace import materialize, output_folder
 
 
 @dataclass(frozen=True)
@@ -39,21 +34,32 @@ class ResultSet:
     id_parts: tuple[str, ...]
     told_apart_by: tuple[str, ...] = ()
 
+    @property
+    def name(self) -> str:
+        return f"{self.container}/{self.data_type}"
+
     @property
     def key(self) -> tuple[str, ...]:
         return ("id", *self.told_apart_by)
 
     def id(self) -> Column:
-        return document_id(self.data_type, *self.id_parts).alias("id")
+        """The id's parts and then the data type, joined by "_".
+
+        Null parts are skipped, dates read yyyy-MM-dd, and text is left as it is.
+        """
+        return F.concat_ws("_", *self.id_parts, F.lit(self.data_type)).alias("id")
 
     def identify(self, rows: DataFrame) -> DataFrame:
-        """Turn rows into documents by putting ``id`` and ``data_type`` in front."""
-        return rows.select(self.id(), F.lit(self.data_type).alias("data_type"), "*")
+        """Turn rows into documents by putting ``id`` in front. The store adds ``data_type``."""
+        return rows.select(self.id(), "*")
+
+    def with_data_type(self, stored: DataFrame) -> DataFrame:
+        return columns_first(labelled(stored, data_type=self.data_type), "id")
 
 
 @dataclass(frozen=True)
 class Publication:
-    """The outcome of one publish. Later publishes don't alter what it returns."""
+    """One publish: the state that it found and the one that it leaves."""
 
     result_set: ResultSet
     table: RevisedTable
@@ -61,37 +67,36 @@ class Publication:
     after: Commit
 
     @property
-    def altered_store(self) -> bool:
+    def alters_store(self) -> bool:
         return self.after != self.before
 
     def documents(self) -> DataFrame:
-        """All documents held afterwards; ``change`` says what this publish did to each."""
-        was_written = F.col(REVISION).isin(list(self.after.since(self.before).revisions))
-        change = F.when(was_written, F.col(CHANGE)).otherwise(UNCHANGED)
-        stored = self.table.read_at(self.after).withColumn(CHANGE, change)
-        return _with_data_type(stored.drop(REVISION), self.result_set)
+        """All documents held afterwards. Later publishes don't show in them."""
+        return self.result_set.with_data_type(self.table.read(at=self.after).drop(CHANGE))
 
     def written(self) -> DataFrame:
-        """The new and changed documents, read without opening any others."""
-        stored = self.table.read_at(self.after.since(self.before))
-        return _with_data_type(stored.drop(REVISION), self.result_set)
+        """The documents written, "new" or "changed" by ``change``. No others are opened."""
+        return self.result_set.with_data_type(self.table.read(at=self.after.since(self.before)))
 
 
 class DocumentStore:
     """The store under ``root``; without a root, a new and empty one in the shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, mirror: Mirror | None = None):
         self.spark = spark
         self.root = output_folder(spark, root, "store")
+        self.mirror = mirror
 
     def table(self, result_set: ResultSet) -> RevisedTable:
         path = join_path(self.root, result_set.container, f"data_type={result_set.data_type}")
-        return RevisedTable(self.spark, path, key=result_set.key, partition_by=["season"])
+        return RevisedTable(self.spark, path, result_set.key, by_season=True)
+
+    def holds(self, result_set: ResultSet) -> bool:
+        return self.table(result_set).head() is not None
 
-    def read(self, result_set: ResultSet, seasons: Iterable[int | None] | None = None) -> DataFrame:
+    def read(self, result_set: ResultSet, seasons: Seasons = None) -> DataFrame:
         """One data type's documents. Files of other data types and seasons are not opened."""
-        stored = self.table(result_set).read(_in_seasons(seasons))
-        return _with_data_type(stored.drop(CHANGE), result_set)
+        return result_set.with_data_type(self.table(result_set).read(seasons).drop(CHANGE))
 
     def read_dated(self, result_set: ResultSet) -> DataFrame:
         """Daily documents with ``game_date`` as a date and ``stored_day`` as its day number.
@@ -109,32 +114,50 @@ class DocumentStore:
         result_set: ResultSet,
         documents: DataFrame,
         comparison: Comparison = any_difference,
-        seasons: Iterable[int | None] | None = None,
+        increment: bool = False,
     ) -> Publication:
         """Write those of ``documents`` (one row per key) that are new or changed.
 
-        The container is created if it is absent. A caller who knows all the seasons that the
-        documents belong to can name them, and only those are read for the comparison.
+        The container is created if it is absent. An ``increment`` is small next to what is stored,
+        so only the stored documents with its ids are brought to the comparison.
         """
-        table = self.table(result_set)
+        return self.commit(self.prepare(result_set, documents, comparison, increment))
+
+    def prepare(
+        self,
+        result_set: ResultSet,
+        documents: DataFrame,
+        comparison: Comparison = any_difference,
+        increment: bool = False,
+        seasons: Seasons = None,
+    ) -> Publication:
+        """Do the work of ``publish``, of which readers see nothing before ``commit``.
+
+        A caller who knows all the documents' ``seasons`` can name them, and no others are read.
+        """
+        table, offered = self.table(result_set), documents.drop("data_type")
         before = table.head()
-        offered = documents.drop("data_type")
         if before is None:
             changes = offered.withColumn(CHANGE, F.lit(NEW))
-        else:
-            stored = table.read_at(before, _in_seasons(seasons))
+        elif increment:
+            offered = materialize(offered)
+            stored = concerned_rows(table, offered, ["id"])
             changes = find_changes(offered, stored, result_set.key, comparison)
-        return Publication(result_set, table, before, table.append(changes))
-
-
-def _in_seasons(seasons: Iterable[int | None] | None) -> Column | None:
-    if seasons is None:
-        return None
-    wanted = set(seasons)
-    dated = F.col("season").isin(sorted(wanted - {None}))
-    return dated | F.col("season").isNull() if None in wanted else dated
-
-
-def _with_data_type(stored: DataFrame, result_set: ResultSet) -> DataFrame:
-    rest = [name for name in stored.columns if name != "id"]
-    return stored.select("id", F.lit(result_set.data_type).alias("data_type"), *rest)
+        else:
+            changes = find_changes(offered, table.read(seasons, before), result_set.key, comparison)
+        return Publication(result_set, table, before, table.prepare(changes, before))
+
+    def commit(self, prepared: Publication) -> Publication:
+        """Let a prepared publish take effect, first in the mirror and then here."""
+        if prepared.alters_store:
+            if self.mirror:
+                self.mirror.send(prepared.result_set.container, prepared.written().drop(CHANGE))
+            prepared.table.commit(prepared.after)
+        return prepared
+
+    def compact(self, result_set: ResultSet, beyond: int = 1) -> None:
+        """Rewrite a result set of too many revisions as if it had been published in one go."""
+        table = self.table(result_set)
+        head = table.head()
+        if head and len(head.revisions) > beyond:
+            table.overwrite(table.read(at=head).withColumn(CHANGE, F.lit(NEW)))

@@ -1,18 +1,18 @@
 """A Parquet table that is changed only by adding files.
 
-Each write adds a folder ``revision=<n>`` and then a small commit file, which lists the revisions
-that make up the table and their joint schema. Readers follow the last commit. So a write that
-stops half way is never seen, nothing stored is overwritten, and a DataFrame read earlier stays
-valid. Nothing is deleted either: folders that the last commit doesn't list are left to the
+Overwriting Parquet in place loses data when a job stops half way. So each write goes to a new
+folder ``revision=<n>``, and a small commit file then lists the revisions that make up the table.
+Readers follow the last commit: they never see an unfinished write, and a DataFrame read earlier
+stays valid. Nothing is deleted; folders that the last commit doesn't list are left to the
 storage's retention rules. A table takes one writer at a time.
 """
 
 import json
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,36 +24,42 @@ REVISION = "revision"
 # An appended row that is true in this column takes its key out of the table.
 RETIRED = "retired"
 
+# A writer's own mark of how far its input is included, such as a batch number.
+Progress = int | str
+
+# Some seasons, None among them standing for undated games; or None for all seasons.
+Seasons = Collection[int | None] | None
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table."""
+    """One state of a table. Its ``progress`` is saved in one step with the rows."""
 
     number: int
     revisions: tuple[int, ...]
     schema: StructType
+    progress: Progress | None = None
 
     def since(self, earlier: "Commit | None") -> "Commit":
         """This state narrowed to the revisions that an earlier one lacked."""
         known = earlier.revisions if earlier else ()
-        added = tuple(revision for revision in self.revisions if revision not in known)
-        return Commit(self.number, added, self.schema)
+        return replace(self, revisions=tuple(each for each in self.revisions if each not in known))
 
 
 class RevisedTable:
-    """The table at ``path``. With a ``key``, a row supersedes earlier rows of the same key."""
+    """The table at ``path``. With a ``key``, a row supersedes earlier rows of the same key.
+
+    With ``by_season`` it is partitioned by the column ``season``, which the key has to determine.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), by_season: bool = False
     ):
         self.spark = spark
         self.path = str(path)
         self.key = tuple(key)
-        self.partition_by = tuple(partition_by)
+        self.by_season = by_season
+        self._partition_by = ("season",) if by_season else ()
         self._commits = files.join_path(path, "_commits")
 
     def head(self) -> Commit | None:
@@ -63,60 +69,79 @@ class RevisedTable:
             return None
         saved = json.loads(files.read_text(self.spark, files.join_path(self._commits, name)))
         schema = StructType.fromJson(saved["schema"])
-        return Commit(saved["number"], tuple(saved["revisions"]), schema)
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` prunes the scan and may only use what the key determines."""
-        return self.read_at(self._existing_head(), where).drop(REVISION)
+        return Commit(saved["number"], tuple(saved["revisions"]), schema, saved["progress"])
 
-    def read_at(self, commit: Commit, where: Column | None = None) -> DataFrame:
-        """The rows as of a commit, each with the ``revision`` that wrote it."""
-        schema = StructType([*commit.schema, StructField(REVISION, LongType())])
-        folders = [files.escape_glob(self._folder(revision)) for revision in commit.revisions]
+    def history(self, at: Commit) -> DataFrame:
+        """Every row of a commit's revisions, superseded or not, with its ``revision``."""
+        schema = StructType([*at.schema, StructField(REVISION, LongType())])
+        folders = [files.escape_glob(self._folder(revision)) for revision in at.revisions]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*folders).select(*schema.names)
-        if where is not None:
-            rows = rows.where(where)
+        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def read(self, seasons: Seasons = None, at: Commit | None = None) -> DataFrame:
+        """The rows as of a commit, by default the last. Files of other seasons are not opened."""
+        commit = at or self._existing_head()
+        rows = self.history(commit)
+        if seasons is not None:
+            listed = F.col("season").isin([season for season in seasons if season is not None])
+            rows = rows.where(listed | F.isnull("season") if None in seasons else listed)
         if self.key and len(commit.revisions) > 1:
             rows = latest(rows, self.key, version=REVISION)
-        return _without_retired(rows)
-
-    def replace(self, rows: DataFrame) -> Commit:
-        """Make ``rows`` the whole table. They are written as they are spread, with no shuffle."""
-        head = self.head()
-        revision = _next_revision(head)
-        rows = _without_retired(rows)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(revision))
-        return self._commit(head, (revision,), rows.schema)
+        return _without_retired(rows).drop(REVISION)
 
-    def append(self, rows: DataFrame) -> Commit:
-        """Add rows, at most one per key, creating the table or widening its schema as needed.
+    def prepare(self, rows: DataFrame, head: Commit | None) -> Commit:
+        """Write rows, at most one per key, and return the commit that would add them to ``head``.
 
-        Without rows, nothing is written and the last commit is returned.
+        Columns that the table lacks are added to it. Without rows, no file is written.
         """
-        head = self.head()
         if head is None:
-            return self.replace(rows)
+            return self._prepare_whole(rows, head)
         schema = self._widened(head.schema, rows.schema)
         revision = _next_revision(head)
         # Changes lie thinly over many tasks. Rebalancing gathers them into full files and, unlike
         # repartitioning, spreads a large partition over as many tasks as it needs.
         (
-            rows.hint("rebalance", *self.partition_by)
+            rows.hint("rebalance", *self._partition_by)
             .withColumn(REVISION, F.lit(revision))
             .write.mode("append")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            .partitionBy(REVISION, *self.partition_by)
+            .partitionBy(REVISION, *self._partition_by)
             .parquet(self.path)
         )
-        if not files.exists(self.spark, self._folder(revision)):
+        added = (revision,) if files.exists(self.spark, self._folder(revision)) else ()
+        if not added and schema == head.schema:
             return head
-        return self._commit(head, (*head.revisions, revision), schema)
+        return Commit(head.number + 1, head.revisions + added, schema, head.progress)
+
+    def commit(self, prepared: Commit) -> Commit:
+        """Make a prepared state the table's. It is an error if another writer came first."""
+        saved = {**vars(prepared), "schema": prepared.schema.jsonValue()}
+        path = files.join_path(self._commits, f"{prepared.number:012d}.json")
+        files.create_text(self.spark, path, json.dumps(saved))
+        return prepared
+
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> Commit:
+        """Prepare and commit rows. If that changes nothing, the last commit is returned."""
+        head = self.head()
+        prepared = self.prepare(rows, head)
+        return head if prepared == head else self.commit(replace(prepared, progress=progress))
 
-    def compact(self) -> Commit:
-        """Fold all revisions into one, which can be read without a shuffle."""
+    def overwrite(self, rows: DataFrame) -> Commit:
+        """Make ``rows`` the whole table."""
+        return self.commit(self._prepare_whole(rows, self.head()))
+
+    def compact(self, beyond: int = 1) -> Commit:
+        """Fold the revisions into one, which is read without a shuffle, if there are too many."""
         head = self._existing_head()
-        return self.replace(self.read()) if len(head.revisions) > 1 else head
+        return self.overwrite(self.read(at=head)) if len(head.revisions) > beyond else head
+
+    def _prepare_whole(self, rows: DataFrame, head: Commit | None) -> Commit:
+        """Write a revision that stands alone. The rows are written as they are spread."""
+        revision, kept = _next_revision(head), _without_retired(rows)
+        kept.write.partitionBy(*self._partition_by).parquet(self._folder(revision))
+        if head is None:
+            return Commit(1, (revision,), kept.schema)
+        return Commit(head.number + 1, (revision,), kept.schema, head.progress)
 
     def _existing_head(self) -> Commit:
         head = self.head()
@@ -128,18 +153,12 @@ class RevisedTable:
         return files.join_path(self.path, f"{REVISION}={revision}")
 
     def _widened(self, stored: StructType, offered: StructType) -> StructType:
-        kinds = {field.name: field.dataType.simpleString() for field in stored}
+        held = {field.name: field.dataType.simpleString() for field in stored}
         for field in offered:
             kind = field.dataType.simpleString()
-            if kinds.get(field.name, kind) != kind:
-                raise TypeError(f"{self.path} holds {field.name} as {kinds[field.name]}, not {kind}")
-        return StructType([*stored, *(field for field in offered if field.name not in kinds)])
-
-    def _commit(self, head: Commit | None, revisions: Sequence[int], schema: StructType) -> Commit:
-        number = head.number + 1 if head else 1
-        text = json.dumps({"number": number, "revisions": revisions, "schema": schema.jsonValue()})
-        files.create_text(self.spark, files.join_path(self._commits, f"{number:012d}.json"), text)
-        return Commit(number, tuple(revisions), schema)
+            if held.get(field.name, kind) != kind:
+                raise TypeError(f"{self.path} holds {field.name} as {held[field.name]}, not {kind}")
+        return StructType([*stored, *(field for field in offered if field.name not in held)])
 
 
 def _next_revision(head: Commit | None) -> int:

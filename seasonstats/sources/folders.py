@@ -1,12 +1,13 @@
-"""Reading folders of Parquet files."""
+"""Reading folders of Parquet and text files."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seasonstats.files import escape_glob, folder_names, join_path
+from seasonstats.files import depth, escape_glob, folder_names, join_path
+from seasonstats.operators.joins import join_lookup
 
 
 class MissingColumnsError(ValueError):
@@ -19,6 +20,14 @@ def require_columns(rows: DataFrame, needed: Iterable[str], origin: str) -> None
         raise MissingColumnsError(f"{origin} is missing required columns: {', '.join(missing)}")
 
 
+def path_below(spark: SparkSession, root: str) -> Column:
+    """The path of a row's file, from ``root`` on."""
+    leading_parts = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth(spark, root)}}}/"
+    escaped = F.regexp_replace("_metadata.file_path", leading_parts, "")
+    # The path is a URI: it escapes spaces and the like, but a plus sign stands for itself.
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Read files whose columns differ as one table with all their columns, matched by name.
 
@@ -47,13 +56,31 @@ def read_folders_named(spark: SparkSession, root: str, text: str, schema: Struct
 
     The choice is made on the root's listing, so the files of other folders are not even listed,
     and neither the root's own name nor any file name plays a part. ``folder`` names the folder
-    that a row's file lies in. Without a match the result is empty.
+    that a row comes from. Without a match the result is empty.
     """
     chosen = [
         escape_glob(join_path(root, name)) for name in folder_names(spark, root) if text in name
     ]
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*chosen)
-    # The path is a URI: it escapes spaces and the like, but a plus sign stands for itself.
-    escaped = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    folder = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    folder = F.substring_index(path_below(spark, root), "/", 1)
     return rows.select(folder.alias("folder"), *schema.names)
+
+
+def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The lines of a text file, or a folder of them, as ``source_file, line_no, line_text``.
+
+    A large file is read in blocks. Lines are numbered within their block, and only the blocks'
+    sizes are brought together to make the numbers run through the file, from 1.
+    """
+    lines = spark.read.text(escape_glob(join_path(root, name))).select(
+        path_below(spark, root).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+    block = ["source_file", "block"]
+    earlier = F.sum("count").over(Window.partitionBy("source_file").orderBy("block")) - F.col("count")
+    offsets = lines.groupBy(*block).count().select(*block, earlier.alias("earlier"))
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("position"))
+    line_no = (F.col("earlier") + in_block).cast("int").alias("line_no")
+    return join_lookup(lines, offsets, block).select("source_file", line_no, "line_text")

@@ -6,40 +6,47 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonstats.files import escape_glob, is_file, join_path
+from seasonstats.files import escape_glob, exists, is_file, join_path
 from seasonstats.operators.versions import latest
 from seasonstats.session import run_together
 from seasonstats.sources.folders import read_declared
 from seasonstats.sources.schemas import RawTable
+from seasonstats.sources.scraped import LOCATIONS, read_scraped
 
 
 def landed_before(moment: datetime) -> Column:
     """Whether a row landed before a wall-clock moment; no time zone takes part."""
-    return F.col("loaded_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"loaded_at < TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 class Records:
     """Reads the tables under ``root`` with their declared schemas.
 
-    A table's files are listed once, so every step of a job sees the same delivery even while new
-    files land. With ``as_of``, rows that landed at or after that moment are left out, which
-    replays what an earlier run saw.
+    A table is found as ``<name>.parquet``, a file or a folder, or else in the scraper's own
+    folders. With ``as_of``, rows that landed at or after that moment are left out, which replays
+    what an earlier run saw.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: datetime | None = None):
         self.spark = spark
-        self.root = root
+        self.root = str(root)
         self.as_of = as_of
-        self._listed: dict[str, DataFrame] = {}
 
     def path(self, table: RawTable) -> str:
         return join_path(self.root, f"{table.name}.parquet")
 
     def read(self, table: RawTable) -> DataFrame:
-        """Every delivered row, with repeats and superseded versions."""
-        if table.name not in self._listed:
-            self._listed[table.name] = read_declared(self.spark, self.path(table), table.schema)
-        rows = self._listed[table.name]
+        """Every delivered row, with repeats and superseded versions.
+
+        The files are listed now, so all uses of the result see the same ones while others land.
+        """
+        path, scraped_path = self.path(table), join_path(self.root, LOCATIONS[table].path)
+        if exists(self.spark, path):
+            rows = read_declared(self.spark, path, table.schema)
+        elif exists(self.spark, scraped_path):
+            rows = read_scraped(self.spark, self.root, table)
+        else:
+            raise FileNotFoundError(f"found neither {path} nor {scraped_path}")
         if self.as_of is not None and "loaded_at" in table.columns:
             return rows.where(landed_before(self.as_of))
         return rows
@@ -53,13 +60,14 @@ class Records:
         return latest(self.read(table), table.key)
 
     def stream(self, table: RawTable, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, after the same check of its columns as for a read."""
-        reader = self.spark.readStream.schema(self.read(table).schema)
+        """The files of ``<name>.parquet`` as a stream, after the same check as for a read."""
+        path = self.path(table)
+        checked = read_declared(self.spark, path, table.schema)
+        # By default a stream skips files a week older than the newest one; a backfill can be.
+        reader = self.spark.readStream.schema(checked.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default a stream skips files a week older than the newest one; a backfill can be.
-        reader = reader.option("maxFileAge", "36500d")
-        if is_file(self.spark, self.path(table)):
+        if is_file(self.spark, path):
             # A stream watches a folder or a pattern, so a lone file is named by a pattern.
             return reader.parquet(join_path(escape_glob(self.root), f"{{{table.name}.parquet}}"))
-        return reader.parquet(escape_glob(self.path(table)))
+        return reader.parquet(escape_glob(path))

@@ -35,7 +35,7 @@ ID, COUNT, TEXT, REAL = LongType(), IntegerType(), StringType(), DoubleType()
 DATE, MOMENT = DateType(), TimestampNTZType()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RawTable:
     """One record set, found as ``<name>.parquet`` (a file or a folder) under a data root."""
 
@@ -134,7 +134,7 @@ RAW_TABLES = (
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Side:
     """Batters or pitchers: their tables, and the columns that each season sheet fills."""
 

@@ -4,5 +4,7 @@ Each takes a session, a data root, a folder for its tables and checkpoints, and
 again with the same folder, it resumes where it stopped, with no row lost or counted twice.
 
 Lines can land years after their game, so no job has a watermark, and results don't depend on how
-the files are ordered or cut into batches. State is kept in RocksDB and is not limited by memory.
+the files are ordered or cut into batches. Without a watermark Spark never lets go of state, so
+only totals per player and season are kept in its state store. Anything finer lives in Parquet
+tables into which each batch is merged.
 """

@@ -3,18 +3,21 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from seasonstats.files import join_path
 from seasonstats.plans.games import LINE_KEY
+from seasonstats.session import run_together
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import RawTable
+from seasonstats.streaming.ledger import LineLedger
 from seasonstats.workspace import output_folder
 
-# Used where the session has no choice of its own.
+# Used where the session has no choice of its own, so that memory doesn't limit the state.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +26,12 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every batch adds a revision to a table. Beyond this many, they are folded into one.
+MAX_REVISIONS = 64
+
+# Takes a batch and its number.
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -47,21 +56,54 @@ class StreamJob:
         self.records = Records(spark, data_root)
         self.folder = output_folder(spark, folder, "stream")
         self.pace = pace
+        self._tables: list[RevisedTable] = []
+        self._writers: dict[str, DataStreamWriter] = {}
 
     def read(self, table: RawTable) -> DataFrame:
         return self.records.stream(table, self.pace.files_per_batch)
 
-    def table(self, name: str, key: Sequence[str]) -> RevisedTable:
-        return RevisedTable(self.spark, join_path(self.folder, name), key)
+    def table(self, name: str, key: Sequence[str], by_season: bool = False) -> RevisedTable:
+        """A table in the job's folder, which the job compacts as it goes."""
+        self._tables.append(RevisedTable(self.spark, join_path(self.folder, name), key, by_season))
+        return self._tables[-1]
+
+    def save(self, name: str, stream: DataFrame) -> None:
+        """Append a stream's rows to a plain Parquet table in the job's folder."""
+        path = join_path(self.folder, name)
+        self._writers[name] = stream.writeStream.format("parquet").option("path", path)
+
+    def on_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+        """Hand each batch to a function; of an aggregate, the rows that the batch changed."""
+
+        def handle_and_compact(batch: DataFrame, number: int) -> None:
+            handle(batch, number)
+            for table in self._tables:
+                table.compact(beyond=MAX_REVISIONS)
+
+        writer = stream.writeStream.outputMode("update")
+        self._writers[name] = writer.foreachBatch(handle_and_compact)
 
-    def run(self, **writers: DataStreamWriter) -> None:
-        """Run the named writers side by side until all have ended or one has failed."""
+    def on_new_lines(
+        self, name: str, lines: DataFrame, handle: BatchHandler, key: Sequence[str] = LINE_KEY
+    ) -> None:
+        """Like ``on_batch``, but a game line is handed over only in the first batch that has it."""
+        ledger = LineLedger(join_path(self.folder, f"{name}_ledger"), key)
+
+        def handle_new(batch: DataFrame, number: int) -> None:
+            new_lines = ledger.first_deliveries(batch, number)
+            steps = [partial(handle, new_lines, number), partial(ledger.record, batch, number)]
+            run_together(batch.sparkSession, steps)
+
+        self.on_batch(name, lines, handle_new)
+
+    def run(self) -> None:
+        """Run the job's streams side by side until all have ended or one has failed."""
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries = []
         try:
             with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
-                for name, writer in writers.items():
+                for name, writer in self._writers.items():
                     checkpoint = join_path(self.folder, "_checkpoints", name)
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             running = queries
@@ -72,36 +114,6 @@ class StreamJob:
                 query.stop()
 
 
-def first_deliveries(games: DataFrame, *columns: Column | str) -> DataFrame:
-    """A stream's dated lines with the given columns, each once, whichever batch its copies are in."""
-    lines = games.where("game_date IS NOT NULL").select(*LINE_KEY, *columns)
-    return lines.dropDuplicates(list(LINE_KEY))
-
-
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """Hand each batch and its number to a function that may read the batch several times."""
-
-    def handle_cached(batch: DataFrame, number: int) -> None:
-        try:
-            handle(batch.persist(), number)
-        finally:
-            batch.unpersist()
-
-    return stream.writeStream.foreachBatch(handle_cached)
-
-
-def updates_into(totals: DataFrame, table: RevisedTable) -> DataStreamWriter:
-    """Append the rows of a streaming aggregate that each batch changes to a keyed table.
-
-    The rows hold whole totals, not increments, so a batch that is replayed does no harm.
-    """
-
-    def append(changed: DataFrame, _number: int) -> None:
-        table.append(changed)
-
-    return totals.writeStream.outputMode("update").foreachBatch(append)
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the settings when it starts."""

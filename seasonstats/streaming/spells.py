@@ -4,72 +4,42 @@ Spark's session windows can't be updated without a watermark, and no line here i
 the spells live in their table, and each batch is merged into those of the players it concerns.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import sums
-from seasonstats.operators.unions import stack
-from seasonstats.plans.games import day_totals
-from seasonstats.sinks.table import RETIRED, RevisedTable
+from seasonstats.plans.games import LINE_KEY, day_totals
+from seasonstats.sinks.merging import merge_into
 from seasonstats.sources.schemas import BATTER_DAILY
-from seasonstats.streaming.runner import CATCH_UP, Pace, StreamJob, each_batch, first_deliveries
+from seasonstats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LONGEST_BREAK_DAYS = 10
-SPELL_KEY = ("player_id", "first_game")
 
 
-def _united(pieces: DataFrame) -> DataFrame:
-    """Unite each player's overlapping or nearby pieces, of which the calendar bounds the number."""
-    in_order = Window.partitionBy("player_id").orderBy("first_game", "stored")
+def _one_day_spells(lines: DataFrame) -> DataFrame:
+    return day_totals(lines, "ab", "h").selectExpr(
+        "player_id", "game_date AS first_game", "game_date AS last_game", "g", "ab", "h"
+    )
+
+
+def _united(spells: DataFrame) -> DataFrame:
+    """Unite each player's overlapping or nearby spells, of which the calendar bounds the number."""
+    in_order = Window.partitionBy("player_id").orderBy("first_game")
     active_through = F.max("last_game").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_break = F.datediff("first_game", active_through) > LONGEST_BREAK_DAYS
     return (
-        pieces.withColumn("after_break", after_break)
+        spells.withColumn("after_break", after_break)
         .withColumn("spell", F.count_if("after_break").over(in_order))
         .groupBy("player_id", "spell")
         .agg(
             F.min("first_game").alias("first_game"),
             F.max("last_game").alias("last_game"),
             *sums("g", "ab", "h"),
-            F.bool_and("stored").alias("stored"),
-            F.collect_list(F.when(F.col("stored"), F.col("first_game"))).alias("stored_starts"),
         )
         .drop("spell")
     )
 
 
-def merge_spells(spells: RevisedTable, lines: DataFrame, batch_number: int) -> None:
-    """Merge a batch of new lines into the spells, retiring those that another has absorbed.
-
-    Spells record the batch that wrote them, so a player's lines aren't added again on a replay.
-    """
-    pieces = day_totals(lines, "ab", "h").withColumns(
-        {"first_game": F.col("game_date"), "last_game": F.col("game_date"), "stored": F.lit(False)}
-    )
-    if spells.head():
-        concerned = spells.read().join(lines.select("player_id").distinct(), "player_id", "left_semi")
-        merged_through = F.max("batch_number").over(Window.partitionBy("player_id"))
-        pieces = (
-            stack([pieces, concerned.withColumn("stored", F.lit(True))])
-            .withColumn("replayed", merged_through >= batch_number)
-            .where("replayed IS NOT TRUE")
-        )
-    # Each changed spell is written under its start, and retires the other starts it has absorbed.
-    starts = F.explode(F.array_union(F.array("first_game"), "stored_starts"))
-    changes = _united(pieces).where("NOT stored").withColumn("start", starts)
-    spells.append(
-        changes.select(
-            "player_id",
-            F.col("start").alias("first_game"),
-            *("last_game", "g", "ab", "h"),
-            F.lit(batch_number).cast("bigint").alias("batch_number"),
-            (F.col("start") != F.col("first_game")).alias(RETIRED),
-        )
-    )
-
-
 def stream_batter_active_spells(
     spark: SparkSession, data_root: str, folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -78,7 +48,12 @@ def stream_batter_active_spells(
     A late line can extend a spell in either direction or unite two.
     """
     job = StreamJob(spark, data_root, folder, pace)
-    spells = job.table("active_spells", SPELL_KEY)
-    lines = first_deliveries(job.read(BATTER_DAILY), "ab", "h")
-    job.run(active_spells=each_batch(lines, partial(merge_spells, spells)))
-    return spells.read().drop("batch_number")
+    spells = job.table("active_spells", ("player_id", "first_game"))
+
+    def add_lines(lines: DataFrame, batch_number: int) -> None:
+        merge_into(spells, _one_day_spells(lines), ["player_id"], _united, batch_number)
+
+    lines = job.read(BATTER_DAILY).where("game_date IS NOT NULL").select(*LINE_KEY, "ab", "h")
+    job.on_new_lines("active_spells", lines, add_lines)
+    job.run()
+    return spells.read()

@@ -10,23 +10,16 @@ from pyspark.sql import functions as F
 from seasonstats.functions.aggregates import row_count, totals
 from seasonstats.functions.rates import batting_average
 from seasonstats.operators.changes import landed_later
-from seasonstats.operators.unions import stack
 from seasonstats.operators.versions import latest
 from seasonstats.plans import batter
 from seasonstats.plans.result_sets import BATTER_DAYS
+from seasonstats.sinks.merging import merge_into
 from seasonstats.sinks.store import DocumentStore
-from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.schemas import BATTER_DAILY, PLAYER_SEASON, VERSUS, VERSUS_COUNTS
-from seasonstats.streaming.runner import CATCH_UP, Pace, StreamJob
+from seasonstats.streaming.runner import CATCH_UP, MAX_REVISIONS, Pace, StreamJob
 
-PAIR = ["pitcher_id", "batter_id"]
-
-
-def merge_daily_documents(store: DocumentStore, games: DataFrame) -> None:
-    """Publish the daily documents of some game lines, comparing only with the seasons they touch."""
-    seasons = [row[0] for row in games.select(F.year("game_date")).distinct().collect()]
-    documents = batter.daily_documents(games, keep_loaded_at=True)
-    store.publish(BATTER_DAYS, documents, comparison=landed_later, seasons=seasons)
+PAIR = ("pitcher_id", "batter_id")
+SEASON_RECORD = ("season", "loaded_at", *VERSUS_COUNTS)
 
 
 def stream_daily_publish(
@@ -38,42 +31,46 @@ def stream_daily_publish(
     """
     job = StreamJob(spark, data_root, folder, pace)
     store = DocumentStore(spark, job.folder)
-    batches = job.read(BATTER_DAILY).writeStream
-    job.run(daily_publish=batches.foreachBatch(lambda games, _: merge_daily_documents(store, games)))
+
+    def publish(games: DataFrame, _batch_number: int) -> None:
+        documents = batter.daily_documents(games, keep_loaded_at=True)
+        store.publish(BATTER_DAYS, documents, comparison=landed_later, increment=True)
+        store.compact(BATTER_DAYS, beyond=MAX_REVISIONS)
+
+    job.on_batch("daily_publish", job.read(BATTER_DAILY).drop("source_file"), publish)
+    job.run()
+    figures = ("pa", "ab", "h", "hr", "game_avg")
     return store.read(BATTER_DAYS).select(
-        "id", *PLAYER_SEASON, "game_date", "opponent", "pa", "ab", "h", "hr", "game_avg", "loaded_at"
+        "id", *PLAYER_SEASON, "game_date", "opponent", *figures, "loaded_at"
     )
 
 
-def merge_career_totals(careers: RevisedTable, versus: DataFrame) -> None:
-    """Merge season records into the career totals of the pairs that they concern.
-
-    A pair's row keeps the record that counts for each of its seasons, so that a newer version can
-    take back what an older one added. A pair is written only if some record of it is news.
-    """
-    record = ("season", "loaded_at", *VERSUS_COUNTS)
-    versions = versus.select(*PAIR, *record, F.lit(False).alias("held"))
-    if careers.head():
-        concerned = careers.read().join(versus.select(*PAIR).distinct(), PAIR, "left_semi")
-        held = concerned.select(*PAIR, F.inline("records"), F.lit(True).alias("held"))
-        versions = stack([versions, held])
-    counting = latest(versions.withColumn("rank", F.struct("loaded_at", "held")), VERSUS.key, "rank")
-    pairs = counting.groupBy(*PAIR).agg(
+def _career_totals(pairs: DataFrame) -> DataFrame:
+    """Total the latest of each season's ``records``, and keep them for later versions to replace."""
+    counting = latest(pairs.select(*PAIR, F.inline("records")), VERSUS.key)
+    careers = counting.groupBy(*PAIR).agg(
         row_count("seasons"),
         F.max("season").alias("last_season"),
         *totals(*VERSUS_COUNTS),
-        F.sort_array(F.collect_list(F.struct(*record))).alias("records"),
-        F.bool_and("held").alias("held"),
+        F.sort_array(F.collect_list(F.struct(*SEASON_RECORD))).alias("records"),
     )
-    careers.append(pairs.where("NOT held").drop("held").withColumn("avg", batting_average()))
+    return careers.withColumn("avg", batting_average())
 
 
 def stream_versus_career_totals(
     spark: SparkSession, data_root: str, folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each pitcher's career totals against each batter in ``career_totals``."""
+    """Keep each pitcher's career totals against each batter in ``career_totals``.
+
+    A refetched season record takes back what its earlier version added.
+    """
     job = StreamJob(spark, data_root, folder, pace)
     careers = job.table("career_totals", PAIR)
-    batches = job.read(VERSUS).writeStream
-    job.run(career_totals=batches.foreachBatch(lambda rows, _: merge_career_totals(careers, rows)))
+
+    def merge(pairs: DataFrame, batch_number: int) -> None:
+        merge_into(careers, pairs, PAIR, _career_totals, batch_number)
+
+    one_record = F.array(F.struct(*SEASON_RECORD)).alias("records")
+    job.on_batch("career_totals", job.read(VERSUS).select(*PAIR, one_record), merge)
+    job.run()
     return careers.read().drop("records")

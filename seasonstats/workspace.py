@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +43,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = make_scratch_folder(spark, shared_folder(spark))
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, save_every: int
+) -> DataFrame:
+    """Apply ``step`` repeatedly, materializing the state after every ``save_every`` steps.
+
+    That keeps plans short and bounds what a lost executor costs. The steps between two saves run
+    as one plan, in which they share the shuffles of their fixed inputs.
+    """
+    for done in range(times):
+        if done and done % save_every == 0:
+            state = materialize(state)
+        state = step(state)
+    return state
