@@ -1,6 +1,7 @@
 -- The game-log files whose path contains a roster entry.
 WITH fields AS (
-    SELECT *, trim(split_part(line_text, ',', 1), ' ') AS field FROM batter_roster WHERE line_no <> 1
+    SELECT *, trim(split_part(line_text, ',', 1), ' ') AS field
+    FROM batter_roster WHERE line_no <> 1
 ), entries AS (
     SELECT *, CASE WHEN field LIKE '"%"' THEN field[2:-2] ELSE field END AS entry FROM fields
 ), roster AS (

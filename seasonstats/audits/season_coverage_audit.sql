@@ -1,14 +1,20 @@
 -- Player-seasons that lack a sheet, games or the club's number of games.
 WITH sightings (side, player_id, season, kind, sheet, team, loaded_at) AS (
-    SELECT 'batter', player_id, season, if(sheet = 'basic_1', 'main', 'other'), sheet, team, loaded_at
+    SELECT
+        'batter', player_id, season,
+        if(sheet = 'basic_1', 'main', 'other'), sheet, team, loaded_at
     FROM batter_yearly WHERE sheet IN ('basic_1', 'basic_2', 'detail')
     UNION ALL
-    SELECT 'pitcher', player_id, season, if(sheet = 'basic_2', 'main', 'other'), sheet, team, loaded_at
+    SELECT
+        'pitcher', player_id, season,
+        if(sheet = 'basic_2', 'main', 'other'), sheet, team, loaded_at
     FROM pitcher_yearly WHERE sheet IN ('basic_2', 'detail_1')
     UNION ALL
-    SELECT 'batter', player_id, year(game_date)::INT, 'game', NULL, NULL, loaded_at FROM batter_daily
+    SELECT 'batter', player_id, year(game_date)::INT, 'game', NULL, NULL, loaded_at
+    FROM batter_daily
     UNION ALL
-    SELECT 'pitcher', player_id, year(game_date)::INT, 'game', NULL, NULL, loaded_at FROM pitcher_daily
+    SELECT 'pitcher', player_id, year(game_date)::INT, 'game', NULL, NULL, loaded_at
+    FROM pitcher_daily
 ), seasons AS (
     SELECT
         side, player_id, season,

@@ -43,10 +43,6 @@ def slugging() -> Column:
     return ratio(TOTAL_BASES, "ab")
 
 
-def on_base_percentage() -> Column:
-    return ratio(TIMES_ON_BASE, ON_BASE_CHANCES)
-
-
 def earned_run_average() -> Column:
     """Earned runs per nine innings, from ``er`` and ``outs``."""
     return ratio("27L * er", "outs")

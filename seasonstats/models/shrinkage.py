@@ -58,7 +58,7 @@ def batter_average_projection(
     """Project a season's batting average for everyone who batted in the season before.
 
     The projection is the player's earlier career, shrunk toward all earlier careers. The season's
-    own games only supply ``ab`` and ``actual_avg``, to judge it by.
+    own games only supply ``ab`` and ``actual_avg``, to measure it against.
     """
 
     def total(name: str, seasons: Column) -> Column:

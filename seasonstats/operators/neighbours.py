@@ -21,7 +21,7 @@ MATCH_SCHEMA = "owner bigint, item int, other_owner bigint, other_item int, dist
 
 
 def _cuts_for_full_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> DataFrame:
-    """For each cell that is too full: its widest ``axis``, and ``cuts`` at that axis's quartiles."""
+    """For each cell that is too full: its widest ``axis``, and ``cuts`` at the quartiles."""
     spreads = [
         F.struct(
             (F.max(axis) > F.min(axis)).alias("varies"),
@@ -37,7 +37,7 @@ def _cuts_for_full_cells(points: DataFrame, axes: Sequence[str], cell_size: int)
     # A cut at the greatest value would part nothing, so it falls back to one that does.
     middle = (F.col("low") + F.col("high")) / 2
     fallback = F.when(middle < F.col("high"), middle).otherwise(F.col("low"))
-    cuts = F.transform("quartiles", lambda cut: F.when(cut < F.col("high"), cut).otherwise(fallback))
+    cuts = F.transform("quartiles", lambda at: F.when(at < F.col("high"), at).otherwise(fallback))
     return (
         widest.where((F.col("size") > cell_size) & F.col("w.varies"))
         .select("cell", "w.*")
@@ -66,7 +66,8 @@ def _cell_searches(axes: Sequence[str], k: int) -> tuple[Callable, Callable]:
     axes = list(axes)
 
     def distances(asking: pd.DataFrame, cell: pd.DataFrame) -> np.ndarray:
-        squares = sum(np.subtract.outer(asking[a].to_numpy(), cell[a].to_numpy()) ** 2 for a in axes)
+        gaps = (np.subtract.outer(asking[axis].to_numpy(), cell[axis].to_numpy()) for axis in axes)
+        squares = sum(gap**2 for gap in gaps)
         squares[np.equal.outer(asking["owner"].to_numpy(), cell["owner"].to_numpy())] = np.inf
         return np.sqrt(squares)
 

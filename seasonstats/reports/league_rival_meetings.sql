@@ -1,7 +1,8 @@
 -- Batters' past meetings with the rival pitchers of their league in 2025.
 WITH matchups AS (
     SELECT * FROM versus
-    QUALIFY row_number() OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
 ), batters AS (
     SELECT * FROM batter_yearly WHERE sheet = 'basic_1' AND season = 2025
     QUALIFY row_number() OVER (PARTITION BY player_id, season ORDER BY loaded_at DESC) = 1

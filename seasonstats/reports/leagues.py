@@ -117,7 +117,7 @@ def primary_positions(spark: SparkSession, data_root: str) -> DataFrame:
         F.count("*").cast("int").alias("positions"),
         F.sum("outs").alias("all_outs"),
     )
-    share = rates.ratio("main.outs", "all_outs").alias("share")
-    return seasons.select(
-        *PLAYER_SEASON, "main.pos", "positions", "main.outs", share, "main.fpct", "main.position_fpct"
+    share = rates.ratio("outs", "all_outs").alias("share")
+    return seasons.select("*", "main.*").select(
+        *PLAYER_SEASON, "pos", "positions", "outs", share, "fpct", "position_fpct"
     )

@@ -12,15 +12,7 @@ from seasonstats.operators.versions import latest
 from seasonstats.plans.games import dated
 from seasonstats.plans.sheets import main_sheet, with_club
 from seasonstats.sources.records import Records
-from seasonstats.sources.schemas import (
-    BATTERS,
-    CURRENT_SEASON,
-    PITCHERS,
-    PLAYER_SEASON,
-    TEAM_YEARLY,
-    VERSUS,
-    Side,
-)
+from seasonstats.sources.schemas import BATTERS, CURRENT_SEASON, PITCHERS, TEAM_YEARLY, VERSUS, Side
 from seasonstats.workspace import materialize
 
 TOUGHEST_PLACES = 3

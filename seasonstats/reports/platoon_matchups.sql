@@ -1,7 +1,8 @@
 -- Head-to-head results by throwing hand and hitting side.
 WITH matchups AS (
     SELECT * FROM versus
-    QUALIFY row_number() OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
 ), pitchers AS (
     SELECT player_id AS pitcher_id, year(game_date)::INT AS season, throwing
     FROM pitcher_daily WHERE throwing IS NOT NULL GROUP BY 1, 2, 3

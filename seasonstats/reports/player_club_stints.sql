@@ -10,7 +10,9 @@ WITH batters AS (
     UNION ALL
     SELECT 'pitcher', player_id, season, team FROM pitchers
 ), islands AS (
-    SELECT *, season - row_number() OVER (PARTITION BY side, player_id, team ORDER BY season) AS island
+    SELECT
+        *,
+        season - row_number() OVER (PARTITION BY side, player_id, team ORDER BY season) AS island
     FROM seasons WHERE team IS NOT NULL
 ), stints AS (
     SELECT side, player_id, team, min(season) AS first_season, max(season) AS last_season

@@ -1,7 +1,8 @@
 -- Each batter against each club and against all the others.
 WITH matchups AS (
     SELECT * FROM versus
-    QUALIFY row_number() OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
 ), clubs AS (
     SELECT
         batter_id, pitcher_team,

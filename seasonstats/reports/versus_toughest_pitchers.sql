@@ -1,7 +1,8 @@
 -- The three pitchers who held each batter lowest.
 WITH matchups AS (
     SELECT * FROM versus
-    QUALIFY row_number() OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
 ), careers AS (
     SELECT
         batter_id, pitcher_id,

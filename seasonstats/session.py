@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording where each column was built costs a dozen calls to the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scheduled jobs open no web port unless they are asked to.
+    "spark.ui.enabled": "false",
 }
 
 

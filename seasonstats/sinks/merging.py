@@ -20,7 +20,7 @@ def concerned_rows(table: RevisedTable, news: DataFrame, by: Sequence[str]) -> D
     seasons = None
     if table.by_season:
         seasons = [row.season for row in news.select("season").distinct().collect()]
-    return table.read(seasons).join(news, list(by), "left_semi")
+    return table.read(seasons, keep=lambda rows: rows.join(news, list(by), "left_semi"))
 
 
 def replacing(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,7 +5,6 @@ writes only new and changed documents and deletes none. It takes effect whole or
 stopped job is restarted by running it again.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession

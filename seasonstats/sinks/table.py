@@ -9,7 +9,7 @@ storage's retention rules. A table takes one writer at a time.
 
 import json
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,13 +78,23 @@ class RevisedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def read(self, seasons: Seasons = None, at: Commit | None = None) -> DataFrame:
-        """The rows as of a commit, by default the last. Files of other seasons are not opened."""
+    def read(
+        self,
+        seasons: Seasons = None,
+        at: Commit | None = None,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The rows as of a commit, by default the last. Files of other seasons are not opened.
+
+        ``keep`` picks rows by their key, before the shuffle that brings a key's versions together.
+        """
         commit = at or self._existing_head()
         rows = self.history(commit)
         if seasons is not None:
             listed = F.col("season").isin([season for season in seasons if season is not None])
             rows = rows.where(listed | F.isnull("season") if None in seasons else listed)
+        if keep is not None:
+            rows = keep(rows)
         if self.key and len(commit.revisions) > 1:
             rows = latest(rows, self.key, version=REVISION)
         return _without_retired(rows).drop(REVISION)

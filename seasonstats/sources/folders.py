@@ -79,7 +79,8 @@ def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     block = ["source_file", "block"]
-    earlier = F.sum("count").over(Window.partitionBy("source_file").orderBy("block")) - F.col("count")
+    blocks_so_far = Window.partitionBy("source_file").orderBy("block")
+    earlier = F.sum("count").over(blocks_so_far) - F.col("count")
     offsets = lines.groupBy(*block).count().select(*block, earlier.alias("earlier"))
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("position"))
     line_no = (F.col("earlier") + in_block).cast("int").alias("line_no")

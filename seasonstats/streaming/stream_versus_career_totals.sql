@@ -1,7 +1,8 @@
 -- Career head-to-head totals once the stream has ended.
 WITH matchups AS (
     SELECT * FROM versus
-    QUALIFY row_number() OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY pitcher_id, batter_id, season ORDER BY loaded_at DESC) = 1
 ), careers AS (
     SELECT
         pitcher_id, batter_id,

@@ -46,7 +46,7 @@ def stream_daily_publish(
 
 
 def _career_totals(pairs: DataFrame) -> DataFrame:
-    """Total the latest of each season's ``records``, and keep them for later versions to replace."""
+    """Total the latest of each season's ``records``, and keep them for the next merge."""
     counting = latest(pairs.select(*PAIR, F.inline("records")), VERSUS.key)
     careers = counting.groupBy(*PAIR).agg(
         row_count("seasons"),

@@ -25,7 +25,7 @@ TOO_MANY_OUTS = 45
 def workload_alerts(days: DataFrame) -> DataFrame:
     """The periods that reach a limit, from ``g`` and ``outs`` per pitcher and day."""
     period_ends = F.array(*(F.date_add("game_date", later) for later in range(PERIOD_DAYS)))
-    # Days are shuffled before they are repeated for their periods. The calendar bounds their number.
+    # A pitcher's days, which the calendar bounds, are shuffled before being repeated per period.
     periods = (
         days.repartition("player_id")
         .withColumn("period_end", F.explode(period_ends))
@@ -48,15 +48,15 @@ def _alert_changes(days: RevisedTable, alerts: RevisedTable, lines: DataFrame) -
         )
     )
 
-    def in_span(rows: DataFrame, date: str, start: str) -> DataFrame:
+    def in_span(date: str, start: str, rows: DataFrame) -> DataFrame:
         inside = F.expr(f"player_id = pitcher AND {date} BETWEEN {start} AND last_end")
         return rows.join(spans, inside, "left_semi")
 
+    touched_periods = partial(in_span, "period_end", "first_end")
+    their_days = partial(in_span, "game_date", "first_day")
     years = spans.selectExpr("explode(sequence(year(first_day), year(last_end)))").distinct()
-    nearby_days = in_span(days.read([year for (year,) in years.collect()]), "game_date", "first_day")
-    old = in_span(alerts.read(), "period_end", "first_end")
-    new = in_span(workload_alerts(nearby_days), "period_end", "first_end")
-    return replacing(old, new, alerts.key)
+    renewed = workload_alerts(days.read([year for (year,) in years.collect()], keep=their_days))
+    return replacing(alerts.read(keep=touched_periods), touched_periods(renewed), alerts.key)
 
 
 def update_alerts(

@@ -3,25 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from seasonstats.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.sessions import local_session
 from tests.support.tables import write_root
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-    }
-    session = build_session("seasonstats-tests", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +36,12 @@ def empty_root(tmp_path_factory):
     return write_root(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_root(request):
+    """Runs a test on each kind of data root in turn."""
+    return request.getfixturevalue(f"{request.param}_root")
+
+
 @pytest.fixture
 def make_root(tmp_path_factory):
     """Build a data root from rows given by table name; the other tables are empty."""

@@ -19,7 +19,10 @@ def decomposed(text: str) -> str:
 
 
 PLAYERS = [-4, 0, 7, 12, 123, 61234, 99999, 2**32 + 5, 2**53 + 1, 10**17, *range(300, 306)]
-NAMES = ["Élan Vor", decomposed("Élan Vor"), " ÉLAN VOR ", "솔뫼", decomposed("솔뫼"), "", " ", "x" * 300]
+NAMES = [
+    *("Élan Vor", decomposed("Élan Vor"), " ÉLAN VOR "),
+    *("솔뫼", decomposed("솔뫼"), "", " ", "x" * 300),
+]
 CLUBS = ["Owls", "owls", "Owls ", "수달", "A_2024", ""]
 DAYS = [
     *(date(2025, 4, 1) + timedelta(days) for days in (0, 1, 2, 3, 5, 8, 13, 23, 29, 30, 41, 90)),
@@ -37,8 +40,9 @@ VALUES = {
     "sheet": ["basic_1", "basic_1", "basic_2", "basic_2", "detail", "detail_1", "Detail"],
     "side": ["batter", "batter", "pitcher", "pitcher", "fielder", "runner", "Batter"],
     "category": [
-        *("0-0", "3-2", "7-9회", "1회", "연장", "2아웃 좌투수", "1아웃", "좌타자", "우타자"),
-        *("1번 우타자", "4번", "만루", " 좌타자", decomposed("9회"), "3–2", ""),
+        *("0-0", "3-2", "7-9회", "1회", "연장", "2아웃 좌투수", "1아웃"),
+        *("좌타자", "우타자", "1번 우타자", "4번", "만루"),
+        *(" 좌타자", decomposed("9회"), "3–2", ""),
     ],
     # The last two sort differently by code point and by UTF-16 unit.
     "pos": ["포수", "투수", "", "Ａ", "\U0001f9e4"],
@@ -73,7 +77,8 @@ def _records(table: RawTable, chance: random.Random) -> list[dict]:
         row = {name: _value(name, chance) for name in table.columns}
         day = row.get("game_date") or date(2025, 6, 20)
         delay = timedelta(chance.choice([-1, 0, 0, 1, 7, 8, 14, 15, 30, 31, 400]), 0, serial)
-        rows.append(row | {"loaded_at": datetime.combine(day, time(chance.choice([0, 23]))) + delay})
+        played = datetime.combine(day, time(chance.choice([0, 23])))
+        rows.append(row | {"loaded_at": played + delay})
     rows += chance.choices(rows, k=len(rows) // 10)
     chance.shuffle(rows)
     return rows

@@ -49,14 +49,22 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def dicts_of(result: DataFrame) -> list[dict]:
+    return result.toArrow().to_pylist()
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
     return [tuple(row.values()) for row in arrow.to_pylist()]
 
 
-def assert_matches_statement(result: DataFrame, query: Callable, root: str) -> None:
-    """The result has the columns, types and rows of the query's statement."""
-    expected = run_sql(root, statement_file(query).read_text(encoding="utf-8"))
+def assert_matches_sql(result: DataFrame, statement: str, root: str) -> None:
+    """The result has the columns, types and rows of a statement over the tables under ``root``."""
+    expected = run_sql(root, statement)
     wanted = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert result.schema.simpleString() == wanted, f"{result.schema.simpleString()} != {wanted}"
     assert_same_rows(rows_of(result), rows_of(expected))
+
+
+def assert_matches_statement(result: DataFrame, query: Callable, root: str) -> None:
+    assert_matches_sql(result, statement_file(query).read_text(encoding="utf-8"), root)

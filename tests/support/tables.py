@@ -1,10 +1,11 @@
-"""Writing small record tables."""
+"""Making and reading small record tables."""
 
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from seasonstats.sources.schemas import RAW_TABLES, RawTable
@@ -12,14 +13,28 @@ from seasonstats.sources.schemas import RAW_TABLES, RawTable
 FIRST_LANDING = datetime(2025, 11, 1)
 
 
-def write_table(path: Path, table: RawTable, rows: list[dict]) -> None:
-    """Write rows as one file. Unless they say otherwise, they landed in the order given."""
-    delivered = [
+def _delivered(table: RawTable, rows: list[dict]) -> pa.Table:
+    """Rows with all of a table's columns. Unless they say otherwise, they landed in this order."""
+    complete = [
         {"source_file": "file", "loaded_at": FIRST_LANDING + timedelta(seconds=position)} | row
         for position, row in enumerate(rows)
     ]
+    return pa.Table.from_pylist(complete, to_arrow_schema(table.schema))
+
+
+def frame(spark: SparkSession, table: RawTable, *rows: dict) -> DataFrame:
+    return spark.createDataFrame(_delivered(table, list(rows)), table.schema)
+
+
+def write_columns(path: Path, **columns: list | pa.Array) -> None:
+    """Write a Parquet file with just these columns."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+
+
+def write_table(path: Path, table: RawTable, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(delivered, to_arrow_schema(table.schema)), path)
+    pq.write_table(_delivered(table, rows), path)
 
 
 def write_root(root: Path, **tables: list[dict]) -> str:

@@ -1,0 +1,110 @@
+"""Properties of the physical plans that matter at scale and that small results can't show."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from seasonstats.audits import completeness, deliveries, leftovers
+from seasonstats.catalog import AUDITS, REPORTS
+from seasonstats.jobs.batters import current_inputs
+from seasonstats.models.outings import run_value_weights
+from seasonstats.models.shrinkage import split_average_shrinkage
+from seasonstats.operators.groups import with_group_figures
+from seasonstats.operators.ordered import SLICE, in_slices
+from seasonstats.plans import result_sets
+from seasonstats.plans.recipes import build, read_inputs
+from seasonstats.reports.leaders import batting_leaders
+from seasonstats.reports.matchups import versus_toughest_pitchers
+from seasonstats.sources.records import Records
+from seasonstats.sources.schemas import BATTER_DAILY, BATTER_ROSTER, VERSUS
+from tests.support.compare import rows_of
+from tests.support.plans import final_plan, scanned_tables
+from tests.support.sessions import AS_IF_LARGE, configured
+
+LARGE_TABLES = ("batter_daily", "pitcher_daily", "batter_situation", "pitcher_situation", "versus")
+NEVER_WANTED = ("CartesianProduct", "NestedLoopJoin", "BroadcastExchange", "SinglePartition")
+PURE_QUERIES = [
+    *REPORTS,
+    *(audit for audit in AUDITS if audit is not leftovers.stale_documents),
+    split_average_shrinkage,
+    run_value_weights,
+]
+
+
+@pytest.fixture(autouse=True)
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture
+def crowded(spark):
+    """Rows of which a third share one key."""
+    return spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+
+
+def before_first_shuffle(plan: str, table: str) -> str:
+    """The operators between the scan of a table and the shuffle that it feeds."""
+    return plan[: plan.index(f"/{table}.parquet]")].rpartition("Exchange ")[2]
+
+
+@pytest.mark.parametrize("query", PURE_QUERIES)
+def test_query_scans_large_tables_once_and_forces_no_broadcast(spark, sample_root, query):
+    plan = final_plan(query(spark, sample_root))
+    assert [operator for operator in NEVER_WANTED if operator in plan] == []
+    # The two player lists read different columns.
+    allowed = {"versus": 2} if query is completeness.document_id_collisions else {}
+    scans = scanned_tables(plan)
+    assert [table for table in LARGE_TABLES if scans[table] > allowed.get(table, 1)] == []
+
+
+@pytest.mark.parametrize(
+    ("result_set", "log"),
+    [(result_sets.BATTER_SEASONS, "batter_daily"), (result_sets.PITCHER_SEASONS, "pitcher_daily")],
+)
+def test_season_documents_hash_the_log_in_one_pass(spark, sample_root, result_set, log):
+    plan = final_plan(build(result_set, read_inputs(Records(spark, sample_root), [result_set])))
+    map_side = before_first_shuffle(plan, log)
+    assert scanned_tables(plan)[log] == 1
+    assert "HashAggregate" in map_side and "Sort" not in map_side and "note#" not in map_side
+
+
+def test_current_season_reaches_the_scan_as_a_date_range(spark, sample_root):
+    records = Records(spark, sample_root)
+    inputs = read_inputs(records, [result_sets.BATTER_SEASONS, result_sets.BATTER_SPLITS])
+    plan = final_plan(current_inputs(inputs, records.read(BATTER_ROSTER), 2025)[BATTER_DAILY])
+    assert "GreaterThanOrEqual(game_date,2025-01-01), LessThan(game_date,2026-01-01)" in plan
+
+
+def test_report_reads_only_the_columns_it_needs(spark, sample_root):
+    plan = final_plan(deliveries.late_rows_report(spark, sample_root))
+    assert plan.count("ReadSchema: struct<game_date:date,loaded_at:timestamp_ntz>") == 2
+
+
+def test_versions_are_thinned_before_their_shuffle(spark, sample_root):
+    plan = final_plan(Records(spark, sample_root).read_latest(VERSUS))
+    assert "row_number(), 1, Partial" in before_first_shuffle(plan, "versus")
+
+
+@pytest.mark.parametrize(
+    ("query", "limit"),
+    [(batting_leaders, ", 10, Partial"), (versus_toughest_pitchers, "row_number(), 3, Partial")],
+)
+def test_top_places_are_thinned_before_their_shuffle(spark, sample_root, query, limit):
+    assert limit in final_plan(query(spark, sample_root))
+
+
+def test_crowded_join_key_is_split(spark, crowded):
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with configured(spark, small_partitions):
+        compared = with_group_figures(crowded, ["key"], F.max("value").alias("greatest"))
+        assert "skew=true" in final_plan(compared.where("value > greatest"))
+
+
+def test_crowded_group_is_cut_into_even_slices(spark, crowded):
+    with configured(spark, {"spark.sql.shuffle.partitions": "20"}):
+        sizes = dict(rows_of(in_slices(crowded, ["key"], ["value"]).groupBy(SLICE).count()))
+    assert max(sizes.values()) < 2 * 300_000 / 20
