@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from seasonstats.functions import innings
 from seasonstats.functions.aggregates import row_count, totals
 from seasonstats.functions.situations import BATTER_FAMILIES, situation_family
+from seasonstats.operators.versions import latest
 from seasonstats.plans.games import dated, distinct_lines, season_totals
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import (
@@ -27,12 +28,12 @@ def innings_drift_audit(spark: SparkSession, data_root: str) -> DataFrame:
     """
     games = dated(Records(spark, data_root).read(PITCHER_DAILY)).where("ip IS NOT NULL")
     seasons = (
-        games.withColumn("exact", innings.exact_innings())
+        games.withColumn("thousandths", innings.thousandths())
         .groupBy(*PLAYER_SEASON)
         .agg(
-            F.sum("exact").alias("summed"),
-            F.sum(innings.recorded_outs("exact")).alias("true_outs"),
-            F.count_if(innings.in_scorebook_notation("exact")).alias("scorebook_rows"),
+            F.sum("thousandths").alias("summed"),
+            F.sum(innings.recorded_outs("thousandths")).alias("true_outs"),
+            F.count_if(innings.in_scorebook_notation("thousandths")).alias("scorebook_rows"),
         )
     )
     return seasons.withColumn("rule_outs", innings.snapped_outs("summed")).selectExpr(
@@ -70,17 +71,16 @@ def season_avg_reconciliation(spark: SparkSession, data_root: str) -> DataFrame:
 
 def splits_reconciliation(spark: SparkSession, data_root: str) -> DataFrame:
     """Whether each family of a batter's splits adds up to the season in the game log."""
-    records = Records(spark, data_root)
+    splits, games = Records(spark, data_root).read_all(BATTER_SITUATION, BATTER_DAILY)
     families = (
-        records.read_latest(BATTER_SITUATION)
+        latest(splits, BATTER_SITUATION.key)
         .groupBy(*PLAYER_SEASON, situation_family(BATTER_FAMILIES).alias("family"))
         .agg(row_count("categories"), *totals("ab", "h"))
         .withColumnsRenamed({"ab": "split_ab", "h": "split_h"})
     )
-    lines = distinct_lines(records.read(BATTER_DAILY), "ab", "h")
-    logged = season_totals(lines, "ab", "h").select(
-        *PLAYER_SEASON, F.col("ab").alias("log_ab"), F.col("h").alias("log_h")
+    logged = season_totals(distinct_lines(games, "ab", "h"), "ab", "h").selectExpr(
+        *PLAYER_SEASON, "ab AS log_ab", "h AS log_h"
     )
-    adds_up = (F.col("split_ab") == F.col("log_ab")) & (F.col("split_h") == F.col("log_h"))
+    adds_up = F.expr("split_ab = log_ab AND split_h = log_h")
     status = F.when(F.isnull("log_ab"), "no_games").when(adds_up, "equal").otherwise("differs")
     return families.join(logged, list(PLAYER_SEASON), "left").withColumn("status", status)

@@ -42,6 +42,10 @@ OPTIONS = {
         "--as-of",
         {"type": datetime.fromisoformat, "help": "use only rows that landed before this moment"},
     ),
+    "since": (
+        "--since",
+        {"type": datetime.fromisoformat, "help": "the store has all rows from before this moment"},
+    ),
     "sheets_by_path": (
         "--sheets-by-season",
         {"action": "store_false", "help": "choose current sheets by season, not by file path"},

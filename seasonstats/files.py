@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -80,3 +82,15 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder under ``parent`` that goes away when the block ends."""
+    path = make_scratch_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        filesystem, location = _resolve(spark, path)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)

@@ -1,42 +1,57 @@
-"""Innings pitched, which the game log records in thirds and the documents publish rounded."""
+"""Innings pitched, which the game log records in thirds and the documents publish rounded.
+
+Rounded innings are handled as whole thousandths, whose sums don't depend on the order of the rows.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From these fractions on, a sum of rounded innings stands for one, two and three more outs.
-OUT_THRESHOLDS = ("0.3", "0.6", "0.9")
+# From these thousandths on, a sum of rounded innings stands for one, two and three more outs.
+OUT_THRESHOLDS = (300, 600, 900)
+
+# Scorebooks write one and two outs as these thousandths of an inning.
+SCOREBOOK_FRACTIONS = (100, 200)
+
+
+def _whole(value: str, rounded_exactly: str) -> Column:
+    """The whole number nearest to ``value``.
+
+    Spark's ``round`` goes through a double's decimal text, which is slow and only matters near a
+    half. So ``rounded_exactly`` is evaluated only there.
+    """
+    clear_case = f"abs({value} - rint({value})) < 0.49"
+    return F.expr(f"bigint(rint(if({clear_case}, {value}, {rounded_exactly})))")
 
 
 def outs() -> Column:
-    """The outs that a line's ``ip`` stands for."""
-    return F.expr("bigint(round(3 * ip))")
+    """The outs that a line's ``ip`` stands for, rounded half up."""
+    return _whole("3 * ip", "round(3 * ip)")
 
 
-def exact_innings() -> Column:
-    """``ip`` rounded to three places, as a decimal whose sum doesn't depend on row order."""
-    return F.expr("cast(ip AS decimal(18, 3))")
+def thousandths() -> Column:
+    """A line's ``ip``, rounded half up to three places, in thousandths."""
+    return _whole("1000 * ip", "1000 * round(ip, 3)")
 
 
 def snapped_outs(summed: str) -> Column:
-    """A column of summed exact innings, such as 0.999 or 7.334, snapped back to whole outs."""
-    extra = " + ".join(f"int({summed} - floor({summed}) >= {limit})" for limit in OUT_THRESHOLDS)
-    return F.expr(f"3 * bigint(floor({summed})) + {extra}")
+    """A column of summed thousandths, such as 999 or 7334, snapped back to whole outs."""
+    extra = " + ".join(f"int(pmod({summed}, 1000) >= {limit})" for limit in OUT_THRESHOLDS)
+    return F.expr(f"3 * floor({summed} / 1000) + {extra}")
 
 
 def published_innings(summed: str) -> Column:
-    """A column of summed exact innings as published: a whole number plus 0, 0.333 or 0.667."""
+    """A column of summed thousandths as published: a whole number plus 0, 0.333 or 0.667."""
     whole_outs = snapped_outs(summed)
     return F.floor(whole_outs / 3) + F.round(F.pmod(whole_outs, 3) / 3, 3)
 
 
-def in_scorebook_notation(exact: str) -> Column:
-    """Whether a column of exact innings reads like 5.1 or 5.2 rather than 5.333 or 5.667."""
-    return F.expr(f"{exact} - floor({exact}) IN (0.1, 0.2)")
+def in_scorebook_notation(line: str) -> Column:
+    """Whether a line's thousandths were written like 5.1 or 5.2 rather than 5.333 or 5.667."""
+    return F.expr(f"pmod({line}, 1000) IN {SCOREBOOK_FRACTIONS}")
 
 
-def recorded_outs(exact: str) -> Column:
-    """The outs that a column of exact innings stands for, in either notation."""
-    from_scorebook = F.expr(f"3 * floor({exact}) + 10 * ({exact} - floor({exact}))")
-    from_thirds = F.expr(f"round(3 * {exact})")
-    either = F.when(in_scorebook_notation(exact), from_scorebook).otherwise(from_thirds)
-    return either.cast("bigint")
+def recorded_outs(line: str) -> Column:
+    """The outs that a line's thousandths stand for, in either notation."""
+    from_scorebook = F.expr(f"3 * floor({line} / 1000) + pmod({line}, 1000) div 100")
+    from_thirds = _whole(f"3 * {line} / 1000", f"round(3 * {line} / 1000)")
+    return F.when(in_scorebook_notation(line), from_scorebook).otherwise(from_thirds)

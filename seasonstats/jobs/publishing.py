@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
 
-from seasonstats.plans.recipes import Inputs, build
+from seasonstats.plans.recipes import RECIPES, Inputs, build
 from seasonstats.session import started_together
 from seasonstats.sinks.store import DocumentStore, Publication, ResultSet
 from seasonstats.sinks.table import Seasons
+from seasonstats.sources.records import landed_before
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +26,23 @@ def publish_in_order(
     result_sets: Sequence[ResultSet],
     inputs: Inputs,
     on_published: Listener = log_progress,
+    since: datetime | None = None,
     known_seasons: Mapping[ResultSet, Seasons] | None = None,
 ) -> list[Publication]:
     """Compute all result sets side by side, and let them take effect one after the other.
 
     A failure, also one in ``on_published``, leaves the sets before it published and the later ones
     as they were. ``known_seasons`` narrows the comparison for sets whose seasons the caller knows.
+
+    ``since`` says that the store includes every row that landed before that moment. Documents made
+    from single rows are then built from the later rows alone, and the history isn't shuffled.
     """
 
     def prepare(result_set: ResultSet) -> Publication:
+        recipe = RECIPES[result_set]
+        if since and not recipe.rolls_up and store.holds(result_set):
+            landed = {table: inputs[table].where(~landed_before(since)) for table in recipe.tables}
+            return store.prepare(result_set, build(result_set, landed), increment=True)
         seasons = (known_seasons or {}).get(result_set)
         return store.prepare(result_set, build(result_set, inputs), seasons=seasons)
 

@@ -18,6 +18,7 @@ def run_versus_job(
     data_root: str,
     store: DocumentStore,
     as_of: datetime | None = None,
+    since: datetime | None = None,
     on_published: Listener = log_progress,
 ) -> list[Publication]:
     """Publish the head-to-head records, then their pitchers, then their batters.
@@ -25,7 +26,7 @@ def run_versus_job(
     After a stop, run it again: it writes only what is still missing.
     """
     inputs = read_inputs(Records(store.spark, data_root, as_of), RESULT_SETS)
-    return publish_in_order(store, RESULT_SETS, inputs, on_published)
+    return publish_in_order(store, RESULT_SETS, inputs, on_published, since)
 
 
 def versus_job(spark: SparkSession, data_root: str, store_root: str | None = None) -> DataFrame:

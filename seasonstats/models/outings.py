@@ -1,9 +1,11 @@
 """Models of a single pitching line: what it costs in runs, and whether it earns the win."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import DECISIONS, pooled, row_count
+from seasonstats.functions.chances import from_log_odds
 from seasonstats.operators.joins import join_lookup
 from seasonstats.operators.regression import least_squares
 from seasonstats.plans.games import LINE_KEY, dated, distinct_lines, played_before, played_in
@@ -17,15 +19,17 @@ RUN_TERMS = {
     "inning_value": "ip",
 }
 
-LINE_COLUMNS = ("ip", "h", "hr", "bb", "so", "r", "er")
-
 # The rows and columns of the win table. The last ones also take all longer and worse outings.
 INNING_CLASSES = 8
 RUN_CLASSES = 7
+FURTHER_FIGURES = ("h", "hr", "bb", "so", "er")
 
 # Every cell of the win table is given this many outings with the overall share of wins.
 BALLAST_OUTINGS = 5
 
+# Holds a further figure's slope near 0 until some hundreds of outings speak for it.
+RIDGE_PENALTY = 50
+
 
 def run_value_weights(spark: SparkSession, data_root: str) -> DataFrame:
     """Per season, the runs that a hit, a home run, a free base and an inning cost a pitcher.
@@ -60,15 +64,36 @@ def _win_table_cell() -> Column:
     return F.expr(f"{innings} * {RUN_CLASSES} + {runs}")
 
 
-def _learn_win_table(outings: DataFrame) -> list[float]:
-    """Each cell's smoothed share of wins, strictly between 0 and 1."""
-    cells = outings.groupBy("cell").agg(F.count_if("won"), F.count("*")).collect()
-    wins, tries = (sum(cell[column] for cell in cells) for column in (1, 2))
-    overall = (wins + 1) / (tries + 2)
-    table = [overall] * (INNING_CLASSES * RUN_CLASSES)
-    for cell, cell_wins, cell_tries in cells:
-        table[cell] = (cell_wins + BALLAST_OUTINGS * overall) / (cell_tries + BALLAST_OUTINGS)
-    return table
+def _moments_by_cell(outings: DataFrame) -> np.ndarray:
+    """For each cell, the sums of all products of two among 1, ``won`` and the further figures."""
+    terms = ["1D", "double(won)", *(f"double({name})" for name in FURTHER_FIGURES)]
+    products = ", ".join(f"sum({left} * {right})" for left in terms for right in terms)
+    moments = np.zeros((INNING_CLASSES * RUN_CLASSES, len(terms), len(terms)))
+    for cell, summed in outings.groupBy("cell").agg(F.expr(f"array({products})")).collect():
+        moments[cell].flat = summed
+    return moments
+
+
+def _learn_win_chance(outings: DataFrame) -> Column:
+    """Fit the model in one pass and return its prediction as an expression over a line.
+
+    A cell starts from its smoothed share of wins. One Newton step of logistic regression then
+    finds how far each further figure moves the log-odds within the cells.
+    """
+    moments = _moments_by_cell(outings)
+    tries, wins = moments[:, 0, 0], moments[:, 0, 1]
+    overall = (wins.sum() + 1) / (tries.sum() + 2)
+    share = (wins + BALLAST_OUTINGS * overall) / (tries + BALLAST_OUTINGS)
+
+    means = moments[:, 0] / np.maximum(tries, 1)[:, None]
+    scatter = moments - np.einsum("c,ci,cj->cij", tries, means, means)
+    information = np.tensordot(share * (1 - share), scatter[:, 2:, 2:], axes=1)
+    ridge = RIDGE_PENALTY * np.eye(len(FURTHER_FIGURES))
+    slopes = np.linalg.solve(information + ridge, scatter[:, 1, 2:].sum(axis=0))
+    intercepts = np.log(share / (1 - share)) - means[:, 2:] @ slopes
+
+    shifts = (slope * F.col(name) for slope, name in zip(slopes.tolist(), FURTHER_FIGURES))
+    return from_log_odds(sum(shifts, F.get(F.lit(intercepts.tolist()), "cell")))
 
 
 def pitcher_win_model(
@@ -76,12 +101,13 @@ def pitcher_win_model(
 ) -> DataFrame:
     """Each of a season's outings with the chance that such a line earned a win in earlier seasons.
 
-    Set against ``won``, the chances show who was lucky. The model is a table by innings and runs:
-    the scoring rules make the chance jump at five innings, and a line's other figures matter only
-    through the runs that they lead to. Incomplete lines are left out.
+    Set against ``won``, the chances show who was lucky. The scoring rules make the chance jump at
+    five innings, so innings and runs enter through a table, and the line's other figures linearly.
+    Incomplete lines are left out.
     """
-    games = Records(spark, data_root).read(PITCHER_DAILY).dropna(subset=list(LINE_COLUMNS))
-    won = F.col("res").eqNullSafe(DECISIONS["w"])
-    outings = distinct_lines(games, _win_table_cell().alias("cell"), won.alias("won"))
-    chance = F.get(F.lit(_learn_win_table(outings.where(played_before(season)))), "cell")
+    games = Records(spark, data_root).read(PITCHER_DAILY)
+    complete = games.dropna(subset=["ip", "r", *FURTHER_FIGURES])
+    won = F.col("res").eqNullSafe(DECISIONS["w"]).alias("won")
+    outings = distinct_lines(complete, _win_table_cell().alias("cell"), *FURTHER_FIGURES, won)
+    chance = _learn_win_chance(outings.where(played_before(season)))
     return outings.where(played_in(season)).select(*LINE_KEY, "won", chance.alias("win_chance"))

@@ -1,14 +1,17 @@
 """Questions about the game logs that summaries of fixed size answer without a large shuffle."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import row_count, totals
 from seasonstats.operators.frames import labelled, stack
 from seasonstats.plans.games import dated
+from seasonstats.session import run_together
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.records import Records
-from seasonstats.sources.schemas import BATTER_DAILY, GAME_LOGS, PITCHER_DAILY
+from seasonstats.sources.schemas import BATTER_DAILY, GAME_LOGS, PITCHER_DAILY, RawTable
 from seasonstats.workspace import output_folder
 
 # A theta sketch of 2 ** 14 hashes is exact up to that many ids and has a standard error of 0.8%.
@@ -62,14 +65,15 @@ def approx_era_quantiles(spark: SparkSession, data_root: str) -> DataFrame:
     return months.withColumns(named).drop("quantiles")
 
 
-def _heavy_ids(games: DataFrame) -> DataFrame:
+def _heavy_ids(records: Records, log: RawTable) -> DataFrame:
+    games = records.read(log)
     # Frequent-item counting keeps 200 ids at most, and no id above half the limit escapes it.
     (suspects,) = games.freqItems(["player_id"], support=HEAVY_PERCENT / 200).first()
     suspect = F.when(F.col("player_id").isin(suspects), F.col("player_id"))
     counted = games.groupBy(suspect.alias("player_id")).agg(row_count("games"))
     return (
         counted.agg(F.collect_list(F.struct("*")).alias("ids"), F.sum("games").alias("total"))
-        .select(F.inline("ids"), "total")
+        .select(F.lit(log.name).alias("source"), F.inline("ids"), "total")
         .where("player_id IS NOT NULL")
         .where(100 * F.col("games") >= HEAVY_PERCENT * F.col("total"))
     )
@@ -81,4 +85,4 @@ def approx_heavy_player_ids(spark: SparkSession, data_root: str) -> DataFrame:
     One pass with a summary of fixed size finds the suspects, and a second counts only those.
     """
     records = Records(spark, data_root)
-    return stack(labelled(_heavy_ids(records.read(log)), source=log.name) for log in GAME_LOGS)
+    return stack(run_together(spark, [partial(_heavy_ids, records, log) for log in GAME_LOGS]))

@@ -19,4 +19,4 @@ def labelled(rows: DataFrame, **labels: str | int) -> DataFrame:
 
 def columns_first(rows: DataFrame, *names: str) -> DataFrame:
     """Move the named columns to the front; the others keep their order."""
-    return rows.select(*names, *(name for name in rows.columns if name not in names))
+    return rows.selectExpr(*(f"`{name}`" for name in dict.fromkeys([*names, *rows.columns])))

@@ -1,116 +1,66 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-Space is cut at quantiles, as in a k-d tree, until no cell holds more than a fixed number of
-points. The cuts are tables that are followed by joins, so they may grow with the data. A point's
-own cell gives a distance within which its neighbours must lie. The point is then sent to the few
-cells within that reach, and each returns only its best matches.
+The points are first cut into cells of bounded size. A point's own cell gives a distance within
+which its neighbours must lie. The point is then sent to the few cells within that reach, and each
+returns only its best matches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasonstats.operators.cells import Cells, cut_into_cells
 from seasonstats.operators.joins import join_lookup
 from seasonstats.workspace import materialize
 
 IDENTITY = ["owner", "item"]
 MATCH_SCHEMA = "owner bigint, item int, other_owner bigint, other_item int, distance double"
 
+# Keeps rounding from hiding a neighbour that lies right at the end of a point's reach.
+REACH_MARGIN = 1 + 1e-9
 
-def _cuts_for_full_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> DataFrame:
-    """For each cell that is too full: its widest ``axis``, and ``cuts`` at the quartiles."""
-    spreads = [
-        F.struct(
-            (F.max(axis) > F.min(axis)).alias("varies"),
-            F.var_pop(axis).alias("variance"),
-            F.lit(index).alias("axis"),
-            F.percentile_approx(axis, [0.25, 0.5, 0.75], 100).alias("quartiles"),
-            F.min(axis).alias("low"),
-            F.max(axis).alias("high"),
-        )
-        for index, axis in enumerate(axes)
-    ]
-    widest = points.groupBy("cell").agg(F.count("*").alias("size"), F.greatest(*spreads).alias("w"))
-    # A cut at the greatest value would part nothing, so it falls back to one that does.
-    middle = (F.col("low") + F.col("high")) / 2
-    fallback = F.when(middle < F.col("high"), middle).otherwise(F.col("low"))
-    cuts = F.transform("quartiles", lambda at: F.when(at < F.col("high"), at).otherwise(fallback))
-    return (
-        widest.where((F.col("size") > cell_size) & F.col("w.varies"))
-        .select("cell", "w.*")
-        .select("cell", "axis", F.array_distinct(cuts).alias("cuts"))
-    )
-
-
-def _descend(points: DataFrame, cuts: DataFrame, axes: Sequence[str], reach: Column) -> DataFrame:
-    """Move points from a cell that was cut into every part of it that lies within ``reach``."""
-
-    def part(position: Column) -> Column:
-        return F.array_size(F.filter("cuts", lambda cut: cut < position))
-
-    along_axis = F.get(F.array(*axes), "axis")
-    parts = F.explode_outer(F.sequence(part(along_axis - reach), part(along_axis + reach)))
-    return (
-        join_lookup(points, cuts, ["cell"])
-        .withColumn("part", parts)
-        .withColumn("cell", F.concat_ws("", "cell", "part"))
-        .select(*points.columns)
-    )
+# Distances to a cell are worked out for this many asking points at a time.
+BLOCK_POINTS = 128
 
 
-def _cell_searches(axes: Sequence[str], k: int) -> tuple[Callable, Callable]:
-    """The two searches within a cell, nested so that executors don't need this package."""
-    axes = list(axes)
+def _matches_in_reach(cells: Cells, k: int) -> DataFrame:
+    """For every point, a few matches among which are its ``k`` nearest."""
+    axes = list(cells.axes)
 
+    # The helpers are nested so that they are shipped whole and executors don't need this package.
     def distances(asking: pd.DataFrame, cell: pd.DataFrame) -> np.ndarray:
         gaps = (np.subtract.outer(asking[axis].to_numpy(), cell[axis].to_numpy()) for axis in axes)
         squares = sum(gap**2 for gap in gaps)
         squares[np.equal.outer(asking["owner"].to_numpy(), cell["owner"].to_numpy())] = np.inf
         return np.sqrt(squares)
 
-    def kth_least(table: np.ndarray) -> np.ndarray:
+    def tightened(reach: pd.Series, table: np.ndarray) -> np.ndarray:
         if table.shape[1] < k:
-            return np.full(len(table), np.inf)
-        return np.partition(table, k - 1, axis=1)[:, k - 1]
+            return reach.to_numpy()
+        return np.minimum(reach.to_numpy(), np.partition(table, k - 1, axis=1)[:, k - 1])
 
     def with_reach(cell: pd.DataFrame) -> pd.DataFrame:
-        return cell.assign(reach=kth_least(distances(cell, cell)))
+        return cell.assign(reach=tightened(cell["reach"], distances(cell, cell)) * REACH_MARGIN)
 
     def best_in_block(asking: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         table = distances(asking, cell)
-        limit = np.minimum(kth_least(table), asking["reach"].to_numpy())
-        rows, columns = np.nonzero((table <= limit[:, None]) & np.isfinite(table))
+        near = table <= tightened(asking["reach"], table)[:, None]
+        rows, columns = np.nonzero(near & np.isfinite(table))
         found = {name: asking[name].to_numpy()[rows] for name in IDENTITY}
         found |= {f"other_{name}": cell[name].to_numpy()[columns] for name in IDENTITY}
         return pd.DataFrame(found | {"distance": table[rows, columns]})
 
     def best_matches(asking: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        block = 256
-        starts = range(0, max(len(asking), 1), block)
-        return pd.concat([best_in_block(asking[start : start + block], cell) for start in starts])
-
-    return with_reach, best_matches
-
+        starts = range(0, max(len(asking), 1), BLOCK_POINTS)
+        return pd.concat([best_in_block(asking[at : at + BLOCK_POINTS], cell) for at in starts])
 
-def _search(points: DataFrame, axes: Sequence[str], k: int, cell_size: int) -> DataFrame:
-    """For every point, matches that include its ``k`` nearest."""
-    placed, levels = points.withColumn("cell", F.lit("")), []
-    while not (cuts := materialize(_cuts_for_full_cells(placed, axes, cell_size))).isEmpty():
-        levels.append(cuts)
-        placed = materialize(_descend(placed, cuts, axes, reach=F.lit(0.0)))
-
-    with_reach, best_matches = _cell_searches(axes, k)
-    reach_schema = placed.withColumn("reach", F.lit(0.0)).schema
-    asking = placed.groupBy("cell").applyInPandas(with_reach, reach_schema)
-    asking = asking.withColumn("cell", F.lit(""))
-    for cuts in levels:
-        # The margin keeps rounding from hiding a neighbour that lies right on a cut.
-        asking = _descend(asking, cuts, axes, reach=F.col("reach") * (1 + 1e-9))
-    paired_cells = asking.groupBy("cell").cogroup(placed.groupBy("cell"))
-    return paired_cells.applyInPandas(best_matches, MATCH_SCHEMA)
+    points = cells.points.withColumnRenamed("crowd_within", "reach")
+    asking = cells.within_reach(points.groupBy("cell").applyInPandas(with_reach, points.schema))
+    visits = asking.groupBy("cell").cogroup(points.groupBy("cell"))
+    return visits.applyInPandas(best_matches, MATCH_SCHEMA)
 
 
 def _matches_on_the_spot(
@@ -132,9 +82,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each point, the ``k`` nearest points of other owners by Euclidean distance.
 
-    A point is identified by ``owner`` (bigint) and ``item`` (int), and an owner has few. The
-    result adds ``place``, ``other_owner``, ``other_item`` and ``distance``; equal distances are
-    placed by owner and item. ``points`` is read twice.
+    A point is identified by ``owner`` (bigint) and ``item`` (int), and an owner has far fewer than
+    ``cell_size``. The result adds ``place``, ``other_owner``, ``other_item`` and ``distance``;
+    equal distances are placed by owner and item. ``points`` is read twice.
     """
     # Of many owners at one position, only the first k + 1 can be anyone's neighbours. The others
     # find theirs on the spot, which keeps a crowd of equal points out of the cells.
@@ -142,9 +92,8 @@ def nearest_neighbours(
     ranked = points.select(*IDENTITY, *axes, owners_so_far.alias("owners"))
     candidates = materialize(ranked.where(F.col("owners") <= k + 1).drop("owners"))
     surplus = points.join(candidates, IDENTITY, "left_anti")
-    matches = _search(candidates, axes, k, cell_size).unionByName(
-        _matches_on_the_spot(surplus, candidates, axes, k)
-    )
+    searched = _matches_in_reach(cut_into_cells(candidates, axes, cell_size), k)
+    matches = searched.unionByName(_matches_on_the_spot(surplus, candidates, axes, k))
     nearest_first = Window.partitionBy(*IDENTITY).orderBy("distance", "other_owner", "other_item")
     placed = matches.withColumn("place", F.row_number().over(nearest_first))
     return placed.where(F.col("place") <= k).select(

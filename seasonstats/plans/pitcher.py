@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import decision_counts, row_count, sums
-from seasonstats.functions.innings import exact_innings, published_innings
+from seasonstats.functions.innings import published_innings, thousandths
 from seasonstats.functions.rates import TIMES_ON_BASE, TOTAL_BASES, rate
 from seasonstats.functions.situations import PITCHER_FAMILIES
 from seasonstats.operators.frames import columns_first
@@ -24,7 +24,7 @@ BALLS_IN_PLAY = "tbf - bb - hbp - sac - so - hr"
 
 
 def _summed_innings() -> Column:
-    return F.sum(exact_innings()).alias("innings")
+    return F.sum(thousandths()).alias("innings")
 
 
 def _qualified(seasons: DataFrame, club_sheets: DataFrame) -> DataFrame:

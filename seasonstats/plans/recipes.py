@@ -6,7 +6,23 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from seasonstats.plans import batter, fielder, pitcher, result_sets, runner, team, versus
+from seasonstats.plans import batter, fielder, pitcher, runner, team, versus
+from seasonstats.plans.result_sets import (
+    BATTER_DAYS,
+    BATTER_INDEX,
+    BATTER_SEASONS,
+    BATTER_SPLITS,
+    CLUB_SHEETS,
+    FIELDER_SEASONS,
+    MATCHUP_BATTERS,
+    MATCHUP_PITCHERS,
+    MATCHUPS,
+    PITCHER_DAYS,
+    PITCHER_INDEX,
+    PITCHER_SEASONS,
+    PITCHER_SPLITS,
+    RUNNER_SEASONS,
+)
 from seasonstats.sinks.store import ResultSet
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import (
@@ -23,31 +39,36 @@ Inputs = Mapping[RawTable, DataFrame]
 
 
 class Recipe(NamedTuple):
+    """A plan and the tables that it takes, in order."""
+
     plan: Callable[..., DataFrame]
     tables: tuple[RawTable, ...]
 
+    # Whether a document draws on many rows. If not, newly landed rows give all that can change.
+    rolls_up: bool = False
+
 
 _BATTING = (BATTERS.sheets, BATTERS.games, TEAM_YEARLY)
 _PITCHING = (PITCHERS.sheets, PITCHERS.games, TEAM_YEARLY)
-_PLAYER_LISTS = (result_sets.MATCHUP_PITCHERS, result_sets.MATCHUP_BATTERS)
 
 RECIPES = {
-    result_sets.FIELDER_SEASONS: Recipe(fielder.season_documents, (FIELDING,)),
-    result_sets.RUNNER_SEASONS: Recipe(runner.season_documents, (BASE_RUNNING,)),
+    FIELDER_SEASONS: Recipe(fielder.season_documents, (FIELDING,)),
+    RUNNER_SEASONS: Recipe(runner.season_documents, (BASE_RUNNING,)),
     **{
         sheets: Recipe(partial(team.sheet_documents, sheets), (TEAM_YEARLY,))
-        for sheets in result_sets.CLUB_SHEETS
+        for sheets in CLUB_SHEETS
     },
-    result_sets.BATTER_SEASONS: Recipe(batter.season_documents, _BATTING),
-    result_sets.BATTER_DAYS: Recipe(batter.daily_documents, (BATTERS.games,)),
-    result_sets.BATTER_SPLITS: Recipe(batter.split_documents, (BATTERS.splits,)),
-    result_sets.PITCHER_SEASONS: Recipe(pitcher.season_documents, _PITCHING),
-    result_sets.PITCHER_DAYS: Recipe(pitcher.daily_documents, (PITCHERS.games,)),
-    result_sets.PITCHER_SPLITS: Recipe(pitcher.split_documents, (PITCHERS.splits,)),
-    result_sets.BATTER_INDEX: Recipe(batter.index_documents, (*_BATTING, FIELDING)),
-    result_sets.PITCHER_INDEX: Recipe(pitcher.index_documents, (*_PITCHING, FIELDING)),
-    result_sets.MATCHUPS: Recipe(versus.matchup_documents, (VERSUS,)),
-    **{each: Recipe(partial(versus.player_list, each), (VERSUS,)) for each in _PLAYER_LISTS},
+    BATTER_SEASONS: Recipe(batter.season_documents, _BATTING, rolls_up=True),
+    BATTER_DAYS: Recipe(batter.daily_documents, (BATTERS.games,)),
+    BATTER_SPLITS: Recipe(batter.split_documents, (BATTERS.splits,)),
+    PITCHER_SEASONS: Recipe(pitcher.season_documents, _PITCHING, rolls_up=True),
+    PITCHER_DAYS: Recipe(pitcher.daily_documents, (PITCHERS.games,)),
+    PITCHER_SPLITS: Recipe(pitcher.split_documents, (PITCHERS.splits,)),
+    BATTER_INDEX: Recipe(batter.index_documents, (*_BATTING, FIELDING), rolls_up=True),
+    PITCHER_INDEX: Recipe(pitcher.index_documents, (*_PITCHING, FIELDING), rolls_up=True),
+    MATCHUPS: Recipe(versus.matchup_documents, (VERSUS,)),
+    MATCHUP_PITCHERS: Recipe(partial(versus.player_list, MATCHUP_PITCHERS), (VERSUS,)),
+    MATCHUP_BATTERS: Recipe(partial(versus.player_list, MATCHUP_BATTERS), (VERSUS,)),
 }
 
 

@@ -4,7 +4,7 @@ Game lines are added up per player and day (or month) before any window runs, so
 no more rows than the calendar has days, however many lines one id has.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonstats.functions import rates
@@ -24,14 +24,18 @@ REST_CLASSES = {"6+": 6, "4-5": 4, "2-3": 2, "1": 1, "0": 0}
 
 def batter_rolling_form(spark: SparkSession, data_root: str) -> DataFrame:
     """Each batter's totals and rates over the last thirty days, as of every day they played."""
-    counts = ("ab", "h", "doubles", "triples", "hr")
-    lines = distinct_lines(Records(spark, data_root).read(BATTERS.games), *counts)
+    counts = ("ab", "h", "hr", "bases")
+    games = Records(spark, data_root).read(BATTERS.games).fillna(0)
+    lines = distinct_lines(games.withColumn("bases", F.expr(rates.TOTAL_BASES)), *counts)
     by_day = Window.partitionBy("player_id").orderBy(F.unix_date("game_date"))
-    recent = by_day.rangeBetween(1 - FORM_DAYS, Window.currentRow)
-    days = day_totals(lines, *counts).withColumn("bases", F.expr(rates.TOTAL_BASES))
-    form = days.select(
-        *PLAYER_DAY,
-        *(F.sum(name).over(recent).alias(name) for name in ("g", "ab", "h", "hr", "bases")),
+    too_long_ago = by_day.rangeBetween(Window.unboundedPreceding, -FORM_DAYS)
+
+    def recent(name: str) -> Column:
+        # Spark adds a sliding frame up anew for every row, but a growing one only once.
+        return F.sum(name).over(by_day) - F.coalesce(F.sum(name).over(too_long_ago), F.lit(0))
+
+    form = day_totals(lines, *counts).select(
+        *PLAYER_DAY, *(recent(name).alias(name) for name in ("g", *counts))
     )
     rated = form.withColumns({"avg": rates.batting_average(), "slg": rates.ratio("bases", "ab")})
     return rated.drop("bases")

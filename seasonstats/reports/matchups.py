@@ -75,14 +75,11 @@ def versus_by_club(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
-def _league_members(records: Records, side: Side, season: int) -> DataFrame:
-    sheets, clubs = (
-        rows.where(F.col("season") == season) for rows in records.read_all(side.sheets, TEAM_YEARLY)
-    )
-    return with_club(main_sheet(sheets, side, "team"), clubs, side).select(
-        F.col("player_id").alias(f"{side.name}_id"),
-        F.col("team").alias(f"{side.name}_team"),
-        F.col("league").alias(f"{side.name}_league"),
+def _league_members(sheets: DataFrame, club_sheets: DataFrame, side: Side) -> DataFrame:
+    return with_club(main_sheet(sheets, side, "team"), club_sheets, side).selectExpr(
+        f"player_id AS {side.name}_id",
+        f"team AS {side.name}_team",
+        f"league AS {side.name}_league",
     )
 
 
@@ -94,15 +91,17 @@ def league_rival_meetings(
     Rivals play for another club of the same league. Pairs that never met have nothing to show and
     get no row, so the sheet grows with the records and not with the square of a league's size.
     """
-    records = Records(spark, data_root)
+    tables = (VERSUS, TEAM_YEARLY, BATTERS.sheets, PITCHERS.sheets)
+    versus, clubs, batter_sheets, pitcher_sheets = Records(spark, data_root).read_all(*tables)
     meetings = (
-        records.read_latest(VERSUS)
+        latest(versus, VERSUS.key)
         .where("batter_id != pitcher_id")
         .groupBy("batter_id", "pitcher_id")
         .agg(*totals("pa", "ab", "h", "hr"), F.max("season").alias("last_met"))
     )
-    for side in (BATTERS, PITCHERS):
-        members = _league_members(records, side, season)
+    current = F.col("season") == season
+    for side, sheets in ((BATTERS, batter_sheets), (PITCHERS, pitcher_sheets)):
+        members = _league_members(sheets.where(current), clubs.where(current), side)
         meetings = join_lookup(meetings, members, [f"{side.name}_id"], "inner")
     rivals = meetings.where("batter_league = pitcher_league AND batter_team != pitcher_team")
     return rivals.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seasonstats.functions.aggregates import sums
 from seasonstats.operators.frames import stack
 from seasonstats.sinks.table import RETIRED, Commit, Progress, RevisedTable
-from seasonstats.workspace import materialize
+from seasonstats.workspace import materialized
 
 
 def concerned_rows(table: RevisedTable, news: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -51,9 +51,13 @@ def merge_into(
         return table.append(combine(news), progress)
     if head.progress is not None and head.progress >= progress:
         return head
-    news = materialize(news)
-    old = materialize(concerned_rows(table, news, by))
-    return table.append(replacing(old, combine(stack([old, news])), table.key), progress)
+    with materialized(news) as new:
+        concerned = concerned_rows(table, new, by)
+        if tuple(by) == table.key:
+            return table.append(combine(stack([concerned, new])), progress)
+        # A group has several rows, of which some can stay as they are and others vanish.
+        with materialized(concerned) as old:
+            return table.append(replacing(old, combine(stack([old, new])), table.key), progress)
 
 
 def add_to(table: RevisedTable, increments: DataFrame, progress: Progress) -> Commit:

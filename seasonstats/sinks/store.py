@@ -6,6 +6,7 @@ stopped job is restarted by running it again.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from seasonstats.operators.frames import columns_first, labelled
 from seasonstats.sinks.merging import concerned_rows
 from seasonstats.sinks.mirror import Mirror
 from seasonstats.sinks.table import Commit, RevisedTable, Seasons
-from seasonstats.workspace import materialize, output_folder
+from seasonstats.workspace import materialized, output_folder
 
 
 @dataclass(frozen=True)
@@ -136,15 +137,15 @@ class DocumentStore:
         """
         table, offered = self.table(result_set), documents.drop("data_type")
         before = table.head()
+        changes = partial(find_changes, key=result_set.key, comparison=comparison)
         if before is None:
-            changes = offered.withColumn(CHANGE, F.lit(NEW))
+            after = table.prepare(offered.withColumn(CHANGE, F.lit(NEW)), before)
         elif increment:
-            offered = materialize(offered)
-            stored = concerned_rows(table, offered, ["id"])
-            changes = find_changes(offered, stored, result_set.key, comparison)
+            with materialized(offered) as few:
+                after = table.prepare(changes(few, concerned_rows(table, few, ["id"])), before)
         else:
-            changes = find_changes(offered, table.read(seasons, before), result_set.key, comparison)
-        return Publication(result_set, table, before, table.prepare(changes, before))
+            after = table.prepare(changes(offered, table.read(seasons, before)), before)
+        return Publication(result_set, table, before, after)
 
     def commit(self, prepared: Publication) -> Publication:
         """Let a prepared publish take effect, first in the mirror and then here."""

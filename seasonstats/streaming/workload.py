@@ -15,7 +15,7 @@ from seasonstats.sinks.merging import add_to, replacing
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.schemas import PITCHER_DAILY, PLAYER_DAY
 from seasonstats.streaming.runner import CATCH_UP, Pace, StreamJob
-from seasonstats.workspace import materialize
+from seasonstats.workspace import materialized
 
 PERIOD_DAYS = 7
 TOO_MANY_OUTINGS = 4
@@ -37,17 +37,18 @@ def workload_alerts(days: DataFrame) -> DataFrame:
     return periods.where(outings | outs).withColumn("reason", reason)
 
 
-def _alert_changes(days: RevisedTable, alerts: RevisedTable, lines: DataFrame) -> DataFrame:
-    """The alerts to write or withdraw, once ``days`` includes the new ``lines``."""
-    reach = PERIOD_DAYS - 1
-    spans = materialize(
-        lines.groupBy(F.col("player_id").alias("pitcher")).agg(
-            F.date_sub(F.min("game_date"), reach).alias("first_day"),
-            F.min("game_date").alias("first_end"),
-            F.date_add(F.max("game_date"), reach).alias("last_end"),
-        )
+def _touched_spans(lines: DataFrame) -> DataFrame:
+    """Per ``pitcher``, the bounds of the periods that hold any of the lines."""
+    return lines.groupBy(F.col("player_id").alias("pitcher")).agg(
+        F.date_sub(F.min("game_date"), PERIOD_DAYS - 1).alias("first_day"),
+        F.min("game_date").alias("first_end"),
+        F.date_add(F.max("game_date"), PERIOD_DAYS - 1).alias("last_end"),
     )
 
+
+def _alert_changes(days: RevisedTable, alerts: RevisedTable, spans: DataFrame) -> DataFrame:
+    """The alerts to write or withdraw within the spans."""
+
     def in_span(date: str, start: str, rows: DataFrame) -> DataFrame:
         inside = F.expr(f"player_id = pitcher AND {date} BETWEEN {start} AND last_end")
         return rows.join(spans, inside, "left_semi")
@@ -67,7 +68,8 @@ def update_alerts(
     if alerts.head() is None:
         alerts.append(workload_alerts(days.read()))
     else:
-        alerts.append(_alert_changes(days, alerts, lines))
+        with materialized(_touched_spans(lines)) as spans:
+            alerts.append(_alert_changes(days, alerts, spans))
 
 
 def stream_pitcher_workload_alerts(

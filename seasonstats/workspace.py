@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonstats.files import escape_glob, join_path, make_scratch_folder
+from seasonstats.files import escape_glob, join_path, make_scratch_folder, scratch_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,16 +34,28 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def _saved(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     For results that are read several times, and to cut the lineage of loops. The table survives
-    the loss of executors, and its real size is known when joins with it are planned.
+    the loss of executors, and its real size is known when joins with it are planned. It goes away
+    when the application ends.
     """
     spark = rows.sparkSession
-    folder = make_scratch_folder(spark, shared_folder(spark))
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return _saved(rows, make_scratch_folder(spark, shared_folder(spark)))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream doesn't pile up tables."""
+    spark = rows.sparkSession
+    with scratch_folder(spark, shared_folder(spark)) as folder:
+        yield _saved(rows, folder)
 
 
 def iterate(

@@ -1,8 +1,8 @@
 import unicodedata
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from seasonstats.functions import innings, rates
 from seasonstats.functions.chances import from_log_odds, log_odds
@@ -39,18 +39,21 @@ def test_needed_plate_appearances(spark):
 
 
 def test_summed_innings_snap_to_thirds_at_the_thresholds(spark):
-    published = {
-        **{"5.000": 5.0, "5.299": 5.0, "5.300": 5.333, "5.599": 5.333},
-        **{"5.600": 5.667, "5.899": 5.667, "5.900": 6.0, "0.999": 1.0},
-    }
-    expected = {Decimal(summed): value for summed, value in published.items()}
-    assert_gives(spark, innings.published_innings("summed"), "summed decimal(18,3)", expected)
+    below = {5000: 5.0, 5299: 5.0, 5599: 5.333, 5899: 5.667}
+    reached = {5300: 5.333, 5600: 5.667, 5900: 6.0, 999: 1.0}
+    assert_gives(spark, innings.published_innings("summed"), "summed bigint", below | reached)
+
+
+def test_innings_round_as_their_decimal_form_does(spark):
+    lines = spark.range(-120_000, 120_000).selectExpr("id / 12000 AS ip")
+    other_thousandths = innings.thousandths() != F.expr("1000 * cast(ip AS decimal(18, 3))")
+    other_outs = innings.outs() != F.expr("round(3 * ip)")
+    assert lines.where(other_thousandths | other_outs).collect() == []
 
 
 def test_recorded_outs_read_both_notations(spark):
-    outs = {"5.1": 16, "5.333": 16, "5.2": 17, "5.667": 17, "0": 0, "0.5": 2}
-    expected = {Decimal(exact): value for exact, value in outs.items()}
-    assert_gives(spark, innings.recorded_outs("exact"), "exact decimal(18,3)", expected)
+    expected = {5100: 16, 5333: 16, 5200: 17, 5667: 17, 0: 0, 500: 2}
+    assert_gives(spark, innings.recorded_outs("line"), "line bigint", expected)
 
 
 def test_batter_split_takes_the_first_family_that_fits(spark):

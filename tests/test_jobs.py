@@ -24,12 +24,13 @@ from tests.support.tables import files_under, read_rows
 MIDSEASON = datetime(2025, 7, 1)
 
 
-@pytest.fixture(scope="module")
-def two_nights(spark, awkward_root):
+@pytest.fixture(scope="module", params=[None, datetime(2025, 6, 1)], ids=["in full", "since june"])
+def two_nights(request, spark, awkward_root):
     """A store, the publications of its first night, and the account of its second."""
     store, in_order = DocumentStore(spark), []
     stats.run_stats_job(awkward_root, store, MIDSEASON, on_published=in_order.append)
-    return store, in_order, dicts_of(stats.nightly_stats_job(spark, awkward_root, store.root))
+    account = stats.nightly_stats_job(spark, awkward_root, store.root, since=request.param)
+    return store, in_order, dicts_of(account)
 
 
 class TestStatsJob:
@@ -93,6 +94,12 @@ def test_stopped_versus_job_is_completed_by_a_restart(spark, awkward_root):
         assert_same_rows(rows_of(stored), rows_of(uninterrupted.documents()))
 
 
+def test_result_set_that_the_store_lacks_is_built_from_all_history(spark, awkward_root):
+    store = DocumentStore(spark)
+    versus.run_versus_job(awkward_root, store, since=MIDSEASON)
+    assert not any(each.alters_store for each in versus.run_versus_job(awkward_root, store))
+
+
 class TestBatterJob:
     def test_unknown_mode_is_an_error(self, spark, empty_root):
         with pytest.raises(ValueError, match="entire, current, not 'latest'"):

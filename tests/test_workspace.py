@@ -3,9 +3,16 @@ from types import SimpleNamespace
 import pytest
 
 from seasonstats.session import run_together
-from seasonstats.workspace import SHARED_FOLDER_SETTING, iterate, materialize, shared_folder
+from seasonstats.workspace import (
+    SHARED_FOLDER_SETTING,
+    iterate,
+    materialize,
+    materialized,
+    shared_folder,
+)
 from tests.support.compare import rows_of
 from tests.support.plans import final_plan
+from tests.support.tables import files_under
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):
@@ -14,6 +21,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in saved.inputFiles())
 
 
+def test_table_that_is_materialized_for_a_block_goes_away_alone(spark):
+    kept = materialize(spark.range(3))
+    before = files_under(shared_folder(spark))
+    with materialized(kept) as brief:
+        assert brief.count() == 3
+    assert files_under(shared_folder(spark)) == before
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
