@@ -14,6 +14,7 @@ from seasonstats.sinks.store import DocumentStore, Publication
 from seasonstats.sources.records import Records
 from seasonstats.sources.roster import on_roster
 from seasonstats.sources.schemas import BATTER_ROSTER, BATTERS, CURRENT_SEASON, PLAYER_SEASON
+from seasonstats.workspace import materialize
 
 MODES = ("entire", "current")
 RESULT_SETS = (BATTER_SEASONS, BATTER_DAYS, BATTER_SPLITS, BATTER_INDEX)
@@ -57,6 +58,8 @@ def run_batter_job(
     if mode == "entire":
         return publish_in_order(store, RESULT_SETS, inputs)
     current = current_inputs(inputs, records.read(BATTER_ROSTER), season, sheets_by_path)
+    # Three result sets read these games, which are picked from the whole log only once.
+    current[BATTERS.games] = materialize(current[BATTERS.games].drop("source_file"))
     one_season = {BATTER_DAYS: [season], BATTER_SPLITS: [season]}
     return publish_in_order(store, RESULT_SETS, current, known_seasons=one_season)
 

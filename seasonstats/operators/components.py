@@ -21,8 +21,11 @@ from seasonstats.workspace import materialize
 BLOCK_LINKS = 1_000_000
 
 
-def _choose_leaders(links: DataFrame, by: list[str], seed: int, block_links: int) -> DataFrame:
-    """Each ``node`` with its ``leader``: the least by hash that any one block connects it to."""
+def _stars(links: DataFrame, by: list[str], seed: int, block_links: int) -> DataFrame:
+    """Replace each block of links by links from every ``node`` to its ``leader`` in that block.
+
+    The leader is the node with the least hash, its ``rank``, that the block connects it to.
+    """
 
     # The helpers are nested so that they are shipped whole and executors don't need this package.
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,16 +55,16 @@ def _choose_leaders(links: DataFrame, by: list[str], seed: int, block_links: int
         return nodes.assign(leader=chosen["node"].to_numpy(), rank=chosen["rank"].to_numpy())
 
     schema = links.selectExpr(*by, "0L AS rank", "a AS node", "a AS leader").schema
-    seen = links.mapInPandas(lambda batches: map(leaders, blocks(batches)), schema)
-    return seen.groupBy(*by, "node").agg(F.min_by("leader", "rank").alias("leader"))
+    return links.mapInPandas(lambda batches: map(leaders, blocks(batches)), schema)
 
 
-def _contract(links: DataFrame, leaders: DataFrame, by: list[str]) -> DataFrame:
-    """The links that remain between different leaders."""
+def _contract(stars: DataFrame, leaders: DataFrame, by: list[str]) -> DataFrame:
+    """The links that remain once both ends of each are replaced by their overall leaders."""
+    links = stars.selectExpr(*by, "node AS a", "leader AS b")
     for end in ("a", "b"):
         led = join_lookup(links, leaders.withColumnRenamed("node", end), [*by, end])
-        links = led.withColumn(end, F.col("leader")).drop("leader")
-    return links.where("a != b").selectExpr(*by, "least(a, b) a", "greatest(a, b) b").distinct()
+        links = led.withColumn(end, F.col("leader")).drop("leader").distinct()
+    return links.where("a != b")
 
 
 def connected_components(
@@ -74,8 +77,9 @@ def connected_components(
     """
     by, passes = list(by), []
     while not passes or not links.isEmpty():
-        passes.append(materialize(_choose_leaders(links, by, len(passes), block_links)))
-        links = materialize(_contract(links, passes[-1], by))
+        stars = materialize(_stars(links, by, len(passes), block_links))
+        passes.append(stars.groupBy(*by, "node").agg(F.min_by("leader", "rank").alias("leader")))
+        links = materialize(_contract(stars, passes[-1], by))
     final = passes.pop()
     for leaders in reversed(passes):
         onward = final.selectExpr(*by, "node AS leader", "leader AS final")

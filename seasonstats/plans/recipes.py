@@ -1,6 +1,6 @@
 """Which function builds each result set, and from which record tables."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -35,7 +35,7 @@ from seasonstats.sources.schemas import (
     RawTable,
 )
 
-Inputs = Mapping[RawTable, DataFrame]
+Inputs = dict[RawTable, DataFrame]
 
 
 class Recipe(NamedTuple):

@@ -45,14 +45,18 @@ def roster_csv_read(spark: SparkSession, data_root: str) -> DataFrame:
     entry is "blank" and any other that isn't a number is "invalid".
     """
     lines = Records(spark, data_root).read(BATTER_ROSTER)
-    position = F.struct(*BATTER_ROSTER.key)
-    firsts = listed_entries(lines).groupBy("player_id").agg(F.min(position).alias("first_line"))
+    position = list(BATTER_ROSTER.key)
+    first_lines = (
+        listed_entries(lines)
+        .groupBy("player_id")
+        .agg(F.min(F.struct(*position)).alias("first"))
+        .selectExpr("first.*", "true AS is_first")
+    )
     status = (
         F.when(F.col("entry") == "", "blank")
         .when(F.col("player_id").isNull(), "invalid")
-        .when(position == F.col("first_line"), "ok")
+        .when(F.col("is_first"), "ok")
         .otherwise("repeat")
     )
-    return join_lookup(parse_roster(lines), firsts, ["player_id"]).select(
-        *BATTER_ROSTER.key, "player_id", status.alias("status")
-    )
+    marked = parse_roster(lines).join(first_lines, position, "left")
+    return marked.select(*position, "player_id", status.alias("status"))
