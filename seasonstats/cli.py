@@ -106,8 +106,8 @@ def _publish(job: Callable[..., list[Publication]], spark: SparkSession, argumen
 def _compact_store(spark: SparkSession, arguments: Namespace) -> None:
     """Fold the revisions of every result set into one. Don't run it during a publish."""
     store = DocumentStore(spark, arguments.store_root)
-    for result_set in RECIPES:
-        store.compact(result_set)
+    for result_set in filter(store.holds, RECIPES):
+        store.table(result_set).compact()
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:

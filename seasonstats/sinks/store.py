@@ -154,10 +154,3 @@ class DocumentStore:
                 self.mirror.send(prepared.result_set.container, prepared.written().drop(CHANGE))
             prepared.table.commit(prepared.after)
         return prepared
-
-    def compact(self, result_set: ResultSet, beyond: int = 1) -> None:
-        """Rewrite a result set of too many revisions as if it had been published in one go."""
-        table = self.table(result_set)
-        head = table.head()
-        if head and len(head.revisions) > beyond:
-            table.overwrite(table.read(at=head).withColumn(CHANGE, F.lit(NEW)))

@@ -143,7 +143,9 @@ class RevisedTable:
     def compact(self, beyond: int = 1) -> Commit:
         """Fold the revisions into one, which is read without a shuffle, if there are too many."""
         head = self._existing_head()
-        return self.overwrite(self.read(at=head)) if len(head.revisions) > beyond else head
+        if len(head.revisions) <= beyond:
+            return head
+        return self.commit(self._prepare_whole(self.read(at=head), head))
 
     def _prepare_whole(self, rows: DataFrame, head: Commit | None) -> Commit:
         """Write a revision that stands alone. The rows are written as they are spread."""

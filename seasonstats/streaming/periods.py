@@ -8,7 +8,7 @@ from seasonstats.functions.rates import batting_average
 from seasonstats.operators.frames import labelled, stack
 from seasonstats.plans.games import LINE_KEY, days_to_land, with_season
 from seasonstats.sinks.merging import add_to, merge_into
-from seasonstats.sources.schemas import BATTER_DAILY, PITCHER_DAILY, RawTable
+from seasonstats.sources.schemas import BATTER_DAILY, PITCHER_DAILY
 from seasonstats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 OVERDUE_AFTER_DAYS = 14
@@ -53,21 +53,20 @@ def stream_weekly_batting(
     return weeks.read().drop("season")
 
 
-def _lines_against(job: StreamJob, log: RawTable, rows: str, runs: str, hits: str) -> DataFrame:
-    games = job.read(log).dropna(subset=["opponent", "game_date"]).fillna(0, subset=["r", "h"])
-    lines = games.selectExpr(
-        *LINE_KEY, "opponent AS club", f"1 AS {rows}", f"r AS {runs}", f"h AS {hits}"
-    )
-    return labelled(lines, log=log.name)
+def _lines_against_clubs(games: DataFrame, pitched: bool) -> DataFrame:
+    complete = games.dropna(subset=["opponent", "game_date"]).fillna(0, subset=["r", "h"])
+    return labelled(complete.selectExpr(*LINE_KEY, "opponent AS club", "r", "h"), pitched=pitched)
 
 
 def _club_day_totals(lines: DataFrame) -> DataFrame:
     days = with_season(lines).groupBy(*CLUB_DAY_KEY)
     return days.agg(
-        *totals("pitcher_rows"),
-        *sums("runs_for", "hits_for"),
-        *totals("batter_rows"),
-        *sums("runs_against", "hits_against"),
+        F.expr("count_if(pitched) AS pitcher_rows"),
+        F.expr("sum(r) FILTER (WHERE pitched) AS runs_for"),
+        F.expr("sum(h) FILTER (WHERE pitched) AS hits_for"),
+        F.expr("count_if(NOT pitched) AS batter_rows"),
+        F.expr("sum(r) FILTER (WHERE NOT pitched) AS runs_against"),
+        F.expr("sum(h) FILTER (WHERE NOT pitched) AS hits_against"),
     )
 
 
@@ -85,8 +84,8 @@ def stream_club_day_scores(
     def add_lines(lines: DataFrame, batch_number: int) -> None:
         add_to(days, _club_day_totals(lines), batch_number)
 
-    scored = _lines_against(job, PITCHER_DAILY, "pitcher_rows", "runs_for", "hits_for")
-    conceded = _lines_against(job, BATTER_DAILY, "batter_rows", "runs_against", "hits_against")
-    job.on_new_lines("club_days", stack([scored, conceded]), add_lines, key=("log", *LINE_KEY))
+    scored = _lines_against_clubs(job.read(PITCHER_DAILY), pitched=True)
+    conceded = _lines_against_clubs(job.read(BATTER_DAILY), pitched=False)
+    job.on_new_lines("club_days", stack([scored, conceded]), add_lines, key=("pitched", *LINE_KEY))
     job.run()
     return days.read().drop("season")

@@ -35,7 +35,7 @@ def stream_daily_publish(
     def publish(games: DataFrame, _batch_number: int) -> None:
         documents = batter.daily_documents(games, keep_loaded_at=True)
         store.publish(BATTER_DAYS, documents, comparison=landed_later, increment=True)
-        store.compact(BATTER_DAYS, beyond=MAX_REVISIONS)
+        store.table(BATTER_DAYS).compact(beyond=MAX_REVISIONS)
 
     job.on_batch("daily_publish", job.read(BATTER_DAILY).drop("source_file"), publish)
     job.run()

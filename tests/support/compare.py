@@ -55,7 +55,7 @@ def dicts_of(result: DataFrame) -> list[dict]:
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return [tuple(row.values()) for row in arrow.to_pylist()]
+    return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
 def assert_matches_sql(result: DataFrame, statement: str, root: str) -> None:

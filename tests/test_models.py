@@ -20,6 +20,11 @@ def root(request):
     return request.getfixturevalue(f"{request.param}_root")
 
 
+@pytest.fixture(params=["large", "awkward"])
+def large_or_awkward_root(request):
+    return request.getfixturevalue(f"{request.param}_root")
+
+
 def dated_games(root: str, log: RawTable) -> pd.DataFrame:
     calendar = "year(game_date) AS season, month(game_date) AS month"
     return run_sql(root, f"SELECT *, {calendar} FROM {log.name} WHERE season NOTNULL").to_pandas()
@@ -96,10 +101,10 @@ class TestSketches:
         by_month = dict(rows_of(estimates.select("month", "players")))
         assert by_month == pytest.approx({4: 60_000, 5: 70_000, None: 100_000}, rel=0.03)
 
-    def test_era_quantiles_are_within_a_percent_of_their_rank(self, spark, large_root):
-        games = dated_games(large_root, PITCHER_DAILY).dropna(subset="season_era")
+    def test_era_quantiles_are_within_a_percent_of_their_rank(self, spark, large_or_awkward_root):
+        games = dated_games(large_or_awkward_root, PITCHER_DAILY).dropna(subset="season_era")
         months = games.groupby(["season", "month"]).season_era
-        estimates = dicts_of(sketches.approx_era_quantiles(spark, large_root))
+        estimates = dicts_of(sketches.approx_era_quantiles(spark, large_or_awkward_root))
         assert len(estimates) == months.ngroups
         for row in estimates:
             eras = months.get_group((row["season"], row["month"]))
@@ -120,14 +125,25 @@ class TestSketches:
 
 
 class TestSimilarity:
-    def test_similar_seasons_are_the_nearest(self, spark, large_root):
-        games = dated_games(large_root, BATTER_DAILY)
+    def test_similar_seasons_are_the_nearest(self, spark, large_or_awkward_root):
+        games = dated_games(large_or_awkward_root, BATTER_DAILY)
         counts = ["pa", "h", "doubles", "triples", "hr", "bb", "so"]
         seasons = games.groupby(["player_id", "season"])[counts].sum().query("pa >= 100")
         events = seasons.eval("gap = doubles + triples")[["h", "gap", "hr", "bb", "so"]]
         points = brute_force.standardized(events.div(seasons.pa, axis=0).to_numpy())
         expected = brute_force.nearest_neighbours(seasons.index.tolist(), points, k=5)
-        assert_same_rows(rows_of(similarity.similar_batter_seasons(spark, large_root)), expected)
+        similar = similarity.similar_batter_seasons(spark, large_or_awkward_root)
+        assert_same_rows(rows_of(similar), expected)
+
+    def test_identical_seasons_are_placed_by_player(self, spark, make_root):
+        line = {"game_date": date(2025, 5, 1), "pa": 300, "h": 100}
+        root = make_root(batter_daily=[line | {"player_id": player} for player in range(20)])
+        expected = [
+            (player, 2025, place, other, 2025, 0.0)
+            for player in range(20)
+            for place, other in enumerate(sorted(set(range(6)) - {player})[:5], start=1)
+        ]
+        assert_same_rows(rows_of(similarity.similar_batter_seasons(spark, root)), expected)
 
     def test_roles_are_good_clusters(self, spark, root):
         usage = """
@@ -143,6 +159,51 @@ class TestSimilarity:
 
 
 class TestPredictions:
+    def test_projection_lists_last_seasons_batters(self, spark, awkward_root):
+        listed = """
+            WITH seasons AS (
+                SELECT
+                    player_id, year(game_date) AS season, sum(coalesce(ab, 0))::BIGINT AS at_bats,
+                    if(at_bats > 0, sum(coalesce(h, 0)) / at_bats, NULL) AS average
+                FROM batter_daily GROUP BY 1, 2
+            )
+            SELECT player_id, coalesce(later.at_bats, 0), earlier.average, later.average
+            FROM (FROM seasons WHERE season = 2024 AND at_bats > 0) earlier
+            LEFT JOIN (FROM seasons WHERE season = 2025) later USING (player_id)
+        """
+        projected = shrinkage.batter_average_projection(spark, awkward_root).drop("projected_avg")
+        assert_same_rows(rows_of(projected), rows_of(run_sql(awkward_root, listed)))
+
+    def test_strikeout_model_scores_every_possible_record(self, spark, awkward_root):
+        kept = pd.DataFrame(latest_rows(awkward_root, VERSUS)).query("pa > 0 and 0 <= so <= pa")
+        earlier = kept.query("season < 2025")
+        expected = [
+            (met.pitcher_id, met.batter_id, int(met.pa), earlier.so.sum() / earlier.pa.sum())
+            for met in kept.query("season == 2025").itertuples()
+        ]
+        scored = shrinkage.matchup_strikeout_model(spark, awkward_root).drop("so", "so_chance")
+        assert_same_rows(rows_of(scored), expected)
+
+    def test_win_model_scores_every_complete_line_once(self, spark, awkward_root):
+        listed = """
+            SELECT DISTINCT player_id, game_date, loaded_at, coalesce(res = '승', false)
+            FROM pitcher_daily
+            WHERE year(game_date) = 2025 AND ip + h + hr + bb + so + r + er IS NOT NULL
+        """
+        scored = outings.pitcher_win_model(spark, awkward_root).drop("win_chance")
+        assert_same_rows(rows_of(scored), rows_of(run_sql(awkward_root, listed)))
+
+    def test_win_model_learns_from_a_figure_outside_its_table(self, spark, make_root):
+        alike = dict.fromkeys(["player_id", "ip", "h", "hr", "bb", "r", "er"], 1)
+        lines = [
+            alike | {"game_date": date(year, 5, 1), "so": so, "res": "승" if so else None}
+            for year in [2024] * 100 + [2025]
+            for so in (0, 8)
+        ]
+        scored = outings.pitcher_win_model(spark, make_root(pitcher_daily=lines))
+        chances = dict(rows_of(scored.select("won", "win_chance")))
+        assert chances[False] < 0.2 and chances[True] > 0.8
+
     def test_projection_beats_the_last_season_and_the_overall_average(self, spark, large_root):
         projected = shrinkage.batter_average_projection(spark, large_root).toPandas()
         games = dated_games(large_root, BATTER_DAILY)

@@ -105,8 +105,7 @@ def test_data_types_of_one_container_stay_apart(store, steals):
 def test_accounts_stay_right_after_compaction(store, steals):
     store.publish(STEALS, steals(STORED))
     store.publish(STEALS, steals(OFFERED))
-    store.compact(STEALS)
-    assert len(store.table(STEALS).head().revisions) == 1
+    assert len(store.table(STEALS).compact().revisions) == 1
     publications = [store.publish(STEALS, steals(STORED)), store.publish(OTHER_TYPE, steals([]))]
     expected = [("runner", "yearly", 0, 2, 4, 6), ("runner", "postseason", 0, 0, 0, 0)]
     assert_same_rows(rows_of(summaries.changes_by_result_set(publications)), expected)
