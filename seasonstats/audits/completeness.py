@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from seasonstats.functions.aggregates import latest_where, row_count
 from seasonstats.operators.frames import labelled, stack
 from seasonstats.plans import result_sets
-from seasonstats.plans.games import dated, with_season
+from seasonstats.plans.games import dated, played_in, with_season
 from seasonstats.plans.sheets import with_club
 from seasonstats.sinks.store import ResultSet
 from seasonstats.sources.records import Records
+from seasonstats.sources.roster import listed_players
 from seasonstats.sources.schemas import (
+    BATTER_DAILY,
+    BATTER_ROSTER,
+    CURRENT_SEASON,
     FIELDING,
     GAME_LOGS,
     PLAYER_SEASON,
@@ -82,3 +86,24 @@ def season_coverage_audit(spark: SparkSession, data_root: str) -> DataFrame:
     """
     records = Records(spark, data_root)
     return stack(_coverage_gaps(records, side) for side in SIDES)
+
+
+def roster_coverage_audit(
+    spark: SparkSession, data_root: str, season: int = CURRENT_SEASON
+) -> DataFrame:
+    """Batters on whom the roster and the season's game log disagree, with their game lines.
+
+    The batter job's current mode publishes an "unlisted" batter's season without its games. An
+    "idle" one is listed but has none, which can point to a mistyped number.
+    """
+    games, roster = Records(spark, data_root).read_all(BATTER_DAILY, BATTER_ROSTER)
+    played = games.where(played_in(season)).groupBy("player_id")
+    active = played.agg(row_count("g"), F.max("game_date").alias("last_game"))
+    listed = listed_players(roster).withColumn("listed", F.lit(True))
+    status = F.when(F.isnull("listed"), "unlisted").when(F.isnull("g"), "idle").alias("status")
+    return (
+        active.join(listed, "player_id", "full")
+        .select("player_id", status, "g", "last_game")
+        .where("status IS NOT NULL")
+        .fillna(0, subset=["g"])
+    )

@@ -1,16 +1,25 @@
-"""How the records arrive: late, corrected, or in files that are picked by mistake."""
+"""How the records arrive: late, twice, corrected, or in files that are picked by mistake."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seasonstats.functions.aggregates import row_count
+from seasonstats.functions.aggregates import row_count, totals
 from seasonstats.operators.frames import stack
 from seasonstats.operators.joins import join_lookup
 from seasonstats.operators.ordered import with_previous
-from seasonstats.plans.games import dated, days_to_land
+from seasonstats.plans.games import LINE_KEY, dated, days_to_land
+from seasonstats.plans.sheets import qualifying_marks
 from seasonstats.sources.records import Records
 from seasonstats.sources.roster import listed_entries
-from seasonstats.sources.schemas import BATTER_DAILY, BATTER_ROSTER, FIELDING, GAME_LOGS
+from seasonstats.sources.schemas import (
+    BATTER_DAILY,
+    BATTER_ROSTER,
+    BATTER_YEARLY,
+    FIELDING,
+    GAME_LOGS,
+    PLAYER_SEASON,
+    TEAM_YEARLY,
+)
 from seasonstats.workspace import materialize
 
 TRACKED_FIELDING_FIELDS = ("g", "ip", "po", "assists", "errors", "sb", "cs")
@@ -59,6 +68,31 @@ def late_rows_report(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
+def double_delivery_audit(spark: SparkSession, data_root: str) -> DataFrame:
+    """Batters' seasons whose published totals include lines that were delivered more than once.
+
+    The season documents count every delivery. ``extra_g``, ``extra_pa`` and ``extra_h`` are the
+    parts of their totals that come from copies, and ``qualified_by_copies`` marks a batter who
+    would fall short of qualifying without them.
+    """
+    records = Records(spark, data_root)
+    games, sheets, clubs = records.read_all(BATTER_DAILY, BATTER_YEARLY, TEAM_YEARLY)
+    lines = games.groupBy(*LINE_KEY, "pa", "h").agg(row_count("copies"))
+    figures = {
+        "g": "copies",
+        "extra_g": "copies - 1",
+        "pa": "copies * pa",
+        "extra_pa": "(copies - 1) * pa",
+        "h": "copies * h",
+        "extra_h": "(copies - 1) * h",
+    }
+    counted = dated(lines).withColumns({name: F.expr(term) for name, term in figures.items()})
+    inflated = counted.groupBy(*PLAYER_SEASON).agg(*totals(*figures)).where("extra_g > 0")
+    only_by_copies = "(pa >= needed AND pa - extra_pa < needed) IS TRUE AS qualified_by_copies"
+    judged = inflated.join(qualifying_marks(sheets, clubs), list(PLAYER_SEASON), "left")
+    return judged.selectExpr(*inflated.columns, only_by_copies)
+
+
 def fielding_field_changes(spark: SparkSession, data_root: str) -> DataFrame:
     """A change log of fielding records: each field that a refetch altered, from what to what."""
     fields = TRACKED_FIELDING_FIELDS

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from seasonstats.functions import innings
 from seasonstats.functions.aggregates import row_count, totals
+from seasonstats.functions.rates import earned_run_average
 from seasonstats.functions.situations import BATTER_FAMILIES, situation_family
 from seasonstats.operators.versions import latest
-from seasonstats.plans.games import dated, distinct_lines, season_totals
+from seasonstats.plans.games import dated, distinct_lines, roll_up, season_totals
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import (
     BATTER_DAILY,
@@ -16,8 +17,9 @@ from seasonstats.sources.schemas import (
     PLAYER_SEASON,
 )
 
-# Half a unit in a printed average's last place, with a little room for floating point.
+# Half a unit in a printed figure's last place, with a little room for floating point.
 AVERAGE_TOLERANCE = 0.00051
+ERA_TOLERANCE = 0.0051
 
 
 def innings_drift_audit(spark: SparkSession, data_root: str) -> DataFrame:
@@ -69,6 +71,24 @@ def season_avg_reconciliation(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
+def season_era_reconciliation(spark: SparkSession, data_root: str) -> DataFrame:
+    """Whether the ERA printed after a pitcher's last game agrees with the season's game lines.
+
+    The season documents publish the printed figure unchecked, so a difference points to lines
+    that are missing or wrong. Copies count once, and innings are read in either notation.
+    ``agrees`` is null if either figure is.
+    """
+    games = Records(spark, data_root).read(PITCHER_DAILY)
+    outs = innings.recorded_outs("thousandths").alias("outs")
+    measured = games.withColumn("thousandths", innings.thousandths())
+    lines = distinct_lines(measured, outs, "er", F.col("season_era").alias("printed_era"))
+    return (
+        roll_up(lines, "printed_era", *totals("outs", "er"))
+        .withColumn("true_era", earned_run_average())
+        .withColumn("agrees", F.expr("abs(printed_era - true_era)") <= ERA_TOLERANCE)
+    )
+
+
 def splits_reconciliation(spark: SparkSession, data_root: str) -> DataFrame:
     """Whether each family of a batter's splits adds up to the season in the game log."""
     splits, games = Records(spark, data_root).read_all(BATTER_SITUATION, BATTER_DAILY)

@@ -43,12 +43,15 @@ AUDITS = (
     roster.roster_csv_read,
     deliveries.roster_path_match,
     deliveries.late_rows_report,
+    deliveries.double_delivery_audit,
     deliveries.fielding_field_changes,
     completeness.document_id_collisions,
     completeness.season_coverage_audit,
+    completeness.roster_coverage_audit,
     leftovers.stale_documents,
     reconciliation.innings_drift_audit,
     reconciliation.season_avg_reconciliation,
+    reconciliation.season_era_reconciliation,
     reconciliation.splits_reconciliation,
 )
 REPORTS = (

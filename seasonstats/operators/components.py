@@ -39,6 +39,7 @@ def _stars(links: DataFrame, by: list[str], seed: int, block_links: int) -> Data
             yield pd.concat(pending)
 
     def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
+        """For nodes numbered from 0, the least that each is connected to: union-find on arrays."""
         least = np.arange(count)
         while ((roots := least[ends])[0] != roots[1]).any():
             np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
@@ -48,6 +49,7 @@ def _stars(links: DataFrame, by: list[str], seed: int, block_links: int) -> Data
 
     def leaders(block: pd.DataFrame) -> pd.DataFrame:
         ends = block.melt(id_vars=by, value_vars=["a", "b"], value_name="node")
+        # This hash is one-to-one on 64-bit integers, so a rank also identifies its node.
         ends["rank"] = pd.util.hash_array(ends["node"].to_numpy() ^ seed).view("int64")
         by_rank = ends.groupby([*by, "rank"], dropna=False)
         nodes = by_rank["node"].first().reset_index()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from seasonstats.files import escape_glob, exists, is_file, join_path
 from seasonstats.operators.versions import latest
 from seasonstats.session import run_together
-from seasonstats.sources.folders import read_declared
+from seasonstats.sinks.table import RevisedTable
+from seasonstats.sources.folders import read_declared, require_columns
 from seasonstats.sources.schemas import RawTable
 from seasonstats.sources.scraped import LOCATIONS, read_scraped
 
@@ -22,9 +23,10 @@ def landed_before(moment: datetime) -> Column:
 class Records:
     """Reads the tables under ``root`` with their declared schemas.
 
-    A table is found as ``<name>.parquet``, a file or a folder, or else in the scraper's own
-    folders. With ``as_of``, rows that landed at or after that moment are left out, which replays
-    what an earlier run saw.
+    A table is found as ``<name>.parquet`` or else in the scraper's own folders. The former can be a
+    file, a folder of files, or a table that a job such as the log's compaction has written. With
+    ``as_of``, rows that landed at or after that moment are left out, which replays what an earlier
+    run saw.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: datetime | None = None):
@@ -42,7 +44,7 @@ class Records:
         """
         path, scraped_path = self.path(table), join_path(self.root, LOCATIONS[table].path)
         if exists(self.spark, path):
-            rows = read_declared(self.spark, path, table.schema)
+            rows = self._read_parquet(path, table)
         elif exists(self.spark, scraped_path):
             rows = read_scraped(self.spark, self.root, table)
         else:
@@ -62,6 +64,8 @@ class Records:
     def stream(self, table: RawTable, files_per_batch: int | None = None) -> DataFrame:
         """The files of ``<name>.parquet`` as a stream, after the same check as for a read."""
         path = self.path(table)
+        if not exists(self.spark, path) or self._has_revisions(path):
+            raise FileNotFoundError(f"a stream needs plain Parquet files landing in {path}")
         checked = read_declared(self.spark, path, table.schema)
         # By default a stream skips files a week older than the newest one; a backfill can be.
         reader = self.spark.readStream.schema(checked.schema).option("maxFileAge", "36500d")
@@ -71,3 +75,13 @@ class Records:
             # A stream watches a folder or a pattern, so a lone file is named by a pattern.
             return reader.parquet(join_path(escape_glob(self.root), f"{{{table.name}.parquet}}"))
         return reader.parquet(escape_glob(path))
+
+    def _has_revisions(self, path: str) -> bool:
+        return not is_file(self.spark, path) and RevisedTable(self.spark, path).head() is not None
+
+    def _read_parquet(self, path: str, table: RawTable) -> DataFrame:
+        if not self._has_revisions(path):
+            return read_declared(self.spark, path, table.schema)
+        rows = RevisedTable(self.spark, path).read()
+        require_columns(rows, table.columns, path)
+        return rows.select(*table.columns)

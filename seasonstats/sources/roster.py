@@ -32,10 +32,14 @@ def listed_entries(lines: DataFrame) -> DataFrame:
     return parse_roster(lines).where("player_id IS NOT NULL")
 
 
+def listed_players(lines: DataFrame) -> DataFrame:
+    """Each ``player_id`` that the roster lists, once."""
+    return listed_entries(lines).select("player_id").distinct()
+
+
 def on_roster(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows whose ``player_id`` the roster lists."""
-    listed = listed_entries(lines).select("player_id").distinct()
-    return join_lookup(rows, listed, ["player_id"], "left_semi")
+    return join_lookup(rows, listed_players(lines), ["player_id"], "left_semi")
 
 
 def roster_csv_read(spark: SparkSession, data_root: str) -> DataFrame:

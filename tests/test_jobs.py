@@ -152,8 +152,8 @@ def test_validation_puts_every_line_into_exactly_one_table(spark, awkward_root,
 
 def test_compaction_keeps_each_line_once_however_often_it_runs(spark, awkward_root, tmp_path):
     for _ in range(2):
-        game_log_compaction(spark, awkward_root, tmp_path)
-    compacted = RevisedTable(spark, tmp_path, by_season=True).read().drop("season")
+        game_log_compaction(spark, awkward_root, tmp_path / "batter_daily.parquet")
+    compacted = Records(spark, tmp_path).read(BATTER_DAILY)
     different = {tuple(line.values()) for line in read_rows(awkward_root, BATTER_DAILY)}
     assert_same_rows(rows_of(compacted), different)
 

@@ -68,6 +68,10 @@ class TestRecords:
         with pytest.raises(FileNotFoundError, match="fielding.parquet nor .*fielding_datasets"):
             Records(spark, tmp_path).read(schemas.FIELDING)
 
+    def test_scraped_folders_cannot_be_streamed(self, spark, scraped_root):
+        with pytest.raises(FileNotFoundError, match="a stream needs plain Parquet files"):
+            Records(spark, scraped_root).stream(schemas.BATTER_DAILY)
+
     def test_as_of_replays_an_earlier_state(self, spark, make_root):
         versions = [{"player_id": 1, "season": 2025, "sb": sb} for sb in (3, 4, 5)]
         records = Records(spark, make_root(base_running=versions), FIRST_LANDING + timedelta(0, 2))
