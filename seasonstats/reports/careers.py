@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seasonstats.functions import rates
 from seasonstats.functions.aggregates import DECISIONS, decision_counts, row_count, sums, totals
 from seasonstats.functions.names import search_form
-from seasonstats.operators.frames import labelled, stack
+from seasonstats.operators.frames import columns_first, labelled, stack
 from seasonstats.operators.groups import with_group_figures
 from seasonstats.plans.games import season_totals, with_outs, with_season
 from seasonstats.plans.sheets import main_sheet
@@ -53,13 +53,9 @@ def pitcher_career_totals(spark: SparkSession, data_root: str) -> DataFrame:
         F.count("season").cast("int").alias("seasons"),
         F.min_by("season", merit).alias("best_season"),
     )
-    return careers.select(
-        *("player_id", "g", "outs", "so", "er"),
-        *DECISIONS,
-        rates.earned_run_average().alias("era"),
-        rates.whip().alias("whip"),
-        *("first_game", "last_game", "seasons", "best_season"),
-    )
+    rated = careers.withColumns({"era": rates.earned_run_average(), "whip": rates.whip()})
+    figures = ("g", "outs", "so", "er", *DECISIONS, "era", "whip")
+    return columns_first(rated.drop("h", "bb"), "player_id", *figures)
 
 
 def player_club_stints(spark: SparkSession, data_root: str) -> DataFrame:

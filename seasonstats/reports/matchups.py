@@ -104,10 +104,6 @@ def league_rival_meetings(
         members = _league_members(sheets.where(current), clubs.where(current), side)
         meetings = join_lookup(meetings, members, [f"{side.name}_id"], "inner")
     rivals = meetings.where("batter_league = pitcher_league AND batter_team != pitcher_team")
-    return rivals.select(
-        "batter_id",
-        "pitcher_id",
-        F.col("batter_league").alias("league"),
-        *("batter_team", "pitcher_team", "pa", "ab", "h", "hr", "last_met"),
-        batting_average().alias("avg"),
-    )
+    sheet = rivals.withColumnRenamed("batter_league", "league").drop("pitcher_league")
+    pair = ("batter_id", "pitcher_id", "league", "batter_team", "pitcher_team")
+    return columns_first(sheet.withColumn("avg", batting_average()), *pair)

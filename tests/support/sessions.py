@@ -20,7 +20,8 @@ def local_session(folder: Path) -> SparkSession:
     if running := SparkSession.getActiveSession():
         return running
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.shuffle.partitions": "8",

@@ -1,5 +1,6 @@
 """Documents worked out by hand from a few records."""
 
+import random
 from datetime import date
 
 import pytest
@@ -108,6 +109,20 @@ def test_roll_up_takes_the_greatest_figure_of_the_last_day(spark, printed_by_day
     assert_single_document(rolled, g=len(lines), last_game=date(2024, 5, 2), season_avg=closing)
 
 
+def test_roll_up_orders_any_figures_exactly(spark):
+    chance = random.Random(0)
+
+    def figure() -> float:
+        return round(chance.uniform(-1, 1) * chance.choice([0.002, 1, 3e6]), chance.randint(2, 5))
+
+    days = [date(year, 5, day) for year in (1969, 2024) for day in (1, 2)]
+    lines = [(chance.randrange(300), chance.choice(days), figure()) for _ in range(5000)]
+    games = spark.createDataFrame(lines, "player_id bigint, game_date date, printed double")
+    closing = {(player, day.year): printed for player, day, printed in sorted(lines)}
+    rolled = dicts_of(roll_up(games, "printed", row_count("g")))
+    assert {(row["player_id"], row["season"]): row["printed"] for row in rolled} == closing
+
+
 def test_last_line_of_a_day_wins_whole(spark):
     games = frame(
         spark,

@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from seasonstats.operators.changes import null_blind_difference
@@ -54,6 +55,19 @@ def test_publish_without_news_touches_no_file(store, steals, offered):
     assert files_under(store.root) == before
 
 
+def test_tasks_that_fail_half_way_leave_no_trace(spark, store):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = spark.range(100, numPartitions=4).selectExpr("id AS player_id", "2025 AS season")
+    flaky = rows.mapInArrow(fail_at_first_attempt, rows.schema)
+    publication = store.publish(STEALS, STEALS.identify(flaky))
+    assert_same_rows(held(store), rows_of(rows))
+    assert rows_of(summaries.changes_by_season(publication)) == [(2025, 100, 0, 0, 100, True)]
+
+
 def test_only_touched_seasons_get_new_files(store, steals):
     store.publish(STEALS, steals(STORED))
     before = files_under(store.root)
