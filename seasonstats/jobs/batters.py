@@ -12,7 +12,7 @@ from seasonstats.plans.recipes import Inputs, read_inputs
 from seasonstats.plans.result_sets import BATTER_DAYS, BATTER_INDEX, BATTER_SEASONS, BATTER_SPLITS
 from seasonstats.sinks.store import DocumentStore, Publication
 from seasonstats.sources.records import Records
-from seasonstats.sources.roster import on_roster
+from seasonstats.sources.roster import roster_filter
 from seasonstats.sources.schemas import BATTER_ROSTER, BATTERS, CURRENT_SEASON, PLAYER_SEASON
 from seasonstats.workspace import materialize
 
@@ -29,13 +29,14 @@ def current_inputs(
     seasons refetched this year, whose documents are then rebuilt without their games. Turn
     ``sheets_by_path`` off to choose by the ``season`` column and leave those documents alone.
     """
+    on_roster = roster_filter(roster)
     of_season = F.col("season") == season
     chosen_sheet = F.col("source_file").contains(str(season)) if sheets_by_path else of_season
     return {
         **inputs,
         BATTERS.sheets: inputs[BATTERS.sheets].where(chosen_sheet),
-        BATTERS.games: on_roster(inputs[BATTERS.games].where(played_in(season)), roster),
-        BATTERS.splits: on_roster(inputs[BATTERS.splits].where(of_season), roster),
+        BATTERS.games: on_roster(inputs[BATTERS.games].where(played_in(season))),
+        BATTERS.splits: on_roster(inputs[BATTERS.splits].where(of_season)),
     }
 
 

@@ -19,6 +19,9 @@ from seasonstats.workspace import materialize
 DEFAULT_AVERAGE = 0.25
 DEFAULT_STRIKEOUT_CHANCE = 0.2
 
+# Predictions are rounded so that the order in which Spark adds up the rows doesn't show in them.
+PREDICTION_PLACES = 9
+
 
 def shrink(rows: DataFrame, by: Sequence[str], successes: str, trials: str) -> DataFrame:
     """Add the group's ``norm`` and an ``estimate`` between it and the row's own rate.
@@ -82,11 +85,11 @@ def batter_average_projection(
         )
         .withColumn("has_career", F.col("career_ab") > 0)
     )
-    projection = strictly_inside(F.coalesce("estimate", F.lit(DEFAULT_AVERAGE)))
+    estimate = F.round(F.coalesce("estimate", F.lit(DEFAULT_AVERAGE)), PREDICTION_PLACES)
     return (
-        shrink(materialize(players), ["has_career"], "career_h", "career_ab")
+        shrink(players, ["has_career"], "career_h", "career_ab")
         .where("last_avg IS NOT NULL")
-        .withColumns({"ab": F.col("actual_ab"), "projected_avg": projection})
+        .withColumns({"ab": F.col("actual_ab"), "projected_avg": strictly_inside(estimate)})
         .select("player_id", "ab", "last_avg", "actual_avg", "projected_avg")
     )
 
@@ -122,5 +125,10 @@ def matchup_strikeout_model(
         chance = F.lit(DEFAULT_STRIKEOUT_CHANCE)
     else:
         chance = from_log_odds(log_odds(F.lit(base_rate)) + F.col("shift"))
-    base = F.lit(base_rate).cast("double")
-    return scored.select(*roles, "pa", "so", base.alias("base_rate"), chance.alias("so_chance"))
+    return scored.select(
+        *roles,
+        "pa",
+        "so",
+        F.lit(base_rate).cast("double").alias("base_rate"),
+        F.round(chance, PREDICTION_PLACES).alias("so_chance"),
+    )

@@ -1,7 +1,7 @@
 """Putting a group's figures next to its rows, without sending the group to a single task.
 
-Both operators read their input twice. Spark runs its shuffles only once if both readings need the
-same columns of them; a costly input of which that isn't true should be materialized first.
+Both operators read their input twice. Where both readings need the same columns, Spark runs the
+input's scans and shuffles only once.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,23 @@ from pyspark.sql import functions as F
 
 from seasonstats.operators.joins import join_lookup
 
+# A group is spread over this many join keys at most, one for each bit of a bigint.
+SALTS = 64
+
 
 def with_group_figures(rows: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
-    """Add aggregates over each group to every row of it; null is a group like any other."""
-    return join_lookup(rows, rows.groupBy(*by).agg(*figures), by)
+    """Add aggregates over each group to every row of it; null is a group like any other.
+
+    Groups such as seasons are few and huge, so the join is salted. The aggregate notes which salts
+    a group's rows have, and its figures are repeated only for those.
+    """
+    # A sum of doubles can come out differently in the two readings, and a salt must not.
+    exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*exact), SALTS))
+    groups = salted.groupBy(*by).agg(*figures, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
+    in_use = f"filter(sequence(0, {SALTS - 1}), salt -> bit_get(_salts, salt) = 1)"
+    repeated = groups.withColumn("_salt", F.explode(F.expr(in_use))).drop("_salts")
+    return join_lookup(salted, repeated, [*by, "_salt"]).drop("_salt")
 
 
 def with_standing(rows: DataFrame, by: Sequence[str], rate: str) -> DataFrame:

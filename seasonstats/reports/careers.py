@@ -12,7 +12,6 @@ from seasonstats.plans.games import season_totals, with_outs, with_season
 from seasonstats.plans.sheets import main_sheet
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import BATTERS, PITCHERS, PLAYER_SEASON, SIDES, VERSUS
-from seasonstats.workspace import materialize
 
 BEST_SEASON_MIN_OUTS = 90
 
@@ -107,4 +106,4 @@ def player_name_directory(spark: SparkSession, data_root: str) -> DataFrame:
         row_count("forms"),
     )
     namesakes = (F.count("*") - 1).alias("namesakes")
-    return with_group_figures(materialize(players), ["search_name"], namesakes)
+    return with_group_figures(players, ["search_name"], namesakes)

@@ -18,7 +18,6 @@ from seasonstats.sources.schemas import (
     PLAYER_SEASON,
     TEAM_YEARLY,
 )
-from seasonstats.workspace import materialize
 
 LEAGUE_SEASON = ("league", "season")
 
@@ -70,7 +69,7 @@ def league_adjusted_ops(spark: SparkSession, data_root: str) -> DataFrame:
         )
     )
     compared = with_group_figures(
-        materialize(batters),
+        batters,
         LEAGUE_SEASON,
         pooled("on_base", "chances").alias("league_obp"),
         pooled("bases", "ab").alias("league_slg"),

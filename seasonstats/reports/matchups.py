@@ -13,7 +13,6 @@ from seasonstats.plans.games import dated
 from seasonstats.plans.sheets import main_sheet, with_club
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import BATTERS, CURRENT_SEASON, PITCHERS, TEAM_YEARLY, VERSUS, Side
-from seasonstats.workspace import materialize
 
 TOUGHEST_PLACES = 3
 MIN_MATCHUP_AT_BATS = 10
@@ -39,10 +38,14 @@ def platoon_matchups(spark: SparkSession, data_root: str) -> DataFrame:
     records = Records(spark, data_root)
     versus, pitching, batting = records.read_all(VERSUS, PITCHERS.games, BATTERS.games)
     thrown = _with_usual_hand(latest(versus, VERSUS.key), "pitcher_id", pitching, "throwing")
+    counts = ("pa", "ab", "h", "so")
+    # Adding up first leaves a few rows per batter for the second join, even for the catch-all id.
+    by_batter = thrown.groupBy("batter_id", "season", "throwing")
+    faced = by_batter.agg(row_count("matchups"), *totals(*counts))
     return (
-        _with_usual_hand(thrown, "batter_id", batting, "hitting")
+        _with_usual_hand(faced, "batter_id", batting, "hitting")
         .groupBy("season", "throwing", "hitting")
-        .agg(row_count("matchups"), *totals("pa", "ab", "h", "so"))
+        .agg(*totals("matchups", *counts))
         .withColumns({"avg": batting_average(), "so_rate": ratio("so", "pa")})
     )
 
@@ -70,7 +73,7 @@ def versus_by_club(spark: SparkSession, data_root: str) -> DataFrame:
     )
     overall = [F.sum(name).alias(f"all_{name}") for name in ("ab", "h")]
     against_others = ratio("all_h - h", "all_ab - ab")
-    return with_group_figures(materialize(clubs), ["batter_id"], *overall).select(
+    return with_group_figures(clubs, ["batter_id"], *overall).select(
         *clubs.columns, batting_average().alias("avg"), against_others.alias("other_avg")
     )
 

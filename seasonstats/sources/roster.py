@@ -1,5 +1,7 @@
 """The roster: CSV files that list this season's batters, a header first and then one per line."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from seasonstats.sources.schemas import BATTER_ROSTER
 # Any number of this many digits fits a bigint.
 MAX_ID_DIGITS = 18
 
+# The ids of a roster with no more lines than this take at most about 100 MB on an executor.
+MAX_BROADCAST_LINES = 1_000_000
+
 
 def parse_roster(lines: DataFrame) -> DataFrame:
     """Each line after the header with its ``entry`` and, if that is a number, its ``player_id``.
@@ -37,9 +42,15 @@ def listed_players(lines: DataFrame) -> DataFrame:
     return listed_entries(lines).select("player_id").distinct()
 
 
-def on_roster(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows whose ``player_id`` the roster lists."""
-    return join_lookup(rows, listed_players(lines), ["player_id"], "left_semi")
+def roster_filter(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose ``player_id`` the roster lists.
+
+    The lines are counted first. A short roster is broadcast, so the rows aren't shuffled at all.
+    """
+    listed = listed_players(lines)
+    if lines.count() <= MAX_BROADCAST_LINES:
+        listed = F.broadcast(listed)
+    return lambda rows: join_lookup(rows, listed, ["player_id"], "left_semi")
 
 
 def roster_csv_read(spark: SparkSession, data_root: str) -> DataFrame:

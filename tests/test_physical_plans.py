@@ -9,14 +9,16 @@ from seasonstats.jobs.batters import current_inputs
 from seasonstats.models.outings import run_value_weights
 from seasonstats.models.shrinkage import split_average_shrinkage
 from seasonstats.operators.groups import with_group_figures
+from seasonstats.operators.joins import join_lookup
 from seasonstats.operators.ordered import SLICE, in_slices
 from seasonstats.plans import result_sets
 from seasonstats.plans.recipes import build, read_inputs
 from seasonstats.reports.leaders import batting_leaders
 from seasonstats.reports.matchups import versus_toughest_pitchers
+from seasonstats.sources import roster
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import BATTER_DAILY, BATTER_ROSTER, VERSUS
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import final_plan, scanned_tables
 from tests.support.sessions import AS_IF_LARGE, configured
 
@@ -75,6 +77,16 @@ def test_current_season_reaches_the_scan_as_a_date_range(spark, sample_root):
     assert "GreaterThanOrEqual(game_date,2025-01-01), LessThan(game_date,2026-01-01)" in plan
 
 
+def test_only_a_short_roster_is_broadcast(spark, sample_root, monkeypatch):
+    games, lines = Records(spark, sample_root).read_all(BATTER_DAILY, BATTER_ROSTER)
+    kept = []
+    for limit in (lines.count(), lines.count() - 1):
+        monkeypatch.setattr(roster, "MAX_BROADCAST_LINES", limit)
+        kept.append(roster.roster_filter(lines)(games.select("player_id")))
+    assert ["BroadcastExchange" in final_plan(rows) for rows in kept] == [True, False]
+    assert_same_rows(*map(rows_of, kept))
+
+
 def test_report_reads_only_the_columns_it_needs(spark, sample_root):
     plan = final_plan(deliveries.late_rows_report(spark, sample_root))
     assert plan.count("ReadSchema: struct<game_date:date,loaded_at:timestamp_ntz>") == 2
@@ -100,10 +112,17 @@ def test_crowded_join_key_is_split(spark, crowded):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with configured(spark, small_partitions):
-        compared = with_group_figures(crowded, ["key"], F.max("value").alias("greatest"))
+        greatest = crowded.groupBy("key").agg(F.max("value").alias("greatest"))
+        compared = join_lookup(crowded, greatest, ["key"])
         assert "skew=true" in final_plan(compared.where("value > greatest"))
 
 
+def test_crowded_group_gets_its_figures_in_many_tasks(spark, crowded):
+    compared = with_group_figures(crowded, ["key"], F.max("value").alias("greatest"))
+    tasks = compared.groupBy(F.spark_partition_id()).agg(F.count("greatest"))
+    assert max(dict(rows_of(tasks)).values()) < 1.5 * 300_000 / 8
+
+
 def test_crowded_group_is_cut_into_even_slices(spark, crowded):
     with configured(spark, {"spark.sql.shuffle.partitions": "20"}):
         sizes = dict(rows_of(in_slices(crowded, ["key"], ["value"]).groupBy(SLICE).count()))
