@@ -1,7 +1,6 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from seasonstats.files import join_path
 from seasonstats.plans.games import LINE_KEY
-from seasonstats.session import run_together
+from seasonstats.session import run_together, session_defaults
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import RawTable
@@ -102,7 +101,8 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries = []
         try:
-            with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+            # A stream copies the session's settings when it starts.
+            with session_defaults(self.spark, STATE_STORE_DEFAULTS):
                 for name, writer in self._writers.items():
                     checkpoint = join_path(self.folder, "_checkpoints", name)
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -112,16 +112,3 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the settings when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -4,13 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonstats.files import escape_glob, join_path, make_scratch_folder, scratch_folder
+from seasonstats.session import session_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is saved, the shuffles that led to it only take up the executors' disks.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -23,8 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="seasonstats-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="seasonstats-")
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
@@ -35,7 +44,8 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 
 def _saved(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+    with session_defaults(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
