@@ -74,15 +74,15 @@ def connected_components(
 ) -> DataFrame:
     """Each ``node`` of the undirected links ``a``-``b``, with a ``leader`` for its component.
 
-    Nodes are bigints, and every ``by`` group is a graph of its own. The passes end only when no
-    link is left, so the result is complete however long the chains are.
+    Nodes are bigints, and every ``by`` group is a graph of its own. The passes end only when what
+    is left fits into one block, so the result is complete however long the chains are.
     """
     by, passes = list(by), []
-    while not passes or not links.isEmpty():
-        stars = materialize(_stars(links, by, len(passes), block_links))
+    while (stars := materialize(_stars(links, by, len(passes), block_links))).count() > block_links:
         passes.append(stars.groupBy(*by, "node").agg(F.min_by("leader", "rank").alias("leader")))
         links = materialize(_contract(stars, passes[-1], by))
-    final = passes.pop()
+    last_block = stars.selectExpr(*by, "node AS a", "leader AS b").coalesce(1)
+    final = _stars(last_block, by, len(passes), block_links).drop("rank")
     for leaders in reversed(passes):
         onward = final.selectExpr(*by, "node AS leader", "leader AS final")
         final = join_lookup(leaders, onward, [*by, "leader"]).selectExpr(
