@@ -16,9 +16,10 @@ from seasonstats.llm.frames import computed_once, document_key, whole_text, with
 from seasonstats.operators.frames import stack
 from seasonstats.workspace import materialize
 
-# A word: digits, small letters and anything beyond ASCII, once A to Z are in lower case.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of letters, digits and anything beyond ASCII. The separators are listed one by
+# one, because Java matches such a class four times as fast as one of ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 
 # Benchmark windows are broadcast if they are measured to take no more than this.
 BROADCAST_BYTES = 128 << 20
@@ -33,7 +34,8 @@ class Scheme(NamedTuple):
 
     @property
     def gram(self) -> int:
-        return max(min(self.shortest, 3), self.shortest * 2 // 5)
+        """A power of two: up to half a window, but four words where they fit."""
+        return 1 << max(min(self.shortest, 4), self.shortest // 2).bit_length() - 1
 
     @property
     def choices(self) -> int:
@@ -56,28 +58,37 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _fingerprints(texts: DataFrame, scheme: Scheme, n_windows: str) -> DataFrame:
-    """Winnow the first ``n_windows`` windows of each row's ``words``.
+def _gram_hashes(values: str, gram: int, covered: int = 1) -> str:
+    """SQL for a hash of the ``gram`` words from each word on; each pass doubles what is covered."""
+    if gram == 1:
+        return f"transform({values}, word -> xxhash64(word))"
+    onward = f"slice({values}, {covered + 1}, size({values}))"
+    doubled = f"zip_with({values}, {onward}, (one, other) -> xxhash64(one, other))"
+    if 2 * covered == gram:
+        return doubled
+    name = f"of_{2 * covered}"
+    return f"transform(array({doubled}), {name} -> {_gram_hashes(name, gram, 2 * covered)})[0]"
 
-    Gives a row for each chosen k-gram: its ``fingerprint``, the word it is ``at``, counted from 0,
-    and the words ``nearby``, which begin at word ``origin`` and hold any window that chose it.
+
+def _fingerprints(texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """Winnow each row's ``words``, giving a row for each k-gram that some window chooses.
+
+    It has the k-gram's hash as ``fingerprint``, the word it is ``at``, and the ``first`` word of
+    the first window to choose it. Of equal hashes, a window chooses the leftmost. The window slides
+    in generated code, which passes the arrays on by reference; lambdas would be ten times slower.
     """
-    gram, choices = scheme.gram, scheme.choices
-    carried = [name for name in texts.columns if name != "words"]
-    # A k-gram's place goes in the low half of its hash, so that the leftmost of equal ones wins.
-    ranked = f"""transform(sequence(0, size(words) - {gram}), at ->
-        shiftleft(bigint(hash({", ".join(f"hashes[at + {step}]" for step in range(gram))})), 32) + at)"""
-    chosen = f"""array_distinct(transform(sequence(1, {n_windows}), first ->
-        int(array_min(slice(ranked, first, {choices})) & {2**31 - 1})))"""
-    origin = f"greatest(at - {choices - 1}, 0)"
-    described = f"""inline(transform({chosen}, at -> named_struct(
-        'fingerprint', xxhash64(slice(hashes, at + 1, {gram})), 'at', at, 'origin', {origin},
-        'nearby', slice(words, {origin} + 1, {choices - 1 + scheme.longest}))))"""
+    grams = [F.expr(f"get(grams, first + {step})") for step in range(-1, scheme.choices)]
+    leaving, *staying, entering = grams
+    least_staying = F.least(*staying, *[F.lit(2**63 - 1)] * 2)
+    chooses_anew = (F.col("first") == 0) | (leaving <= least_staying) | (entering < least_staying)
+    last_first = f"size(words) - {scheme.shortest}"
+    in_window = f"slice(grams, first + 1, {scheme.choices})"
     return (
-        texts.where(f"size(words) >= {scheme.shortest}")
-        .select("*", computed_once("transform(words, word -> xxhash64(word))", "hashes"))
-        .select("*", computed_once(ranked, "ranked"))
-        .selectExpr(*carried, described)
+        texts.select("*", computed_once(_gram_hashes("words", scheme.gram), "grams"))
+        .selectExpr("*", f"explode(if({last_first} < 0, NULL, sequence(0, {last_first}))) AS first")
+        .where(chooses_anew)
+        .withColumn("fingerprint", F.least(least_staying, entering))
+        .withColumn("at", F.expr(f"first + int(array_position({in_window}, fingerprint)) - 1"))
     )
 
 
@@ -94,11 +105,27 @@ def _probes(windows: DataFrame, scheme: Scheme) -> DataFrame:
     That is a few rows for a fingerprint, however many benchmark items share it.
     """
     fitting = windows.where(F.col("length").between(*scheme))
-    winnowed = _fingerprints(fitting.select("length", computed_once("split(phrase, ' ')", "words")), scheme, "1")
-    return winnowed.selectExpr("fingerprint", "at AS lead", "length").distinct()
+    texts = fitting.select("length", computed_once("split(phrase, ' ')", "words"))
+    chosen = _fingerprints(texts, scheme).where("first = 0")
+    return chosen.selectExpr("fingerprint", "at AS lead", "length").distinct()
+
+
+def _extended_hits(texts: DataFrame, probes: DataFrame, scheme: Scheme) -> DataFrame:
+    """The ``phrase`` of a document, and its ``start``, wherever a fingerprint suggests a window.
 
+    A phrase that reaches beyond the words at hand is cut short, which at worst makes it another
+    true occurrence.
+    """
+    nearby = f"slice(words, first + 1, {scheme.choices - 1 + scheme.longest}) AS nearby"
+    marks = _fingerprints(texts, scheme).selectExpr("key", "fingerprint", "first", "at", nearby)
+    return marks.join(probes, "fingerprint").selectExpr(
+        "key",
+        "greatest(at - lead, first) AS start",
+        "array_join(slice(nearby, start - first + 1, length), ' ') AS phrase",
+    )
 
-def _occurrences(docs: DataFrame, windows: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
+
+def _occurrences(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFrame:
     """A row for each place in a document, and each item, where a window of that item occurs."""
     size = F.sum(F.octet_length("phrase") + ROW_OVERHEAD_BYTES)
     bytes_by_length = dict(windows.groupBy("length").agg(size).collect())
@@ -108,18 +135,9 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window: int, broadcast_byt
         return F.broadcast(rows) if is_small else rows
 
     texts = docs.select(document_key().alias("key"), computed_once(_words(), "words"))
-    extended = stack(
-        _fingerprints(texts, scheme, f"size(words) - {scheme.shortest - 1}")
-        .join(side(_probes(windows, scheme)), "fingerprint")
-        .where("at >= lead AND at - lead + length <= origin + size(nearby)")
-        .selectExpr(
-            "key",
-            "at - lead AS start",
-            "array_join(slice(nearby, greatest(at - lead - origin, 0) + 1, length), ' ') AS phrase",
-        )
-        for scheme in _schemes(list(bytes_by_length) or [window])
-    )
-    return extended.join(side(windows), "phrase")
+    schemes = _schemes(list(bytes_by_length) or [1])
+    hits = stack(_extended_hits(texts, side(_probes(windows, each)), each) for each in schemes)
+    return hits.join(side(windows), "phrase")
 
 
 def _hits_by_document(occurrences: DataFrame) -> DataFrame:
@@ -161,8 +179,8 @@ def find_contamination(
     if window < 1:
         raise ValueError("a window has at least one word")
     windows = materialize(_benchmark_windows(benchmark, window))
-    hits = _hits_by_document(_occurrences(docs, windows, window, broadcast_bytes))
-    n_words = F.regexp_count(whole_text(), F.lit(WORD_IN_ANY_CASE)).cast("long")
+    hits = _hits_by_document(_occurrences(docs, windows, broadcast_bytes))
+    n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
 
     def judged(found: Column) -> dict[str, Column]:
         n_hit = F.coalesce(found["n_hit"], F.lit(0))
