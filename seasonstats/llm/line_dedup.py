@@ -133,6 +133,7 @@ def dedup_lines(
         docs,
         "\n",
         partial(sketch_lines, blocks=blocks, block_bits=block_bits),
+        blocks,
         partial(EditComparison, threshold=similarity),
     )
     removals = repeats.where("NOT is_first").groupBy("key").agg(F.collect_set("position").alias("at"))

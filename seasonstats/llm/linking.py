@@ -2,8 +2,8 @@
 
 The groups are exactly those that verifying every pair of every bucket would give, at far less cost:
 
-1. Each member is compared with its bucket's pivot, the most copied text. That is linear work, and
-   it connects nearly every crowd of near copies.
+1. Each member is compared with its bucket's pivot, the least item. That is linear work, and it
+   connects nearly every crowd of near copies.
 2. Members of a bucket that are still in different groups are compared in tiles.
 
 Both steps emit only links that join two groups.
@@ -58,19 +58,15 @@ def _spanning_links(comparer: Comparer, tile: Tile) -> Iterator[tuple[int, int]]
 
 
 def _in_shared_buckets(items: DataFrame) -> DataFrame:
-    members = salted(items.select("item", F.explode("buckets").alias("bucket")), "item")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), salts_in_use())
-    return join_figures(members, sizes.where("size > 1"), "bucket")
-
-
-def _with_pivots(members: DataFrame) -> DataFrame:
-    members = salted(members, "item")
-    pivots = members.groupBy("bucket").agg(
-        F.expr("max(struct(copies, item)).item AS pivot"),
-        F.expr("bigint(ceil(sum(load))) AS blocks"),
+    """The members of buckets that have several, with the bucket's pivot and number of blocks."""
+    members = salted(items.select("item", "n_words", F.explode("buckets").alias("bucket")), "item")
+    buckets = members.groupBy("bucket").agg(
+        F.expr("count(*) AS size"),
+        F.expr("min(item) AS pivot"),
+        F.expr(f"ceil(greatest(count(*) / {BLOCK_TEXTS}, sum(n_words) / {BLOCK_WORDS})) AS blocks"),
         salts_in_use(),
     )
-    return join_figures(members, pivots, "bucket")
+    return join_figures(members, buckets.where("size > 1"), "bucket")
 
 
 def _star_tiles(members: DataFrame) -> DataFrame:
@@ -92,25 +88,23 @@ def group_similar(
 ) -> DataFrame:
     """Each ``item`` that matches another, with a ``label`` that its connected group shares.
 
-    ``items`` is a saved table of different texts: ``item`` (a bigint), ``copies``, ``n_words`` and
-    ``buckets``. ``with_texts`` adds the ``text`` to those of its rows that collide with another.
+    ``items`` is a saved table of different texts: ``item`` (a bigint), ``n_words`` and ``buckets``.
+    ``with_texts`` adds the ``text`` to a column of those items that collide with another.
     """
-    shared = materialize(_in_shared_buckets(items))
-    colliding = items.drop("buckets").join(shared.select("item").distinct(), "item")
-    candidates = materialize(with_texts(colliding))
-    # Loads are decimals so that their sums, and with them the tiles, are the same in a rerun task.
-    load = f"cast(greatest(1 / {BLOCK_TEXTS}, n_words / {BLOCK_WORDS}) AS decimal(8, 4)) AS load"
-    weighed = shared.join(candidates.selectExpr("item", "copies", load), "item")
-    members = materialize(_with_pivots(weighed))
+    members = materialize(_in_shared_buckets(items))
+    texts = materialize(with_texts(members.select("item").distinct()).select("item", "text"))
 
     def connect(tiles: DataFrame) -> DataFrame:
-        texts = candidates.select("item", "text")
-        links = map_tiles(tiles, texts, partial(_spanning_links, comparer), "a", "b")
+        links = materialize(map_tiles(tiles, texts, partial(_spanning_links, comparer), "a", "b"))
         return materialize(connected_components(links).toDF("item", "label"))
 
     stars = connect(_star_tiles(members))
+    # Loads are decimals so that their sums, and with them the tiles, are the same in a rerun task.
+    load = f"cast(greatest(1 / {BLOCK_TEXTS}, n_words / {BLOCK_WORDS}) AS decimal(8, 4)) AS load"
     others = members.where("size > 2 AND item != pivot").join(stars, "item", "left")
-    merged = connect(cut_into_tiles(others.withColumn("label", F.coalesce("label", "item"))))
+    labelled = others.selectExpr("bucket", "item", "coalesce(label, item) AS label", load)
+    merged = connect(cut_into_tiles(labelled))
 
     followed = join_lookup(stars, merged.toDF("label", "merged"), ["label"])
-    return followed.select("item", F.coalesce("merged", "label").alias("label")).union(merged).distinct()
+    in_no_star = merged.join(stars, "item", "left_anti")
+    return followed.selectExpr("item", "coalesce(merged, label) AS label").union(in_no_star)

@@ -124,6 +124,7 @@ def near_duplicate_classes(
         docs,
         None,
         partial(_sketch_documents, width=shingle_words, banding=banding),
+        banding.bands,
         partial(WeightedComparison, width=shingle_words, threshold=threshold),
     )
     classes = repeats.select("key", "first.key.id", "is_first").distinct()

@@ -144,6 +144,7 @@ def dedup_passages(
         docs,
         separator,
         partial(_sketch_paragraphs, width=shingle_words, banding=banding),
+        banding.bands,
         partial(JaccardComparison, width=shingle_words, threshold=threshold),
     )
     runs = materialize(_long_runs(repeats.where("key != first.key"), min_words))

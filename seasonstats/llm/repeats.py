@@ -18,10 +18,12 @@ from xxhash import xxh3_128_digest
 from seasonstats.llm.arrays import bounds_of, owners_of
 from seasonstats.llm.frames import computed_once, keyed_texts, map_texts, strings
 from seasonstats.llm.linking import Comparer, group_similar
-from seasonstats.llm.salting import join_figures, salted, salts_in_use
+from seasonstats.llm.salting import join_figures, salted, salts_in_use, with_first_of_group
 from seasonstats.workspace import materialize
 
 DIGEST = ("digest_high", "digest_low")
+# Spark numbers rows within this many bits, for up to eight million partitions.
+UNIT_BITS = 56
 UNIT_COLUMNS = """position int, start int, end int, n_words int,
                   digest_high long, digest_low long, buckets array<long>"""
 
@@ -59,34 +61,35 @@ def _sketched_units(batch: pa.RecordBatch, separator: str | None, sketcher: Sket
     ]
 
 
-def _with_texts(wanted: DataFrame, texts: DataFrame, separator: str | None) -> DataFrame:
-    """Add to each item the text of its first occurrence."""
-    by_document = wanted.groupBy("first.key").agg(
-        F.expr("collect_list(struct(item, copies, n_words, first.position)) AS wanted")
-    )
-    units = F.split("text", re.escape(separator)) if separator else F.array("text")
-    found = texts.dropDuplicates(["key"]).join(by_document, "key")
-    return found.select("wanted", computed_once(units, "units")).selectExpr(
-        """inline(transform(wanted, unit -> named_struct('item', unit.item, 'copies', unit.copies,
-                  'n_words', unit.n_words, 'text', units[unit.position])))"""
+def _different_units(units: DataFrame, n_buckets: int) -> DataFrame:
+    """One ``item`` for each digest. Every aggregate is a plain number, so that Spark needn't sort.
+
+    An item is the number of one of its units, topped by bits that put much copied texts first.
+    Those tend to be the originals of their near copies, which makes them the best pivots.
+    """
+    return units.groupBy(*DIGEST).agg(
+        F.expr(f"shiftleft(63 - floor(log2(count(*))), {UNIT_BITS}) + min(unit) AS item"),
+        F.expr("count(*) AS copies"),
+        F.expr("max(n_words) AS n_words"),
+        F.array(*(F.max(F.get("buckets", band)) for band in range(n_buckets))).alias("buckets"),
+        salts_in_use(),
     )
 
 
-def with_first_of_group(
-    occurrences: DataFrame, grouped: DataFrame, digest: Sequence[str]
+def _with_texts(
+    items: DataFrame, units: DataFrame, texts: DataFrame, separator: str | None
 ) -> DataFrame:
-    """Give salted occurrences their item's figures, with the ``first`` of its whole ``group``.
-
-    ``grouped`` has a row for each digest of interest, with the ``salts`` of its occurrences.
-    """
-    grouped = salted(materialize(grouped).withColumnRenamed("salts", "own_salts"), *digest)
-    firsts = grouped.groupBy("group").agg(F.min("first").alias("first"), salts_in_use())
-    led = join_figures(grouped.drop("first"), firsts, "group")
-    return join_figures(occurrences, led.withColumnRenamed("own_salts", "salts"), *digest)
+    located = items.withColumn("unit", F.col("item") % 2**UNIT_BITS).join(units, "unit")
+    wanted = located.groupBy("key").agg(F.expr("collect_list(struct(item, position)) AS wanted"))
+    split = F.split("text", re.escape(separator)) if separator else F.array("text")
+    found = texts.dropDuplicates(["key"]).join(wanted, "key")
+    return found.select("wanted", computed_once(split, "units")).selectExpr(
+        "inline(transform(wanted, one -> struct(one.item AS item, units[one.position] AS text)))"
+    )
 
 
 def repeated_units(
-    docs: DataFrame, separator: str | None, sketcher: Sketcher, comparer: Comparer
+    docs: DataFrame, separator: str | None, sketcher: Sketcher, n_buckets: int, comparer: Comparer
 ) -> DataFrame:
     """The occurrences of all units that are equal or, through a chain of links, similar to another.
 
@@ -96,20 +99,14 @@ def repeated_units(
     """
     texts = keyed_texts(docs)
     sketched = partial(_sketched_units, separator=separator, sketcher=sketcher)
-    units = salted(materialize(map_texts(texts, sketched, UNIT_COLUMNS)), "key", "position")
-    different = units.groupBy(*DIGEST).agg(
-        F.expr("count(*) AS copies"),
-        F.expr("min(struct(key, position)) AS first"),
-        F.expr("any_value(n_words) AS n_words"),
-        F.expr("any_value(buckets) AS buckets"),
-        salts_in_use(),
-    )
-    items = materialize(different.withColumn("item", F.monotonically_increasing_id()))
-    labels = group_similar(items, partial(_with_texts, texts=texts, separator=separator), comparer)
+    units = map_texts(texts, sketched, UNIT_COLUMNS).withColumn("unit", F.monotonically_increasing_id())
+    units = salted(materialize(units), "unit")
+    items = materialize(_different_units(units, n_buckets))
+    with_texts = partial(_with_texts, units=units, texts=texts, separator=separator)
     repeated = (
-        items.join(labels, "item", "left")
+        items.join(group_similar(items, with_texts, comparer), "item", "left")
         .where("copies > 1 OR label IS NOT NULL")
-        .select(*DIGEST, "first", "salts", F.coalesce("label", "item").alias("group"))
+        .select(*DIGEST, "salts", F.coalesce("label", "item").alias("group"))
     )
-    occurrences = with_first_of_group(units.drop("buckets"), repeated, DIGEST).drop(*DIGEST, "group")
-    return occurrences.withColumn("is_first", F.expr("struct(key, position) = first"))
+    occurrences = join_figures(units, repeated, *DIGEST).drop(*DIGEST, "buckets", "unit")
+    return with_first_of_group(occurrences, F.struct("key", "position"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from seasonstats.operators.groups import SALTS
 from seasonstats.operators.joins import join_lookup
+from seasonstats.workspace import materialize
 
 
-def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
+def salted(rows: DataFrame, *spread_by: Column | str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.hash(*spread_by), SALTS))
 
 
@@ -32,3 +33,11 @@ def join_salted(rows: DataFrame, lookup: DataFrame, *by: str, how: str = "inner"
     """Join salted ``rows`` to any ``lookup`` with one row per key."""
     wanted = rows.groupBy(*by).agg(salts_in_use())
     return join_figures(rows, join_lookup(wanted, lookup, by, "inner"), *by, how=how)
+
+
+def with_first_of_group(rows: DataFrame, place: Column) -> DataFrame:
+    """Replace ``group`` by the ``first`` place in it, and whether the row ``is_first``."""
+    rows = salted(materialize(rows), place)
+    firsts = rows.groupBy("group").agg(F.min(place).alias("first"), salts_in_use())
+    led = join_figures(rows, firsts, "group").drop("group")
+    return led.withColumn("is_first", place == F.col("first"))

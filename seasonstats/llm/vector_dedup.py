@@ -20,8 +20,13 @@ from seasonstats.llm.arrays import bounds_of, mix, seeds
 from seasonstats.llm.cap_filters import CapFilters, design_filters, unit_rows
 from seasonstats.llm.frames import row_key, with_findings
 from seasonstats.llm.overlap import shared_weights
-from seasonstats.llm.repeats import with_first_of_group
-from seasonstats.llm.salting import join_figures, join_salted, salted, salts_in_use
+from seasonstats.llm.salting import (
+    join_figures,
+    join_salted,
+    salted,
+    salts_in_use,
+    with_first_of_group,
+)
 from seasonstats.llm.text import Bags
 from seasonstats.llm.tiles import Tile, cut_into_tiles, map_tiles, open_pairs
 from seasonstats.operators.components import connected_components
@@ -181,10 +186,7 @@ def link_similar_vectors(
     rows = usable.withColumn("digest", digest).dropDuplicates(["key"])
     rows = salted(materialize(rows), "key")
     different = rows.groupBy("digest").agg(
-        F.expr("any_value(vector) AS vector"),
-        F.expr("count(*) AS copies"),
-        F.expr("min(key) AS first"),
-        salts_in_use(),
+        F.expr("any_value(vector) AS vector"), F.expr("count(*) AS copies"), salts_in_use()
     )
     different = materialize(different.withColumn("item", F.monotonically_increasing_id()))
 
@@ -199,17 +201,15 @@ def link_similar_vectors(
 
     links = materialize(_link_counts(items, threshold))
     degrees = links.groupBy(F.col("a").alias("item")).agg(F.sum("n_links").alias("n_links"))
-    leaders = connected_components(links.select("a", "b").distinct()).toDF("item", "leader")
+    leaders = connected_components(links.select("a", "b")).toDF("item", "leader")
     placed = different.join(degrees.join(leaders, "item"), "item", "left").selectExpr(
         "digest",
-        "first",
         "salts",
         "coalesce(n_links, 0) + copies - 1 AS n_links",
         "coalesce(leader, item) AS group",
     )
-    findings = with_first_of_group(rows, placed.where("n_links > 0"), ["digest"]).selectExpr(
-        "key", "n_links", "first.id", "key = first AS is_first"
-    )
+    linked = join_figures(rows.drop("vector"), placed.where("n_links > 0"), "digest")
+    findings = with_first_of_group(linked, F.col("key")).select("key", "n_links", "first.id", "is_first")
 
     def described(found: Column) -> dict[str, Column]:
         return {

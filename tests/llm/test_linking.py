@@ -52,11 +52,11 @@ def test_groups_are_those_of_all_pairs_in_all_buckets(spark, monkeypatch):
     chance = random.Random(1)
     numbers = chance.sample(range(400), 300)
     buckets = [sorted({chance.choice([0, 0, 1, 2]), 10 + number // 4}) for number in numbers]
-    rows = [(item, chance.randint(1, 3), 1, buckets[item], str(numbers[item])) for item in range(300)]
-    items = table(spark, rows, "item long, copies long, n_words int, buckets array<long>, text string")
+    rows = [(item, 1, buckets[item], str(numbers[item])) for item in range(300)]
+    items = table(spark, rows, "item long, n_words int, buckets array<long>, text string")
     monkeypatch.setattr(linking, "BLOCK_TEXTS", 20)
     with configured(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
-        labels = linking.group_similar(items, lambda wanted: wanted, Neighbours).collect()
+        labels = linking.group_similar(items, lambda few: few.join(items, "item"), Neighbours).collect()
 
     least = least_connected(
         300, lambda a, b: abs(numbers[a] - numbers[b]) <= 1 and set(buckets[a]) & set(buckets[b])
