@@ -96,7 +96,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", computed_once(_words(), "words")).where("size(words) > 0")
     phrases = f"""explode(transform(sequence(1, greatest(size(words) - {window - 1}, 1)), first ->
         array_join(slice(words, first, {window}), ' '))) AS phrase"""
-    return items.selectExpr("item_id", f"least(size(words), {window}) AS length", phrases).distinct()
+    length = f"least(size(words), {window}) AS length"
+    return items.selectExpr("item_id", length, phrases).distinct()
 
 
 def _probes(windows: DataFrame, scheme: Scheme) -> DataFrame:
@@ -191,4 +192,5 @@ def find_contamination(
             "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")),
         }
 
-    return with_findings(docs.withColumn("n_words", n_words), document_key(), materialize(hits), judged)
+    counted = docs.withColumn("n_words", n_words)
+    return with_findings(counted, document_key(), materialize(hits), judged)

@@ -6,7 +6,7 @@ for a language is the mean over its words.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,7 +106,8 @@ def _word_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for language, rows in _by_language(batch, "text"):
             words = Words(strings(rows["text"]), LETTERS)
             which, starts, ends = _distinct(words, SpanHasher(words.codes))
-            spelled = from_code_points(words.codes[ranges(starts, ends - starts + 1)]).split(" ")[:-1]
+            with_spaces = words.codes[ranges(starts, ends - starts + 1)]
+            spelled = from_code_points(with_spaces).split(" ")[:-1]
             columns = [pa.repeat(language, len(spelled)), pa.array(spelled, pa.string())]
             yield pa.table([*columns, np.bincount(which)], ["lang", "word", "n"])
 
@@ -124,6 +125,11 @@ def _feature_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
                 yield pa.table([*labels, different, totals], ["lang", "order", "feature", "n"])
 
 
+def _counted(rows: DataFrame, tallies: Callable[..., Iterator[pa.Table]], keys: str) -> DataFrame:
+    partial_counts = rows.mapInArrow(lambda batches: _summed(tallies(batches)), f"{keys}, n long")
+    return partial_counts.groupBy(partial_counts.columns[:-1]).agg(F.sum("n").alias("n"))
+
+
 def train_language_model(
     docs: DataFrame, min_frequency: float = 5e-6, max_entries: int = 20_000_000
 ) -> LanguageModel:
@@ -135,17 +141,8 @@ def train_language_model(
     that comes to more than ``max_entries``, training fails before any is collected.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
-    words = (
-        labelled.mapInArrow(lambda rows: _summed(_word_tallies(rows)), "lang string, word string, n long")
-        .groupBy("lang", "word")
-        .agg(F.sum("n").alias("n"))
-    )
-    columns = "lang string, order long, feature long, n long"
-    features = (
-        words.mapInArrow(lambda rows: _summed(_feature_tallies(rows)), columns)
-        .groupBy("lang", "order", "feature")
-        .agg(F.sum("n").alias("n"))
-    )
+    words = _counted(labelled, _word_tallies, "lang string, word string")
+    features = _counted(words, _feature_tallies, "lang string, order long, feature long")
 
     def checked(rows: DataFrame) -> DataFrame:
         if rows.count() > max_entries:

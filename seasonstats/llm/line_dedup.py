@@ -46,8 +46,9 @@ def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
 def simhash(words: Bags, blocks: int, block_bits: int) -> np.ndarray:
     """The SimHash of each non-empty set of words, as a row of ``blocks`` integers.
 
-    The hyperplanes are sparse: a word votes on only some of the blocks. Replacing a word thus leaves
-    a third of the blocks untouched, where with dense votes a short line would hardly keep any.
+    The hyperplanes are sparse: a word votes on only some of the blocks. Replacing a word thus
+    leaves a third of the blocks untouched, where with dense votes a short line would hardly keep
+    any.
     """
     signatures = np.empty((len(words.sizes), blocks), np.uint64)
     for block, seed in enumerate(seeds(blocks) | np.uint64(1)):
@@ -67,8 +68,8 @@ def sketch_lines(lines: list[str], blocks: int, block_bits: int) -> Sketches:
     chosen = np.flatnonzero([bool(form.lstrip("0 ")) for form in forms])
     sets, _ = words.hashed().counted()
     sizes = sets.sizes[chosen]
-    signatures = simhash(Bags(sets.values[ranges(sets.bounds[chosen], sizes)], sizes), blocks, block_bits)
-    buckets = signatures + seeds(blocks)
+    voters = Bags(sets.values[ranges(sets.bounds[chosen], sizes)], sizes)
+    buckets = simhash(voters, blocks, block_bits) + seeds(blocks)
     return Sketches(chosen, [forms[line] for line in chosen], words.counts[chosen], buckets)
 
 
@@ -136,7 +137,8 @@ def dedup_lines(
         blocks,
         partial(EditComparison, threshold=similarity),
     )
-    removals = repeats.where("NOT is_first").groupBy("key").agg(F.collect_set("position").alias("at"))
+    copies = repeats.where("NOT is_first")
+    removals = copies.groupBy("key").agg(F.collect_set("position").alias("at"))
 
     def shortened(found: Column) -> dict[str, Column]:
         return {

@@ -99,8 +99,8 @@ def repeated_units(
     """
     texts = keyed_texts(docs)
     sketched = partial(_sketched_units, separator=separator, sketcher=sketcher)
-    units = map_texts(texts, sketched, UNIT_COLUMNS).withColumn("unit", F.monotonically_increasing_id())
-    units = salted(materialize(units), "unit")
+    units = map_texts(texts, sketched, UNIT_COLUMNS)
+    units = salted(materialize(units.withColumn("unit", F.monotonically_increasing_id())), "unit")
     items = materialize(_different_units(units, n_buckets))
     with_texts = partial(_with_texts, units=units, texts=texts, separator=separator)
     repeated = (

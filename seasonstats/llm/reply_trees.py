@@ -97,7 +97,8 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     )
     turns = materialize(turns)
     for level, jumps in reversed(list(enumerate(levels))):
-        starts, targets = turns.where(f"turn >= {2**level}"), jumps.select("tree_id", "message_id", "above")
+        starts = turns.where(f"turn >= {2**level}")
+        targets = jumps.select("tree_id", "message_id", "above")
         reached = _look_up(starts, "leaf_id", targets, "message_id", "inner")
         turns = materialize(turns.union(reached.selectExpr(*path, f"turn - {2**level}", "above")))
     spoken = _look_up(turns, "leaf_id", messages, "message_id", "inner")
@@ -110,8 +111,8 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     Every row is a message, repeated ones too. Null turns come last, and rows with the same turn
     are ordered by role and text.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = conversations.select("conv_id", "role", "text", F.row_number().over(in_order).alias("n"))
-    return numbered.selectExpr(
-        "conv_id AS tree_id", "n AS message_id", "nullif(n - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
+    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(order))
+    numbered = conversations.select("conv_id", number.alias("message_id"), "role", "text")
+    links = {"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(0.0)}
+    return numbered.withColumnRenamed("conv_id", "tree_id").withColumns(links)

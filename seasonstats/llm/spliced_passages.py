@@ -84,10 +84,11 @@ def _colliding_windows(batch: pa.RecordBatch, length: int) -> list:
 def _colliding_minhashes(texts: DataFrame, removed: DataFrame, length: int) -> DataFrame:
     """Each ``key`` with the MinHash values, outside what is removed, that occur more than once."""
     columns = "runs array<struct<start: int, end: int, minhash: long>>"
-    stretches = map_texts(texts, partial(_stretches, length=length), columns).dropDuplicates(["key"])
+    stretches = map_texts(texts, partial(_stretches, length=length), columns)
+    with_removed = stretches.dropDuplicates(["key"]).join(removed, "key", "left")
     remaining = """filter(runs, run -> spans IS NULL OR
         NOT exists(spans, span -> span.start <= run.start AND run.end <= span.end)).minhash"""
-    values = stretches.join(removed, "key", "left").selectExpr("key", f"{remaining} AS minhashes")
+    values = with_removed.selectExpr("key", f"{remaining} AS minhashes")
     each = materialize(values).select("key", F.explode("minhashes").alias("minhash"))
     each = salted(each, "key")
     shared = each.groupBy("minhash").agg(F.count("*").alias("n"), salts_in_use()).where("n > 1")

@@ -77,7 +77,8 @@ def _features(texts: Sequence[str]) -> tuple[Bags, np.ndarray]:
 
 def _feature_lists(texts: pa.Array) -> list[pa.Array]:
     sets, values = _features(strings(texts))
-    return [pa.ListArray.from_arrays(sets.bounds, flat) for flat in (sets.values.view(np.int64), values)]
+    columns = sets.values.view(np.int64), values
+    return [pa.ListArray.from_arrays(sets.bounds, flat) for flat in columns]
 
 
 def _fit_link(texts: SparseRows, earlier: list[np.ndarray], labels: np.ndarray) -> Link:
@@ -87,9 +88,8 @@ def _fit_link(texts: SparseRows, earlier: list[np.ndarray], labels: np.ndarray)
     Manning, 2012), so a word that only toxic texts have can weigh much on few examples.
     """
     weights = np.zeros(texts.shape[1])
-    counts = np.array(
-        [np.bincount(texts.columns[(labels == side)[texts.rows]], None, len(weights)) for side in (0, 1)]
-    )
+    by_class = (texts.columns[(labels == side)[texts.rows]] for side in (0, 1))
+    counts = np.array([np.bincount(columns, minlength=len(weights)) for columns in by_class])
     if not counts[1].any():
         return Link(weights, np.array([-np.inf, *np.zeros(len(earlier))]))
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
@@ -125,7 +125,8 @@ def _sample(
     names = [f"label_{number}" for number in range(len(categories))]
     marks = labels.select("doc_id", *(quoted(name).cast("boolean") for name in categories))
     strictest = [F.max(name).cast("double").alias(name) for name in names]
-    by_id = marks.toDF("doc_id", *names).dropna("all", subset=names).groupBy("doc_id").agg(*strictest)
+    marks = marks.toDF("doc_id", *names).dropna("all", subset=names)
+    by_id = marks.groupBy("doc_id").agg(*strictest)
     present = by_id.join(docs.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_texts)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")

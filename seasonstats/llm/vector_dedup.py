@@ -107,7 +107,7 @@ def _balls(items: DataFrame, threshold: float) -> DataFrame:
 
 
 def _links_in_tile(threshold: float, tile: Tile) -> Iterator[tuple[int, int, int]]:
-    """For each item with links that count in this tile: how many, and an item they connect it to."""
+    """Each item with links that count in this tile, their number, and an item they lead to."""
     left, right, linked = open_pairs(tile)
     units = unit_rows(np.stack(tile["vector"]).astype(float))
     linked &= units[left] @ units[right].T >= threshold
@@ -191,9 +191,10 @@ def link_similar_vectors(
     different = materialize(different.withColumn("item", F.monotonically_increasing_id()))
 
     width = F.ceil(F.size("vector") / WIDTH_STEP) * WIDTH_STEP
+    n_filters = F.greatest(F.floor(F.count("*") / bucket_vectors), F.lit(MIN_FILTERS))
     designs = {
-        padded: design_filters(padded, max(count // bucket_vectors, MIN_FILTERS), threshold, recall, seed)
-        for padded, count in different.groupBy(width).count().collect()
+        padded: design_filters(padded, wanted, threshold, recall, seed)
+        for padded, wanted in different.groupBy(width).agg(n_filters).collect()
     }
     plain = different.select("item", "copies", "vector")
     schema = plain.withColumn("buckets", F.lit(None).cast("array<long>")).schema
@@ -209,7 +210,8 @@ def link_similar_vectors(
         "coalesce(leader, item) AS group",
     )
     linked = join_figures(rows.drop("vector"), placed.where("n_links > 0"), "digest")
-    findings = with_first_of_group(linked, F.col("key")).select("key", "n_links", "first.id", "is_first")
+    led = with_first_of_group(linked, F.col("key"))
+    findings = led.select("key", "n_links", "first.id", "is_first")
 
     def described(found: Column) -> dict[str, Column]:
         return {

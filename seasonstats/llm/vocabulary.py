@@ -99,9 +99,10 @@ def load_vocabulary(path: str) -> Vocabulary:
         "is neither of unigram nor of merge type": vocabulary.model_type not in (UNIGRAM, MERGES),
         "rewrites characters": normalizer.get(CHARACTER_MAP) or denormalizer.get(CHARACTER_MAP),
         "drops spaces": normalizer.get(SQUEEZE_SPACES, True),
-        "doesn't mark word starts": trainer.get(SPACE_AS_SUFFIX) or normalizer.get(ESCAPE_SPACES) == 0,
+        "doesn't mark spaces": not normalizer.get(ESCAPE_SPACES, True),
+        "marks the ends of words": trainer.get(SPACE_AS_SUFFIX),
         "has no byte fallback": not trainer.get(BYTE_FALLBACK),
-        "has user-defined or unused pieces": set(vocabulary.kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
+        "has pieces of other kinds": set(vocabulary.kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
         "has pieces across words": any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in pieces),
         "lacks characters of its own pieces": {WORD_MARK, *"".join(pieces)} - pieces.keys(),
     }
@@ -111,7 +112,7 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 class PreTokens(NamedTuple):
-    """Texts as runs, between ``bounds``, of ``codes`` that point into the ``distinct`` pre-tokens."""
+    """Texts as runs, between ``bounds``, of ``codes`` for the ``distinct`` pre-tokens."""
 
     distinct: pa.Array
     codes: np.ndarray

@@ -28,7 +28,9 @@ def test_branches_match_walking_up_from_every_leaf(spark, per_tree):
     answered, expected = {(tree, parent) for tree, _, parent, *_ in messages}, []
     for tree, own in paths.items():
         leaves = [path for node, path in own.items() if (tree, node) not in answered]
-        leaves.sort(key=lambda path: (-sum(m[5] for m in path) / len(path), -len(path), path[-1][1]))
+        leaves.sort(
+            key=lambda path: (-sum(m[5] for m in path) / len(path), -len(path), path[-1][1])
+        )
         for branch, path in enumerate(leaves[:per_tree], 1):
             expected += [(tree, branch, turn, message[1]) for turn, message in enumerate(path)]
     result = best_branches(with_clashing_columns(table(spark, messages, MESSAGE)), per_tree)
@@ -42,11 +44,21 @@ def test_orphans_cycles_and_repeated_messages(spark):
         (1, 2, 1, "assistant", "better", 4.0),
         (1, 3, 1, "assistant", "unrated", math.nan),
         (1, None, 2, "user", "nameless", 9.0),
-        *((1, node, parent, "user", "looping", 9.0) for node, parent in [(5, 6), (6, 5), (7, 6), (8, 8)]),
+        *(
+            (1, node, parent, "user", "looping", 9.0)
+            for node, parent in [(5, 6), (6, 5), (7, 6), (8, 8)]
+        ),
     ]
     assert_same_rows(
-        best_branches(table(spark, messages, MESSAGE), None).select("branch", "path_score", "turn", "text").collect(),
-        [(1, 2.0, 0, "orphan"), (1, 2.0, 1, "better"), (2, 0.0, 0, "orphan"), (2, 0.0, 1, "unrated")],
+        best_branches(table(spark, messages, MESSAGE), None).select(
+            "branch", "path_score", "turn", "text"
+        ).collect(),
+        [
+            (1, 2.0, 0, "orphan"),
+            (1, 2.0, 1, "better"),
+            (2, 0.0, 0, "orphan"),
+            (2, 0.0, 1, "unrated"),
+        ],
     )
 
 
@@ -54,15 +66,28 @@ def test_turns_come_back_from_the_template_and_the_mask_covers_the_answers(spark
     chance = random.Random(1)
     parts = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "assistant", "𓀀", "$1", " "]
     rows = [
-        (conv, turn, chance.choice(["user", "assistant", "a b\n<|"]), "".join(chance.choices(parts, k=turn * 4)))
+        (
+            conv,
+            turn,
+            chance.choice(["user", "assistant", "a b\n<|"]),
+            "".join(chance.choices(parts, k=turn * 4)),
+        )
         for conv in range(40)
         for turn in range(4)
     ]
-    rows += [(40, 0, "assistant", "x" * 500_000), (40, 1, None, None), (40, 1, None, None), (40, None, "user", "last")]
+    rows += [
+        (40, 0, "assistant", "x" * 500_000),
+        (40, 1, None, None),
+        (40, 1, None, None),
+        (40, None, "user", "last"),
+    ]
     rows += [(None, 5, "user", "<|im_end|>"), (None, 9, "assistant", "é<\\|")]
     turns = with_clashing_columns(table(spark, chance.sample(rows, len(rows)), TURN))
     formatted = format_reply_trees(as_reply_chains(turns))
-    result = {row.tree_id: row for row in formatted.withColumn("turns", parse_turns(F.col("formatted"))).collect()}
+    result = {
+        row.tree_id: row
+        for row in formatted.withColumn("turns", parse_turns(F.col("formatted"))).collect()
+    }
 
     assert len(result) == 42
     for conv, row in result.items():

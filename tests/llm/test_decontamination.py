@@ -35,7 +35,9 @@ def assert_finds_every_occurrence(spark, docs: list[tuple], items: list[tuple],
     result = dicts_of(find_contamination(stale, table(spark, items, ITEM), **options))
     assert_clashing_columns_survive(result)
     for row in result:
-        row["hit"] = [w for s in row["hit_spans"] for w in range(s["first_word"], s["last_word"] + 1)]
+        row["hit"] = [
+            w for s in row["hit_spans"] for w in range(s["first_word"], s["last_word"] + 1)
+        ]
     names = "doc_id", "n_words", "n_hit", "hit", "item_ids", "contaminated"
     assert_same_rows(
         [[row[name] for name in names] for row in result],
@@ -51,7 +53,9 @@ def test_items_of_every_length_are_found_in_repetitive_text(spark, broadcast_byt
         return " ".join(chance.choices(["a", "B", "é", "É"], [12, 6, 1, 1], k=count))
 
     items = [(size, babble(size - 1) + " c") for size in range(1, 18)] + [(100, "a " * 30)]
-    docs = [(n, f"{babble(n % 25)},{chance.choice(items)[1]}\n{babble(n % 7 * 9)}") for n in range(200)]
+    docs = [
+        (n, f"{babble(n % 25)},{chance.choice(items)[1]}\n{babble(n % 7 * 9)}") for n in range(200)
+    ]
     with configured(spark, AS_IF_LARGE):
         assert_finds_every_occurrence(spark, docs, items, broadcast_bytes=broadcast_bytes)
 
@@ -59,7 +63,9 @@ def test_items_of_every_length_are_found_in_repetitive_text(spark, broadcast_byt
 def test_odd_rows(spark):
     writer = Writer(1)
     question, unnamed = writer.words(13), writer.words(30)
-    items = [(10, question), (10, question), (9, question.upper()), (None, unnamed), (1, None), (2, "?")]
+    items = [
+        (10, question), (10, question), (9, question.upper()), (None, unnamed), (1, None), (2, "?")
+    ]
     docs = [
         (1, f"{question} {writer.words(247)}"),
         (1, f"{question} {writer.words(248)}"),

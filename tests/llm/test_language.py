@@ -16,14 +16,18 @@ FLOOR = 0.002
 
 
 def features_of(word: str, order: int) -> list[str]:
-    return [f" {word} "[at : at + order] for at in range(len(word) + 3 - order)] if order else [word]
+    return [
+        f" {word} "[at : at + order] for at in range(len(word) + 3 - order)
+    ] if order else [word]
 
 
 def by_hand(training: list[tuple], text: str) -> tuple[str, float]:
     counts = defaultdict(Counter)
     for lang, known in training:
         for order in range(6):
-            counts[lang, order].update(f for word in known.split() for f in features_of(word, order))
+            counts[lang, order].update(
+                f for word in known.split() for f in features_of(word, order)
+            )
     languages = sorted({lang for lang, _ in training})
 
     def frequency(lang: str, order: int, feature: str) -> float:
@@ -31,7 +35,11 @@ def by_hand(training: list[tuple], text: str) -> tuple[str, float]:
 
     def word_score(word: str, lang: str) -> float:
         for order in (0, 5, 4, 3, 2, 1):
-            known = [f for f in features_of(word, order) if any(frequency(x, order, f) > FLOOR for x in languages)]
+            known = [
+                f
+                for f in features_of(word, order)
+                if any(frequency(x, order, f) > FLOOR for x in languages)
+            ]
             if known:
                 return mean(math.log(frequency(lang, order, f)) for f in known)
         return math.log(FLOOR)
@@ -44,7 +52,9 @@ def by_hand(training: list[tuple], text: str) -> tuple[str, float]:
 def test_scores_back_off_from_words_to_ever_shorter_grams(spark):
     writers = {"x": Writer(0, "abc"), "y": Writer(1, "bcdé"), "z": Writer(2, "aéfgh")}
     training = [(lang, writer.words(61)) for lang, writer in writers.items() for _ in range(3)]
-    texts = [Writer(seed, "abcdÉfghq").words(4) + ", " + training[seed % 9][1][:30] for seed in range(18)]
+    texts = [
+        Writer(seed, "abcdÉfghq").words(4) + ", " + training[seed % 9][1][:30] for seed in range(18)
+    ]
     model = train_language_model(table(spark, training, LABELLED), FLOOR)
     for row in identify_language(documents(spark, enumerate(texts)), model).collect():
         lang, score = by_hand(training, row.text)
@@ -53,13 +63,17 @@ def test_scores_back_off_from_words_to_ever_shorter_grams(spark):
 
 def test_held_out_accuracy(spark, sample_root):
     docs = read_table(spark, sample_root, "documents")
-    held_out = predicted_languages(spark, sample_root).join(docs, "doc_id").where("held_out").collect()
+    held_out = predicted_languages(
+        spark, sample_root
+    ).join(docs, "doc_id").where("held_out").collect()
     assert 0.15 < len(held_out) / docs.count() < 0.25
     assert mean(row.lang_pred == row.lang for row in held_out) > 0.97
 
 
 def test_odd_rows(spark):
-    training = [("small", "aaa"), ("big", "bbb"), ("big", "bbb"), (None, "ccc ccc ccc"), ("none", None)]
+    training = [
+        ("small", "aaa"), ("big", "bbb"), ("big", "bbb"), (None, "ccc ccc ccc"), ("none", None)
+    ]
     model = train_language_model(table(spark, training, LABELLED))
     texts = [*ODD_TEXTS, "語", "語", "bbb " * 100_000 + "aaa " * 150_000, "a" * 200_000]
     result = dicts_of(identify_language(documents(spark, [(None, text) for text in texts]), model))

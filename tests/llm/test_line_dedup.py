@@ -25,7 +25,9 @@ def test_each_bit_is_the_majority_of_its_voters():
         for block, seed in enumerate(seeds(3) | np.uint64(1)):
             voters = words[words * seed / 2**64 < VOTING_SHARE]
             ballots = mix((voters if len(voters) >= MIN_VOTERS else words) + seed).tolist()
-            won = [2 * sum(ballot >> bit & 1 for ballot in ballots) > len(ballots) for bit in range(64)]
+            won = [
+                2 * sum(ballot >> bit & 1 for ballot in ballots) > len(ballots) for bit in range(64)
+            ]
             assert signature[block] == sum(1 << bit for bit in range(64) if won[bit])
 
 
@@ -51,11 +53,15 @@ def test_result_matches_comparing_all_lines(spark):
 
     def linked(one: int, other: int) -> bool:
         a, b = forms[one], forms[other]
-        return (blocks[one] == blocks[other]).any() and 10 * levenshtein(a, b) <= max(len(a), len(b))
+        return (
+            blocks[one] == blocks[other]
+        ).any() and 10 * levenshtein(a, b) <= max(len(a), len(b))
 
     least = least_connected(len(lines), linked)
     assert sum(lines[first] != line for first, line in zip(least, lines)) > 30
-    kept = [[lines[at] for at in range(4 * doc, 4 * doc + 4) if least[at] == at] for doc in range(50)]
+    kept = [
+        [lines[at] for at in range(4 * doc, 4 * doc + 4) if least[at] == at] for doc in range(50)
+    ]
     result = dedup_lines(documents(spark, enumerate(map("\n".join, texts))))
     assert_same_rows(
         result.select("doc_id", "text", "n_removed").collect(),

@@ -18,7 +18,10 @@ def tiles_of(spark, members: list[tuple]) -> list[dict]:
     by_tile = defaultdict(list)
     for row in dicts_of(cut_into_tiles(table(spark, members, MEMBER))):
         by_tile[tuple(row[name] for name in TILE_KEY)].append(row)
-    return [{name: np.array([row[name] for row in rows]) for name in rows[0]} for rows in by_tile.values()]
+    return [
+        {name: np.array([row[name] for row in rows]) for name in rows[0]}
+        for rows in by_tile.values()
+    ]
 
 
 def test_members_with_different_labels_meet_in_exactly_one_small_tile(spark):
@@ -30,7 +33,9 @@ def test_members_with_different_labels_meet_in_exactly_one_small_tile(spark):
         left, right, pairs = open_pairs(tile)
         for row, column in np.argwhere(pairs):
             met[tile["bucket"][0], *sorted(tile["item"][[left[row], right[column]]])] += 1
-    wanted = [(a[0], a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0] and a[2] != b[2]]
+    wanted = [
+        (a[0], a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0] and a[2] != b[2]
+    ]
     assert met == Counter(wanted)
     assert max(len(tile["item"]) for tile in tiles) < 70
     assert sum(len(tile["item"]) for tile in tiles) < 6 * len(crowd)
@@ -56,11 +61,15 @@ def test_groups_are_those_of_all_pairs_in_all_buckets(spark, monkeypatch):
     items = table(spark, rows, "item long, n_words int, buckets array<long>, text string")
     monkeypatch.setattr(linking, "BLOCK_TEXTS", 20)
     with configured(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
-        labels = linking.group_similar(items, lambda few: few.join(items, "item"), Neighbours).collect()
+        labels = linking.group_similar(
+            items, lambda few: few.join(items, "item"), Neighbours
+        ).collect()
 
     least = least_connected(
         300, lambda a, b: abs(numbers[a] - numbers[b]) <= 1 and set(buckets[a]) & set(buckets[b])
     )
-    assert sorted(item for item, _ in labels) == [i for i in range(300) if least.count(least[i]) > 1]
+    assert sorted(item for item, _ in labels) == [
+        i for i in range(300) if least.count(least[i]) > 1
+    ]
     pairs = {(label, least[item]) for item, label in labels}
     assert len(pairs) == len(dict(pairs)) == len({group for _, group in pairs}) > 30

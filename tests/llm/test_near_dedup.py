@@ -35,7 +35,9 @@ def test_signatures_agree_as_often_as_the_probability_jaccard_says(size):
     expected = by_definition(dict(zip(one, weights[0])), dict(zip(other, weights[1])))
     assert probability_jaccard(one, weights[0], other, weights[1]) == pytest.approx(expected)
     sets = Bags(np.concatenate([one, other]), np.array([size, size]))
-    assert np.mean(np.equal(*prob_minhash(sets, weights.ravel(), 8000))) == pytest.approx(expected, abs=0.02)
+    assert np.mean(
+        np.equal(*prob_minhash(sets, weights.ravel(), 8000))
+    ) == pytest.approx(expected, abs=0.02)
 
 
 def test_stopping_early_gives_the_signature_of_the_whole_process():
@@ -44,7 +46,9 @@ def test_stopping_early_gives_the_signature_of_the_whole_process():
     times = np.cumsum(-np.log((random // 2**32 + 0.5) / 2**32) / weights, axis=0)
     places = random % 2**32 * 16 // 2**32
     firsts = [np.where(places == place, times, np.inf).min(axis=0).argmin() for place in range(16)]
-    assert (prob_minhash(Bags(elements, np.array([0, 40])), weights, 16)[1] == elements[firsts]).all()
+    assert (
+        prob_minhash(Bags(elements, np.array([0, 40])), weights, 16)[1] == elements[firsts]
+    ).all()
 
 
 def test_classes_match_comparing_all_documents(spark):
@@ -54,11 +58,17 @@ def test_classes_match_comparing_all_documents(spark):
     for _ in range(90):
         texts.append(writer.altered(writer.random.choice(texts), writer.random.randint(0, 2)))
     writer.random.shuffle(texts)
-    weighted = [{s: 1 + math.log(n) for s, n in Counter(shingles_of(text)).items()} for text in texts]
-    least = least_connected(len(texts), lambda a, b: by_definition(weighted[a], weighted[b]) > 0.8 - 1e-9)
+    weighted = [
+        {s: 1 + math.log(n) for s, n in Counter(shingles_of(text)).items()} for text in texts
+    ]
+    least = least_connected(
+        len(texts), lambda a, b: by_definition(weighted[a], weighted[b]) > 0.8 - 1e-9
+    )
     assert 10 < len(set(least)) < len(set(texts)) - 10
     assert_same_rows(
-        near_duplicate_classes(documents(spark, enumerate(texts))).select("doc_id", "class_id", "kept").collect(),
+        near_duplicate_classes(
+            documents(spark, enumerate(texts))
+        ).select("doc_id", "class_id", "kept").collect(),
         [(doc, first, doc == first) for doc, first in enumerate(least)],
     )
 

@@ -33,7 +33,9 @@ def test_words_in_windows_of_earlier_documents_go_and_no_others(spark):
         if texts:
             source, start = words_of(writer.random.choice(texts)), writer.random.randrange(80)
             words[70:70] = source[start : start + writer.random.choice([20, 49, 50, 51, 70])]
-        texts.append("".join(word + writer.random.choice([" "] * 30 + [". ", "\n"]) for word in words))
+        texts.append(
+            "".join(word + writer.random.choice([" "] * 30 + [". ", "\n"]) for word in words)
+        )
     result = dedup_passages(documents(spark, enumerate(texts)), threshold=1.0)
 
     seen, expected = set(), []

@@ -32,23 +32,36 @@ def library():
 def jumbles(vocabulary):
     """Made-up texts of random pieces, runs of spaces, control strings and rare characters."""
     chance = random.Random(0)
-    rare = [" " * n for n in range(1, 40)] + ["▁", "\n", "\0", "\r", "<s>", "<0x41>", "𓀀", "﻿", "=" * 21]
+    rare = [" " * n for n in range(1, 40)] + [
+        "▁", "\n", "\0", "\r", "<s>", "<0x41>", "𓀀", "﻿", "=" * 21
+    ]
     parts = vocabulary.pieces + rare * 200
     return ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(4000)]
 
 
-def model_file(folder: Path, scores: dict[str, float], model_type: int, lossless: bool = True) -> str:
+def model_file(
+    folder: Path, scores: dict[str, float], model_type: int, lossless: bool = True
+) -> str:
     """Write a model with these pieces after the usual control and byte pieces."""
 
     def message(number: int, body: bytes) -> bytes:
         return bytes([number << 3 | 2, len(body)]) + body
 
-    special = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((f"<0x{n:02X}>", 0, 6) for n in range(256))]
+    special = [
+        ("<unk>", 0, 2),
+        ("<s>", 0, 3),
+        ("</s>", 0, 3),
+        *((f"<0x{n:02X}>", 0, 6) for n in range(256)),
+    ]
     entries = [
         message(1, message(1, piece.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
-        for piece, score, kind in [*special, *((piece, score, 1) for piece, score in scores.items())]
+        for piece, score, kind in [
+            *special, *((piece, score, 1) for piece, score in scores.items())
+        ]
+    ]
+    settings = [
+        message(2, bytes([24, model_type, 0x98, 2, 1])), message(3, bytes([32, not lossless]))
     ]
-    settings = [message(2, bytes([24, model_type, 0x98, 2, 1])), message(3, bytes([32, not lossless]))]
     (folder / "pieces.model").write_bytes(b"".join(entries + settings))
     return str(folder / "pieces.model")
 
@@ -61,7 +74,9 @@ def test_ids_are_the_librarys(vocabulary, library, jumbles):
 @pytest.mark.parametrize("seed", range(10))
 def test_ids_are_the_librarys_when_scores_tie_and_pieces_are_unreachable(tmp_path, seed):
     chance = random.Random(seed)
-    pieces = ["▁", "a", "b", *("".join(chance.choices("ab", k=chance.randint(2, 6))) for _ in range(40))]
+    pieces = [
+        "▁", "a", "b", *("".join(chance.choices("ab", k=chance.randint(2, 6))) for _ in range(40))
+    ]
     path = model_file(tmp_path, {piece: -chance.randrange(4) for piece in pieces}, MERGES)
     texts = ["".join(chance.choices("aaaabbb c", k=size)) for size in range(200)]
     encoded = PieceEncoder(load_vocabulary(path)).encode(pa.array(texts), [], [])
@@ -90,7 +105,9 @@ def test_round_trip_of_odd_rows(spark, vocabulary, library):
     encoded = encode_pieces(documents(spark, [(None, text) for text in texts]), vocabulary)
     result = dicts_of(decode_pieces(encoded, vocabulary))
     assert_clashing_columns_survive(result)
-    assert [row["ids"] for row in result] == library.encode([text or "" for text in texts], add_eos=True)
+    assert [row["ids"] for row in result] == library.encode(
+        [text or "" for text in texts], add_eos=True
+    )
     assert [row["decoded"] for row in result] == [text or "" for text in texts]
     with_nulls = table(spark, [(None,), ([],), ([None, 264],)], "ids array<long>")
     assert [row.decoded for row in decode_pieces(with_nulls, vocabulary).collect()] == ["", "", "a"]
@@ -122,18 +139,30 @@ def test_trie_has_one_node_for_each_different_prefix():
 def test_counts_are_the_librarys_for_a_unigram_model(tmp_path, vocabulary, jumbles):
     path = model_file(tmp_path, unigram_scores(vocabulary), UNIGRAM)
     _, counts, _ = UnigramCounter(load_vocabulary(path))(pa.array(jumbles))
-    assert counts.tolist() == list(map(len, SentencePieceProcessor(model_file=path).encode(jumbles)))
+    assert counts.tolist() == list(
+        map(len, SentencePieceProcessor(model_file=path).encode(jumbles))
+    )
 
 
 def test_counts_of_odd_rows(spark, tmp_path):
-    vocabulary = load_vocabulary(model_file(tmp_path, {"▁": -1, "a": -1, "aa": -2, "▁a": -3}, UNIGRAM))
-    cases = [(None, 0, 0, 0), ("", 0, 0, 0), ("aa a", 2, 4, -5), ("aa a", 2, 4, -5), ("é", 1, 3, -14)]
+    vocabulary = load_vocabulary(
+        model_file(tmp_path, {"▁": -1, "a": -1, "aa": -2, "▁a": -3}, UNIGRAM)
+    )
+    cases = [
+        (None, 0, 0, 0), ("", 0, 0, 0), ("aa a", 2, 4, -5), ("aa a", 2, 4, -5), ("é", 1, 3, -14)
+    ]
     cases.append(("a" * 400_000, 1, 200_001, -400_001))
-    result = dicts_of(count_tokens(documents(spark, [(None, case[0]) for case in cases]), vocabulary))
+    result = dicts_of(
+        count_tokens(documents(spark, [(None, case[0]) for case in cases]), vocabulary)
+    )
     assert_clashing_columns_survive(result)
-    assert [(row["text"], row["n_pre_tokens"], row["n_tokens"], row["log_prob"]) for row in result] == cases
+    assert [
+        (row["text"], row["n_pre_tokens"], row["n_tokens"], row["log_prob"]) for row in result
+    ] == cases
 
 
 def test_no_rows_give_no_rows(spark, vocabulary):
-    assert decode_pieces(encode_pieces(documents(spark, []), vocabulary), vocabulary).collect() == []
+    assert decode_pieces(
+        encode_pieces(documents(spark, []), vocabulary), vocabulary
+    ).collect() == []
     assert count_tokens(documents(spark, []), vocabulary).collect() == []

@@ -46,7 +46,9 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         assert current.dtypes == read_table(spark, root, "documents").dtypes
         previous, current = current, materialize(stage(spark, current, root))
-        before, after = ({row.doc_id for row in rows.select("doc_id").collect()} for rows in (previous, current))
+        before, after = (
+            {row.doc_id for row in rows.select("doc_id").collect()} for rows in (previous, current)
+        )
         dropped[name] = before - after
     assert list(dropped.values()) == [set(range(20)), {101}, {103}, {104}, set()]
 

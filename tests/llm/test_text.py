@@ -51,7 +51,10 @@ def test_edit_limit_is_exact_when_anchors_mislead(seed):
 
 def test_shared_weights_add_up_common_features_across_matrix_blocks():
     random = np.random.default_rng(0)
-    sets = [dict(zip(random.choice(6000, size, False), random.random(size))) for size in (5000, 0, 4000, 9)]
+    sets = [
+        dict(zip(random.choice(6000, size, False), random.random(size)))
+        for size in (5000, 0, 4000, 9)
+    ]
     bags = Bags(np.array([key for one in sets for key in one]), np.array(list(map(len, sets))))
     weights = np.array([weight for one in sets for weight in one.values()])
     in_left, in_right = shared_weights(bags, weights, np.array([0, 1]), np.array([2, 3]))

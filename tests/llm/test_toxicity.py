@@ -21,7 +21,9 @@ def training(spark):
     for doc_id in range(400):
         insult, threat = doc_id % 5 == 0, doc_id % 7 == 0
         docs.append((doc_id, " ".join([writer.words(20), *[INSULT] * insult, *[THREAT] * threat])))
-        labels.append((doc_id, int(insult), None if doc_id % 3 == 0 else int(threat), int(insult or threat)))
+        labels.append(
+            (doc_id, int(insult), None if doc_id % 3 == 0 else int(threat), int(insult or threat))
+        )
     docs += [docs[0], (None, INSULT), (400, None)]
     labels += [labels[0], (None, 1, 1, 1), (400, 0, 0, 0), (999, 1, 1, 1)]
     return documents(spark, docs), table(spark, labels, LABEL)
@@ -49,9 +51,13 @@ def test_out_of_fold_predictions_cannot_memorise_labels():
 
 def test_each_category_is_learned_and_later_ones_lean_on_earlier_ones(spark, chain):
     filler = Writer(1).words(20)
-    docs = documents(spark, enumerate([filler, f"{filler} {INSULT}", f"{THREAT.upper()}! {filler}"]))
+    docs = documents(
+        spark, enumerate([filler, f"{filler} {INSULT}", f"{THREAT.upper()}! {filler}"])
+    )
     rows = classify_toxicity(docs, chain, reject=["threat"]).collect()
-    assert [[round(row[f"{name}_score"]) for name in CATEGORIES] for row in rows] == [[0, 0, 0], [1, 0, 1], [0, 1, 1]]
+    assert [
+        [round(row[f"{name}_score"]) for name in CATEGORIES] for row in rows
+    ] == [[0, 0, 0], [1, 0, 1], [0, 1, 1]]
     assert [row.toxic for row in rows] == [False, False, True]
     assert (chain.links["abuse"].carried[1:] > 0).all()
 

@@ -7,7 +7,12 @@ import pytest
 from seasonstats.llm import vector_dedup
 from seasonstats.llm.cap_filters import CapFilters, unit_rows
 from seasonstats.llm.vector_dedup import link_similar_vectors
-from tests.llm.support import assert_clashing_columns_survive, least_connected, table, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_survive,
+    least_connected,
+    table,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_same_rows, dicts_of
 
 RESULT = "vec_id", "n_links", "component_id", "kept"
@@ -23,7 +28,9 @@ def linked(spark, rows, **options) -> list[tuple]:
 @pytest.mark.parametrize("blocks", [2, 3])
 def test_list_decoding_finds_what_trying_every_filter_finds(blocks):
     filters = CapFilters(blocks, 4, 7, 0.5, 1, 0)
-    vectors, code = unit_rows(np.random.default_rng(0).normal(size=(50, filters.width))), filters.code(0)
+    vectors, code = unit_rows(
+        np.random.default_rng(0).normal(size=(50, filters.width))
+    ), filters.code(0)
     directions = np.array([np.concatenate(words) for words in itertools.product(*code)])
     expected = np.argwhere(vectors @ directions.T >= filters.height)
     assert len(expected) > 50
@@ -43,9 +50,13 @@ def test_crowds_chains_and_copies_match_comparing_all_vectors(spark, monkeypatch
     random = np.random.default_rng(2)
     centres = random.normal(size=(3, 20))
     spreads = [(0, 0.02, 150), (0, 0.3, 60), (1, 0.15, 60), (2, 0, 30), (2, 5, 60)]
-    vectors = [centres[which] + spread * random.normal(size=(n, 20)) for which, spread, n in spreads]
+    vectors = [
+        centres[which] + spread * random.normal(size=(n, 20)) for which, spread, n in spreads
+    ]
     arc = np.arange(12)[:, None] * 0.25
-    vectors = random.permutation(np.concatenate([*vectors, np.cos(arc) * centres[1] + np.sin(arc) * centres[2]]))
+    vectors = random.permutation(
+        np.concatenate([*vectors, np.cos(arc) * centres[1] + np.sin(arc) * centres[2]])
+    )
     close = unit_rows(vectors) @ unit_rows(vectors).T >= 0.9
     least = least_connected(len(vectors), lambda one, other: close[one, other])
     monkeypatch.setattr(vector_dedup, "BLOCK_VECTORS", 25)
@@ -68,7 +79,9 @@ def test_odd_rows(spark):
         *(((vec_id, vector), (0, vec_id, True)) for vec_id in (6, 7) for vector in unusable),
     ]
     given = [row for row, _ in cases]
-    assert_same_rows(linked(spark, given + given[:2]), [(row[0], *outcome) for row, outcome in cases])
+    assert_same_rows(
+        linked(spark, given + given[:2]), [(row[0], *outcome) for row, outcome in cases]
+    )
 
 
 def test_no_rows_give_no_rows(spark):
