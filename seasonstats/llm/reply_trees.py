@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonstats.llm.salting import join_salted, salted
+from seasonstats.operators.frames import stack
 from seasonstats.workspace import materialize
 
 
@@ -26,45 +27,50 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _first_jumps(messages: DataFrame) -> DataFrame:
-    """Each message's stretch of its path: the ``top`` message and the next one ``above`` that."""
+    """Each message as a stretch of its path: its turns, their score, and the one ``above``."""
     present = messages.selectExpr("tree_id", "message_id AS parent_id", "message_id AS above")
     links = messages.select("tree_id", "message_id", "parent_id", "score")
     return _look_up(links, "message_id", present, "parent_id", "left").selectExpr(
-        "tree_id", "message_id", "above", "message_id AS top", "1L AS n_turns", "score AS total"
+        "tree_id", "message_id", "above", "1L AS n_turns", "score AS total"
     )
 
 
-def _doubled(jumps: DataFrame) -> DataFrame:
-    """Extend every stretch that hasn't reached a root by the stretch above it."""
-    upper = jumps.selectExpr(
-        "tree_id", "message_id AS above", "struct(above, top, n_turns, total) AS upper"
+def _doubled(unfinished: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Extend stretches that haven't reached a root by the stretch above them."""
+    upper = stretches.selectExpr(
+        "tree_id", "message_id AS above", "struct(above, n_turns, total) AS upper"
     )
-    extended = _look_up(jumps.where("above IS NOT NULL"), "message_id", upper, "above", "inner")
-    return jumps.where("above IS NULL").unionByName(
-        extended.selectExpr(
-            "tree_id",
-            "message_id",
-            "upper.above",
-            "upper.top",
-            "n_turns + upper.n_turns AS n_turns",
-            "total + upper.total AS total",
-        )
+    return _look_up(unfinished, "message_id", upper, "above", "inner").selectExpr(
+        "tree_id",
+        "message_id",
+        "upper.above",
+        "n_turns + upper.n_turns AS n_turns",
+        "total + upper.total AS total",
     )
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
-    """The jumps over 1, 2, 4 and so on messages, until all that can reach a root have done so."""
-    levels, previously_open = [materialize(_first_jumps(messages))], None
-    # A round that brings no message to its root leaves only those that hang on a cycle.
-    while (still_open := levels[-1].where("above IS NOT NULL").count()) not in (0, previously_open):
-        levels.append(materialize(_doubled(levels[-1])))
-        previously_open = still_open
-    return levels
+def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The jumps over 1, 2, 4 and so on messages, and each message's whole path from its root.
+
+    A round writes only the messages that were still on their way.
+    """
+    levels, finished, counts = [], [], [0]
+    stretches = _first_jumps(messages)
+    while True:
+        stretches = materialize(stretches)
+        finished.append(stretches.where("above IS NULL"))
+        unfinished = stretches.where("above IS NOT NULL")
+        # A round that brings no message to its root leaves only those that hang on a cycle.
+        if (count := unfinished.count()) in counts:
+            return levels, stack(finished)
+        levels.append(unfinished.select("tree_id", "message_id", "above"))
+        counts.append(count)
+        stretches = _doubled(unfinished, stack([*finished, unfinished]))
 
 
 def _ranked_paths(messages: DataFrame, reach: DataFrame, per_tree: int | None) -> DataFrame:
     answered = messages.selectExpr("struct(tree_id, parent_id AS message_id) AS node").distinct()
-    rooted = reach.where("above IS NULL").withColumn("node", F.struct("tree_id", "message_id"))
+    rooted = reach.withColumn("node", F.struct("tree_id", "message_id"))
     paths = rooted.join(answered, "node", "left_anti").selectExpr(
         "tree_id", "message_id AS leaf_id", "n_turns", "total / n_turns AS path_score"
     )
@@ -90,18 +96,16 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     no rows.
     """
     messages = materialize(_distinct_messages(messages))
-    *levels, reach = _climb(messages)
+    levels, reach = _climb(messages)
     path = ["tree_id", "branch", "leaf_id", "path_score"]
-    turns = _ranked_paths(messages, reach, per_tree).selectExpr(
-        *path, "n_turns - 1 AS turn", "leaf_id AS message_id"
-    )
-    turns = materialize(turns)
+    leaves = _ranked_paths(messages, reach, per_tree)
+    turns = [materialize(leaves.selectExpr(*path, "n_turns - 1 AS turn", "leaf_id AS message_id"))]
     for level, jumps in reversed(list(enumerate(levels))):
-        starts = turns.where(f"turn >= {2**level}")
-        targets = jumps.select("tree_id", "message_id", "above")
-        reached = _look_up(starts, "leaf_id", targets, "message_id", "inner")
-        turns = materialize(turns.union(reached.selectExpr(*path, f"turn - {2**level}", "above")))
-    spoken = _look_up(turns, "leaf_id", messages, "message_id", "inner")
+        starts = stack(turns).where(f"turn >= {2**level}")
+        reached = _look_up(starts, "leaf_id", jumps, "message_id", "inner")
+        earlier = reached.selectExpr(*path, f"turn - {2**level} AS turn", "above AS message_id")
+        turns.append(materialize(earlier))
+    spoken = _look_up(stack(turns), "leaf_id", messages, "message_id", "inner")
     return spoken.select(*path, "turn", "message_id", "role", "text")
 
 
