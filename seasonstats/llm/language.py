@@ -27,7 +27,7 @@ MAX_ORDER = 5
 # Words are counted, or scored once each, within this many bytes of text.
 TALLY_BYTES = 1 << 21
 # A task hands its word counts on when it has gathered this many.
-TALLY_ROWS = 1_000_000
+TALLY_ROWS = 500_000
 
 
 @dataclass(frozen=True)
