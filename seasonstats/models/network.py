@@ -1,13 +1,14 @@
 """The head-to-head records as a network of players."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import pooled, row_count, sums
 from seasonstats.operators.components import connected_components
 from seasonstats.operators.frames import stack
-from seasonstats.operators.groups import with_group_figures
-from seasonstats.operators.joins import join_lookup
+from seasonstats.operators.groups import for_each_salt, with_group_figures, with_salt
 from seasonstats.operators.pagerank import page_rank
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import VERSUS
@@ -30,6 +31,7 @@ def _effects(faced: DataFrame, role: str) -> DataFrame:
     return faced.groupBy("season", role).agg(
         F.expr(f"sum(h - ab * (norm + effect)) / (sum(ab) + {BALLAST_AT_BATS}) AS effect"),
         F.expr("max(norm) AS norm"),
+        F.expr(f"max({role}_salts) AS salts"),
         *sums("ab", "h"),
     )
 
@@ -41,11 +43,17 @@ def matchup_adjusted_averages(spark: SparkSession, data_root: str) -> DataFrame:
     the other's as given. An id that bats and pitches has one of each.
     """
     norm = pooled("h", "ab").alias("norm")
-    matchups = materialize(with_group_figures(_at_bat_records(spark, data_root), ["season"], norm))
+    records = materialize(_at_bat_records(spark, data_root))
+    matchups = with_group_figures(records, ["season"], norm)
+    for role, opponent_role in permutations(["batter_id", "pitcher_id"]):
+        own_names = {name: f"{role}_{name}" for name in ("salt", "salts")}
+        salted = with_salt(matchups, ["season", role], opponent_role)
+        matchups = materialize(salted.withColumnsRenamed(own_names))
 
     def refit(role: str, opponent_role: str, opponents: DataFrame) -> DataFrame:
-        known = opponents.select("season", opponent_role, "effect").hint("shuffle_hash")
-        return _effects(join_lookup(matchups, known, ["season", opponent_role]), role)
+        known = for_each_salt(opponents.select("season", opponent_role, "effect", "salts"))
+        facing = matchups.withColumnRenamed(f"{opponent_role}_salt", "salt")
+        return _effects(facing.join(known, ["season", opponent_role, "salt"]), role)
 
     def next_batters(batters: DataFrame) -> DataFrame:
         return refit("batter_id", "pitcher_id", refit("pitcher_id", "batter_id", batters))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 GRID_CELLS = 4096
 SEEDINGS = 24
-MAX_PASSES = 100
+MAX_PASSES = 1000
 
 # The groups are final once no greater share of the points is nearer to another group's mean.
 SETTLED_SHARE = 0.001
@@ -90,17 +90,20 @@ def _settled(groups: list[Row]) -> bool:
     return arrivals.sum() <= SETTLED_SHARE * sizes.sum() and (arrivals < sizes).all()
 
 
-def with_clusters(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+def with_clusters(
+    points: DataFrame, axes: Sequence[str], k: int, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Add ``cluster``, from 0: ``k`` non-empty groups, or one per position if there are fewer.
 
-    ``points`` is read once per pass, so it should be materialized.
+    ``points`` is read once per pass, so it should be materialized. Groups that still move after
+    ``max_passes`` are an error, not a result.
     """
     summary = _grid_summary(points, axes)
     if not len(summary):
         return points.withColumn("cluster", F.lit(0))
     _, centres = min(_fit_summary(summary, k, seed) for seed in range(SEEDINGS))
     cluster = F.lit(-1)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         nearest = _nearest(axes, centres)
         groups = _describe_groups(points, axes, nearest, cluster)
         centres = [group.mean for group in groups]
@@ -108,6 +111,6 @@ def with_clusters(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
         if len(groups) < k and distance > SAME_POINT:
             centres.append(outlier)
         elif _settled(groups):
-            break
+            return points.withColumn("cluster", cluster)
         cluster = nearest["cluster"]
-    return points.withColumn("cluster", cluster)
+    raise RuntimeError(f"the clusters have not settled after {max_passes} passes")

@@ -1,6 +1,6 @@
 """Putting a group's figures next to its rows, without sending the group to a single task.
 
-Both operators read their input twice. Where both readings need the same columns, Spark runs the
+These operators read their input twice. Where both readings need the same columns, Spark runs the
 input's scans and shuffles only once.
 """
 
@@ -14,6 +14,9 @@ from seasonstats.operators.joins import join_lookup
 # A group is spread over this many join keys at most, one for each bit of a bigint.
 SALTS = 64
 
+# Rows that are salted for good get a join key for about this many of a group.
+ROWS_PER_SALT = 200
+
 
 def with_group_figures(rows: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
     """Add aggregates over each group to every row of it; null is a group like any other.
@@ -30,6 +33,22 @@ def with_group_figures(rows: DataFrame, by: Sequence[str], *figures: Column) ->
     return join_lookup(salted, repeated, [*by, "_salt"]).drop("_salt")
 
 
+def with_salt(rows: DataFrame, by: Sequence[str], spread_by: str, *figures: Column) -> DataFrame:
+    """Prepare rows for repeated joins on ``by``, of which none then has a crowded key.
+
+    Adds the group's number of ``salts``, which grows with its size, the row's ``salt``, taken from
+    a column that varies within the group, and any further ``figures`` of the group.
+    """
+    salts = F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("salts")
+    sized = with_group_figures(rows, by, salts, *figures)
+    return sized.withColumn("salt", F.pmod(F.hash(spread_by), F.col("salts")))
+
+
+def for_each_salt(groups: DataFrame) -> DataFrame:
+    """Repeat each group's row for each of its ``salts``, to meet the rows of ``with_salt``."""
+    return groups.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
+
+
 def with_standing(rows: DataFrame, by: Sequence[str], rate: str) -> DataFrame:
     """Add the exact ``group_size``, and in ``at_most`` the rows whose rate doesn't exceed this one.
 

@@ -1,54 +1,42 @@
 """PageRank as joins and aggregates.
 
-A node's links are never gathered in one place: sums combine on the map side, and joins on a node
-go through ``join_lookup``, which splits a hub.
+A node's links are never gathered in one place: sums combine on the map side, and the links of a
+hub are salted once, before the first iteration.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonstats.operators.frames import stack
-from seasonstats.operators.joins import join_lookup
+from seasonstats.operators.groups import for_each_salt, with_salt
 from seasonstats.workspace import iterate, materialize
 
 
-def _score_flows(weights: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """What a ``target`` receives: a ``share`` of the score of a ``source`` and a ``fixed`` amount.
-
-    Nodes without outgoing weight give to everyone. They do so through one extra node, the null
-    one, which receives whatever they receive and so always holds the sum of their scores.
-    """
-    along_links = join_lookup(weights.where("weight > 0"), nodes, ["source"]).selectExpr(
-        "source", "target", f"{damping}D * weight / given AS share", "0D AS fixed"
-    )
-    to_everyone = nodes.select(
-        F.col("source").alias("target"),
-        F.lit(damping / max(nodes.count(), 1)).alias("share"),
-        F.lit(1 - damping).alias("fixed"),
-    )
-    dead_ends = nodes.where("given = 0").selectExpr("source AS target", "true AS dead_end")
-    receivers = "explode(if(dead_end, array(target, NULL), array(target)))"
-    flows = join_lookup(stack([along_links, to_everyone]), dead_ends, ["target"])
-    return flows.selectExpr("source", f"{receivers} AS target", "share", "fixed")
-
-
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``score``, from links with a ``source``, ``target`` and ``weight``.
 
-    Scores start at 1 and keep that mean. Each iteration is one join and one aggregate.
+    Scores start at 1 and keep that mean. A node without outgoing weight gives to all nodes evenly.
     """
     weights = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    ends = weights.selectExpr("stack(2, source, weight, target, 0 * weight) AS (source, weight)")
-    nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("given")))
-    flows = materialize(_score_flows(weights, nodes, damping))
-    receiver = F.expr("target AS source")
-    received = F.expr("sum(share * coalesce(score, 0) + fixed) AS score")
-
-    def pass_on(scores: DataFrame) -> DataFrame:
-        # Hashing the scores spares every iteration from sorting the far more numerous flows.
-        sent = join_lookup(flows, scores.hint("shuffle_hash"), ["source"])
-        return sent.groupBy(receiver).agg(received)
-
-    start = flows.where("source IS NULL").groupBy(receiver).agg(F.expr("sum(1D) AS score"))
-    scores = iterate(start, pass_on, iterations, save_every=5)
-    return scores.where("source IS NOT NULL").withColumnRenamed("source", "node")
+    giving = weights.where("weight > 0").withColumnRenamed("source", "node")
+    salted = with_salt(giving, ["node"], "target", F.sum("weight").alias("given"))
+    share = f"{damping}D * weight / given AS share"
+    flows = materialize(salted.selectExpr("node", "salt", "salts", "target", share))
+    ends = weights.selectExpr("explode(array(source, target)) AS node")
+    nodes = stack([flows.select("node", "salts"), ends]).groupBy("node")
+    nodes = materialize(nodes.agg(F.expr("max(salts) AS salts"), F.expr("0D AS received")))
+
+    def scores(state: DataFrame) -> DataFrame:
+        # What no link passed on, for damping or at a dead end, is shared by all nodes.
+        (passed_on,) = state.agg(F.avg("received")).first()
+        return state.withColumn("score", F.col("received") + (1 - (passed_on or 0.0)))
+
+    def pass_on(state: DataFrame) -> DataFrame:
+        sent = flows.drop("salts").join(for_each_salt(scores(state)), ["node", "salt"])
+        arrivals = stack([nodes, sent.selectExpr("target AS node", "share * score AS received")])
+        return arrivals.groupBy("node").agg(
+            F.max("salts").alias("salts"), F.sum("received").alias("received")
+        )
+
+    final = materialize(iterate(nodes, pass_on, iterations, save_every=1))
+    return scores(final).select("node", "score")

@@ -109,6 +109,11 @@ def test_few_positions_each_get_a_cluster(spark, positions, groups):
     assert sorted(cluster for _, cluster in assigned) == list(range(groups))
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled after 1 passes"):
+        with_clusters(spark.range(50).selectExpr("double(id) AS x"), ["x"], 4, max_passes=1)
+
+
 def test_least_squares_fits_each_group_or_says_that_it_cannot(spark):
     plane = [("plane", x, y, 2 * x - 0.5 * y, 1) for x, y in [(1.0, 0.0), (2.0, 3.0), (0.1, 7.0)]]
     weighted = [("weighted", x, 1 - x, z, n) for x in (0.0, 1.0) for z, n in [(x, 3), (4 + x, 1)]]
