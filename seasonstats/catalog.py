@@ -1,7 +1,7 @@
 """Everything that can be run by name. Each takes a session and a data root and returns a table."""
 
-from seasonstats.audits import completeness, deliveries, leftovers, reconciliation
-from seasonstats.jobs import batters, documents, game_log, profiles, stats, totals, versus
+from seasonstats.audits import club_names, completeness, deliveries, leftovers, reconciliation
+from seasonstats.jobs import batters, documents, export, game_log, profiles, stats, totals, versus
 from seasonstats.models import network, outings, shrinkage, similarity, sketches
 from seasonstats.reports import careers, form, leaders, leagues, matchups, splits, streaks
 from seasonstats.sources import roster
@@ -24,6 +24,7 @@ JOBS = (
     documents.batter_player_index,
     documents.pitcher_player_index,
     profiles.player_profile_documents,
+    export.reader_documents_export,
     totals.refresh_batter_totals,
     game_log.game_log_validation,
     game_log.pitching_log_validation,
@@ -48,6 +49,7 @@ AUDITS = (
     completeness.document_id_collisions,
     completeness.season_coverage_audit,
     completeness.roster_coverage_audit,
+    club_names.club_name_repair,
     leftovers.stale_documents,
     reconciliation.innings_drift_audit,
     reconciliation.season_avg_reconciliation,

@@ -16,8 +16,8 @@ from seasonstats.jobs.stats import run_stats_job
 from seasonstats.jobs.versus import run_versus_job
 from seasonstats.plans.recipes import RECIPES
 from seasonstats.session import build_session
-from seasonstats.sinks.mirror import Mirror
-from seasonstats.sinks.store import DocumentStore, Publication
+from seasonstats.sinks.mirror import SourceMirror, StoreMirror
+from seasonstats.sinks.store import DocumentStore, Mirror, Publication
 from seasonstats.sinks.summaries import changes_by_result_set
 from seasonstats.sources.folders import MissingColumnsError
 from seasonstats.streaming.runner import Pace
@@ -47,8 +47,8 @@ OPTIONS = {
         {"type": datetime.fromisoformat, "help": "the store has all rows from before this moment"},
     ),
     "sheets_by_path": (
-        "--sheets-by-season",
-        {"action": "store_false", "help": "choose current sheets by season, not by file path"},
+        "--sheets-by-path",
+        {"action": "store_true", "default": False, "help": "choose current sheets by file path"},
     ),
 }
 
@@ -66,20 +66,35 @@ def _add_settings(command: ArgumentParser, flag: str, meaning: str) -> None:
     )
 
 
+def _add_mirror(command: ArgumentParser) -> None:
+    target = command.add_mutually_exclusive_group()
+    target.add_argument("--mirror-store", metavar="PATH", help="a second store to keep in step")
+    target.add_argument("--mirror", metavar="FORMAT", help="a data source to keep in step")
+    _add_settings(command, "--mirror-option", "option of the data source; may use {container}")
+    command.add_argument(
+        "--reader-names", action="store_true", help="send the data source fields like year and 2B"
+    )
+
+
+def _mirror(arguments: Namespace) -> Mirror | None:
+    if arguments.mirror:
+        return SourceMirror(arguments.mirror, dict(arguments.mirror_option), arguments.reader_names)
+    return StoreMirror(arguments.mirror_store) if arguments.mirror_store else None
+
+
 def _add_parameters(command: ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         if name in PLACES:
             command.add_argument(name, help=PLACES[name])
         elif name in OPTIONS:
             flag, details = OPTIONS[name]
-            command.add_argument(flag, dest=name, default=parameter.default, **details)
+            command.add_argument(flag, dest=name, **{"default": parameter.default, **details})
         elif name == "pace":
             command.add_argument("--files-per-batch", type=int, help="most files in one batch")
             command.add_argument("--interval", help='keep running, a batch every e.g. "5 minutes"')
         elif name == "store":
             command.add_argument("store_root", help=PLACES["store_root"])
-            command.add_argument("--mirror", metavar="FORMAT", help="a sink to send changes to")
-            _add_settings(command, "--mirror-option", "option of the sink; may use {container}")
+            _add_mirror(command)
     command.add_argument("--save", metavar="PATH", help="write the whole result as new Parquet")
     command.add_argument("--show", type=int, default=20, help="rows to print without --save")
 
@@ -98,13 +113,12 @@ def _run(function: Callable[..., DataFrame], spark: SparkSession, arguments: Nam
 
 
 def _publish(job: Callable[..., list[Publication]], spark: SparkSession, arguments: Namespace):
-    mirror = Mirror(arguments.mirror, dict(arguments.mirror_option)) if arguments.mirror else None
-    store = DocumentStore(spark, arguments.store_root, mirror)
+    store = DocumentStore(spark, arguments.store_root, _mirror(arguments))
     _deliver(changes_by_result_set(job(store=store, **_given(job, arguments))), arguments)
 
 
 def _compact_store(spark: SparkSession, arguments: Namespace) -> None:
-    """Fold the revisions of every result set into one. Don't run it during a publish."""
+    """Fold the revisions of every amended season into one. Don't run it during a publish."""
     store = DocumentStore(spark, arguments.store_root)
     for result_set in filter(store.holds, RECIPES):
         store.table(result_set).compact()

@@ -2,8 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -46,11 +45,21 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in ``folder`` that matches a glob pattern, or None."""
-    filesystem, location = _resolve(spark, join_path(escape_glob(folder), pattern))
-    matches = filesystem.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of files numbered from 1 without gaps, or 0; found by bisection, not by listing."""
+    low, high = 0, 1
+    while exists(spark, path_of(high)):
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if exists(spark, path_of(middle)) else (low, middle)
+    return low
+
+
+def rename(spark: SparkSession, folder: str, name: str, new_name: str) -> None:
+    filesystem, location = _resolve(spark, join_path(folder, name))
+    if not filesystem.rename(location, _resolve(spark, join_path(folder, new_name))[1]):
+        raise OSError(f"could not rename {name} in {folder}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -75,22 +84,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def make_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder under ``parent`` that goes away when the application ends."""
-    path = join_path(parent, f"scratch-{uuid.uuid4().hex}")
-    filesystem, location = _resolve(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class ScratchFolder:
+    """A new, uniquely named folder under ``parent``. It goes away when the application ends."""
 
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join_path(parent, f"scratch-{uuid.uuid4().hex}")
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
 
-@contextmanager
-def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a uniquely named folder under ``parent`` that goes away when the block ends."""
-    path = make_scratch_folder(spark, parent)
-    try:
-        yield path
-    finally:
-        filesystem, location = _resolve(spark, path)
-        filesystem.delete(location, True)
-        filesystem.cancelDeleteOnExit(location)
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

@@ -21,13 +21,13 @@ RESULT_SETS = (BATTER_SEASONS, BATTER_DAYS, BATTER_SPLITS, BATTER_INDEX)
 
 
 def current_inputs(
-    inputs: Inputs, roster: DataFrame, season: int, sheets_by_path: bool = True
+    inputs: Inputs, roster: DataFrame, season: int, sheets_by_path: bool = False
 ) -> Inputs:
     """The batters' inputs narrowed to one season, with games and splits limited to the roster.
 
-    Sheets are chosen by the season's number in the path they came in. That also takes older
-    seasons refetched this year, whose documents are then rebuilt without their games. Turn
-    ``sheets_by_path`` off to choose by the ``season`` column and leave those documents alone.
+    Sheets are chosen by their ``season``, or with ``sheets_by_path`` by the season's number in the
+    path they came in. That also takes older seasons refetched this year, whose documents are then
+    rebuilt without their games, so it only suits a store that holds no other seasons.
     """
     on_roster = roster_filter(roster)
     of_season = F.col("season") == season
@@ -46,7 +46,7 @@ def run_batter_job(
     as_of: datetime | None = None,
     mode: str = "entire",
     season: int = CURRENT_SEASON,
-    sheets_by_path: bool = True,
+    sheets_by_path: bool = False,
 ) -> list[Publication]:
     """Publish the batters' documents of all history ("entire") or of one season ("current").
 
@@ -66,14 +66,20 @@ def run_batter_job(
 
 
 def batter_current_season_job(
-    spark: SparkSession, data_root: str, store_root: str | None = None, season: int = CURRENT_SEASON
+    spark: SparkSession,
+    data_root: str,
+    store_root: str | None = None,
+    season: int = CURRENT_SEASON,
+    sheets_by_path: bool = True,
 ) -> DataFrame:
     """Run the batter job for one season and list the season documents that the store then holds.
 
     Each comes with its main figures and its number of daily and situation documents.
     """
     store = DocumentStore(spark, store_root)
-    seasons, days, splits, _ = run_batter_job(data_root, store, mode="current", season=season)
+    seasons, days, splits, _ = run_batter_job(
+        data_root, store, mode="current", season=season, sheets_by_path=sheets_by_path
+    )
     overview = seasons.documents().select(
         *PLAYER_SEASON, "player_name", "team", "g", "pa", "ab", "h", "hr", "avg", "is_regulated"
     )

@@ -13,8 +13,14 @@ from seasonstats.plans.games import LINE_KEY, with_season
 from seasonstats.session import run_together
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.records import Records
-from seasonstats.sources.schemas import BATTER_DAILY, BATTING_COUNTS, PITCHER_DAILY, PITCHING_COUNTS
-from seasonstats.workspace import output_folder
+from seasonstats.sources.schemas import (
+    BATTER_DAILY,
+    BATTING_COUNTS,
+    PITCHER_DAILY,
+    PITCHING_COUNTS,
+    RawTable,
+)
+from seasonstats.workspace import materialize, output_folder
 
 # Each fault with the SQL condition that shows it. A line is charged with the first that it has.
 BATTING_FAULTS = {
@@ -57,12 +63,19 @@ def validate(games: DataFrame, faults: Mapping[str, str], folder: str) -> DataFr
     return quarantine.read().groupBy(*LINE_KEY, "reason").agg(row_count("copies"))
 
 
+def _validate_log(
+    records: Records, log: RawTable, faults: Mapping[str, str], output_root: str | None
+) -> DataFrame:
+    """Each log's tables go into a folder of its name, so both logs can share an output root."""
+    folder = join_path(output_folder(records.spark, output_root, "validation"), log.name)
+    return validate(records.read(log, undeclared=True), faults, folder)
+
+
 def game_log_validation(
     spark: SparkSession, data_root: str, output_root: str | None = None
 ) -> DataFrame:
     """Set the batters' impossible or incomplete lines aside with a reason, and write the rest."""
-    games = Records(spark, data_root).read(BATTER_DAILY)
-    return validate(games, BATTING_FAULTS, output_folder(spark, output_root, "validation"))
+    return _validate_log(Records(spark, data_root), BATTER_DAILY, BATTING_FAULTS, output_root)
 
 
 def pitching_log_validation(
@@ -73,8 +86,7 @@ def pitching_log_validation(
     Besides impossible lines, those are innings written like 5.1, which the roll-up takes at face
     value, and results that it doesn't count as any decision.
     """
-    games = Records(spark, data_root).read(PITCHER_DAILY)
-    return validate(games, PITCHING_FAULTS, output_folder(spark, output_root, "validation"))
+    return _validate_log(Records(spark, data_root), PITCHER_DAILY, PITCHING_FAULTS, output_root)
 
 
 def game_log_compaction(
@@ -82,10 +94,12 @@ def game_log_compaction(
 ) -> DataFrame:
     """Rewrite the batters' files as one table by season, without the rows delivered twice.
 
-    A rerun replaces the table. Returns, per season, the rows read and an account of the table as
-    read back: its rows, players, hits and longest note.
+    A rerun replaces the table, which also reads as plain Parquet. Returns, per season, the rows
+    read and an account of the table as read back: its rows, players, hits and longest note.
     """
-    games = with_season(Records(spark, data_root).read(BATTER_DAILY))
+    games = with_season(Records(spark, data_root).read(BATTER_DAILY, undeclared=True))
+    # Counted first, because the table may be compacted onto itself.
+    delivered = materialize(games.groupBy("season").agg(row_count("rows_in")))
     table = RevisedTable(spark, output_folder(spark, output_root, "game-log"), by_season=True)
     table.overwrite(games.distinct())
     seasons = table.read().groupBy("season")
@@ -95,4 +109,4 @@ def game_log_compaction(
         F.coalesce(F.sum("h"), F.lit(0)).alias("hits"),
         F.max(F.length("note")).alias("longest_note"),
     )
-    return join_lookup(games.groupBy("season").agg(row_count("rows_in")), written, ["season"])
+    return join_lookup(delivered, written, ["season"])

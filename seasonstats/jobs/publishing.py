@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from seasonstats.plans.recipes import RECIPES, Inputs, build
+from seasonstats.plans.recipes import RECIPES, Builder, Inputs, build
 from seasonstats.session import started_together
 from seasonstats.sinks.store import DocumentStore, Publication, ResultSet
 from seasonstats.sinks.table import Seasons
@@ -35,8 +35,10 @@ def publish_in_order(
     as they were. ``known_seasons`` narrows the comparison for sets whose seasons the caller knows.
 
     ``since`` says that the store includes every row that landed before that moment. Documents made
-    from single rows are then built from the later rows alone, and the history isn't shuffled.
+    from single rows are then built from the later rows alone, and the history isn't shuffled. A row
+    that arrives later with an earlier stamp is published only by a run without ``since``.
     """
+    builder = Builder(inputs, result_sets)
 
     def prepare(result_set: ResultSet) -> Publication:
         recipe = RECIPES[result_set]
@@ -44,7 +46,7 @@ def publish_in_order(
             landed = {table: inputs[table].where(~landed_before(since)) for table in recipe.tables}
             return store.prepare(result_set, build(result_set, landed), increment=True)
         seasons = (known_seasons or {}).get(result_set)
-        return store.prepare(result_set, build(result_set, inputs), seasons=seasons)
+        return store.prepare(result_set, builder.build(result_set), seasons=seasons)
 
     publications = []
     with started_together(store.spark, [partial(prepare, each) for each in result_sets]) as running:

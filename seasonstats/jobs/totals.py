@@ -1,23 +1,33 @@
-"""Batters' season totals, kept in a table and brought up to date from newly landed games."""
+"""Batters' season totals, kept in a table and brought up to date from newly landed games.
+
+What has been counted is told by deliveries, never by the rows' own stamps. The list of counted
+deliveries is written first and then named by the commit of the totals, so both change in one step.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonstats.files import escape_glob, join_path
 from seasonstats.functions.aggregates import closing_value, row_count, sums
 from seasonstats.plans.games import roll_up
 from seasonstats.sinks.merging import merge_into
-from seasonstats.sinks.table import RevisedTable
+from seasonstats.sinks.table import Progress, RevisedTable, next_revision
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import BATTER_DAILY, PLAYER_SEASON
 
 COUNTS = ("pa", "ab", "h", "hr")
-BEFORE_ANY_LANDING = "0000-01-01 00:00:00"
+RECEIPTS = "_receipts"
 
 
 def totals_table(spark: SparkSession, path: str) -> RevisedTable:
     return RevisedTable(spark, path, PLAYER_SEASON, by_season=True)
 
 
+def _rolled_up(games: DataFrame) -> DataFrame:
+    additive = [row_count("g"), row_count("new_games"), *sums(*COUNTS)]
+    return roll_up(games, "season_avg", *additive).withColumnRenamed("season_avg", "avg")
+
+
 def _combined(parts: DataFrame) -> DataFrame:
     """Unite stored totals with those of the increment, which alone have ``new_games``."""
     return parts.groupBy(*PLAYER_SEASON).agg(
@@ -28,24 +38,63 @@ def _combined(parts: DataFrame) -> DataFrame:
     )
 
 
-def refresh_totals(table: RevisedTable, games: DataFrame) -> DataFrame:
-    """Merge newly landed games into the stored totals and return the totals that moved.
+def _named(spark: SparkSession, delivery: str) -> DataFrame:
+    return spark.sql("SELECT :name AS delivery", {"name": delivery})
 
-    New are the games that landed after all those already counted, however long ago they were
-    played. Others are passed over, so offering the same games again changes nothing. ``g_before``
-    is the number of games that a total had before this refresh.
-    """
-    before = table.head()
-    counted_through = before.progress if before else BEFORE_ANY_LANDING
-    fresh = games.where(f"loaded_at > TIMESTAMP_NTZ '{counted_through}'")
-    (last_landing,) = fresh.agg(F.max("loaded_at").cast("string")).first()
-    additive = [row_count("g"), row_count("new_games"), *sums(*COUNTS)]
-    increment = roll_up(fresh, "season_avg", *additive).withColumnRenamed("season_avg", "avg")
-    after = merge_into(table, increment, PLAYER_SEASON, _combined, last_landing or counted_through)
+
+def _counted_deliveries(table: RevisedTable) -> DataFrame:
+    head = table.head()
+    folders = [join_path(table.path, RECEIPTS, str(head.progress.number))] if head else []
+    return table.spark.read.schema("delivery string").parquet(*map(escape_glob, folders))
+
+
+def _write_receipts(table: RevisedTable, deliveries: DataFrame) -> Progress:
+    progress = Progress(RECEIPTS, next_revision(table.head()))
+    folder = join_path(table.path, RECEIPTS, str(progress.number))
+    deliveries.hint("rebalance").write.parquet(folder)
+    return progress
+
+
+def _add(table: RevisedTable, games: DataFrame, deliveries: DataFrame) -> DataFrame:
+    before, counted = table.head(), _counted_deliveries(table)
+    if before and deliveries.subtract(counted).isEmpty():
+        after = before
+    else:
+        progress = _write_receipts(table, counted.union(deliveries))
+        after = merge_into(table, _rolled_up(games), PLAYER_SEASON, _combined, progress)
     return table.read(at=after.since(before)).drop("last_game")
 
 
+def _rebuild(table: RevisedTable, games: DataFrame, deliveries: DataFrame) -> DataFrame:
+    table.overwrite(_combined(_rolled_up(games)), _write_receipts(table, deliveries))
+    return table.read().drop("last_game")
+
+
+def refresh_totals(table: RevisedTable, increment: DataFrame, delivery: str) -> DataFrame:
+    """Merge all games of ``increment`` into the stored totals and return the totals that moved.
+
+    It doesn't matter when they were played or landed. ``delivery`` names the increment, and one
+    whose name has been counted changes nothing. ``g_before`` is the number of games that a total
+    had before this refresh.
+    """
+    return _add(table, increment, _named(table.spark, delivery))
+
+
 def refresh_batter_totals(spark: SparkSession, data_root: str, output_root: str) -> DataFrame:
-    """Add the games that landed since the last run to the stored totals; list those that moved."""
-    games = Records(spark, data_root).read(BATTER_DAILY)
-    return refresh_totals(totals_table(spark, output_root), games)
+    """Add the game files that landed since the last run to the totals; list those that moved.
+
+    Only new files are opened. If a counted file was rewritten or withdrawn, all totals are rebuilt
+    instead. So they are for the scraper's folders and a compacted log, which are rewritten whole.
+    """
+    records, table = Records(spark, data_root), totals_table(spark, output_root)
+    if not records.has_plain_files(BATTER_DAILY):
+        return _rebuild(table, records.read(BATTER_DAILY), _named(spark, "the whole log"))
+    listed = records.list_files(BATTER_DAILY).selectExpr(
+        "path", "concat_ws(' ', path, length, unix_micros(modificationTime)) AS delivery"
+    )
+    counted = _counted_deliveries(table)
+    only_grew = counted.join(listed, "delivery", "left_anti").isEmpty()
+    wanted = listed.join(counted, "delivery", "left_anti") if only_grew else listed
+    # These are paths of the listing that Spark itself holds on the driver.
+    games = records.read_files(BATTER_DAILY, [row.path for row in wanted.select("path").collect()])
+    return (_add if only_grew else _rebuild)(table, games, wanted.select("delivery"))

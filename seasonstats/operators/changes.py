@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 CHANGE = "change"
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
 
+# When a row landed. It may be stored, but a difference in it alone is no change.
+LOADED_AT = "loaded_at"
+
 # Given the names of the compared columns, says whether the row ``offered`` replaces ``stored``.
 Comparison = Callable[[Sequence[str]], Column]
 
@@ -48,7 +51,7 @@ def find_changes(
     # Plain equality, where it will do, lets the join reuse the partitioning that the sides have.
     equals = {name: "<=>" if offered.schema[name].nullable else "=" for name in key}
     same_key = [F.expr(f"offered.`{name}` {equals[name]} stored.`{name}`") for name in key]
-    replaces = comparison([name for name in offered.columns if name not in key])
+    replaces = comparison([name for name in offered.columns if name not in (*key, LOADED_AT)])
     change = F.when(F.isnull("_held"), NEW).when(replaces, CHANGED)
     return (
         offered.alias("offered")

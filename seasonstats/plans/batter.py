@@ -1,4 +1,4 @@
-"""Batters' season, daily, situation and index documents."""
+"""Batters' season, daily and situation documents."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +13,13 @@ from seasonstats.functions.rates import (
 )
 from seasonstats.functions.situations import BATTER_FAMILIES
 from seasonstats.operators.frames import columns_first
-from seasonstats.plans.documents import latest_documents, player_index, situation_documents
-from seasonstats.plans.games import dated, roll_up, with_season
-from seasonstats.plans.result_sets import BATTER_DAYS, BATTER_INDEX, BATTER_SEASONS, BATTER_SPLITS
-from seasonstats.plans.sheets import main_sheet, player_sheets, with_figures, with_qualification
+from seasonstats.plans.documents import latest_documents, situation_documents
+from seasonstats.plans.games import roll_up, with_season
+from seasonstats.plans.result_sets import BATTER_DAYS, BATTER_SEASONS, BATTER_SPLITS
+from seasonstats.plans.sheets import player_sheets, with_figures, with_qualification
 from seasonstats.sources.schemas import BATTERS, BATTING_COUNTS, PLAYER_SEASON
 
 
-def _qualified(seasons: DataFrame, club_sheets: DataFrame) -> DataFrame:
-    enough = F.col("pa") >= needed_plate_appearances()
-    return with_qualification(seasons, club_sheets, BATTERS, enough)
-
-
 def season_documents(sheets: DataFrame, games: DataFrame, club_sheets: DataFrame) -> DataFrame:
     """One document per player-season on the main sheet, with rates and the qualification flag.
 
@@ -53,24 +48,19 @@ def season_documents(sheets: DataFrame, games: DataFrame, club_sheets: DataFrame
         .withColumns(further_rates)
         .drop("last_game", "season_avg")
     )
-    return BATTER_SEASONS.identify(_qualified(seasons, club_sheets))
+    enough = F.col("pa") >= needed_plate_appearances()
+    return BATTER_SEASONS.identify(with_qualification(seasons, club_sheets, BATTERS, enough))
 
 
-def daily_documents(games: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
-    """One document per player and date, from the line that landed last, with its own average."""
-    documents = with_season(latest_documents(games, BATTER_DAYS, keep_loaded_at))
+def daily_documents(games: DataFrame) -> DataFrame:
+    """One document per player and date, from the line that landed last, with its own average.
+
+    ``loaded_at`` is stored with it, so that a stream can tell whether it has a later line.
+    """
+    documents = with_season(latest_documents(games, BATTER_DAYS, keep_loaded_at=True))
     leading = ("id", *PLAYER_SEASON, "game_date", "opponent", *BATTING_COUNTS, "season_avg")
     return columns_first(documents.withColumn("game_avg", rate("h", "ab", 3)), *leading, "game_avg")
 
 
 def split_documents(splits: DataFrame) -> DataFrame:
     return situation_documents(splits, BATTER_SPLITS, BATTER_FAMILIES)
-
-
-def index_documents(
-    sheets: DataFrame, games: DataFrame, club_sheets: DataFrame, fielding: DataFrame
-) -> DataFrame:
-    """The batters' search entries. Of the game log's figures they read only ``pa``."""
-    appearances = dated(games).groupBy(*PLAYER_SEASON).agg(*sums("pa"))
-    seasons = with_figures(main_sheet(sheets, BATTERS, "player_name", "team"), appearances)
-    return player_index(_qualified(seasons, club_sheets), games, fielding, BATTER_INDEX)

@@ -32,9 +32,9 @@ def situation_documents(
 
 
 def player_index(
-    seasons: DataFrame, games: DataFrame, fielding: DataFrame, result_set: ResultSet
+    result_set: ResultSet, seasons: DataFrame, games: DataFrame, fielding: DataFrame
 ) -> DataFrame:
-    """Search entries for player-seasons: one per pair of hands and position of that season.
+    """Search entries for season documents: one per pair of hands and position of that season.
 
     Hands come from all of the player's games, of any date. A player without games or fielding
     still gets an entry, with nulls.

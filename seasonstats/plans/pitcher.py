@@ -1,6 +1,8 @@
-"""Pitchers' season, daily, situation and index documents."""
+"""Pitchers' season, daily and situation documents."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import chain
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import decision_counts, row_count, sums
@@ -8,37 +10,25 @@ from seasonstats.functions.innings import published_innings, thousandths
 from seasonstats.functions.rates import TIMES_ON_BASE, TOTAL_BASES, rate
 from seasonstats.functions.situations import PITCHER_FAMILIES
 from seasonstats.operators.frames import columns_first
-from seasonstats.plans.documents import latest_documents, player_index, situation_documents
-from seasonstats.plans.games import dated, roll_up, with_season
-from seasonstats.plans.result_sets import (
-    PITCHER_DAYS,
-    PITCHER_INDEX,
-    PITCHER_SEASONS,
-    PITCHER_SPLITS,
-)
-from seasonstats.plans.sheets import main_sheet, player_sheets, with_figures, with_qualification
+from seasonstats.plans.documents import latest_documents, situation_documents
+from seasonstats.plans.games import roll_up, with_season
+from seasonstats.plans.result_sets import PITCHER_DAYS, PITCHER_SEASONS, PITCHER_SPLITS
+from seasonstats.plans.sheets import player_sheets, with_figures, with_qualification
 from seasonstats.sources.schemas import PITCHERS, PITCHING_COUNTS, PLAYER_SEASON
 
 AT_BATS_AGAINST = "tbf - bb - hbp - sf - sac"
 BALLS_IN_PLAY = "tbf - bb - hbp - sac - so - hr"
 
 
-def _summed_innings() -> Column:
-    return F.sum(thousandths()).alias("innings")
-
-
-def _qualified(seasons: DataFrame, club_sheets: DataFrame) -> DataFrame:
-    return with_qualification(seasons, club_sheets, PITCHERS, F.expr("coalesce(ip, 0) >= team_g"))
-
-
 def season_documents(sheets: DataFrame, games: DataFrame, club_sheets: DataFrame) -> DataFrame:
     """One document per player-season on the main sheet, with rates and the qualification flag.
 
-    Unlike a batter's, it has no null numbers: a missing count is 0, and so is a rate that can't
-    be computed. The ERA is the one printed after the last game. A pitcher qualifies with one
+    Unlike a batter's, its own numbers are never null: a missing count is 0, and so is a rate that
+    can't be computed. The ERA is the one printed after the last game. A pitcher qualifies with one
     inning for each of the club's games.
     """
-    additive = [row_count("g"), *sums(*PITCHING_COUNTS), *decision_counts(), _summed_innings()]
+    innings = F.sum(thousandths()).alias("innings")
+    additive = [row_count("g"), *sums(*PITCHING_COUNTS), *decision_counts(), innings]
     figures = (
         roll_up(games, "season_era", *additive)
         .withColumns({"era": F.col("season_era"), "ip": published_innings("innings")})
@@ -59,12 +49,13 @@ def season_documents(sheets: DataFrame, games: DataFrame, club_sheets: DataFrame
     }
     seasons = (
         with_figures(player_sheets(sheets, PITCHERS), figures)
-        .fillna(0)
+        .fillna(0, subset=[*chain(*PITCHERS.sheet_columns.values()), *figures.columns])
         .withColumns(rates)
         .withColumn("ops", F.expr("round(obp + slg, 3)"))
         .fillna(0, subset=[*rates, "ops"])
     )
-    return PITCHER_SEASONS.identify(_qualified(seasons, club_sheets))
+    enough = F.expr("ip >= team_g")
+    return PITCHER_SEASONS.identify(with_qualification(seasons, club_sheets, PITCHERS, enough))
 
 
 def daily_documents(games: DataFrame) -> DataFrame:
@@ -75,13 +66,3 @@ def daily_documents(games: DataFrame) -> DataFrame:
 
 def split_documents(splits: DataFrame) -> DataFrame:
     return situation_documents(splits, PITCHER_SPLITS, PITCHER_FAMILIES)
-
-
-def index_documents(
-    sheets: DataFrame, games: DataFrame, club_sheets: DataFrame, fielding: DataFrame
-) -> DataFrame:
-    """The pitchers' search entries. Of the game log's figures they read only ``ip``."""
-    summed = dated(games).groupBy(*PLAYER_SEASON).agg(_summed_innings())
-    innings = summed.withColumn("ip", published_innings("innings"))
-    seasons = with_figures(main_sheet(sheets, PITCHERS, "player_name", "team"), innings)
-    return player_index(_qualified(seasons, club_sheets), games, fielding, PITCHER_INDEX)

@@ -1,12 +1,14 @@
 """Which function builds each result set, and from which record tables."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from seasonstats.plans import batter, fielder, pitcher, runner, team, versus
+from seasonstats.plans.documents import player_index
 from seasonstats.plans.result_sets import (
     BATTER_DAYS,
     BATTER_INDEX,
@@ -34,6 +36,7 @@ from seasonstats.sources.schemas import (
     VERSUS,
     RawTable,
 )
+from seasonstats.workspace import materialize
 
 Inputs = dict[RawTable, DataFrame]
 
@@ -47,6 +50,14 @@ class Recipe(NamedTuple):
     # Whether a document draws on many rows. If not, newly landed rows give all that can change.
     rolls_up: bool = False
 
+    # Another result set whose documents the plan takes before the tables.
+    drawn_from: ResultSet | None = None
+
+
+def _index(result_set: ResultSet, seasons: ResultSet, games: RawTable) -> Recipe:
+    plan = partial(player_index, result_set)
+    return Recipe(plan, (games, FIELDING), rolls_up=True, drawn_from=seasons)
+
 
 _BATTING = (BATTERS.sheets, BATTERS.games, TEAM_YEARLY)
 _PITCHING = (PITCHERS.sheets, PITCHERS.games, TEAM_YEARLY)
@@ -64,21 +75,51 @@ RECIPES = {
     PITCHER_SEASONS: Recipe(pitcher.season_documents, _PITCHING, rolls_up=True),
     PITCHER_DAYS: Recipe(pitcher.daily_documents, (PITCHERS.games,)),
     PITCHER_SPLITS: Recipe(pitcher.split_documents, (PITCHERS.splits,)),
-    BATTER_INDEX: Recipe(batter.index_documents, (*_BATTING, FIELDING), rolls_up=True),
-    PITCHER_INDEX: Recipe(pitcher.index_documents, (*_PITCHING, FIELDING), rolls_up=True),
+    BATTER_INDEX: _index(BATTER_INDEX, BATTER_SEASONS, BATTERS.games),
+    PITCHER_INDEX: _index(PITCHER_INDEX, PITCHER_SEASONS, PITCHERS.games),
     MATCHUPS: Recipe(versus.matchup_documents, (VERSUS,)),
     MATCHUP_PITCHERS: Recipe(partial(versus.player_list, MATCHUP_PITCHERS), (VERSUS,)),
     MATCHUP_BATTERS: Recipe(partial(versus.player_list, MATCHUP_BATTERS), (VERSUS,)),
 }
 
 
+def _tables(result_set: ResultSet) -> tuple[RawTable, ...]:
+    recipe = RECIPES[result_set]
+    return recipe.tables + (_tables(recipe.drawn_from) if recipe.drawn_from else ())
+
+
 def read_inputs(records: Records, wanted: Iterable[ResultSet]) -> Inputs:
-    """List and check, once each, the tables that some result sets are built from."""
-    tables = list(dict.fromkeys(table for each in wanted for table in RECIPES[each].tables))
-    return dict(zip(tables, records.read_all(*tables)))
+    """List and check, once each, the tables that some result sets are built from.
+
+    Columns that no schema declares are read too, and the plans carry them into the documents.
+    """
+    tables = list(dict.fromkeys(table for each in wanted for table in _tables(each)))
+    return dict(zip(tables, records.read_all(*tables, undeclared=True)))
+
+
+class Builder:
+    """Builds the ``wanted`` result sets, also side by side. What two need is computed once."""
+
+    def __init__(self, inputs: Inputs, wanted: Collection[ResultSet]):
+        self._inputs = inputs
+        drawn_from = {RECIPES[each].drawn_from for each in wanted}
+        self._locks = {each: Lock() for each in wanted if each in drawn_from}
+        self._saved: dict[ResultSet, DataFrame] = {}
+
+    def build(self, result_set: ResultSet) -> DataFrame:
+        if result_set not in self._locks:
+            return self._plan(result_set)
+        with self._locks[result_set]:
+            if result_set not in self._saved:
+                self._saved[result_set] = materialize(self._plan(result_set))
+            return self._saved[result_set]
+
+    def _plan(self, result_set: ResultSet) -> DataFrame:
+        recipe = RECIPES[result_set]
+        documents = [self.build(recipe.drawn_from)] if recipe.drawn_from else []
+        return recipe.plan(*documents, *(self._inputs[table] for table in recipe.tables))
 
 
 def build(result_set: ResultSet, inputs: Inputs) -> DataFrame:
-    """The documents of a result set."""
-    recipe = RECIPES[result_set]
-    return recipe.plan(*(inputs[table] for table in recipe.tables))
+    """The documents of one result set."""
+    return Builder(inputs, [result_set]).build(result_set)

@@ -15,15 +15,16 @@ def player_sheets(sheets: DataFrame, side: Side) -> DataFrame:
 
     One aggregate chooses the versions and lays the sheets side by side, so no join is needed and
     the result is partitioned like a roll-up of the game log. Columns beyond the declared ones come
-    from whichever sheet fills them.
+    from the first sheet whose latest version fills them.
     """
     declared = [
         latest_where(name, f"sheet = '{sheet}'").alias(name)
         for sheet, names in side.sheet_columns.items()
         for name in names
     ]
+    on_each_sheet = [f"sheet = '{sheet}'" for sheet in side.sheet_columns]
     further = [
-        latest_where(name, f"`{name}` IS NOT NULL").alias(name)
+        F.coalesce(*(latest_where(name, on_sheet) for on_sheet in on_each_sheet)).alias(name)
         for name in sheets.columns
         if name not in side.sheets.columns
     ]

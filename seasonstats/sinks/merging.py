@@ -44,12 +44,13 @@ def merge_into(
     """Replace each ``by`` group that ``news`` concerns by ``combine`` of its stored and new rows.
 
     ``progress`` has to grow from one merge to the next. A merge that the table already includes
-    is skipped, so repeating one after a stop counts nothing twice.
+    is skipped, so repeating one after a stop counts nothing twice; one from another source fails.
     """
     head = table.head()
     if head is None:
         return table.append(combine(news), progress)
-    if head.progress is not None and head.progress >= progress:
+    table.require_source(progress.source)
+    if head.progress and head.progress.number >= progress.number:
         return head
     with materialized(news) as new:
         concerned = concerned_rows(table, new, by)

@@ -1,25 +1,63 @@
-"""Passing published documents on to another system, such as a document database."""
+"""Second targets that a store passes its documents on to."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seasonstats.sinks.reader_names import with_reader_names
+from seasonstats.sinks.store import DocumentStore, ResultSet
+
+# What Spark says of a target that doesn't exist yet.
+ABSENT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
 
 
 @dataclass(frozen=True)
-class Mirror:
-    """A Spark data source that is sent every new and changed document.
+class SourceMirror:
+    """A Spark data source that can be written and read, such as a document database's connector.
 
-    In the values of ``options``, ``{container}`` stands for the name of the container. Documents
-    are sent before the store commits them, so after a stop some can come twice, but none is left
-    out. The receiver should therefore overwrite documents rather than insert them.
+    In the values of ``options``, ``{container}`` stands for the name of the container. A document
+    can be sent twice, so the receiver should overwrite rather than insert. With ``reader_names``,
+    fields go by the headings of the statistics pages.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    reader_names: bool = False
+
+    def has_documents(self, spark: SparkSession, result_set: ResultSet) -> bool:
+        reader = spark.read.format(self.format).schema("data_type string")
+        try:
+            held = reader.options(**self._options(result_set)).load()
+        except AnalysisException as error:
+            if error.getCondition() in ABSENT:
+                return False
+            raise
+        return not held.where(F.col("data_type") == result_set.data_type).isEmpty()
 
-    def send(self, container: str, documents: DataFrame) -> None:
+    def send(self, result_set: ResultSet, documents: DataFrame) -> None:
+        if self.reader_names:
+            documents = with_reader_names(documents, result_set.container)
         writer = documents.write.format(self.format).mode("append")
-        for name, value in self.options.items():
-            writer = writer.option(name, value.replace("{container}", container))
-        writer.save()
+        writer.options(**self._options(result_set)).save()
+
+    def _options(self, result_set: ResultSet) -> dict[str, str]:
+        filled = "{container}", result_set.container
+        return {name: value.replace(*filled) for name, value in self.options.items()}
+
+
+@dataclass(frozen=True)
+class StoreMirror:
+    """A second document store under ``root``, which is read without the first."""
+
+    root: str
+
+    def has_documents(self, spark: SparkSession, result_set: ResultSet) -> bool:
+        head = DocumentStore(spark, self.root).table(result_set).head()
+        return bool(head and head.parts)
+
+    def send(self, result_set: ResultSet, documents: DataFrame) -> None:
+        store = DocumentStore(documents.sparkSession, self.root)
+        store.publish(result_set, documents, increment=True)

@@ -7,16 +7,23 @@ stopped job is restarted by running it again.
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from seasonstats.files import join_path
-from seasonstats.operators.changes import CHANGE, NEW, Comparison, any_difference, find_changes
+from seasonstats.operators.changes import (
+    CHANGE,
+    LOADED_AT,
+    NEW,
+    Comparison,
+    any_difference,
+    find_changes,
+)
 from seasonstats.operators.frames import columns_first, labelled
 from seasonstats.sinks.merging import concerned_rows
-from seasonstats.sinks.mirror import Mirror
 from seasonstats.sinks.table import Commit, RevisedTable, Seasons
 from seasonstats.workspace import materialized, output_folder
 
@@ -54,7 +61,21 @@ class ResultSet:
         return rows.select(self.id(), "*")
 
     def with_data_type(self, stored: DataFrame) -> DataFrame:
-        return columns_first(labelled(stored, data_type=self.data_type), "id")
+        """Stored rows as readers get them: with the data type, and without a landing time."""
+        return columns_first(labelled(stored.drop(LOADED_AT), data_type=self.data_type), "id")
+
+
+class Mirror(Protocol):
+    """A second target for a store's documents.
+
+    It gets all documents of a result set of which it has none, and from then on the new and changed
+    ones of every publish that it is attached to. They are sent before the store commits them, so
+    after a stop some can come twice, but none is left out.
+    """
+
+    def has_documents(self, spark: SparkSession, result_set: ResultSet) -> bool: ...
+
+    def send(self, result_set: ResultSet, documents: DataFrame) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -149,8 +170,11 @@ class DocumentStore:
 
     def commit(self, prepared: Publication) -> Publication:
         """Let a prepared publish take effect, first in the mirror and then here."""
+        result_set = prepared.result_set
+        if self.mirror and not self.mirror.has_documents(self.spark, result_set):
+            self.mirror.send(result_set, prepared.documents())
+        elif self.mirror and prepared.alters_store:
+            self.mirror.send(result_set, prepared.written().drop(CHANGE))
         if prepared.alters_store:
-            if self.mirror:
-                self.mirror.send(prepared.result_set.container, prepared.written().drop(CHANGE))
             prepared.table.commit(prepared.after)
         return prepared

@@ -1,22 +1,25 @@
 """A Parquet table that is changed only by adding files.
 
 Overwriting Parquet in place loses data when a job stops half way. So each write goes to a new
-folder ``revision=<n>``, and a small commit file then lists the revisions that make up the table.
-Readers follow the last commit: they never see an unfinished write, and a DataFrame read earlier
-stays valid. Nothing is deleted; folders that the last commit doesn't list are left to the
-storage's retention rules. A table takes one writer at a time.
+folder ``revision=<n>``, and a small commit file then lists the parts that make up the table.
+Readers follow the last commit and never see an unfinished write. Nothing is deleted; folders that
+the last commit doesn't list are left to the storage's retention rules. A table takes one writer at
+a time.
 """
 
 import json
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from seasonstats import files
+from seasonstats.operators.frames import stack
 from seasonstats.operators.versions import latest
 
 REVISION = "revision"
@@ -24,80 +27,129 @@ REVISION = "revision"
 # An appended row that is true in this column takes its key out of the table.
 RETIRED = "retired"
 
-# A writer's own mark of how far its input is included, such as a batch number.
-Progress = int | str
+# What Spark calls a null value in a folder's name.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Some seasons, None among them standing for undated games; or None for all seasons.
 Seasons = Collection[int | None] | None
 
 
+class Progress(NamedTuple):
+    """How far a table includes an input: for a stream, its id and a batch number."""
+
+    source: str
+    number: int
+
+
+class Part(NamedTuple):
+    """The files that one revision wrote for one season, or for a table without seasons."""
+
+    revision: int
+    season: int | None
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. Its ``progress`` is saved in one step with the rows."""
+    """One state of a table, oldest parts first. ``progress`` is saved in one step with the rows."""
 
     number: int
-    revisions: tuple[int, ...]
+    parts: tuple[Part, ...]
     schema: StructType
     progress: Progress | None = None
 
+    @property
+    def last_revision(self) -> int:
+        return self.parts[-1].revision if self.parts else 0
+
     def since(self, earlier: "Commit | None") -> "Commit":
-        """This state narrowed to the revisions that an earlier one lacked."""
-        known = earlier.revisions if earlier else ()
-        return replace(self, revisions=tuple(each for each in self.revisions if each not in known))
+        """This state narrowed to the parts that an earlier one lacked."""
+        known = set(earlier.parts if earlier else ())
+        return replace(self, parts=tuple(part for part in self.parts if part not in known))
+
+    def layers(self, seasons: Seasons = None) -> tuple[list[Part], list[Part]]:
+        """Each season's first part, its base, and the later parts that amend those."""
+        parts = [part for part in self.parts if seasons is None or part.season in seasons]
+        bases = {part.season: part for part in reversed(parts)}
+        return list(bases.values()), [part for part in parts if part != bases[part.season]]
 
 
 class RevisedTable:
     """The table at ``path``. With a ``key``, a row supersedes earlier rows of the same key.
 
-    With ``by_season`` it is partitioned by the column ``season``, which the key has to determine.
+    With ``by_season`` it is partitioned by ``season_column``, which the key has to determine.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), by_season: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        by_season: bool = False,
+        season_column: str = "season",
     ):
         self.spark = spark
         self.path = str(path)
         self.key = tuple(key)
         self.by_season = by_season
-        self._partition_by = ("season",) if by_season else ()
-        self._commits = files.join_path(path, "_commits")
+        self._partition_by = (season_column,) if by_season else ()
 
     def head(self) -> Commit | None:
         """The last commit, or None if the table doesn't exist yet."""
-        name = files.last_name(self.spark, self._commits, "*.json")
-        if name is None:
+        number = files.last_number(self.spark, self._commit_file)
+        if not number:
             return None
-        saved = json.loads(files.read_text(self.spark, files.join_path(self._commits, name)))
-        schema = StructType.fromJson(saved["schema"])
-        return Commit(saved["number"], tuple(saved["revisions"]), schema, saved["progress"])
+        saved = json.loads(files.read_text(self.spark, self._commit_file(number)))
+        parts = tuple(Part(*part) for part in saved["parts"])
+        progress = saved["progress"] and Progress(*saved["progress"])
+        return Commit(number, parts, StructType.fromJson(saved["schema"]), progress)
+
+    def require_source(self, source: str) -> None:
+        """Fail if the table's progress was counted in the numbers of another source."""
+        head = self.head()
+        if head and head.progress and head.progress.source != source:
+            raise ValueError(
+                f"{self.path} was filled by {head.progress.source}, not by {source}; "
+                "restore its checkpoint or start in a new folder"
+            )
 
     def history(self, at: Commit) -> DataFrame:
-        """Every row of a commit's revisions, superseded or not, with its ``revision``."""
-        schema = StructType([*at.schema, StructField(REVISION, LongType())])
-        folders = [files.escape_glob(self._folder(revision)) for revision in at.revisions]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names))
+        """Every row of a commit, superseded or not, with its ``revision`` and ``in_base``."""
+        bases, amendments = at.layers()
+        rows = self._scan(at, bases).withColumn("in_base", F.lit(True))
+        if amendments:
+            rows = rows.union(self._scan(at, amendments).withColumn("in_base", F.lit(False)))
+        return rows
 
     def read(
         self,
         seasons: Seasons = None,
         at: Commit | None = None,
-        keep: Callable[[DataFrame], DataFrame] | None = None,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The rows as of a commit, by default the last. Files of other seasons are not opened.
 
-        ``keep`` picks rows by their key, before the shuffle that brings a key's versions together.
+        Seasons without amendments are simply scanned. In the others, the amended keys are taken
+        out of the base by a join, which needs no shuffle of the base while they are few. ``keep``
+        picks rows by their key before that.
         """
         commit = at or self._existing_head()
-        rows = self.history(commit)
-        if seasons is not None:
-            listed = F.col("season").isin([season for season in seasons if season is not None])
-            rows = rows.where(listed | F.isnull("season") if None in seasons else listed)
-        if keep is not None:
-            rows = keep(rows)
-        if self.key and len(commit.revisions) > 1:
-            rows = latest(rows, self.key, version=REVISION)
-        return _without_retired(rows).drop(REVISION)
+        bases, amendments = commit.layers(seasons)
+
+        def scan(parts: Iterable[Part]) -> DataFrame:
+            return keep(self._scan(commit, parts))
+
+        if not (self.key and amendments):
+            return _without_retired(scan(bases + amendments)).drop(REVISION)
+        amended = {part.season for part in amendments}
+        untouched = [part for part in bases if part.season not in amended]
+        pieces = [scan(untouched)] if untouched else []
+        for together in filter(None, [amended - {None}, amended & {None}]):
+            base, later = (
+                scan(part for part in layer if part.season in together)
+                for layer in (bases, amendments)
+            )
+            pieces.append(self._overlaid(base, later, with_seasons=None not in together))
+        return _without_retired(stack(pieces)).drop(REVISION)
 
     def prepare(self, rows: DataFrame, head: Commit | None) -> Commit:
         """Write rows, at most one per key, and return the commit that would add them to ``head``.
@@ -105,9 +157,9 @@ class RevisedTable:
         Columns that the table lacks are added to it. Without rows, no file is written.
         """
         if head is None:
-            return self._prepare_whole(rows, head)
+            return self._prepare_bases(rows, head)
         schema = self._widened(head.schema, rows.schema)
-        revision = _next_revision(head)
+        revision = next_revision(head)
         # Changes lie thinly over many tasks. Rebalancing gathers them into full files and, unlike
         # repartitioning, spreads a large partition over as many tasks as it needs.
         (
@@ -118,16 +170,15 @@ class RevisedTable:
             .partitionBy(REVISION, *self._partition_by)
             .parquet(self.path)
         )
-        added = (revision,) if files.exists(self.spark, self._folder(revision)) else ()
+        added = self._parts_of(revision)
         if not added and schema == head.schema:
             return head
-        return Commit(head.number + 1, head.revisions + added, schema, head.progress)
+        return Commit(head.number + 1, head.parts + added, schema, head.progress)
 
     def commit(self, prepared: Commit) -> Commit:
         """Make a prepared state the table's. It is an error if another writer came first."""
         saved = {**vars(prepared), "schema": prepared.schema.jsonValue()}
-        path = files.join_path(self._commits, f"{prepared.number:012d}.json")
-        files.create_text(self.spark, path, json.dumps(saved))
+        files.create_text(self.spark, self._commit_file(prepared.number), json.dumps(saved))
         return prepared
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Commit:
@@ -136,24 +187,67 @@ class RevisedTable:
         prepared = self.prepare(rows, head)
         return head if prepared == head else self.commit(replace(prepared, progress=progress))
 
-    def overwrite(self, rows: DataFrame) -> Commit:
-        """Make ``rows`` the whole table."""
-        return self.commit(self._prepare_whole(rows, self.head()))
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> Commit:
+        """Make ``rows`` the whole table, also for readers of plain Parquet.
+
+        Older revisions get a leading underscore, which hides them from those readers. DataFrames
+        that were read from them stop working.
+        """
+        commit = self.commit(replace(self._prepare_bases(rows, self.head()), progress=progress))
+        folders = files.folder_names(self.spark, self.path)
+        for name in [name for name in folders if name.startswith(f"{REVISION}=")][:-1]:
+            files.rename(self.spark, self.path, name, f"_{name.replace('=', '-')}")
+        return commit
 
     def compact(self, beyond: int = 1) -> Commit:
-        """Fold the revisions into one, which is read without a shuffle, if there are too many."""
+        """Fold each season that has more than ``beyond`` parts into one; others aren't touched."""
         head = self._existing_head()
-        if len(head.revisions) <= beyond:
+        counts = Counter(part.season for part in head.parts)
+        crowded = [season for season, count in counts.items() if count > beyond]
+        if not crowded:
             return head
-        return self.commit(self._prepare_whole(self.read(at=head), head))
+        folded = self._prepare_bases(self.read(crowded, head), head)
+        kept = tuple(part for part in head.parts if part.season not in crowded)
+        return self.commit(replace(folded, parts=kept + folded.parts, schema=head.schema))
 
-    def _prepare_whole(self, rows: DataFrame, head: Commit | None) -> Commit:
+    def _prepare_bases(self, rows: DataFrame, head: Commit | None) -> Commit:
         """Write a revision that stands alone. The rows are written as they are spread."""
-        revision, kept = _next_revision(head), _without_retired(rows)
+        revision, kept = next_revision(head), _without_retired(rows)
         kept.write.partitionBy(*self._partition_by).parquet(self._folder(revision))
         if head is None:
-            return Commit(1, (revision,), kept.schema)
-        return Commit(head.number + 1, (revision,), kept.schema, head.progress)
+            return Commit(1, self._parts_of(revision), kept.schema)
+        return Commit(head.number + 1, self._parts_of(revision), kept.schema, head.progress)
+
+    def _overlaid(self, base: DataFrame, later: DataFrame, with_seasons: bool) -> DataFrame:
+        # Naming the season, and with plain equality, lets a filter on it reach all three scans.
+        season = self._partition_by if with_seasons else ()
+        key = [name for name in self.key if name not in season]
+        same = [f"base.`{name}` <=> later.`{name}`" for name in key]
+        same += [f"base.`{name}` = later.`{name}`" for name in season]
+        kept = base.alias("base").join(later.alias("later"), list(map(F.expr, same)), "left_anti")
+        return latest(later, [*key, *season], version=REVISION).union(kept)
+
+    def _scan(self, commit: Commit, parts: Iterable[Part]) -> DataFrame:
+        def folder(revision: int, season: int | None) -> str:
+            value = NULL_PARTITION if season is None else season
+            below = (f"{name}={value}" for name in self._partition_by)
+            return files.escape_glob(files.join_path(self._folder(revision), *below))
+
+        schema = StructType([*commit.schema, StructField(REVISION, LongType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*dict.fromkeys(folder(*part) for part in parts))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _parts_of(self, revision: int) -> tuple[Part, ...]:
+        if not files.exists(self.spark, self._folder(revision)):
+            return ()
+        if not self.by_season:
+            return (Part(revision, None),)
+        names = files.folder_names(self.spark, self._folder(revision))
+        values = [name.partition("=")[2] for name in names if "=" in name]
+        return tuple(
+            Part(revision, None if each == NULL_PARTITION else int(each)) for each in values
+        )
 
     def _existing_head(self) -> Commit:
         head = self.head()
@@ -164,6 +258,9 @@ class RevisedTable:
     def _folder(self, revision: int) -> str:
         return files.join_path(self.path, f"{REVISION}={revision}")
 
+    def _commit_file(self, number: int) -> str:
+        return files.join_path(self.path, "_commits", f"{number:012d}.json")
+
     def _widened(self, stored: StructType, offered: StructType) -> StructType:
         held = {field.name: field.dataType.simpleString() for field in stored}
         for field in offered:
@@ -173,9 +270,9 @@ class RevisedTable:
         return StructType([*stored, *(field for field in offered if field.name not in held)])
 
 
-def _next_revision(head: Commit | None) -> int:
+def next_revision(head: Commit | None) -> int:
     """The time in microseconds, so that a retry never reuses a stopped write's folder."""
-    return max(time.time_ns() // 1000, head.revisions[-1] + 1 if head else 0)
+    return max(time.time_ns() // 1000, head.last_revision + 1 if head else 0)
 
 
 def _without_retired(rows: DataFrame) -> DataFrame:

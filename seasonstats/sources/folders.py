@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonstats.files import depth, escape_glob, folder_names, join_path
+from seasonstats.operators.frames import columns_first
 from seasonstats.operators.joins import join_lookup
 
 
@@ -51,6 +52,17 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(escape_glob(path)).select(*schema.names)
 
 
+def read_widened(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_declared``, followed by every other column that any of the files has."""
+    merged = read_merged(spark, path)
+    if merged.schema == schema:
+        return merged
+    require_columns(merged, schema.names, path)
+    widened = StructType([*schema, *merged.drop(*schema.names).schema])
+    rows = spark.read.schema(widened).parquet(escape_glob(path))
+    return columns_first(rows, *schema.names)
+
+
 def read_folders_named(spark: SparkSession, root: str, text: str, schema: StructType) -> DataFrame:
     """Read the folders directly under ``root`` whose name contains ``text``.
 

@@ -1,5 +1,6 @@
 """The raw record tables under one data root."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -7,13 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.files import escape_glob, exists, is_file, join_path
+from seasonstats.operators.changes import CHANGE
+from seasonstats.operators.frames import columns_first
 from seasonstats.operators.versions import latest
 from seasonstats.session import run_together
-from seasonstats.sinks.table import RevisedTable
-from seasonstats.sources.folders import read_declared, require_columns
+from seasonstats.sinks.table import RETIRED, REVISION, RevisedTable
+from seasonstats.sources.folders import read_declared, read_widened, require_columns
 from seasonstats.sources.schemas import RawTable
 from seasonstats.sources.scraped import LOCATIONS, read_scraped
 
+# The store uses these names itself, so undeclared columns that have them get a prefix.
+RESERVED = ("id", "data_type", "in_base", CHANGE, RETIRED, REVISION)
+
 
 def landed_before(moment: datetime) -> Column:
     """Whether a row landed before a wall-clock moment; no time zone takes part."""
@@ -37,51 +43,77 @@ class Records:
     def path(self, table: RawTable) -> str:
         return join_path(self.root, f"{table.name}.parquet")
 
-    def read(self, table: RawTable) -> DataFrame:
+    def read(self, table: RawTable, undeclared: bool = False) -> DataFrame:
         """Every delivered row, with repeats and superseded versions.
 
         The files are listed now, so all uses of the result see the same ones while others land.
+        Finding ``undeclared`` columns as well takes a look at every file's footer.
         """
         path, scraped_path = self.path(table), join_path(self.root, LOCATIONS[table].path)
         if exists(self.spark, path):
-            rows = self._read_parquet(path, table)
+            rows = self._read_parquet(table, undeclared)
         elif exists(self.spark, scraped_path):
             rows = read_scraped(self.spark, self.root, table)
         else:
             raise FileNotFoundError(f"found neither {path} nor {scraped_path}")
         if self.as_of is not None and "loaded_at" in table.columns:
-            return rows.where(landed_before(self.as_of))
-        return rows
+            rows = rows.where(landed_before(self.as_of))
+        return _without_reserved_names(rows)
 
-    def read_all(self, *tables: RawTable) -> list[DataFrame]:
+    def read_all(self, *tables: RawTable, undeclared: bool = False) -> list[DataFrame]:
         """Several tables, their files listed and checked side by side."""
-        return run_together(self.spark, [partial(self.read, table) for table in tables])
+        return run_together(self.spark, [partial(self.read, table, undeclared) for table in tables])
 
     def read_latest(self, table: RawTable) -> DataFrame:
         """The version of each key that landed last."""
         return latest(self.read(table), table.key)
 
-    def stream(self, table: RawTable, files_per_batch: int | None = None) -> DataFrame:
-        """The files of ``<name>.parquet`` as a stream, after the same check as for a read."""
+    def has_plain_files(self, table: RawTable) -> bool:
+        """Whether the table is ``<name>.parquet`` as it landed, not as a job has rewritten it."""
+        path = self.path(table)
+        if not exists(self.spark, path):
+            return False
+        return is_file(self.spark, path) or RevisedTable(self.spark, path).head() is None
+
+    def list_files(self, table: RawTable) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of a table's plain files."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(escape_glob(self.path(table))).drop("content")
+
+    def read_files(self, table: RawTable, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of a table's plain files, after the same check as for a read."""
+        schema = read_declared(self.spark, self.path(table), table.schema).schema
+        reader = self.spark.read.schema(schema)
+        if not is_file(self.spark, self.path(table)):
+            reader = reader.option("basePath", self.path(table))
+        return reader.parquet(*map(escape_glob, paths))
+
+    def stream(
+        self, table: RawTable, files_per_batch: int | None = None, undeclared: bool = False
+    ) -> DataFrame:
+        """The files of ``<name>.parquet`` as a stream, with the columns that they have now."""
         path = self.path(table)
-        if not exists(self.spark, path) or self._has_revisions(path):
+        if not self.has_plain_files(table):
             raise FileNotFoundError(f"a stream needs plain Parquet files landing in {path}")
-        checked = read_declared(self.spark, path, table.schema)
+        checked = self._read_parquet(table, undeclared)
         # By default a stream skips files a week older than the newest one; a backfill can be.
         reader = self.spark.readStream.schema(checked.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if is_file(self.spark, path):
-            # A stream watches a folder or a pattern, so a lone file is named by a pattern.
-            return reader.parquet(join_path(escape_glob(self.root), f"{{{table.name}.parquet}}"))
-        return reader.parquet(escape_glob(path))
-
-    def _has_revisions(self, path: str) -> bool:
-        return not is_file(self.spark, path) and RevisedTable(self.spark, path).head() is not None
+        # A stream watches a folder or a pattern, so a lone file is named by a pattern.
+        as_pattern = join_path(escape_glob(self.root), f"{{{table.name}.parquet}}")
+        watched = as_pattern if is_file(self.spark, path) else escape_glob(path)
+        return _without_reserved_names(reader.parquet(watched))
 
-    def _read_parquet(self, path: str, table: RawTable) -> DataFrame:
-        if not self._has_revisions(path):
-            return read_declared(self.spark, path, table.schema)
+    def _read_parquet(self, table: RawTable, undeclared: bool) -> DataFrame:
+        path = self.path(table)
+        if self.has_plain_files(table):
+            return (read_widened if undeclared else read_declared)(self.spark, path, table.schema)
         rows = RevisedTable(self.spark, path).read()
         require_columns(rows, table.columns, path)
-        return rows.select(*table.columns)
+        return columns_first(rows, *table.columns) if undeclared else rows.select(*table.columns)
+
+
+def _without_reserved_names(rows: DataFrame) -> DataFrame:
+    clashing = {name: f"source_{name}" for name in rows.columns if name.lower() in RESERVED}
+    return rows.withColumnsRenamed(clashing) if clashing else rows

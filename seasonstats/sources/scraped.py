@@ -2,14 +2,16 @@
 
 The scraper keeps one folder per sheet, uses the column headings of the statistics pages, and
 rewrites its files in place. Its folders are therefore a snapshot: a row counts as having landed
-when its file was written, and the rows of a file as having landed one after the other.
+when its file was written, and the rows of a file as having landed one after the other. Equal
+lines of a game file are copies of one delivery, and land with the first of them.
 """
 
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from seasonstats.files import join_path
 from seasonstats.operators.frames import stack
@@ -93,6 +95,29 @@ def _read_folder(spark: SparkSession, root: str, *path: str) -> DataFrame:
     )
 
 
+def _converted(rows: DataFrame, name: str, kind: DataType) -> Column:
+    """The column as ``kind``. A value that would be lost or cut short stops the job."""
+    if name not in rows.columns:
+        return F.lit(None).cast(kind)
+    value, given = F.col(name), rows.schema[name].dataType
+    if given == kind:
+        return value
+    converted = value.try_cast(kind)
+    survives = converted.isNotNull()
+    if isinstance(given, FractionalType) and isinstance(kind, IntegralType):
+        survives = converted == value
+    message = f"%s: {name} is '%s', which is no {kind.simpleString()}"
+    complaint = F.raise_error(F.format_string(message, "source_file", value.cast("string")))
+    return F.when(value.isNull() | survives, converted).otherwise(complaint)
+
+
+def _with_copies_together(games: DataFrame) -> DataFrame:
+    """Give equal lines of a file one landing time. Jobs that don't read it skip this shuffle."""
+    line = F.to_json(F.struct(*games.drop("loaded_at").columns))
+    copies = Window.partitionBy("source_file", *schemas.PLAYER_DAY, F.xxhash64(line))
+    return games.withColumn("loaded_at", F.min("loaded_at").over(copies))
+
+
 def read_scraped(spark: SparkSession, root: str, table: RawTable) -> DataFrame:
     """A table's declared columns, and after them any others that the scraper wrote."""
     location = LOCATIONS[table]
@@ -107,8 +132,6 @@ def read_scraped(spark: SparkSession, root: str, table: RawTable) -> DataFrame:
         rows = _read_folder(spark, root, location.path)
     required = [name for name in table.columns if name not in location.optional]
     require_columns(rows, required, join_path(root, location.path))
-    declared = [
-        (F.col(name) if name in rows.columns else F.lit(None)).try_cast(kind).alias(name)
-        for name, kind in table.columns.items()
-    ]
-    return rows.select(*declared, *rows.drop(*table.columns, "source_file").columns)
+    declared = [_converted(rows, name, kind).alias(name) for name, kind in table.columns.items()]
+    rows = rows.select(*declared, *rows.drop(*table.columns, "source_file").columns)
+    return _with_copies_together(rows) if table in schemas.GAME_LOGS else rows

@@ -5,6 +5,6 @@ again with the same folder, it resumes where it stopped, with no row lost or cou
 
 Lines can land years after their game, so no job has a watermark, and results don't depend on how
 the files are ordered or cut into batches. Without a watermark Spark never lets go of state, so
-only totals per player and season are kept in its state store. Anything finer lives in Parquet
-tables into which each batch is merged.
+only players' and pairs' seasons are kept in its state store. Anything finer lives in Parquet
+tables by season, and a batch is merged into just the seasons that it has lines for.
 """

@@ -1,51 +1,54 @@
 """Telling the first delivery of a game line from its copies in later batches.
 
 Copies of a line have the same ``loaded_at``. So a batch only has to be checked against the lines
-that landed on the same days as its own, which as a rule are the last few. The check is exact in
-any order of arrival, and executors hold no state for it.
+that landed on the same days as its own, and the ledger has a folder for each day. The check is
+exact in any order of arrival, and executors hold no state for it.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.files import escape_glob, exists
+from seasonstats.files import escape_glob, exists, join_path
 
+# A backfill of more days than this is filed by month, so as not to write thousands of tiny files.
+MAX_DAY_FOLDERS = 31
 
-class LineLedger:
-    """The ``key`` of every line that a stream has read, with its batch, as Parquet in ``path``."""
 
-    def __init__(self, path: str, key: Sequence[str]):
-        self.path = path
-        self.key = list(key)
+class LedgerEntry:
+    """One batch's place in the ledger at ``path``, which has the ``key`` of every line read."""
 
-    def record(self, lines: DataFrame, batch_number: int) -> None:
-        """Note a batch's lines. Doing so again, wholly or in part, does no harm."""
-        entries = self._entries(lines, batch_number)
-        entries.write.mode("append").partitionBy("landed_in").parquet(self.path)
-
-    def first_deliveries(self, lines: DataFrame, batch_number: int) -> DataFrame:
-        """The batch's lines that no earlier batch had, once each; the same ones on a replay."""
-        spark, different = lines.sparkSession, lines.distinct()
-        if not exists(spark, self.path):
-            return different
-        entries = self._entries(lines, batch_number)
-        first, last = entries.agg(F.min("landed_on"), F.max("landed_on")).first()
-        if first is None:
+    def __init__(self, path: str, key: Sequence[str], lines: DataFrame, batch_number: int):
+        self._path, self._key, self._lines, self._number = path, list(key), lines, batch_number
+        self._entries = lines.selectExpr(
+            *key, f"bigint({batch_number}) AS batch", "date(loaded_at) AS landed_on"
+        )
+        days = self._entries.select("landed_on").dropna().distinct().collect()
+        self._days: list[date] = [day for (day,) in days]
+
+    def record(self) -> None:
+        """Note the batch's lines. Doing so again, wholly or in part, does no harm."""
+        by_day = len(self._days) <= MAX_DAY_FOLDERS
+        period = F.date_format("landed_on", "yyyy-MM-dd" if by_day else "yyyy-MM")
+        filed = self._entries.withColumn("period", period).hint("rebalance", "period")
+        in_order = filed.sortWithinPartitions("period", "landed_on")
+        in_order.write.mode("append").partitionBy("period").parquet(self._path)
+
+    def first_deliveries(self) -> DataFrame:
+        """The batch's lines that no earlier batch had, once each; the same ones on a replay.
+
+        Only the folders of the batch's own days are listed, and those of backfills in its months.
+        """
+        spark, different = self._lines.sparkSession, self._lines.distinct()
+        if not exists(spark, self._path):
             return different
+        periods = {day.isoformat()[:length] for day in self._days for length in (7, 10)}
+        folders = (join_path(self._path, f"period={period}") for period in periods)
         seen = (
-            spark.read.schema(entries.schema)
-            .parquet(escape_glob(self.path))
-            .where(F.col("landed_in").between(first.year, last.year))
-            .where(F.col("landed_on").between(first, last) & (F.col("batch") < batch_number))
-        )
-        return different.join(seen.select(*self.key).distinct(), self.key, "left_anti")
-
-    def _entries(self, lines: DataFrame, batch_number: int) -> DataFrame:
-        return lines.selectExpr(
-            *self.key,
-            f"bigint({batch_number}) AS batch",
-            "date(loaded_at) AS landed_on",
-            "year(loaded_at) AS landed_in",
+            spark.read.schema(self._entries.schema)
+            .parquet(*(escape_glob(folder) for folder in folders if exists(spark, folder)))
+            .where(F.col("landed_on").isin(self._days) & (F.col("batch") < self._number))
         )
+        return different.join(seen.select(*self._key).distinct(), self._key, "left_anti")

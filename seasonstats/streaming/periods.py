@@ -8,6 +8,7 @@ from seasonstats.functions.rates import batting_average
 from seasonstats.operators.frames import labelled, stack
 from seasonstats.plans.games import LINE_KEY, days_to_land, with_season
 from seasonstats.sinks.merging import add_to, merge_into
+from seasonstats.sinks.table import Progress
 from seasonstats.sources.schemas import BATTER_DAILY, PITCHER_DAILY
 from seasonstats.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -40,8 +41,8 @@ def stream_weekly_batting(
     job = StreamJob(spark, data_root, folder, pace)
     weeks = job.table("weekly_batting", WEEK_KEY, by_season=True)
 
-    def add_lines(lines: DataFrame, batch_number: int) -> None:
-        merge_into(weeks, _weekly_totals(lines), WEEK_KEY, _weekly_lines, batch_number)
+    def add_lines(lines: DataFrame, progress: Progress) -> None:
+        merge_into(weeks, _weekly_totals(lines), WEEK_KEY, _weekly_lines, progress)
 
     games = job.read(BATTER_DAILY)
     in_time = (days_to_land() <= OVERDUE_AFTER_DAYS).eqNullSafe(True)
@@ -81,8 +82,8 @@ def stream_club_day_scores(
     job = StreamJob(spark, data_root, folder, pace)
     days = job.table("club_days", CLUB_DAY_KEY, by_season=True)
 
-    def add_lines(lines: DataFrame, batch_number: int) -> None:
-        add_to(days, _club_day_totals(lines), batch_number)
+    def add_lines(lines: DataFrame, progress: Progress) -> None:
+        add_to(days, _club_day_totals(lines), progress)
 
     scored = _lines_against_clubs(job.read(PITCHER_DAILY), pitched=True)
     conceded = _lines_against_clubs(job.read(BATTER_DAILY), pitched=False)

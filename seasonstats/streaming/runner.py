@@ -1,5 +1,6 @@
 """Starting streams and waiting for them."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -7,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from seasonstats.files import join_path
+from seasonstats.files import join_path, read_text
 from seasonstats.plans.games import LINE_KEY
 from seasonstats.session import run_together, session_defaults
-from seasonstats.sinks.table import RevisedTable
+from seasonstats.sinks.table import Progress, RevisedTable
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import RawTable
-from seasonstats.streaming.ledger import LineLedger
+from seasonstats.streaming.ledger import LedgerEntry
 from seasonstats.workspace import output_folder
 
 # Used where the session has no choice of its own, so that memory doesn't limit the state.
@@ -25,11 +26,11 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Every batch adds a revision to a table. Beyond this many, they are folded into one.
+# A batch adds a revision to each season it touches. Beyond this many, that season's are folded.
 MAX_REVISIONS = 64
 
-# Takes a batch and its number.
-BatchHandler = Callable[[DataFrame, int], object]
+# Takes a batch, and the id of its stream with its number there.
+BatchHandler = Callable[[DataFrame, Progress], object]
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,8 @@ class StreamJob:
         self._tables: list[RevisedTable] = []
         self._writers: dict[str, DataStreamWriter] = {}
 
-    def read(self, table: RawTable) -> DataFrame:
-        return self.records.stream(table, self.pace.files_per_batch)
+    def read(self, table: RawTable, undeclared: bool = False) -> DataFrame:
+        return self.records.stream(table, self.pace.files_per_batch, undeclared)
 
     def table(self, name: str, key: Sequence[str], by_season: bool = False) -> RevisedTable:
         """A table in the job's folder, which the job compacts as it goes."""
@@ -72,10 +73,17 @@ class StreamJob:
         self._writers[name] = stream.writeStream.format("parquet").option("path", path)
 
     def on_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
-        """Hand each batch to a function; of an aggregate, the rows that the batch changed."""
+        """Hand each batch to a function; of an aggregate, the rows that the batch changed.
+
+        Tables that another checkpoint has filled stop the job, since its batch numbers start over.
+        """
 
         def handle_and_compact(batch: DataFrame, number: int) -> None:
-            handle(batch, number)
+            described = read_text(self.spark, join_path(self._checkpoint(name), "metadata"))
+            progress = Progress(f"stream {json.loads(described)['id']}", number)
+            for table in self._tables:
+                table.require_source(progress.source)
+            handle(batch, progress)
             for table in self._tables:
                 table.compact(beyond=MAX_REVISIONS)
 
@@ -86,12 +94,15 @@ class StreamJob:
         self, name: str, lines: DataFrame, handle: BatchHandler, key: Sequence[str] = LINE_KEY
     ) -> None:
         """Like ``on_batch``, but a game line is handed over only in the first batch that has it."""
-        ledger = LineLedger(join_path(self.folder, f"{name}_ledger"), key)
+        ledger = join_path(self.folder, f"{name}_ledger")
 
-        def handle_new(batch: DataFrame, number: int) -> None:
-            new_lines = ledger.first_deliveries(batch, number)
-            steps = [partial(handle, new_lines, number), partial(ledger.record, batch, number)]
-            run_together(batch.sparkSession, steps)
+        def handle_new(batch: DataFrame, progress: Progress) -> None:
+            try:
+                entry = LedgerEntry(ledger, key, batch.persist(), progress.number)
+                steps = [partial(handle, entry.first_deliveries(), progress), entry.record]
+                run_together(batch.sparkSession, steps)
+            finally:
+                batch.unpersist()
 
         self.on_batch(name, lines, handle_new)
 
@@ -104,7 +115,7 @@ class StreamJob:
             # A stream copies the session's settings when it starts.
             with session_defaults(self.spark, STATE_STORE_DEFAULTS):
                 for name, writer in self._writers.items():
-                    checkpoint = join_path(self.folder, "_checkpoints", name)
+                    checkpoint = self._checkpoint(name)
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             running = queries
             while running:
@@ -112,3 +123,6 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
+
+    def _checkpoint(self, name: str) -> str:
+        return join_path(self.folder, "_checkpoints", name)

@@ -1,16 +1,20 @@
 """Batters' spells of activity.
 
 Spark's session windows can't be updated without a watermark, and no line here is too late. So
-the spells live in their table, and each batch is merged into those of the players it concerns.
+the spells live in their table, and each batch is merged into the seasons it concerns. A spell that
+runs over New Year is stored as one piece for each season, and the pieces are joined on reading.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import sums
 from seasonstats.plans.games import LINE_KEY, day_totals
 from seasonstats.sinks.merging import merge_into
-from seasonstats.sources.schemas import BATTER_DAILY
+from seasonstats.sinks.table import Progress
+from seasonstats.sources.schemas import BATTER_DAILY, PLAYER_SEASON
 from seasonstats.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LONGEST_BREAK_DAYS = 10
@@ -18,19 +22,19 @@ LONGEST_BREAK_DAYS = 10
 
 def _one_day_spells(lines: DataFrame) -> DataFrame:
     return day_totals(lines, "ab", "h").selectExpr(
-        "player_id", "game_date AS first_game", "game_date AS last_game", "g", "ab", "h"
+        *PLAYER_SEASON, "game_date AS first_game", "game_date AS last_game", "g", "ab", "h"
     )
 
 
-def _united(spells: DataFrame) -> DataFrame:
+def _united(spells: DataFrame, by: Sequence[str] = PLAYER_SEASON) -> DataFrame:
     """Unite each player's overlapping or nearby spells, of which the calendar bounds the number."""
-    in_order = Window.partitionBy("player_id").orderBy("first_game")
+    in_order = Window.partitionBy(*by).orderBy("first_game")
     active_through = F.max("last_game").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_break = F.datediff("first_game", active_through) > LONGEST_BREAK_DAYS
     return (
         spells.withColumn("after_break", after_break)
         .withColumn("spell", F.count_if("after_break").over(in_order))
-        .groupBy("player_id", "spell")
+        .groupBy(*by, "spell")
         .agg(
             F.min("first_game").alias("first_game"),
             F.max("last_game").alias("last_game"),
@@ -48,12 +52,12 @@ def stream_batter_active_spells(
     A late line can extend a spell in either direction or unite two.
     """
     job = StreamJob(spark, data_root, folder, pace)
-    spells = job.table("active_spells", ("player_id", "first_game"))
+    spells = job.table("active_spells", (*PLAYER_SEASON, "first_game"), by_season=True)
 
-    def add_lines(lines: DataFrame, batch_number: int) -> None:
-        merge_into(spells, _one_day_spells(lines), ["player_id"], _united, batch_number)
+    def add_lines(lines: DataFrame, progress: Progress) -> None:
+        merge_into(spells, _one_day_spells(lines), PLAYER_SEASON, _united, progress)
 
     lines = job.read(BATTER_DAILY).where("game_date IS NOT NULL").select(*LINE_KEY, "ab", "h")
     job.on_new_lines("active_spells", lines, add_lines)
     job.run()
-    return spells.read()
+    return _united(spells.read(), ["player_id"])

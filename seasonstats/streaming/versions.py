@@ -1,20 +1,18 @@
 """Streams in which a row replaces an earlier version of its record.
 
-The version that landed last wins, in whichever order the versions are read. The tables say which
-versions they hold, so they are the only state, and a replayed batch writes nothing.
+The version that landed last wins, in whichever order the versions are read. Replaying a batch
+changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonstats.functions.aggregates import row_count, totals
 from seasonstats.functions.rates import batting_average
 from seasonstats.operators.changes import landed_later
-from seasonstats.operators.versions import latest
 from seasonstats.plans import batter
 from seasonstats.plans.result_sets import BATTER_DAYS
-from seasonstats.sinks.merging import merge_into
 from seasonstats.sinks.store import DocumentStore
+from seasonstats.sinks.table import Progress
 from seasonstats.sources.schemas import BATTER_DAILY, PLAYER_SEASON, VERSUS, VERSUS_COUNTS
 from seasonstats.streaming.runner import CATCH_UP, MAX_REVISIONS, Pace, StreamJob
 
@@ -27,32 +25,39 @@ def stream_daily_publish(
 ) -> DataFrame:
     """Publish batters' daily documents as game files land; ``folder`` is the document store.
 
-    The documents are stored in full. Returned are their main figures and when each landed.
+    The documents are stored in full. Returned are their main figures and when each landed. The
+    batch jobs may publish to the same store between runs.
     """
     job = StreamJob(spark, data_root, folder, pace)
     store = DocumentStore(spark, job.folder)
 
-    def publish(games: DataFrame, _batch_number: int) -> None:
-        documents = batter.daily_documents(games, keep_loaded_at=True)
+    def publish(games: DataFrame, _progress: Progress) -> None:
+        documents = batter.daily_documents(games)
         store.publish(BATTER_DAYS, documents, comparison=landed_later, increment=True)
         store.table(BATTER_DAYS).compact(beyond=MAX_REVISIONS)
 
-    job.on_batch("daily_publish", job.read(BATTER_DAILY).drop("source_file"), publish)
+    games = job.read(BATTER_DAILY, undeclared=True).drop("source_file")
+    job.on_batch("daily_publish", games, publish)
     job.run()
     figures = ("pa", "ab", "h", "hr", "game_avg")
-    return store.read(BATTER_DAYS).select(
-        "id", *PLAYER_SEASON, "game_date", "opponent", *figures, "loaded_at"
-    )
+    stored = store.table(BATTER_DAYS).read()
+    return stored.select("id", *PLAYER_SEASON, "game_date", "opponent", *figures, "loaded_at")
+
 
+def _career_totals(versus: DataFrame) -> DataFrame:
+    """Total the latest version of each of a pair's seasons.
 
-def _career_totals(pairs: DataFrame) -> DataFrame:
-    """Total the latest of each season's ``records``, and keep them for the next merge."""
-    counting = latest(pairs.select(*PAIR, F.inline("records")), VERSUS.key)
-    careers = counting.groupBy(*PAIR).agg(
-        row_count("seasons"),
-        F.max("season").alias("last_season"),
-        *totals(*VERSUS_COUNTS),
-        F.sort_array(F.collect_list(F.struct(*SEASON_RECORD))).alias("records"),
+    A pair's state is its different versions: one for each fetch of a season, however many copies.
+    """
+    versions = F.sort_array(F.collect_set(F.struct(*SEASON_RECORD))).alias("versions")
+    counting = "filter(versions, (one, at) -> NOT get(versions, at + 1).season <=> one.season)"
+    pairs = versus.groupBy(*PAIR).agg(versions).selectExpr(*PAIR, f"{counting} AS records")
+    added_up = "aggregate(records, 0L, (total, one) -> total + coalesce(one.{0}, 0)) AS {0}"
+    careers = pairs.selectExpr(
+        *PAIR,
+        "bigint(size(records)) AS seasons",
+        "array_max(records.season) AS last_season",
+        *map(added_up.format, VERSUS_COUNTS),
     )
     return careers.withColumn("avg", batting_average())
 
@@ -62,15 +67,11 @@ def stream_versus_career_totals(
 ) -> DataFrame:
     """Keep each pitcher's career totals against each batter in ``career_totals``.
 
-    A refetched season record takes back what its earlier version added.
+    A refetched season record takes back what its earlier version added. Pairs are kept in Spark's
+    state store, so a batch only appends the totals of its own pairs and never reads the table.
     """
     job = StreamJob(spark, data_root, folder, pace)
     careers = job.table("career_totals", PAIR)
-
-    def merge(pairs: DataFrame, batch_number: int) -> None:
-        merge_into(careers, pairs, PAIR, _career_totals, batch_number)
-
-    one_record = F.array(F.struct(*SEASON_RECORD)).alias("records")
-    job.on_batch("career_totals", job.read(VERSUS).select(*PAIR, one_record), merge)
+    job.on_batch("career_totals", _career_totals(job.read(VERSUS)), careers.append)
     job.run()
-    return careers.read().drop("records")
+    return careers.read()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seasonstats.functions.aggregates import sums
 from seasonstats.plans.games import LINE_KEY, day_totals, with_outs
 from seasonstats.sinks.merging import add_to, replacing
-from seasonstats.sinks.table import RevisedTable
+from seasonstats.sinks.table import Progress, RevisedTable
 from seasonstats.sources.schemas import PITCHER_DAILY, PLAYER_DAY
 from seasonstats.streaming.runner import CATCH_UP, Pace, StreamJob
 from seasonstats.workspace import materialized
@@ -34,12 +34,14 @@ def workload_alerts(days: DataFrame) -> DataFrame:
     )
     outings, outs = F.col("g") >= TOO_MANY_OUTINGS, F.col("outs") >= TOO_MANY_OUTS
     reason = F.when(outings & outs, "both").when(outings, "outings").otherwise("outs")
-    return periods.where(outings | outs).withColumn("reason", reason)
+    season = F.year("period_end")
+    return periods.where(outings | outs).withColumns({"reason": reason, "season": season})
 
 
 def _touched_spans(lines: DataFrame) -> DataFrame:
-    """Per ``pitcher``, the bounds of the periods that hold any of the lines."""
-    return lines.groupBy(F.col("player_id").alias("pitcher")).agg(
+    """Per ``pitcher`` and year, the bounds of the periods that hold any of the lines."""
+    by = F.col("player_id").alias("pitcher"), F.year("game_date").alias("year")
+    return lines.groupBy(*by).agg(
         F.date_sub(F.min("game_date"), PERIOD_DAYS - 1).alias("first_day"),
         F.min("game_date").alias("first_end"),
         F.date_add(F.max("game_date"), PERIOD_DAYS - 1).alias("last_end"),
@@ -56,15 +58,16 @@ def _alert_changes(days: RevisedTable, alerts: RevisedTable, spans: DataFrame) -
     touched_periods = partial(in_span, "period_end", "first_end")
     their_days = partial(in_span, "game_date", "first_day")
     years = spans.selectExpr("explode(sequence(year(first_day), year(last_end)))").distinct()
-    renewed = workload_alerts(days.read([year for (year,) in years.collect()], keep=their_days))
-    return replacing(alerts.read(keep=touched_periods), touched_periods(renewed), alerts.key)
+    seasons = [year for (year,) in years.collect()]
+    renewed = touched_periods(workload_alerts(days.read(seasons, keep=their_days)))
+    return replacing(alerts.read(seasons, keep=touched_periods), renewed, alerts.key)
 
 
 def update_alerts(
-    days: RevisedTable, alerts: RevisedTable, lines: DataFrame, batch_number: int
+    days: RevisedTable, alerts: RevisedTable, lines: DataFrame, progress: Progress
 ) -> None:
     """Add a batch's new lines to the days, then renew the alerts. Both steps can be repeated."""
-    add_to(days, day_totals(lines, "outs"), batch_number)
+    add_to(days, day_totals(lines, "outs"), progress)
     if alerts.head() is None:
         alerts.append(workload_alerts(days.read()))
     else:
@@ -81,9 +84,9 @@ def stream_pitcher_workload_alerts(
     """
     job = StreamJob(spark, data_root, folder, pace)
     days = job.table("workload_days", (*PLAYER_DAY, "season"), by_season=True)
-    alerts = job.table("workload_alerts", ("player_id", "period_end"))
+    alerts = job.table("workload_alerts", ("player_id", "period_end", "season"), by_season=True)
     games = with_outs(job.read(PITCHER_DAILY).where("game_date IS NOT NULL"))
     lines = games.select(*LINE_KEY, "outs")
     job.on_new_lines("workload_alerts", lines, partial(update_alerts, days, alerts))
     job.run()
-    return alerts.read()
+    return alerts.read().drop("season")

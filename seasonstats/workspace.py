@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonstats.files import escape_glob, join_path, make_scratch_folder, scratch_folder
+from seasonstats.files import ScratchFolder, escape_glob, join_path
 from seasonstats.session import session_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -43,10 +43,14 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def _saved(rows: DataFrame, folder: str) -> DataFrame:
+def _scratch_folder(rows: DataFrame) -> ScratchFolder:
+    return ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+
+
+def _saved(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
     with session_defaults(rows.sparkSession, RELEASE_SHUFFLES):
-        rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+        rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,16 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     the loss of executors, and its real size is known when joins with it are planned. It goes away
     when the application ends.
     """
-    spark = rows.sparkSession
-    return _saved(rows, make_scratch_folder(spark, shared_folder(spark)))
+    return _saved(rows, _scratch_folder(rows))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a stream doesn't pile up tables."""
-    spark = rows.sparkSession
-    with scratch_folder(spark, shared_folder(spark)) as folder:
+    folder = _scratch_folder(rows)
+    try:
         yield _saved(rows, folder)
+    finally:
+        folder.remove()
 
 
 def iterate(
@@ -74,10 +79,14 @@ def iterate(
     """Apply ``step`` repeatedly, materializing the state after every ``save_every`` steps.
 
     That keeps plans short and bounds what a lost executor costs. The steps between two saves run
-    as one plan, in which they share the shuffles of their fixed inputs.
+    as one plan, in which they share the shuffles of their fixed inputs. Only the last save is kept.
     """
+    folder = None
     for done in range(times):
         if done and done % save_every == 0:
-            state = materialize(state)
+            former, folder = folder, _scratch_folder(state)
+            state = _saved(state, folder)
+            if former:
+                former.remove()
         state = step(state)
     return state

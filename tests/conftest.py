@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.sessions import local_session
-from tests.support.tables import write_root
+from tests.support.tables import sample_folder, write_root
 
 
 @pytest.fixture(scope="session")
@@ -16,13 +13,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root():
     """Sample records of two leagues."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_root():
     """Sample records of twenty leagues."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

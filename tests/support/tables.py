@@ -1,10 +1,12 @@
 """Making and reading small record tables."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -13,6 +15,12 @@ from seasonstats.sources.schemas import RAW_TABLES, RawTable
 FIRST_LANDING = datetime(2025, 11, 1)
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def _delivered(table: RawTable, rows: list[dict]) -> pa.Table:
     """Rows with all of a table's columns. Unless they say otherwise, they landed in this order."""
     complete = [

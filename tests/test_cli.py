@@ -1,4 +1,3 @@
-import json
 import re
 from datetime import date
 from pathlib import Path
@@ -34,13 +33,13 @@ def test_publish_mirror_and_compact(spark, make_root, tmp_path, capsys):
     capsys.readouterr()
 
     mirror = ["--mirror", "json", "--mirror-option", f"path={tmp_path}/{{container}}"]
-    assert run("publish_versus", root, store, *mirror) == 0
+    assert run("publish_versus", root, store, *mirror, "--reader-names") == 0
     assert "|versus|versus|0|1|0|1|" in capsys.readouterr().out.replace(" ", "")
-    (sent,) = (tmp_path / "versus").glob("*.json")
-    assert json.loads(sent.read_text())["pa"] == 4
+    sent = spark.read.json(f"{tmp_path}/versus").select("data_type", "PA")
+    assert dict(rows_of(sent)) == {"versus": 4, "player_pitcher": None, "player_batter": None}
 
     assert run("compact_store", store) == 0
-    assert len(DocumentStore(spark, store).table(MATCHUPS).head().revisions) == 1
+    assert len(DocumentStore(spark, store).table(MATCHUPS).head().parts) == 1
 
 
 def test_result_is_saved_and_season_is_a_setting(spark, make_root, tmp_path):
@@ -65,3 +64,10 @@ def test_unknown_mode_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         run("publish_batters", "records", "store", "--mode", "latest")
     assert "invalid choice" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["publish_batters", "batter_current_season_job"])
+def test_current_sheets_are_chosen_by_path_only_on_request(command):
+    parse = build_parser().parse_args
+    assert not parse([command, "records", "store"]).sheets_by_path
+    assert parse([command, "records", "store", "--sheets-by-path"]).sheets_by_path

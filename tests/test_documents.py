@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from seasonstats.functions.aggregates import row_count
 from seasonstats.plans import batter, fielder, pitcher, runner, versus
 from seasonstats.plans.games import roll_up
-from seasonstats.plans.result_sets import MATCHUP_PITCHERS
+from seasonstats.plans.documents import player_index
+from seasonstats.plans.result_sets import BATTER_INDEX, MATCHUP_PITCHERS
 from seasonstats.sources.schemas import (
     BASE_RUNNING,
     BATTERS,
@@ -155,7 +156,8 @@ def test_index_has_an_entry_for_each_pair_of_hands_and_position(spark):
     games = frame(spark, BATTERS.games, game(1, hitting="우타"), game(2, hitting="우타"), undated)
     earlier_season = {"player_id": 7, "season": 2023, "pos": "투수"}
     fielding = frame(spark, FIELDING, SEASON | {"pos": "포수"}, SEASON, earlier_season)
-    entries = batter.index_documents(sheets, games, frame(spark, TEAM_YEARLY), fielding)
+    seasons = batter.season_documents(sheets, games, frame(spark, TEAM_YEARLY))
+    entries = player_index(BATTER_INDEX, seasons, games, fielding)
     expected = [("7_batter", side, pos) for side in ("우타", "양타") for pos in ("포수", None)]
     assert_same_rows(rows_of(entries.select("id", "hitting", "pos")), expected)
 

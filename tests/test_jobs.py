@@ -1,6 +1,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
@@ -8,18 +9,24 @@ from pyspark.sql import DataFrame
 from seasonstats.audits.leftovers import stale_documents
 from seasonstats.jobs import stats, versus
 from seasonstats.jobs.batters import run_batter_job
-from seasonstats.jobs.documents import batter_player_index
-from seasonstats.jobs.game_log import game_log_compaction, game_log_validation
-from seasonstats.jobs.totals import refresh_totals, totals_table
+from seasonstats.jobs.documents import batter_player_index, pitcher_season, runner_season
+from seasonstats.jobs.export import reader_documents_export
+from seasonstats.jobs.game_log import (
+    game_log_compaction,
+    game_log_validation,
+    pitching_log_validation,
+)
+from seasonstats.jobs.totals import refresh_batter_totals, refresh_totals, totals_table
 from seasonstats.plans.recipes import build, read_inputs
 from seasonstats.plans.result_sets import BATTER_SEASONS
 from seasonstats.sinks.store import DocumentStore
+from seasonstats.sinks.summaries import changes_by_result_set
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.folders import MissingColumnsError
 from seasonstats.sources.records import Records, landed_before
 from seasonstats.sources.schemas import BATTER_DAILY
 from tests.support.compare import assert_same_rows, dicts_of, rows_of
-from tests.support.tables import files_under, read_rows
+from tests.support.tables import files_under, read_rows, write_table
 
 MIDSEASON = datetime(2025, 7, 1)
 
@@ -29,7 +36,7 @@ def two_nights(request, spark, awkward_root):
     """A store, the publications of its first night, and the account of its second."""
     store, in_order = DocumentStore(spark), []
     stats.run_stats_job(awkward_root, store, MIDSEASON, on_published=in_order.append)
-    account = stats.nightly_stats_job(spark, awkward_root, store.root, since=request.param)
+    account = changes_by_result_set(stats.run_stats_job(awkward_root, store, since=request.param))
     return store, in_order, dicts_of(account)
 
 
@@ -128,22 +135,26 @@ class TestBatterJob:
 def test_refreshed_totals_equal_a_rebuild(spark, awkward_root, tmp_path):
     games = Records(spark, awkward_root).read(BATTER_DAILY)
     refreshed, rebuilt = (totals_table(spark, tmp_path / name) for name in ("refreshed", "rebuilt"))
-    refresh_totals(rebuilt, games)
-    for moment in (datetime(1900, 1, 1), datetime(2025, 1, 1), MIDSEASON):
-        refresh_totals(refreshed, games.where(landed_before(moment)))
+    refresh_totals(rebuilt, games, "all")
+    refresh_totals(refreshed, games.limit(0), "none")
+    for part in range(2):
+        earlier = games.where(landed_before(MIDSEASON)).where(f"pmod(hash(loaded_at), 2) = {part}")
+        refresh_totals(refreshed, earlier, f"part {part}")
     increment = games.where(~landed_before(MIDSEASON))
-    moved = dicts_of(refresh_totals(refreshed, increment))
+    moved = dicts_of(refresh_totals(refreshed, increment, "later"))
 
     new_games = sum(total["g"] - total["g_before"] for total in moved)
     assert new_games == increment.where("game_date IS NOT NULL").count() > 0
-    assert rows_of(refresh_totals(refreshed, increment)) == []
+    assert rows_of(refresh_totals(refreshed, increment, "later")) == []
     assert_same_rows(*(rows_of(table.read().drop("g_before")) for table in (refreshed, rebuilt)))
 
 
 def test_validation_puts_every_line_into_exactly_one_table(spark, awkward_root, tmp_path):
     for _ in range(2):
         game_log_validation(spark, awkward_root, tmp_path)
-    tables = [RevisedTable(spark, tmp_path / name).read() for name in ("accepted", "quarantine")]
+    pitching_log_validation(spark, awkward_root, tmp_path)
+    folder = tmp_path / "batter_daily"
+    tables = [RevisedTable(spark, folder / name).read() for name in ("accepted", "quarantine")]
     accepted, quarantined = (rows_of(table.drop("reason")) for table in tables)
     delivered = [line.values() for line in read_rows(awkward_root, BATTER_DAILY)]
     assert accepted and quarantined
@@ -156,6 +167,9 @@ def test_compaction_keeps_each_line_once_however_often_it_runs(spark, awkward_ro
     compacted = Records(spark, tmp_path).read(BATTER_DAILY)
     different = {tuple(line.values()) for line in read_rows(awkward_root, BATTER_DAILY)}
     assert_same_rows(rows_of(compacted), different)
+    again = dicts_of(game_log_compaction(spark, tmp_path, tmp_path / "batter_daily.parquet"))
+    assert all(season["rows_in"] == season["rows_out"] for season in again)
+    assert spark.read.parquet(f"{tmp_path}/batter_daily.parquet").count() == len(different)
 
 
 def test_index_entry_goes_stale_once_a_position_is_known(spark, make_root, tmp_path):
@@ -167,3 +181,71 @@ def test_index_entry_goes_stale_once_a_position_is_known(spark, make_root, tmp_p
     batter_player_index(spark, later, tmp_path)
     expected = [("consolidated", "batter", 2024, "7_batter", 1)]
     assert rows_of(stale_documents(spark, later, tmp_path)) == expected
+
+
+@pytest.mark.parametrize("log", ["batter_daily.parquet", "batter_datasets/batter_daily"])
+def test_totals_follow_files_whatever_their_stamps(spark, tmp_path, log):
+    def land(name: str, *landing_days: int) -> list[tuple]:
+        line = {"player_id": 7, "game_date": date(2025, 5, 1)}
+        lines = [line | {"loaded_at": datetime(2025, 5, day)} for day in landing_days]
+        path = tmp_path / "records" / log / name
+        if lines:
+            write_table(path, BATTER_DAILY, lines)
+            if "datasets" in log:
+                pq.write_table(pq.read_table(path).drop_columns(["source_file", "loaded_at"]), path)
+        refresh_batter_totals(spark, tmp_path / "records", tmp_path / "totals")
+        return rows_of(totals_table(spark, tmp_path / "totals").read().select("g"))
+
+    assert land("first.parquet", 5) == [(1,)]
+    assert land("equal and earlier [1].parquet", 5, 2) == [(3,)]
+    assert land("nothing") == [(3,)]
+    assert land("first.parquet", 5, 6) == [(4,)]
+
+
+def test_nightly_run_publishes_a_back_dated_row(spark, make_root, tmp_path):
+    first = {"player_id": 7, "season": 2025, "loaded_at": MIDSEASON}
+    late = {"player_id": 8, "season": 2025, "loaded_at": datetime(2025, 6, 30)}
+    runner_season(spark, make_root(base_running=[first]), tmp_path)
+    account = stats.nightly_stats_job(spark, make_root(base_running=[first, late]), tmp_path)
+    assert rows_of(account.where("documents > 0")) == [("runner", "yearly", 1, 0, 1, 2)]
+
+
+def test_undeclared_columns_are_published_and_compared(spark, make_root, tmp_path):
+    def publish(speeds: list[int | None]) -> list[tuple]:
+        sheets = [{"player_id": player, "season": 2025, "sheet": "basic_2"} for player in (7, 8, 8)]
+        root = make_root(pitcher_yearly=sheets)
+        path = f"{root}/pitcher_yearly.parquet"
+        widened = pq.read_table(path).append_column("speed", pa.array(speeds))
+        pq.write_table(widened.append_column("retired", pa.array([True] * 3)), path)
+        documents = pitcher_season(spark, root, tmp_path)
+        return sorted(rows_of(documents.select("player_id", "speed", "source_retired")))
+
+    assert publish([140, 150, None]) == [(7, 140, True), (8, None, True)]
+    assert publish([141, 150, None]) == [(7, 141, True), (8, None, True)]
+
+
+def test_export_has_the_readers_names_and_doubles_nothing(spark, make_root, tmp_path):
+    season = {"player_id": 7, "season": 2022}
+    root = make_root(
+        pitcher_daily=[{"player_id": 7, "game_date": date(2022, 1, 8), "ip": 6.0, "so": 4}],
+        batter_daily=[{"player_id": 7, "doubles": -2}],
+        pitcher_yearly=[season | {"sheet": "basic_2", "player_name": ""}],
+        fielding=[season | {"pos": pos, "errors": 2} for pos in ("투수", "포수")],
+        team_yearly=[{"team_name": "Owls", "season": 2022, "side": "pitcher", "wins": 3}],
+    )
+    for _ in range(2):
+        fields = rows_of(reader_documents_export(spark, root, tmp_path))
+    assert set(fields) >= {
+        ("pitcher", "daily", 2022, "date", 1, 19000.0),
+        ("pitcher", "yearly", 2022, "K/9", 1, 6.0),
+        ("pitcher", "yearly", 2022, "name", 1, None),
+        ("pitcher", "yearly", 2022, "player_id", 1, 7.0),
+        ("batter", "daily", None, "2B", 1, 2.0),
+        ("fielder", "yearly", 2022, "E", 2, 4.0),
+        ("fielder", "yearly", 2022, "POS", 2, None),
+        ("consolidated", "pitcher", 2022, "position", 2, None),
+        ("consolidated", "pitcher", 2022, "year", 2, 4044.0),
+        ("team", "pitcher", 2022, "wins", 1, 3.0),
+        ("team", "pitcher", 2022, "data_type", 1, None),
+    }
+    assert spark.read.parquet(f"{tmp_path}/fielder").where("year = 2022").count() == 2

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from seasonstats.audits import completeness, deliveries, leftovers
 from seasonstats.catalog import AUDITS, REPORTS
+from seasonstats.jobs import stats
 from seasonstats.jobs.batters import current_inputs
+from seasonstats.models import network
 from seasonstats.models.outings import run_value_weights
 from seasonstats.models.shrinkage import split_average_shrinkage
-from seasonstats.operators.groups import with_group_figures
+from seasonstats.operators import pagerank
+from seasonstats.operators.groups import with_group_figures, with_salt
 from seasonstats.operators.joins import join_lookup
 from seasonstats.operators.ordered import SLICE, in_slices
 from seasonstats.plans import result_sets
-from seasonstats.plans.recipes import build, read_inputs
+from seasonstats.plans.recipes import Builder, build, read_inputs
 from seasonstats.reports.leaders import batting_leaders
 from seasonstats.reports.matchups import versus_toughest_pitchers
 from seasonstats.sources import roster
@@ -127,3 +130,42 @@ def test_crowded_group_is_cut_into_even_slices(spark, crowded):
     with configured(spark, {"spark.sql.shuffle.partitions": "20"}):
         sizes = dict(rows_of(in_slices(crowded, ["key"], ["value"]).groupBy(SLICE).count()))
     assert max(sizes.values()) < 2 * 300_000 / 20
+
+
+def test_index_reuses_the_season_documents_of_its_job(spark, sample_root):
+    builder = Builder(
+        read_inputs(Records(spark, sample_root), stats.RESULT_SETS), stats.RESULT_SETS
+    )
+    assert scanned_tables(final_plan(builder.build(result_sets.BATTER_SEASONS))) == {}
+    plan = final_plan(builder.build(result_sets.BATTER_INDEX))
+    assert scanned_tables(plan) == {"batter_daily": 1, "fielding": 1}
+    assert "ReadSchema: struct<player_id:bigint,throwing:string,hitting:string>" in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "module"),
+    [(network.matchup_adjusted_averages, network), (network.matchup_dominance_rank, pagerank)],
+)
+def test_loops_join_a_crowded_batter_in_even_tasks(spark, make_root, monkeypatch, query, module):
+    pairs = [(n, 99_999 if n % 3 == 0 else 100_000 + n % 997) for n in range(30_000)]
+    figures = {"season": 2025, "ab": 2, "h": 1}
+    root = make_root(versus=[{"pitcher_id": p, "batter_id": b} | figures for p, b in pairs])
+    largest_shares, plans = [], []
+
+    def measured_salt(rows, by, *others):
+        salted = with_salt(rows, by, *others)
+        tasks = salted.groupBy(F.pmod(F.hash(*by, "salt"), 8)).count()
+        sizes = dict(rows_of(tasks)).values()
+        largest_shares.append(max(sizes) / sum(sizes))
+        return salted
+
+    def one_step(state, step, *_, **__):
+        plans.append(final_plan(step(state)))
+        return state
+
+    monkeypatch.setattr(module, "with_salt", measured_salt)
+    monkeypatch.setattr(module, "iterate", one_step)
+    query(spark, root)
+    joins = [line for line in plans[0].splitlines() if "Join" in line]
+    assert joins and all("SortMergeJoin" in join and "salt#" in join for join in joins)
+    assert max(largest_shares) < 1.5 / 8

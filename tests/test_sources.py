@@ -1,12 +1,17 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from seasonstats.audits.deliveries import double_delivery_audit
 from seasonstats.jobs.batters import batter_current_season_job
 from seasonstats.jobs.documents import batter_daily_documents, batter_season, runner_season
+from seasonstats.jobs.game_log import game_log_compaction
 from seasonstats.jobs.stats import stats_job
+from seasonstats.reports.streaks import hitting_streaks
 from seasonstats.sources import schemas
 from seasonstats.sources.folders import (
     MissingColumnsError,
@@ -14,6 +19,7 @@ from seasonstats.sources.folders import (
     read_folders_named,
     read_lines,
     read_merged,
+    read_widened,
 )
 from seasonstats.sources.records import Records
 from seasonstats.sources.roster import roster_csv_read
@@ -36,6 +42,7 @@ class TestFolders:
         write_columns(tmp_path / "a.parquet", player_id=[1])
         write_columns(tmp_path / "b.parquet", h=[3], player_id=[2], undeclared=[0])
         assert_same_rows(rows_of(read_declared(spark, tmp_path, HITS)), [(1, None), (2, 3)])
+        assert_same_rows(rows_of(read_widened(spark, tmp_path, HITS)), [(1, None, None), (2, 3, 0)])
 
     def test_declared_column_that_no_file_has_is_an_error(self, spark, tmp_path):
         write_columns(tmp_path / "a.parquet", player_id=[1])
@@ -161,3 +168,27 @@ class TestScrapedFolders:
             if not location.parts:
                 write(tmp_path / location.path, rows)
         assert_matches_statement(stats_job(spark, str(tmp_path)), stats_job, awkward_root)
+
+    @pytest.mark.parametrize("odd", [{"id": ["x7"]}, {"SB": [1.5]}])
+    def test_value_that_cannot_be_converted_is_an_error(self, spark, tmp_path, odd):
+        sound = {"id": ["7"], "year": [2025], "SB": [1.0], "CS": [0]}
+        write_columns(tmp_path / "runner_datasets" / "all.parquet", **sound | odd)
+        with pytest.raises(PySparkException, match="all.parquet: (player_id is 'x7'|sb is '1.5')"):
+            Records(spark, tmp_path).read(schemas.BASE_RUNNING).collect()
+
+    @pytest.mark.parametrize("query", [game_log_compaction, hitting_streaks, double_delivery_audit])
+    def test_doubled_lines_are_copies_as_in_tables(self, spark, make_root, tmp_path, query):
+        lines = [
+            {"player_id": 7, "game_date": date(2025, 5, day), "pa": 4, "ab": 4, "h": h}
+            | {"loaded_at": FIRST_LANDING + timedelta(position)}
+            for position, (day, h) in enumerate([(1, 1), (2, 2), (2, 0), (3, 1)])
+        ]
+        root = Path(make_root(batter_daily=[*lines, lines[1], lines[0]]))
+        log = pq.read_table(
+            root / "batter_daily.parquet"
+        ).drop_columns(["source_file", "loaded_at"])
+        scraped = tmp_path / LOCATIONS[schemas.BATTER_DAILY].path / "7.parquet"
+        write_columns(scraped, **dict(zip(log.column_names, log.columns)))
+        for name in ("batter_yearly.parquet", "team_yearly.parquet"):
+            (tmp_path / name).write_bytes((root / name).read_bytes())
+        assert_matches_statement(query(spark, str(tmp_path)), query, str(root))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seasonstats.operators.changes import null_blind_difference
 from seasonstats.sinks import summaries
-from seasonstats.sinks.mirror import Mirror
+from seasonstats.sinks.mirror import SourceMirror, StoreMirror
 from seasonstats.sinks.store import DocumentStore, ResultSet
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import configured
@@ -119,7 +119,7 @@ def test_data_types_of_one_container_stay_apart(store, steals):
 def test_accounts_stay_right_after_compaction(store, steals):
     store.publish(STEALS, steals(STORED))
     store.publish(STEALS, steals(OFFERED))
-    assert len(store.table(STEALS).compact().revisions) == 1
+    assert len(store.table(STEALS).compact().parts) == 4
     publications = [store.publish(STEALS, steals(STORED)), store.publish(OTHER_TYPE, steals([]))]
     expected = [("runner", "yearly", 0, 2, 4, 6), ("runner", "postseason", 0, 0, 0, 0)]
     assert_same_rows(rows_of(summaries.changes_by_result_set(publications)), expected)
@@ -147,21 +147,45 @@ def mirrored_players(folder: Path) -> list[int]:
 
 
 def test_mirror_is_sent_only_what_is_written(spark, steals, tmp_path):
-    store = DocumentStore(spark, mirror=Mirror("json", {"path": f"{tmp_path}/{{container}}"}))
+    mirror = SourceMirror("json", {"path": f"{tmp_path}/{{container}}"})
+    store = DocumentStore(spark, mirror=mirror)
     for rows in (STORED, OFFERED, OFFERED):
         store.publish(STEALS, steals(rows))
     assert mirrored_players(tmp_path / "runner") == [1, 2, 2, 3, 3, 4, 5, 6]
 
 
 def test_documents_that_the_mirror_refused_are_sent_again(spark, store, steals, tmp_path):
-    class Unreachable(Mirror):
-        def send(self, container, documents):
+    class Refusing(SourceMirror):
+        def send(self, result_set, documents):
             raise ConnectionError
 
-    store.publish(STEALS, steals(STORED))
+    working, refusing = (
+        DocumentStore(spark, store.root, kind("json", {"path": str(tmp_path / "sent")}))
+        for kind in (SourceMirror, Refusing)
+    )
+    working.publish(STEALS, steals(STORED))
     with pytest.raises(ConnectionError):
-        DocumentStore(spark, store.root, Unreachable("json")).publish(STEALS, steals(OFFERED))
+        refusing.publish(STEALS, steals(OFFERED))
     assert_same_rows(held(store), STORED)
-    mirror = Mirror("json", {"path": str(tmp_path / "sent")})
-    DocumentStore(spark, store.root, mirror).publish(STEALS, steals(OFFERED))
-    assert mirrored_players(tmp_path / "sent") == [2, 3, 6]
+    working.publish(STEALS, steals(OFFERED))
+    assert mirrored_players(tmp_path / "sent") == [1, 2, 2, 3, 3, 4, 5, 6]
+
+
+def test_mirror_gets_all_of_each_data_type_that_it_lacks(spark, store, steals, tmp_path):
+    attached = DocumentStore(spark, store.root, SourceMirror("json", {"path": f"{tmp_path}/sent"}))
+    for target in (store, attached, attached):
+        target.publish(STEALS, steals(STORED[:2]))
+        target.publish(OTHER_TYPE, steals(STORED[2:]))
+    assert mirrored_players(tmp_path / "sent") == [1, 2, 3, 4, 5]
+
+
+def test_second_store_ends_with_the_same_documents(spark, store, steals):
+    second = DocumentStore(spark)
+    attached = DocumentStore(spark, store.root, StoreMirror(second.root))
+    store.publish(STEALS, steals(STORED[:3]))
+    attached.publish(STEALS, steals(STORED[3:]))
+    attached.publish(STEALS, steals(OFFERED))
+    before = files_under(second.root)
+    attached.publish(STEALS, steals(OFFERED))
+    assert files_under(second.root) == before
+    assert_same_rows(held(second), held(store))

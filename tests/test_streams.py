@@ -3,22 +3,26 @@
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from seasonstats.catalog import STREAMS
+from seasonstats.jobs.documents import batter_daily_documents
+from seasonstats.plans.games import LINE_KEY
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.schemas import BATTER_DAILY, PITCHER_DAILY, RAW_TABLES, VERSUS, RawTable
 from seasonstats.streaming import runner
+from seasonstats.streaming.ledger import LedgerEntry
 from seasonstats.streaming.periods import stream_weekly_batting
 from seasonstats.streaming.runner import Pace
 from seasonstats.streaming.spells import stream_batter_active_spells
-from seasonstats.streaming.versions import stream_daily_publish
+from seasonstats.streaming.versions import stream_daily_publish, stream_versus_career_totals
 from seasonstats.streaming.workload import stream_pitcher_workload_alerts
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_statement, assert_same_rows, rows_of
-from tests.support.tables import write_table
+from tests.support.tables import frame, write_table
 
 STREAMED = (BATTER_DAILY, PITCHER_DAILY, VERSUS)
 
@@ -82,7 +86,7 @@ def test_late_game_unites_two_spells_and_tables_are_compacted(spark, feed, folde
     assert_same_rows(spells(), [(1, 1, 1), (21, 21, 1)])
     feed.land(BATTER_DAILY, game(11), game(21))
     assert spells() == [(1, 21, 3)]
-    assert len(RevisedTable(spark, f"{folder}/active_spells").head().revisions) == 1
+    assert len(RevisedTable(spark, f"{folder}/active_spells").head().parts) == 1
 
 
 def test_correction_withdraws_an_alert(spark, feed, folder):
@@ -113,3 +117,68 @@ def test_older_line_that_arrives_later_never_replaces_a_document(spark, feed, fo
     stream_daily_publish(spark, feed.root, folder)
     feed.land(BATTER_DAILY, game(1, h=1))
     assert rows_of(stream_daily_publish(spark, feed.root, folder).select("h")) == [(2,)]
+
+
+def test_older_streamed_line_never_replaces_a_batch_publish(spark, feed, folder, make_root):
+    feed.land(BATTER_DAILY, game(1, h=1))
+    stream_daily_publish(spark, feed.root, folder)
+    newer = make_root(batter_daily=[game(1, h=9, loaded_at=datetime(2025, 5, 9))])
+    batter_daily_documents(spark, newer, folder)
+    feed.land(BATTER_DAILY, game(1, h=2, loaded_at=datetime(2025, 5, 2)))
+    assert rows_of(stream_daily_publish(spark, feed.root, folder).select("h")) == [(9,)]
+
+
+def test_kept_table_with_a_new_checkpoint_is_an_error(spark, feed, folder, tmp_path):
+    feed.land(BATTER_DAILY, game(1))
+    stream_batter_active_spells(spark, feed.root, folder)
+    copytree(folder, tmp_path / "restored", ignore=ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="restore its checkpoint"):
+        stream_batter_active_spells(spark, feed.root, str(tmp_path / "restored"))
+
+
+def test_spell_runs_over_new_year(spark, feed, folder):
+    days = date(2024, 12, 28), date(2025, 1, 7)
+    feed.land(BATTER_DAILY, *(game(1, game_date=day) for day in days))
+    assert rows_of(stream_batter_active_spells(spark, feed.root, folder)) == [(7, *days, 2, 0, 0)]
+
+
+def test_batch_opens_only_the_ledger_of_its_own_days(spark, folder):
+    def entry(number: int, *days: datetime) -> LedgerEntry:
+        lines = frame(spark, BATTER_DAILY, *(game(1, loaded_at=day) for day in days))
+        return LedgerEntry(folder, LINE_KEY, lines, number)
+
+    backfill = [datetime(year, month, 1) for year in (2018, 2019, 2020) for month in range(1, 13)]
+    entry(0, *backfill).record()
+    entry(1, *(datetime(2025, 5, day) for day in (1, 2, 3))).record()
+    new = entry(2, backfill[0], datetime(2025, 5, 3), datetime(2025, 5, 4)).first_deliveries()
+    assert rows_of(new.select("loaded_at")) == [(datetime(2025, 5, 4),)]
+    opened = {Path(path).parent.name for path in new.inputFiles()}
+    assert opened == {"period=2018-01", "period=2025-05-03"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [stream_batter_active_spells, stream_pitcher_workload_alerts, stream_versus_career_totals],
+)
+def test_small_batch_opens_no_other_season_of_its_tables(spark, feed, folder, job):
+    def land(*years: int) -> None:
+        games = [game(1, game_date=date(year, 5, len(years)), ip=15.0) for year in years]
+        feed.land(BATTER_DAILY, *games)
+        feed.land(PITCHER_DAILY, *games)
+        feed.land(VERSUS, *({"pitcher_id": 1, "batter_id": 2, "season": year} for year in years))
+
+    for table in RAW_TABLES:
+        feed.land(table)
+    land(2018, 2024, 2025)
+    job(spark, feed.root, folder)
+    stored = Path(folder).glob("*/revision=*/**/*.parquet")
+    others = {path: path.read_bytes() for path in stored if path.parent.name != "season=2025"}
+    for path in others:
+        # Made up for the test: content that fails any attempt to read it.
+        path.write_text("not Parquet")
+    land(2025)
+    job(spark, feed.root, folder)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert others
+    assert_matches_statement(job(spark, feed.root, folder), job, feed.root)

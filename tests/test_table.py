@@ -3,13 +3,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from seasonstats.sinks.merging import add_to, concerned_rows, replacing
-from seasonstats.sinks.table import RETIRED, RevisedTable
+from seasonstats.sinks.table import RETIRED, Progress, RevisedTable
 from seasonstats.workspace import materialize
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import final_plan
 from tests.support.tables import files_under
 
 KEY = ("player_id", "season")
+FIRST, SECOND = Progress("feed", 0), Progress("feed", 1)
 
 
 @pytest.fixture
@@ -70,22 +71,25 @@ def test_column_cannot_change_its_type(table, hits):
 
 
 def test_compaction_keeps_rows_progress_and_files(table, hits):
-    table.append(hits((1, 2024, 5), (2, 2025, 6)), progress=0)
-    head = table.append(hits((1, 2024, 7)), progress=1)
+    table.append(hits((1, 2024, 5), (2, 2025, 6)), FIRST)
+    head = table.append(hits((1, 2024, 7)), SECOND)
     assert table.compact(beyond=2) == head
     before = files_under(table.path)
     compacted = table.compact()
-    assert (len(compacted.revisions), compacted.progress) == (1, 1)
-    assert before.items() <= files_under(table.path).items()
+    assert (len(compacted.parts), compacted.progress) == (2, SECOND)
+    after = files_under(table.path)
+    assert before.items() <= after.items()
+    rewritten = {path.parent.name for path in after.keys() - before if path.suffix == ".parquet"}
+    assert rewritten == {"season=2024"}
     assert_same_rows(rows_of(table.read()), [(1, 2024, 7), (2, 2025, 6)])
     assert "Exchange" not in final_plan(table.read())
 
 
 def test_increment_is_added_only_once(table, hits):
-    add_to(table, hits((1, 2024, 5), (2, 2025, None)), progress=0)
+    add_to(table, hits((1, 2024, 5), (2, 2025, None)), FIRST)
     for _ in range(2):
-        add_to(table, hits((1, 2024, 1), (3, 2024, 2)), progress=1)
-    add_to(table, hits((1, 2024, 5)), progress=0)
+        add_to(table, hits((1, 2024, 1), (3, 2024, 2)), SECOND)
+    add_to(table, hits((1, 2024, 5)), FIRST)
     assert_same_rows(rows_of(table.read()), [(1, 2024, 6), (2, 2025, None), (3, 2024, 2)])
 
 
@@ -96,7 +100,7 @@ def test_merge_narrows_the_table_before_shuffling_it(table, hits):
     plan = final_plan(concerned)
     assert rows_of(concerned) == [(2, 2025, 8)]
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
-    assert "= 2025)" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert [path for path in concerned.inputFiles() if "season=2024" in path] == []
 
 
 def test_replacing_lists_only_what_differs(hits):
@@ -104,3 +108,21 @@ def test_replacing_lists_only_what_differs(hits):
     new = hits((1, 2024, None), (2, 2024, None), (4, 2024, 8))
     expected = [(2, 2024, None, False), (3, 2024, None, True), (4, 2024, 8, False)]
     assert_same_rows(rows_of(replacing(old, new, KEY)), expected)
+
+
+def test_increment_of_another_source_is_refused(table, hits):
+    add_to(table, hits((1, 2024, 5)), SECOND)
+    with pytest.raises(ValueError, match="filled by feed, not by other"):
+        add_to(table, hits((1, 2024, 1)), Progress("other", 0))
+
+
+def test_amendments_cost_neither_a_shuffle_of_the_base_nor_the_season_filter(table, hits):
+    table.append(hits((1, 2023, 4), (1, 2024, 5), (2, 2025, 6)))
+    table.append(hits((1, 2024, 7)))
+    table.append(hits((3, 2025, 8)))
+    assert final_plan(table.read()).count("Exchange hashpartitioning") == 1
+    current = table.read().where("season = 2025")
+    _, *filters = final_plan(current).split("PartitionFilters: ")
+    assert filters and all("= 2025)" in each.split("PushedFilters")[0] for each in filters)
+    assert_same_rows(rows_of(current), [(2, 2025, 6), (3, 2025, 8)])
+    assert all("season=2025" in path for path in table.read([2025]).inputFiles())

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -37,10 +38,12 @@ def test_cluster_must_name_a_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
 
 
-def test_loop_cuts_its_lineage(spark):
+def test_loop_cuts_its_lineage_and_keeps_one_save(spark):
+    before = set(Path(shared_folder(spark)).glob("scratch-*"))
     counted = iterate(spark.range(1), lambda state: state.selectExpr("id + 1 AS id"), 7, 3)
     assert rows_of(counted) == [(7,)]
     assert "Range" not in final_plan(counted)
+    assert len(set(Path(shared_folder(spark)).glob("scratch-*")) - before) == 1
 
 
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
