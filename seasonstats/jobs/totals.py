@@ -95,6 +95,6 @@ def refresh_batter_totals(spark: SparkSession, data_root: str, output_root: str)
     counted = _counted_deliveries(table)
     only_grew = counted.join(listed, "delivery", "left_anti").isEmpty()
     wanted = listed.join(counted, "delivery", "left_anti") if only_grew else listed
-    # These are paths of the listing that Spark itself holds on the driver.
+    # That collects no more than the file listing, which Spark holds in one place anyway.
     games = records.read_files(BATTER_DAILY, [row.path for row in wanted.select("path").collect()])
     return (_add if only_grew else _rebuild)(table, games, wanted.select("delivery"))

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once a table is saved, the shuffles that led to it only take up the executors' disks.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The scratch folders that the running ``keeps_only_result`` function has made.
+_intermediate: ContextVar[list[ScratchFolder]] = ContextVar("intermediate")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -44,7 +48,9 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 
 def _scratch_folder(rows: DataFrame) -> ScratchFolder:
-    return ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    folder = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    _intermediate.get([]).append(folder)
+    return folder
 
 
 def _saved(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
@@ -73,6 +79,25 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result and then remove the tables it saved on the way."""
+
+    @wraps(build)
+    def tidy(*arguments, **options) -> DataFrame:
+        folders: list[ScratchFolder] = []
+        outer = _intermediate.set(folders)
+        try:
+            result = build(*arguments, **options)
+        finally:
+            _intermediate.reset(outer)
+        saved = materialize(result)
+        for folder in folders:
+            folder.remove()
+        return saved
+
+    return tidy
+
+
 def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, save_every: int
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from seasonstats.session import run_together
 from seasonstats.workspace import (
     SHARED_FOLDER_SETTING,
     iterate,
+    keeps_only_result,
     materialize,
     materialized,
     shared_folder,
@@ -30,6 +31,14 @@ def test_table_that_is_materialized_for_a_block_goes_away_alone(spark):
     assert files_under(shared_folder(spark)) == before
 
 
+def test_function_can_leave_only_its_result_behind(spark):
+    given = materialize(spark.range(3))
+    before = set(Path(shared_folder(spark)).glob("scratch-*"))
+    result = keeps_only_result(lambda rows: materialize(rows).where("id > 0"))(given)
+    assert (given.count(), result.count()) == (3, 2)
+    assert len(set(Path(shared_folder(spark)).glob("scratch-*")) - before) == 1
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
