@@ -13,7 +13,7 @@ from seasonstats.llm.frames import document_key, with_findings
 from seasonstats.llm.overlap import shared_weights
 from seasonstats.llm.repeats import Sketches, repeated_units
 from seasonstats.llm.text import LETTERS_AND_ZEROS, Bags, Words, code_points
-from seasonstats.workspace import materialize
+from seasonstats.workspace import keeps_only_result
 
 # The share of words that vote on a block. If that leaves too few in a line, all its words vote.
 VOTING_SHARE = 0.4
@@ -97,6 +97,14 @@ class EditComparison:
         return within_edits(self._forms[one], self._forms[other], limit)
 
 
+@keeps_only_result
+def _copied_lines(docs: DataFrame, similarity: float, blocks: int, block_bits: int) -> DataFrame:
+    sketcher = partial(sketch_lines, blocks=blocks, block_bits=block_bits)
+    comparer = partial(EditComparison, threshold=similarity)
+    copies = repeated_units(docs, "\n", sketcher, blocks, comparer).where("NOT is_first")
+    return copies.groupBy("key").agg(F.collect_set("position").alias("at"))
+
+
 def _without_lines(positions: Column) -> Column:
     """The column ``text`` without the lines at ``positions``; as it is where they are null."""
 
@@ -130,15 +138,7 @@ def dedup_lines(
     """
     if not (0 < similarity <= 1 and 0 < blocks <= 64 and 0 < block_bits <= 64):
         raise ValueError("similarity must be in (0, 1], and blocks and block_bits from 1 to 64")
-    repeats = repeated_units(
-        docs,
-        "\n",
-        partial(sketch_lines, blocks=blocks, block_bits=block_bits),
-        blocks,
-        partial(EditComparison, threshold=similarity),
-    )
-    copies = repeats.where("NOT is_first")
-    removals = copies.groupBy("key").agg(F.collect_set("position").alias("at"))
+    removals = _copied_lines(docs, similarity, blocks, block_bits)
 
     def shortened(found: Column) -> dict[str, Column]:
         return {
@@ -146,4 +146,4 @@ def dedup_lines(
             "n_removed": F.coalesce(F.array_size(found["at"]), F.lit(0)).cast("long"),
         }
 
-    return with_findings(docs, document_key(), materialize(removals), shortened, once=True)
+    return with_findings(docs, document_key(), removals, shortened, once=True)

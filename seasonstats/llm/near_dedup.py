@@ -12,6 +12,7 @@ from seasonstats.llm.frames import document_key, with_findings
 from seasonstats.llm.overlap import Banding, reaches, shared_weights, tune_bands
 from seasonstats.llm.repeats import Sketches, repeated_units
 from seasonstats.llm.text import Bags, Words
+from seasonstats.workspace import keeps_only_result
 
 LOW_HALF = np.uint64(0xFFFFFFFF)
 HALF_BITS = np.uint64(32)
@@ -97,6 +98,14 @@ class WeightedComparison:
         return reaches(similarity, self._threshold)
 
 
+@keeps_only_result
+def _classes(docs: DataFrame, threshold: float, width: int, banding: Banding) -> DataFrame:
+    sketcher = partial(_sketch_documents, width=width, banding=banding)
+    comparer = partial(WeightedComparison, width=width, threshold=threshold)
+    repeats = repeated_units(docs, None, sketcher, banding.bands, comparer)
+    return repeats.select("key", "first.key.id", "is_first").distinct()
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -119,15 +128,7 @@ def near_duplicate_classes(
     come back once. Different texts under one id are different documents, in an arbitrary but fixed
     order; null ids come last. No rows give no rows.
     """
-    banding = tune_bands(threshold, recall, max_hashes)
-    repeats = repeated_units(
-        docs,
-        None,
-        partial(_sketch_documents, width=shingle_words, banding=banding),
-        banding.bands,
-        partial(WeightedComparison, width=shingle_words, threshold=threshold),
-    )
-    classes = repeats.select("key", "first.key.id", "is_first").distinct()
+    classes = _classes(docs, threshold, shingle_words, tune_bands(threshold, recall, max_hashes))
 
     def classified(found: Column) -> dict[str, Column]:
         return {

@@ -17,7 +17,7 @@ from seasonstats.llm.overlap import Banding, reaches, shared_weights, tune_bands
 from seasonstats.llm.repeats import Sketches, repeated_units
 from seasonstats.llm.spliced_passages import copied_windows
 from seasonstats.llm.text import Bags, Words
-from seasonstats.workspace import materialize
+from seasonstats.workspace import keeps_only_result
 
 
 def minhash(bags: Bags, length: int) -> np.ndarray:
@@ -52,6 +52,16 @@ class JaccardComparison:
         return True
 
 
+@keeps_only_result
+def _copied_paragraphs(
+    docs: DataFrame, separator: str, threshold: float, width: int, banding: Banding
+) -> DataFrame:
+    sketcher = partial(_sketch_paragraphs, width=width, banding=banding)
+    comparer = partial(JaccardComparison, width=width, threshold=threshold)
+    repeats = repeated_units(docs, separator, sketcher, banding.bands, comparer)
+    return repeats.where("key != first.key").drop("first", "is_first")
+
+
 def _long_runs(copies: DataFrame, min_words: int) -> DataFrame:
     """The span of each run of consecutive copied paragraphs that has ``min_words`` words."""
     in_order = Window.partitionBy("key").orderBy("position")
@@ -69,6 +79,13 @@ def _by_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
 
 
+@keeps_only_result
+def _removals(docs: DataFrame, copies: DataFrame, min_words: int) -> DataFrame:
+    runs = _long_runs(copies, min_words)
+    windows = copied_windows(keyed_texts(docs), _by_document(runs), min_words)
+    return _by_document(runs.union(windows))
+
+
 def cut_spans(text: str, spans: Iterable[tuple[int, int]], separator: str) -> dict:
     """Remove sorted spans, with the punctuation after them and the paragraphs that they empty."""
     trailing = re.compile(rf"(?:(?!{re.escape(separator)})\W)*")
@@ -140,15 +157,7 @@ def dedup_passages(
     if min_words < 1 or not separator:
         raise ValueError("a passage needs a word, and paragraphs need a separator")
     banding = tune_bands(threshold, recall, max_hashes)
-    repeats = repeated_units(
-        docs,
-        separator,
-        partial(_sketch_paragraphs, width=shingle_words, banding=banding),
-        banding.bands,
-        partial(JaccardComparison, width=shingle_words, threshold=threshold),
-    )
-    runs = materialize(_long_runs(repeats.where("key != first.key"), min_words))
-    windows = copied_windows(keyed_texts(docs), _by_document(runs), min_words)
-    removals = materialize(_by_document(runs.union(windows)))
+    copies = _copied_paragraphs(docs, separator, threshold, shingle_words, banding)
+    removals = _removals(docs, copies, min_words)
     shortened = partial(_shortened, separator=separator)
     return with_findings(docs, document_key(), removals, shortened, once=True)

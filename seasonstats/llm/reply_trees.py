@@ -1,8 +1,8 @@
-"""The best root-to-leaf paths of reply trees, by self-joins that double their reach each round.
+"""The best root-to-leaf paths of reply trees, by self-joins that double their reach each pass.
 
 Going up, every message learns its root, depth and the total score above it, which describes the
 path to each leaf in one row. The paths are ranked, and only the chosen ones are spelled out, by
-following the same jumps again. A depth of n takes about log n rounds each way, and texts take no
+following the same jumps again. A depth of n takes about log n passes each way, and texts take no
 part in them.
 """
 
@@ -52,7 +52,7 @@ def _doubled(unfinished: DataFrame, stretches: DataFrame) -> DataFrame:
 def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """The jumps over 1, 2, 4 and so on messages, and each message's whole path from its root.
 
-    A round writes only the messages that were still on their way.
+    A pass writes only the messages that were still on their way.
     """
     levels, finished, counts = [], [], [0]
     stretches = _first_jumps(messages)
@@ -60,7 +60,7 @@ def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         stretches = materialize(stretches)
         finished.append(stretches.where("above IS NULL"))
         unfinished = stretches.where("above IS NOT NULL")
-        # A round that brings no message to its root leaves only those that hang on a cycle.
+        # A pass that brings no message to its root leaves only those that hang on a cycle.
         if (count := unfinished.count()) in counts:
             return levels, stack(finished)
         levels.append(unfinished.select("tree_id", "message_id", "above"))

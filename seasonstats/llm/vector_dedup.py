@@ -30,7 +30,7 @@ from seasonstats.llm.salting import (
 from seasonstats.llm.text import Bags
 from seasonstats.llm.tiles import Tile, cut_into_tiles, map_tiles, open_pairs
 from seasonstats.operators.components import connected_components
-from seasonstats.workspace import materialize
+from seasonstats.workspace import keeps_only_result, materialize
 
 BLOCK_VECTORS = 500
 DECODE_ROWS = 2048
@@ -155,32 +155,10 @@ def _link_counts(items: DataFrame, threshold: float) -> DataFrame:
     return in_tiles.union(in_balls)
 
 
-def link_similar_vectors(
-    vectors: DataFrame,
-    threshold: float = 0.9,
-    recall: float = 0.99,
-    bucket_vectors: int = 32,
-    seed: int = 0,
+@keeps_only_result
+def _linked_rows(
+    usable: DataFrame, threshold: float, recall: float, bucket_vectors: int, seed: int
 ) -> DataFrame:
-    """Link the rows whose ``embedding``s have a cosine of at least ``threshold``.
-
-    Cosines are exact, in double precision, so no pair below the threshold is linked. A pair right
-    at it is found with probability ``recall``, a closer one more surely, and an equal one always.
-    The number of filters grows with the number of vectors, so that about ``bucket_vectors``
-    unrelated ones pass each; recall stays the same.
-
-    Returns ``vectors`` with ``n_links`` (other rows linked directly), ``component_id`` (the least
-    ``vec_id`` that links lead to, the row's own included) and ``kept``, true for that one row.
-
-    A vector that is null, empty or zero, or holds a null or a number that isn't finite, links with
-    nothing; nor do vectors of different lengths link. Rows equal in id and vector are one and come
-    back once. Different vectors under one id are different rows, in an arbitrary but fixed order;
-    null ids come last. No rows give no rows.
-    """
-    if not (0 < threshold < 1 and 0 < recall < 1):
-        raise ValueError("threshold and recall must lie between 0 and 1")
-    key = row_key("vec_id", "embedding", F.array_size("embedding"))
-    usable = vectors.select(key.alias("key"), F.col("embedding").alias("vector")).where(IS_USABLE)
     # Hashing a seed first makes two independent halves of a 128-bit digest.
     digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
     rows = usable.withColumn("digest", digest).dropDuplicates(["key"])
@@ -211,7 +189,36 @@ def link_similar_vectors(
     )
     linked = join_figures(rows.drop("vector"), placed.where("n_links > 0"), "digest")
     led = with_first_of_group(linked, F.col("key"))
-    findings = led.select("key", "n_links", "first.id", "is_first")
+    return led.select("key", "n_links", "first.id", "is_first")
+
+
+def link_similar_vectors(
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    recall: float = 0.99,
+    bucket_vectors: int = 32,
+    seed: int = 0,
+) -> DataFrame:
+    """Link the rows whose ``embedding``s have a cosine of at least ``threshold``.
+
+    Cosines are exact, in double precision, so no pair below the threshold is linked. A pair right
+    at it is found with probability ``recall``, a closer one more surely, and an equal one always.
+    The number of filters grows with the number of vectors, so that about ``bucket_vectors``
+    unrelated ones pass each; recall stays the same.
+
+    Returns ``vectors`` with ``n_links`` (other rows linked directly), ``component_id`` (the least
+    ``vec_id`` that links lead to, the row's own included) and ``kept``, true for that one row.
+
+    A vector that is null, empty or zero, or holds a null or a number that isn't finite, links with
+    nothing; nor do vectors of different lengths link. Rows equal in id and vector are one and come
+    back once. Different vectors under one id are different rows, in an arbitrary but fixed order;
+    null ids come last. No rows give no rows.
+    """
+    if not (0 < threshold < 1 and 0 < recall < 1):
+        raise ValueError("threshold and recall must lie between 0 and 1")
+    key = row_key("vec_id", "embedding", F.array_size("embedding"))
+    keyed = vectors.select(key.alias("key"), F.col("embedding").alias("vector"))
+    findings = _linked_rows(keyed.where(IS_USABLE), threshold, recall, bucket_vectors, seed)
 
     def described(found: Column) -> dict[str, Column]:
         return {
