@@ -108,6 +108,15 @@ def map_texts(
     return texts.mapInArrow(run, schema)
 
 
+def join_once(
+    rows: DataFrame, lookup: DataFrame, key: str = "key", how: str = "inner"
+) -> DataFrame:
+    """Merge the rows that share a ``key`` and join them to ``lookup``, in one shuffle."""
+    # Unless the two keys agree even in which fields may be null, the join shuffles a second time.
+    alike = rows.withColumn(key, F.col(key).cast(lookup.schema[key].dataType))
+    return alike.dropDuplicates([key]).join(lookup, key, how)
+
+
 def with_findings(
     rows: DataFrame,
     key: Column,
@@ -120,12 +129,10 @@ def with_findings(
     With ``once``, rows with the same key are merged into one before they are shuffled.
     """
     own_key, found = (f"{name}_{uuid.uuid4().hex[:8]}" for name in ("key", "found"))
-    keyed = rows.withColumn(own_key, key)
-    if once:
-        keyed = keyed.dropDuplicates([own_key])
     figures = F.struct(*other_columns(findings, ["key"]))
     lookup = findings.select(F.col("key").alias(own_key), figures.alias(found))
     added = columns(F.col(found))
-    return keyed.join(lookup, own_key, "left").select(
+    join = join_once if once else DataFrame.join
+    return join(rows.withColumn(own_key, key), lookup, own_key, "left").select(
         *other_columns(rows, added), *(value.alias(name) for name, value in added.items())
     )

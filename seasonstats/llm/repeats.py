@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from seasonstats.llm.arrays import bounds_of, owners_of
-from seasonstats.llm.frames import computed_once, keyed_texts, map_texts, strings
+from seasonstats.llm.frames import computed_once, join_once, keyed_texts, map_texts, strings
 from seasonstats.llm.linking import Comparer, group_similar
 from seasonstats.llm.salting import join_figures, salted, salts_in_use, with_first_of_group
 from seasonstats.workspace import materialize
@@ -82,7 +82,7 @@ def _with_texts(
     located = items.withColumn("unit", F.col("item") % 2**UNIT_BITS).join(units, "unit")
     wanted = located.groupBy("key").agg(F.expr("collect_list(struct(item, position)) AS wanted"))
     split = F.split("text", re.escape(separator)) if separator else F.array("text")
-    found = texts.dropDuplicates(["key"]).join(wanted, "key")
+    found = join_once(texts, wanted)
     return found.select("wanted", computed_once(split, "units")).selectExpr(
         "inline(transform(wanted, one -> struct(one.item AS item, units[one.position] AS text)))"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonstats.llm.arrays import SpanHasher, bounds_of, owners_of, ranges
-from seasonstats.llm.frames import map_texts, strings
+from seasonstats.llm.frames import join_once, map_texts, strings
 from seasonstats.llm.salting import join_figures, salted, salts_in_use
 from seasonstats.llm.text import Words
 from seasonstats.workspace import materialize
@@ -85,7 +85,7 @@ def _colliding_minhashes(texts: DataFrame, removed: DataFrame, length: int) -> D
     """Each ``key`` with the MinHash values, outside what is removed, that occur more than once."""
     columns = "runs array<struct<start: int, end: int, minhash: long>>"
     stretches = map_texts(texts, partial(_stretches, length=length), columns)
-    with_removed = stretches.dropDuplicates(["key"]).join(removed, "key", "left")
+    with_removed = join_once(stretches, removed, how="left")
     remaining = """filter(runs, run -> spans IS NULL OR
         NOT exists(spans, span -> span.start <= run.start AND run.end <= span.end)).minhash"""
     values = with_removed.selectExpr("key", f"{remaining} AS minhashes")
@@ -103,7 +103,7 @@ def copied_windows(texts: DataFrame, removed: DataFrame, length: int) -> DataFra
     inside which nothing needs to be found.
     """
     colliding = materialize(_colliding_minhashes(texts, removed, length))
-    suspects = texts.dropDuplicates(["key"]).join(colliding, "key")
+    suspects = join_once(texts, colliding)
     columns = "start int, end int, minhash long, digest long"
     windows = map_texts(suspects, partial(_colliding_windows, length=length), columns)
     windows = salted(materialize(windows), "key", "start")

@@ -3,8 +3,10 @@ import re
 import numpy as np
 
 from seasonstats.llm.arrays import mix, seeds
+from seasonstats.llm.frames import document_key, with_findings
 from seasonstats.llm.line_dedup import MIN_VOTERS, VOTING_SHARE, dedup_lines, simhash, sketch_lines
 from seasonstats.llm.text import Words
+from seasonstats.workspace import materialize
 from tests.llm.support import (
     ODD_TEXTS,
     Writer,
@@ -15,6 +17,8 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support.compare import assert_same_rows, dicts_of
+from tests.support.plans import final_plan
+from tests.support.sessions import AS_IF_LARGE, configured
 
 
 def test_each_bit_is_the_majority_of_its_voters():
@@ -92,3 +96,11 @@ def test_odd_rows(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
+
+
+def test_texts_are_shuffled_once_to_meet_their_findings(spark):
+    docs = documents(spark, [(1, "some words")])
+    findings = materialize(docs.select(document_key().alias("key"), "doc_id"))
+    with configured(spark, AS_IF_LARGE):
+        joined = with_findings(docs, document_key(), findings, lambda found: {"it": found}, True)
+        assert final_plan(joined).count("Exchange hashpartitioning") == 2
