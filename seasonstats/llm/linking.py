@@ -26,6 +26,8 @@ from seasonstats.workspace import materialize
 # A block of a bucket holds about this many texts or this many words, whichever is less.
 BLOCK_TEXTS = 400
 BLOCK_WORDS = 400_000
+# A pivot gathers partners from many buckets and is cheap to repeat, so those are cut finer.
+STAR_CUTS = 8
 
 
 class Comparison(Protocol):
@@ -75,7 +77,7 @@ def _star_tiles(members: DataFrame) -> DataFrame:
     ends = spokes.selectExpr(
         "pivot AS bucket",
         "0L AS left_block",
-        "pmod(xxhash64(item), n) AS right_block",
+        f"if(n > 1, pmod(xxhash64(item), {STAR_CUTS} * n), 0) AS right_block",
         "explode(array(pivot, item)) AS item",
     )
     return ends.distinct().selectExpr(
