@@ -3,14 +3,14 @@
 A row of pieces is what merging would produce exactly if every two neighbours are what merging
 would make of just those two. Every prefix of a text therefore has one possible last piece: of the
 pieces that end there, the one that is compatible with the last piece of what precedes it. One pass
-of an Aho-Corasick automaton fills that table, and the ids are read off it backwards.
+of an Aho-Corasick automaton over the different prefixes of the pre-tokens fills that table, and the
+ids are read off it backwards.
 """
 
 import math
 import re
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonstats.llm.arrays import bounds_of
-from seasonstats.llm.frames import strings, whole_text, with_computed
+from seasonstats.llm.frames import sliced, whole_text, with_computed
+from seasonstats.llm.prefixes import TRIE_BYTES, Automaton, Trie, build_trie
 from seasonstats.llm.vocabulary import (
     BYTE,
     CONTROL,
@@ -30,13 +31,8 @@ from seasonstats.llm.vocabulary import (
     raw_bytes,
 )
 
-# Each different pre-token of this many bytes of text is encoded once.
-ENCODE_BYTES = 1 << 23
-DECODE_IDS = 1 << 19
 # A task forgets the verdicts on pairs when it has more than this many.
 REMEMBERED_PAIRS = 1_000_000
-# Stands between pre-tokens. No piece holds it, as spaces are marked.
-GAP = " "
 
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 REPLACEMENT = "�"
@@ -71,14 +67,12 @@ class PieceEncoder:
             raise ValueError("encoding by a prefix table needs a merge-type model")
         self._vocabulary = vocabulary
         self._byte_ids = vocabulary.byte_ids()
-        self._lengths = [len(piece) for piece in vocabulary.pieces]
-        self._no_piece = len(vocabulary.pieces)
-        self._scores: dict[str, float] = {}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for piece, id_ in vocabulary.text_pieces().items():
-            self._scores[piece] = vocabulary.scores[id_]
-            self._automaton.add_word(piece, id_)
-        self._automaton.make_automaton()
+        self._no_piece = no_piece = len(vocabulary.pieces)
+        ids = vocabulary.text_pieces()
+        self._scores = {piece: vocabulary.scores[id_] for piece, id_ in ids.items()}
+        self._automaton = Automaton(
+            {piece: (len(piece), id_) for piece, id_ in ids.items()}, lambda _: (1, no_piece)
+        )
         self._histories: dict[int, list[MergeState]] = {}
         self._verdicts: dict[int, bool] = {}
 
@@ -88,7 +82,7 @@ class PieceEncoder:
         return self._histories[id_]
 
     def _compatible(self, left_id: int, right_id: int) -> bool:
-        """Whether both pieces become whole before any merge reaches across the seam between them."""
+        """Whether both pieces become whole before any merge reaches across their seam."""
         rights = self._history(right_id)
         if rights[-1].first != self._vocabulary.pieces[right_id]:
             return False
@@ -108,43 +102,48 @@ class PieceEncoder:
             else:
                 return True
 
-    def _last_pieces(self, text: str) -> list[int]:
-        """The last piece of the prefix that ends with each character. ``text`` starts with a gap."""
-        no_piece, lengths, verdicts = self._no_piece, self._lengths, self._verdicts
-        last, settled = [no_piece] * len(text), -1
-        for end, piece in self._automaton.iter(text):
-            if end != settled:
-                before = last[end - lengths[piece]]
+    def _prefix_table(self, trie: Trie) -> tuple[list[int], list[int]]:
+        """For each node, its prefix's last piece and the node before that piece, or -1."""
+        no_piece, verdicts = self._no_piece, self._verdicts
+        path_pieces, path_nodes = [no_piece] * trie.levels, [-1] * trie.levels
+        last_pieces, nodes_before = [], []
+        for node, (depth, matches) in enumerate(self._automaton.walk(trie)):
+            for length, piece in matches:
+                # Some match always fits, so the shortest needs no test.
+                if length == 1:
+                    break
+                before = path_pieces[depth - length]
                 fits = verdicts.get(pair := before * no_piece + piece)
                 if fits is None:
                     fits = verdicts[pair] = self._compatible(before, piece)
                 if fits:
-                    last[end], settled = piece, end
+                    break
+            path_pieces[depth], path_nodes[depth] = piece, node
+            last_pieces.append(piece)
+            nodes_before.append(path_nodes[depth - length])
         if len(verdicts) > REMEMBERED_PAIRS:
             verdicts.clear()
-        return last
-
-    def _encode_distinct(self, pre_tokens: list[str]) -> pa.ListArray:
-        text = GAP.join(["", *pre_tokens])
-        last, no_piece, lengths = self._last_pieces(text), self._no_piece, self._lengths
-        backwards, cuts, at = [], [0], len(text) - 1
-        while at >= 0:
-            if (piece := last[at]) != no_piece:
-                backwards.append(piece)
-                at -= lengths[piece]
-                continue
-            if text[at] == GAP:
-                cuts.append(len(backwards))
-            else:
-                backwards.extend(self._byte_ids[value] for value in reversed(text[at].encode()))
-            at -= 1
+        return last_pieces, nodes_before
+
+    def _encode_distinct(self, pre_tokens: pa.Array) -> pa.ListArray:
+        trie = build_trie(pre_tokens)
+        last_pieces, nodes_before = self._prefix_table(trie)
+        backwards, cuts = [], [0]
+        for node in trie.terminals[::-1].tolist():
+            while node >= 0:
+                if (piece := last_pieces[node]) != self._no_piece:
+                    backwards.append(piece)
+                else:
+                    backwards += [self._byte_ids[byte] for byte in trie.chars[node].encode()[::-1]]
+                node = nodes_before[node]
+            cuts.append(len(backwards))
         offsets = len(backwards) - np.array(cuts[::-1])
         return pa.ListArray.from_arrays(offsets, pa.array(backwards[::-1], pa.int32()))
 
     def encode(self, texts: pa.Array, before: list[int], after: list[int]) -> pa.ListArray:
         """The ids of each text, between those of ``before`` and ``after``."""
         distinct, codes, bounds = pre_tokenize(texts, self._vocabulary)
-        spelled = self._encode_distinct(strings(distinct)).take(codes)
+        spelled = self._encode_distinct(distinct).take(codes)
         cuts = spelled.offsets.to_numpy()[bounds]
         places = np.repeat(np.stack([cuts[:-1], cuts[1:]], 1), [len(before), len(after)], axis=1)
         ids = np.insert(spelled.values.to_numpy(), places.ravel(), (before + after) * len(texts))
@@ -195,10 +194,16 @@ def _as_text(data: np.ndarray) -> str:
 
 
 def encode_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, add_bos: bool = False, add_eos: bool = True
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    add_bos: bool = False,
+    add_eos: bool = True,
+    decode_again: bool = False,
 ) -> DataFrame:
     """Add the ``ids`` of each ``text``, the same that the SentencePiece library gives.
 
+    ``decode_again`` also adds what ``decode_pieces`` would, in the same Python worker.
+
     A null text counts as empty and gets only the start and end ids asked for. Time is linear in the
     length of a text, with or without spaces. Merges that tie go from left to right. Every row comes
     back, repeated ones too, and no rows give no rows.
@@ -206,12 +211,16 @@ def encode_pieces(
     before, after = [vocabulary.bos_id] * add_bos, [vocabulary.eos_id] * add_eos
     if None in before + after:
         raise ValueError("the model lacks the start or end id that was asked for")
-    encoder = PieceEncoder(vocabulary)
+    encoder, decoder = PieceEncoder(vocabulary), PieceDecoder(vocabulary)
 
-    def encoded(texts: pa.Array) -> list[pa.Array]:
-        return [encoder.encode(texts, before, after)]
+    def encoded(texts: pa.Array) -> list:
+        ids = encoder.encode(texts, before, after)
+        if not decode_again:
+            return [ids]
+        return [ids, [text for part in sliced(ids) for text in decoder.decode(ids[part])]]
 
-    return with_computed(docs, whole_text(), encoded, "ids array<int>", ENCODE_BYTES)
+    columns = "ids array<int>, decoded string" if decode_again else "ids array<int>"
+    return with_computed(docs, whole_text(), encoded, columns, TRIE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -224,6 +233,4 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     # array_contains is null just where it doesn't find the value and there is a null.
     has_nulls = F.array_contains("ids", -1).isNull()
     ids = F.when(has_nulls, F.coalesce(F.array_compact("ids"), F.array())).otherwise(F.col("ids"))
-    return with_computed(
-        rows, ids, lambda lists: [decoder.decode(lists)], "decoded string", DECODE_IDS
-    )
+    return with_computed(rows, ids, lambda lists: [decoder.decode(lists)], "decoded string")

@@ -13,7 +13,7 @@ from seasonstats.llm.language import identify_language, train_language_model
 from seasonstats.llm.line_dedup import dedup_lines
 from seasonstats.llm.near_dedup import near_duplicate_classes
 from seasonstats.llm.passage_dedup import dedup_passages
-from seasonstats.llm.piece_codec import decode_pieces, encode_pieces
+from seasonstats.llm.piece_codec import encode_pieces
 from seasonstats.llm.token_counts import count_tokens
 from seasonstats.llm.toxicity import classify_toxicity, train_chain
 from seasonstats.llm.vector_dedup import link_similar_vectors
@@ -29,9 +29,9 @@ def with_toxicity(docs: DataFrame, root: str) -> DataFrame:
 
     Low quality only informs the next link; it doesn't make a text toxic.
     """
-    labelled, labels = (read_table(docs.sparkSession, root, name) for name in ("documents", "labels"))
-    labels = labels.select("doc_id", (F.col("quality") == 0).alias("low_quality"), "toxic")
-    chain = train_chain(labelled, labels, ["low_quality", "toxic"])
+    spark = docs.sparkSession
+    labels = read_table(spark, root, "labels").withColumn("low_quality", F.col("quality") == 0)
+    chain = train_chain(read_table(spark, root, "documents"), labels, ["low_quality", "toxic"])
     return classify_toxicity(docs, chain, reject=["toxic"])
 
 
@@ -63,8 +63,8 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Each document's number of ids, with digests of the ids and of the text decoded from them."""
     vocabulary = load_vocabulary(model_path or default_model())
-    encoded = encode_pieces(read_table(spark, root, "documents"), vocabulary)
-    return decode_pieces(encoded, vocabulary).select(
+    encoded = encode_pieces(read_table(spark, root, "documents"), vocabulary, decode_again=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256_of(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),
@@ -78,14 +78,15 @@ def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
-    """How much of each document is benchmark text, from which items, and whether that is too much."""
+    """How much of each document is benchmark text, from which items, and whether too much."""
     docs, benchmark = (read_table(spark, root, name) for name in ("documents", "benchmark"))
+    item_ids = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        _sha256_of(F.sort_array(F.col("item_ids").cast("array<string>")), ",").alias("items_sha256"),
+        _sha256_of(item_ids, ",").alias("items_sha256"),
         "contaminated",
     )
 
@@ -96,7 +97,9 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return linked.select("vec_id", "n_links", "component_id", "kept")
 
 
-def unigram_token_counts(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def unigram_token_counts(
+    spark: SparkSession, root: str, model_path: str | None = None
+) -> DataFrame:
     """Each document's pre-tokens and tokens, and the log probability of those tokens."""
     vocabulary = load_vocabulary(model_path or default_model())
     counted = count_tokens(read_table(spark, root, "documents"), vocabulary)

@@ -6,20 +6,16 @@ pass through it, and a text's count is the sum of the counts stored at its pre-t
 """
 
 import math
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from seasonstats.llm.arrays import bounds_of, ranges, run_sums
-from seasonstats.llm.frames import strings, whole_text, with_computed
-from seasonstats.llm.text import code_points, from_code_points
+from seasonstats.llm.arrays import run_sums
+from seasonstats.llm.frames import whole_text, with_computed
+from seasonstats.llm.prefixes import TRIE_BYTES, Automaton, Trie, build_trie
 from seasonstats.llm.vocabulary import UNIGRAM, Vocabulary, pre_tokenize
 
-# One trie is built for this many bytes of text.
-TRIE_BYTES = 1 << 23
 # SentencePiece scores a character without a piece this far below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -37,72 +33,26 @@ def unigram_scores(vocabulary: Vocabulary) -> dict[str, float]:
     return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(pieces, 1)}
 
 
-class Trie(NamedTuple):
-    """Nodes in depth-first order, so that a node's parent is the last one a level above it."""
-
-    chars: str
-    depths: list[int]
-    terminals: np.ndarray
-
-
-def build_trie(words: pa.Array) -> Trie:
-    """Insert different, non-empty words in sorted order: each adds what it has beyond the last."""
-    order = pc.sort_indices(words).to_numpy()
-    in_order = words.take(order)
-    lengths = pc.utf8_length(in_order).to_numpy()
-    codes = code_points("".join(strings(in_order)))
-    depths = ranges(np.ones_like(lengths), lengths)
-    previous_length = np.repeat(np.concatenate([[0], lengths])[:-1], lengths)
-    above = codes[np.arange(len(codes)) - previous_length]
-    differences = bounds_of((depths > previous_length) | (codes != above))
-    bounds = bounds_of(lengths)
-    is_new = differences[1:] > np.repeat(differences[bounds[:-1]], lengths)
-    terminals = np.empty(len(words), np.int64)
-    terminals[order] = bounds_of(is_new)[bounds[1:]] - 1
-    return Trie(from_code_points(codes[is_new]), depths[is_new].tolist(), terminals)
-
-
-class _State(NamedTuple):
-    """The longest end of a path that a piece starts with, and the pieces that end there."""
-
-    suffix: str
-    pieces: list[tuple[int, float, int]]
-    onward: dict[str, "_State"]
-
-
 class UnigramCounter:
     """Counts the tokens of the most probable segmentation."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._scores = unigram_scores(vocabulary)
-        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
-        self._starts = {piece[: end + 1] for piece in self._scores for end in range(len(piece))}
-        self._states = {"": _State("", [], {})}
-
-    def _step(self, state: _State, char: str) -> _State:
-        """The state after one more character. Its pieces are (characters, score, tokens)."""
-        suffix = state.suffix + char
-        while len(suffix) > 1 and suffix not in self._starts:
-            suffix = suffix[1:]
-        if suffix not in self._states:
-            ends = (suffix[start:] for start in range(len(suffix)))
-            pieces = [(len(end), self._scores[end], 1) for end in ends if end in self._scores]
-            as_bytes = [(1, self._unknown_score, len(char.encode()))]
-            self._states[suffix] = _State(suffix, pieces or as_bytes, {})
-        state.onward[char] = self._states[suffix]
-        return state.onward[char]
+        scores = unigram_scores(vocabulary)
+        unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        # A match is a number of characters, a score and a number of tokens.
+        self._automaton = Automaton(
+            {piece: (len(piece), score, 1) for piece, score in scores.items()},
+            lambda char: (1, unknown_score, len(char.encode())),
+        )
 
     def _forward(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
         """The tokens and the score of the best segmentation up to each node."""
-        levels = max(trie.depths, default=0) + 1
-        states, scores, counts = [self._states[""]] * levels, [0.0] * levels, [0] * levels
+        scores, counts = [0.0] * trie.levels, [0] * trie.levels
         node_counts, node_scores, impossible = [], [], -math.inf
-        for char, depth in zip(trie.chars, trie.depths):
-            parent = states[depth - 1]
-            state = states[depth] = parent.onward.get(char) or self._step(parent, char)
+        for depth, matches in self._automaton.walk(trie):
             best, count = impossible, 0
-            for length, score, tokens in state.pieces:
+            for length, score, tokens in matches:
                 if (total := scores[depth - length] + score) > best:
                     best, count = total, counts[depth - length] + tokens
             scores[depth], counts[depth] = best, count

@@ -11,8 +11,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from seasonstats.llm.piece_codec import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
+from seasonstats.llm.prefixes import build_trie
 from seasonstats.llm.queries import piece_round_trip, unigram_token_counts
-from seasonstats.llm.token_counts import UnigramCounter, build_trie, count_tokens, unigram_scores
+from seasonstats.llm.token_counts import UnigramCounter, count_tokens, unigram_scores
 from seasonstats.llm.vocabulary import MERGES, UNIGRAM, default_model, load_vocabulary
 from tests.llm.support import ODD_TEXTS, Writer, assert_clashing_columns_survive, documents, table
 from tests.support.compare import assert_same_rows, dicts_of
