@@ -12,7 +12,7 @@ from seasonstats.llm.decontamination import find_contamination
 from seasonstats.llm.frames import read_table
 from seasonstats.llm.line_dedup import dedup_lines
 from seasonstats.llm.near_dedup import near_duplicate_classes
-from seasonstats.llm.piece_codec import decode_pieces, encode_pieces
+from seasonstats.llm.piece_codec import encode_pieces
 from seasonstats.llm.queries import with_toxicity
 from seasonstats.llm.vocabulary import default_model, load_vocabulary
 from seasonstats.workspace import materialize
@@ -74,7 +74,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     they decode to the text again. Every row comes back; other columns of these names are replaced.
     """
     vocabulary = load_vocabulary(default_model())
-    decoded = decode_pieces(encode_pieces(_packed(docs), vocabulary), vocabulary)
+    decoded = encode_pieces(_packed(docs), vocabulary, decode_again=True)
     row = (
         F.col("row")
         .dropFields("text")
