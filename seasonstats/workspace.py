@@ -14,8 +14,12 @@ from seasonstats.session import session_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Once a table is saved, the shuffles that led to it only take up the executors' disks.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+SAVING_DEFAULTS = {
+    # Once a table is saved, the shuffles that led to it only take up the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join hashes instead of sorting if every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 # The scratch folders that the running ``keeps_only_result`` function has made.
 _intermediate: ContextVar[list[ScratchFolder]] = ContextVar("intermediate")
@@ -54,7 +58,7 @@ def _scratch_folder(rows: DataFrame) -> ScratchFolder:
 
 
 def _saved(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    with session_defaults(rows.sparkSession, RELEASE_SHUFFLES):
+    with session_defaults(rows.sparkSession, SAVING_DEFAULTS):
         rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
