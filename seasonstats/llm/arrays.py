@@ -56,10 +56,23 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def reuse_freed_memory() -> None:
+    """Spare a task the page faults of having each slice's arrays mapped anew.
+
+    The C allocator keeps freed memory of up to twice the largest block that it has unmapped so far.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers, out=powers)
+    powers = np.empty(count, np.uint64)
+    powers[0] = known = 1
+    while known < count:
+        step = min(known, count - known)
+        factor = np.uint64(pow(base, known, 1 << 64))
+        np.multiply(powers[:step], factor, out=powers[known : known + step])
+        known += step
+    return powers
 
 
 class SpanHasher:

@@ -5,6 +5,8 @@ from os.path import commonprefix
 # Long texts are first aligned at common stretches of this length, looked for this far off course.
 ANCHOR = 24
 DRIFT = 200
+# Texts are ruled out by how many of their chunks of this length the other lacks.
+CHUNK = 3
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -41,14 +43,29 @@ def _gaps(one: str, other: str) -> list[tuple[str, str]]:
     return [*gaps, (one[done:], other[other_done:])]
 
 
+def _lacks_chunks(one: str, other: str, limit: int) -> bool:
+    """Whether more chunks are gone than ``limit`` edits could spoil, or move out of reach."""
+    lacking = 0
+    for start in range(0, len(one) - CHUNK + 1, CHUNK):
+        near = max(start - limit, 0), start + limit + CHUNK
+        lacking += other.find(one[start : start + CHUNK], *near) < 0
+        if lacking > limit:
+            return True
+    return False
+
+
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the edit distance is at most ``limit``; exact.
 
-    Any alignment bounds the distance from above, so near copies are accepted in linear time.
+    Cheap bounds from both sides settle most pairs. Any alignment is a bound from above, so near
+    copies are accepted in linear time.
     """
+    if abs(len(one) - len(other)) > limit:
+        return False
     gaps = _gaps(one, other)
-    return (
-        sum(max(map(len, gap)) for gap in gaps) <= limit
-        or sum(edit_distance(*gap) for gap in gaps) <= limit
-        or (len(gaps) > 1 and edit_distance(one, other) <= limit)
-    )
+    if sum(max(map(len, gap)) for gap in gaps) <= limit:
+        return True
+    if _lacks_chunks(one, other, limit):
+        return False
+    aligned = sum(edit_distance(*gap) for gap in gaps)
+    return aligned <= limit or (len(gaps) > 1 and edit_distance(one, other) <= limit)

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seasonstats.files import escape_glob, join_path
-from seasonstats.llm.arrays import slices
+from seasonstats.llm.arrays import reuse_freed_memory, slices
 
 # Text is worked on in slices of about this many bytes, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
@@ -32,6 +32,7 @@ def strings(texts: pa.Array) -> list[str]:
 
 def sliced(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Stretches of texts or lists that hold about ``limit`` bytes or elements."""
+    reuse_freed_memory()
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return slices(measure(values).to_numpy(), limit)
 

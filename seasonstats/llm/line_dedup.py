@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,29 +19,32 @@ from seasonstats.workspace import keeps_only_result
 # The share of words that vote on a block. If that leaves too few in a line, all its words vote.
 VOTING_SHARE = 0.4
 MIN_VOTERS = 4
-# Pairs are ruled out by their character n-grams of this length, in tiles of over so many pairs.
+# Pairs are ruled out by their character n-grams of this length where there are many pairs.
 GRAM = 4
-FEW_PAIRS = 8
+PAIRS_PER_LINE = 4
 
 LOWEST_BITS = np.uint64(0x0101010101010101)
 BYTE_MAX = 255
 
 
-def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
-    """For each non-empty run of 64-bit ballots, the bits that more than half of them have set."""
-    # One addition counts eight bits, each in a byte of its own, so runs are cut to fit a byte.
+def _majority(ballots: np.ndarray, voters: np.ndarray, planes: int) -> np.ndarray:
+    """For each non-empty run of 64-bit ballots, the bits that more than half of them have set.
+
+    Only the lowest ``planes`` bits of each byte are counted; each plane gives a byte of the result.
+    """
+    # One addition counts a plane, each bit in a byte of its own, so runs are cut to fit a byte.
     pieces = -(-voters // BYTE_MAX)
     within = ranges(np.zeros_like(pieces), pieces) * BYTE_MAX
     starts = np.repeat(bounds_of(voters)[:-1], pieces) + within
-    counts = np.empty((len(starts), 8, 8), np.uint8)
-    for bit in range(8):
-        sums = np.add.reduceat((ballots >> np.uint64(bit)) & LOWEST_BITS, starts)
-        counts[:, :, bit] = sums.view(np.uint8).reshape(-1, 8)
-    counts, firsts = counts.reshape(-1, 64), bounds_of(pieces)
-    totals = counts[firsts[:-1]].astype(np.int32)
+    sums = np.empty((len(starts), planes), np.uint64)
+    for plane in range(planes):
+        sums[:, plane] = np.add.reduceat((ballots >> np.uint64(plane)) & LOWEST_BITS, starts)
+    counts, firsts = sums.view(np.uint8), bounds_of(pieces)
+    won = np.zeros((len(voters), 64), bool)
+    won[:, : 8 * planes] = counts[firsts[:-1]] > (voters // 2).astype(np.uint8)[:, None]
     for run in np.flatnonzero(pieces > 1):
-        totals[run] = counts[firsts[run] : firsts[run + 1]].sum(axis=0)
-    return np.packbits(totals > voters[:, None] // 2, bitorder="little").view(np.uint64)
+        won[run, : 8 * planes] = 2 * counts[firsts[run] : firsts[run + 1]].sum(axis=0) > voters[run]
+    return np.packbits(won, bitorder="little").view(np.uint64)
 
 
 def simhash(words: Bags, blocks: int, block_bits: int) -> np.ndarray:
@@ -57,50 +61,51 @@ def simhash(words: Bags, blocks: int, block_bits: int) -> np.ndarray:
         too_few = voters < MIN_VOTERS
         voting = np.flatnonzero(votes | np.repeat(too_few, words.sizes))
         ballots = mix(words.values[voting] + seed)
-        signatures[:, block] = _majority(ballots, np.where(too_few, words.sizes, voters))
-    return signatures >> np.uint64(64 - block_bits)
+        voters = np.where(too_few, words.sizes, voters)
+        signatures[:, block] = _majority(ballots, voters, block_bits // 8)
+    return signatures
 
 
 def sketch_lines(lines: list[str], blocks: int, block_bits: int) -> Sketches:
-    """The normal form and the pigeonhole blocks of each line that has a letter."""
+    """The words and the pigeonhole blocks of each line that has a letter."""
     words = Words(lines, LETTERS_AND_ZEROS)
-    forms = words.normal_forms()
-    chosen = np.flatnonzero([bool(form.lstrip("0 ")) for form in forms])
-    sets, _ = words.hashed().counted()
-    sizes = sets.sizes[chosen]
-    voters = Bags(sets.values[ranges(sets.bounds[chosen], sizes)], sizes)
-    buckets = simhash(voters, blocks, block_bits) + seeds(blocks)
-    return Sketches(chosen, [forms[line] for line in chosen], words.counts[chosen], buckets)
+    has_letter = words.greatest_codes() > ord("0")
+    hashed = words.hashed().where(has_letter)
+    sets, _ = hashed.counted()
+    return Sketches(has_letter, hashed, simhash(sets, blocks, block_bits) + seeds(blocks))
 
 
-class EditComparison:
+class EditComparer(NamedTuple):
     """Matches lines whose normal forms have an edit similarity of at least ``threshold``."""
 
-    def __init__(self, lines: Sequence[str], threshold: float):
-        self._forms = Words(lines, LETTERS_AND_ZEROS).normal_forms()
-        self._lengths = np.array([len(form) for form in self._forms])
-        self._edits = ((1 - threshold) * self._lengths + 1e-9).astype(int)
+    threshold: float
+
+    def _edits(self, length: int) -> int:
+        return int((1 - self.threshold) * length + 1e-9)
+
+    def prepare(self, lines: list[str]) -> list[str]:
+        return Words(lines, LETTERS_AND_ZEROS).normal_forms()
 
-    def may_match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        edits = np.maximum.outer(self._edits[left], self._edits[right])
-        possible = np.abs(np.subtract.outer(self._lengths[left], self._lengths[right])) <= edits
-        if possible.sum() <= FEW_PAIRS:
-            return possible
+    def may_match(self, forms: Sequence[str], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        lengths, edits = np.array([(len(form), self._edits(len(form))) for form in forms]).T
+        edits = np.maximum.outer(edits[left], edits[right])
+        close = np.abs(np.subtract.outer(lengths[left], lengths[right])) <= edits
+        if close.sum() <= PAIRS_PER_LINE * len(forms):
+            return close
         # An edit spoils at most GRAM of a line's n-grams; the others occur in its partner.
-        grams = Bags(code_points("".join(self._forms)), self._lengths).shingles(GRAM)
+        grams = Bags(code_points("".join(forms)), lengths).shingles(GRAM)
         in_left, in_right = shared_weights(*grams.counted(), left, right)
         spoiled = np.maximum(grams.sizes[left, None] - in_left, grams.sizes[right] - in_right)
-        return possible & (spoiled <= GRAM * edits)
+        return close & (spoiled <= GRAM * edits)
 
-    def matches(self, one: int, other: int) -> bool:
-        limit = max(self._edits[one], self._edits[other])
-        return within_edits(self._forms[one], self._forms[other], limit)
+    def matches(self, one: str, other: str) -> bool:
+        return within_edits(one, other, self._edits(max(len(one), len(other))))
 
 
 @keeps_only_result
 def _copied_lines(docs: DataFrame, similarity: float, blocks: int, block_bits: int) -> DataFrame:
     sketcher = partial(sketch_lines, blocks=blocks, block_bits=block_bits)
-    comparer = partial(EditComparison, threshold=similarity)
+    comparer = EditComparer(similarity)
     copies = repeated_units(docs, "\n", sketcher, blocks, comparer).where("NOT is_first")
     return copies.groupBy("key").agg(F.collect_set("position").alias("at"))
 
@@ -136,8 +141,8 @@ def dedup_lines(
     Rows equal in id and text are one document and come back once. Different texts under one id are
     different documents, in an arbitrary but fixed order; null ids come last. No rows give no rows.
     """
-    if not (0 < similarity <= 1 and 0 < blocks <= 64 and 0 < block_bits <= 64):
-        raise ValueError("similarity must be in (0, 1], and blocks and block_bits from 1 to 64")
+    if not (0 < similarity <= 1 and blocks > 0 and block_bits in range(8, 65, 8)):
+        raise ValueError("similarity must be in (0, 1], with blocks of 8, 16 and so on to 64 bits")
     removals = _copied_lines(docs, similarity, blocks, block_bits)
 
     def shortened(found: Column) -> dict[str, Column]:

@@ -11,14 +11,17 @@ Both steps emit only links that join two groups.
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from typing import Protocol
+from itertools import combinations
+from typing import Any, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasonstats.llm.frames import sliced
 from seasonstats.llm.salting import join_figures, salted, salts_in_use
-from seasonstats.llm.tiles import TILE_KEY, Tile, cut_into_tiles, map_tiles, open_pairs
+from seasonstats.llm.tiles import TILE_KEY, Tile, as_arrays, cut_into_tiles, map_tiles, open_pairs
 from seasonstats.operators.components import connected_components
 from seasonstats.operators.joins import join_lookup
 from seasonstats.workspace import materialize
@@ -28,35 +31,49 @@ BLOCK_TEXTS = 400
 BLOCK_WORDS = 400_000
 # A pivot gathers partners from many buckets and is cheap to repeat, so those are cut finer.
 STAR_CUTS = 8
+# In a tile of no more texts than this, checking each pair is quicker than ruling some out first.
+FEW_TEXTS = 8
 
 
-class Comparison(Protocol):
-    """Compares the texts of one tile, which are named by their place in it."""
+class Comparer(Protocol):
+    def prepare(self, texts: list[str]) -> Sequence:
+        """Each text in the form that the other two methods take."""
 
-    def may_match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """A matrix that is false only for pairs that are certain not to match."""
+    def may_match(self, prepared: Sequence, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For texts at these places, a matrix that is false only for pairs that can't match."""
 
-    def matches(self, one: int, other: int) -> bool:
-        """The exact verdict on a pair that may match."""
+    def matches(self, one: Any, other: Any) -> bool:
+        """The exact verdict on a pair."""
 
 
-Comparer = Callable[[Sequence[str]], Comparison]
+def _prepared(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
+    for batch in batches:
+        for part in sliced(batch["text"]):
+            rows = as_arrays(batch[part])
+            yield rows | {"text": np.fromiter(comparer.prepare(rows["text"].tolist()), object)}
 
 
-def _spanning_links(comparer: Comparer, tile: Tile) -> Iterator[tuple[int, int]]:
-    """Links between the labels of a tile; a pair that is connected by then isn't verified."""
-    left, right, pairs = open_pairs(tile)
-    if not pairs.any():
+def _candidates(comparer: Comparer, tile: Tile, labels: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The pairs to verify. It heeds changes to ``labels`` as it goes."""
+    if len(labels) <= FEW_TEXTS:
+        left, right = tile["on_left"].tolist(), tile["on_right"].tolist()
+        pairs = combinations(range(len(labels)), 2)
+        yield from ((a, b) for a, b in pairs if (left[a] and right[b]) or (left[b] and right[a]))
         return
-    comparison = comparer(tile["text"].tolist())
-    pairs &= comparison.may_match(left, right)
-    labels = tile["label"].copy()
+    left, right, pairs = open_pairs(tile)
+    pairs &= comparer.may_match(tile["text"], left, right)
     for row in np.flatnonzero(pairs.any(axis=1)):
         one, partners = left[row], right[pairs[row]]
-        for other in partners[labels[partners] != labels[one]]:
-            if labels[other] != labels[one] and comparison.matches(one, other):
-                yield labels[one], labels[other]
-                labels[labels == labels[other]] = labels[one]
+        yield from ((one, other) for other in partners[labels[partners] != labels[one]])
+
+
+def _spanning_links(comparer: Comparer, tile: Tile) -> Iterator[tuple[int, int]]:
+    """Links between the labels of a tile; a pair that is connected by then isn't verified."""
+    texts, labels = tile["text"], tile["label"].copy()
+    for one, other in _candidates(comparer, tile, labels):
+        if labels[one] != labels[other] and comparer.matches(texts[one], texts[other]):
+            yield labels[one], labels[other]
+            labels[labels == labels[other]] = labels[one]
 
 
 def _in_shared_buckets(items: DataFrame) -> DataFrame:
@@ -97,7 +114,8 @@ def group_similar(
     texts = materialize(with_texts(members.select("item").distinct()).select("item", "text"))
 
     def connect(tiles: DataFrame) -> DataFrame:
-        links = materialize(map_tiles(tiles, texts, partial(_spanning_links, comparer), "a", "b"))
+        compare, unpack = partial(_spanning_links, comparer), partial(_prepared, comparer)
+        links = materialize(map_tiles(tiles, texts, compare, "a", "b", unpack=unpack))
         return materialize(connected_components(links).toDF("item", "label"))
 
     stars = connect(_star_tiles(members))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,13 @@ from seasonstats.workspace import keeps_only_result
 LOW_HALF = np.uint64(0xFFFFFFFF)
 HALF_BITS = np.uint64(32)
 
+# A text's different shingles and their weights.
+Weighted = tuple[np.ndarray, np.ndarray]
 
-def weighted_shingles(words: Words, width: int) -> tuple[Bags, np.ndarray]:
+
+def weighted_shingles(words: Bags, width: int) -> tuple[Bags, np.ndarray]:
     """Each text's different shingles, weighted 1 + ln(count) so that no refrain drowns the rest."""
-    shingles, counts = words.hashed().shingles(width).counted()
+    shingles, counts = words.shingles(width).counted()
     return shingles, 1 + np.log(counts)
 
 
@@ -69,39 +73,41 @@ def probability_jaccard(
 
 
 def _sketch_documents(texts: list[str], width: int, banding: Banding) -> Sketches:
-    words = Words(texts)
-    chosen = np.flatnonzero(words.counts)
+    all_words = Words(texts).hashed()
+    words = all_words.where(all_words.sizes > 0)
     signatures = prob_minhash(*weighted_shingles(words, width), banding.bands * banding.rows)
-    forms = [form for form in words.normal_forms() if form]
-    return Sketches(chosen, forms, words.counts[chosen], banding.buckets(signatures[chosen]))
+    return Sketches(all_words.sizes > 0, words, banding.buckets(signatures))
 
 
-class WeightedComparison:
+class WeightedComparer(NamedTuple):
     """Matches texts whose weighted shingles have a probability Jaccard of ``threshold`` or more."""
 
-    def __init__(self, texts: Sequence[str], width: int, threshold: float):
-        self._sets, self._weights = weighted_shingles(Words(texts), width)
-        self._threshold = threshold
+    width: int
+    threshold: float
+
+    def prepare(self, texts: list[str]) -> list[Weighted]:
+        sets, weights = weighted_shingles(Words(texts).hashed(), self.width)
+        return list(zip(sets.split(), Bags(weights, sets.sizes).split()))
 
-    def may_match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def may_match(
+        self, each: Sequence[Weighted], left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
         # If common shingles hold the shares a and b of the two texts' weights, the similarity is at
         # most ab / (a + b - ab). With equal weights it is just that.
-        totals = run_sums(self._weights, self._sets.sizes)
-        in_left, in_right = shared_weights(self._sets, self._weights, left, right)
+        sets, weights = map(Bags.joined, zip(*each))
+        totals = run_sums(weights.values, weights.sizes)
+        in_left, in_right = shared_weights(sets, weights.values, left, right)
         a, b = in_left / totals[left, None], in_right / totals[right]
-        return (a > 0) & reaches(a * b, self._threshold * (a + b - a * b))
+        return (a > 0) & reaches(a * b, self.threshold * (a + b - a * b))
 
-    def matches(self, one: int, other: int) -> bool:
-        here, there = self._sets.of(one), self._sets.of(other)
-        values, weights = self._sets.values, self._weights
-        similarity = probability_jaccard(values[here], weights[here], values[there], weights[there])
-        return reaches(similarity, self._threshold)
+    def matches(self, one: Weighted, other: Weighted) -> bool:
+        return reaches(probability_jaccard(*one, *other), self.threshold)
 
 
 @keeps_only_result
 def _classes(docs: DataFrame, threshold: float, width: int, banding: Banding) -> DataFrame:
     sketcher = partial(_sketch_documents, width=width, banding=banding)
-    comparer = partial(WeightedComparison, width=width, threshold=threshold)
+    comparer = WeightedComparer(width, threshold)
     repeats = repeated_units(docs, None, sketcher, banding.bands, comparer)
     return repeats.select("key", "first.key.id", "is_first").distinct()
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,34 +23,39 @@ from seasonstats.workspace import keeps_only_result
 
 def minhash(bags: Bags, length: int) -> np.ndarray:
     """A signature for each non-empty bag: its least value under each of ``length`` permutations."""
-    starts = bags.bounds[:-1][bags.sizes > 0]
+    starts = bags.bounds[:-1]
     multipliers = seeds(length) | np.uint64(1)
     return np.stack([np.minimum.reduceat(bags.values * odd, starts) for odd in multipliers], axis=1)
 
 
 def _sketch_paragraphs(paragraphs: list[str], width: int, banding: Banding) -> Sketches:
-    words = Words(paragraphs)
-    chosen = np.flatnonzero(words.counts)
-    signatures = minhash(words.hashed().shingles(width), banding.bands * banding.rows)
-    forms = [form for form in words.normal_forms() if form]
-    return Sketches(chosen, forms, words.counts[chosen], banding.buckets(signatures))
+    all_words = Words(paragraphs).hashed()
+    words = all_words.where(all_words.sizes > 0)
+    signatures = minhash(words.shingles(width), banding.bands * banding.rows)
+    return Sketches(all_words.sizes > 0, words, banding.buckets(signatures))
 
 
-class JaccardComparison:
+class JaccardComparer(NamedTuple):
     """Matches texts whose sets of shingles have a Jaccard similarity of ``threshold`` or more."""
 
-    def __init__(self, texts: Sequence[str], width: int, threshold: float):
-        self._sets, _ = Words(texts).hashed().shingles(width).counted()
-        self._threshold = threshold
+    width: int
+    threshold: float
 
-    def may_match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        common, _ = shared_weights(self._sets, np.ones(len(self._sets.values)), left, right)
-        either = np.add.outer(self._sets.sizes[left], self._sets.sizes[right]) - common
-        return reaches(common / either, self._threshold)
+    def prepare(self, texts: list[str]) -> list[np.ndarray]:
+        sets, _ = Words(texts).hashed().shingles(self.width).counted()
+        return sets.split()
 
-    def matches(self, one: int, other: int) -> bool:
-        """The matrix holds the exact similarity, which leaves nothing to check."""
-        return True
+    def may_match(
+        self, each: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
+        sets = Bags.joined(each)
+        common, _ = shared_weights(sets, np.ones(len(sets.values)), left, right)
+        either = np.add.outer(sets.sizes[left], sets.sizes[right]) - common
+        return reaches(common / either, self.threshold)
+
+    def matches(self, one: np.ndarray, other: np.ndarray) -> bool:
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        return reaches(common / (len(one) + len(other) - common), self.threshold)
 
 
 @keeps_only_result
@@ -57,7 +63,7 @@ def _copied_paragraphs(
     docs: DataFrame, separator: str, threshold: float, width: int, banding: Banding
 ) -> DataFrame:
     sketcher = partial(_sketch_paragraphs, width=width, banding=banding)
-    comparer = partial(JaccardComparison, width=width, threshold=threshold)
+    comparer = JaccardComparer(width, threshold)
     repeats = repeated_units(docs, separator, sketcher, banding.bands, comparer)
     return repeats.where("key != first.key").drop("first", "is_first")
 

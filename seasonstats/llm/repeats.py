@@ -1,11 +1,12 @@
 """Finding the lines, paragraphs or whole texts that a corpus holds more than once.
 
-Exact copies are merged by a 128-bit digest before any hashing into buckets, so that only different
-texts are compared. Texts aren't carried through those shuffles; the few that collide are fetched.
+Exact copies are merged by a 128-bit digest of their words before buckets are joined, so that only
+different texts are compared. Texts aren't carried through those shuffles; the few that collide are
+fetched.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from seasonstats.llm.arrays import bounds_of, owners_of
 from seasonstats.llm.frames import computed_once, join_once, keyed_texts, map_texts, strings
 from seasonstats.llm.linking import Comparer, group_similar
 from seasonstats.llm.salting import join_figures, salted, salts_in_use, with_first_of_group
+from seasonstats.llm.text import Bags
 from seasonstats.workspace import materialize
 
 DIGEST = ("digest_high", "digest_low")
@@ -29,11 +31,10 @@ UNIT_COLUMNS = """position int, start int, end int, n_words int,
 
 
 class Sketches(NamedTuple):
-    """What an operator makes of some units of text. It may leave units out."""
+    """Which of some units an operator has ``chosen``, and their hashed words and buckets."""
 
     chosen: np.ndarray
-    normal_forms: Sequence[str]
-    n_words: np.ndarray
+    words: Bags
     buckets: np.ndarray
 
 
@@ -43,15 +44,16 @@ Sketcher = Callable[[list[str]], Sketches]
 def _sketched_units(batch: pa.RecordBatch, separator: str | None, sketcher: Sketcher) -> list:
     split = [text.split(separator) if separator else [text] for text in strings(batch["text"])]
     units = [unit for units in split for unit in units]
-    chosen, forms, n_words, buckets = sketcher(units)
+    is_chosen, words, buckets = sketcher(units)
+    chosen = np.flatnonzero(is_chosen)
     counts = np.array([len(units) for units in split])
     rows = owners_of(counts)[chosen]
     first_units = bounds_of(counts)[rows]
     lengths = np.array([len(unit) for unit in units])
     offsets = bounds_of(lengths + len(separator or ""))
     starts = offsets[chosen] - offsets[first_units]
-    numbers = chosen - first_units, starts, starts + lengths[chosen], n_words
-    digests = np.frombuffer(b"".join(xxh3_128_digest(form.encode()) for form in forms), np.int64)
+    numbers = chosen - first_units, starts, starts + lengths[chosen], words.sizes
+    digests = np.frombuffer(b"".join(map(xxh3_128_digest, words.split())), np.int64)
     bucket_offsets = np.arange(len(chosen) + 1) * buckets.shape[1]
     return [
         batch["key"].take(rows),

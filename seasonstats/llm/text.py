@@ -17,7 +17,7 @@ def code_points(text: str) -> np.ndarray:
 
 
 def from_code_points(codes: np.ndarray) -> str:
-    return codes.tobytes().decode("utf-32-le")
+    return str(codes, "utf-32-le")
 
 
 class Alphabet:
@@ -53,8 +53,17 @@ class Bags:
     def __init__(self, values: np.ndarray, sizes: np.ndarray):
         self.values, self.sizes, self.bounds = values, sizes, bounds_of(sizes)
 
-    def of(self, text: int) -> slice:
-        return slice(self.bounds[text], self.bounds[text + 1])
+    @classmethod
+    def joined(cls, each: Sequence[np.ndarray]) -> "Bags":
+        return cls(np.concatenate(each), np.array([len(values) for values in each]))
+
+    def split(self) -> list[np.ndarray]:
+        return [self.values[start:end] for start, end in pairwise(self.bounds.tolist())]
+
+    def where(self, chosen: np.ndarray) -> "Bags":
+        if chosen.all():
+            return self
+        return Bags(self.values[np.repeat(chosen, self.sizes)], self.sizes[chosen])
 
     def shingles(self, width: int) -> "Bags":
         """Every ``width`` consecutive features. Fewer, but not none, make one shingle."""
@@ -88,11 +97,16 @@ class Words:
         edges = np.flatnonzero(self._inside[1:] != self._inside[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.counts = np.diff(np.searchsorted(self.starts, bounds_of(lengths + 1)))
+        self._text_bounds = bounds_of(lengths + 1)
+        self.counts = np.diff(np.searchsorted(self.starts, self._text_bounds))
 
     def hashed(self) -> Bags:
         return Bags(SpanHasher(self.codes)(self.starts, self.ends), self.counts)
 
+    def greatest_codes(self) -> np.ndarray:
+        """The greatest folded character of each text."""
+        return np.maximum.reduceat(self.codes, self._text_bounds)[:-1]
+
     def normal_forms(self) -> list[str]:
         """Each text as its folded words with single spaces between them."""
         joined = from_code_points(self.codes[1:][self._inside[1:] | self._inside[:-1]])

@@ -7,6 +7,7 @@ strangers in its bucket make necessary.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -66,11 +67,14 @@ def cut_into_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
-    """Regroup batches of rows that are sorted by tile."""
+def as_arrays(batch: pa.RecordBatch) -> Tile:
+    return {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+
+
+def _whole_tiles(stretches: Iterable[Tile]) -> Iterator[Tile]:
+    """Regroup stretches of rows that are sorted by tile."""
     unfinished: Tile = {}
-    for batch in batches:
-        rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+    for rows in stretches:
         if unfinished:
             rows = {name: np.concatenate([unfinished[name], rows[name]]) for name in rows}
         changes = np.any([rows[name][1:] != rows[name][:-1] for name in TILE_KEY], axis=0)
@@ -94,6 +98,7 @@ def map_tiles(
     contents: DataFrame,
     compare: Callable[[Tile], Iterable[tuple[int, ...]]],
     *names: str,
+    unpack: Callable[[Iterator[pa.RecordBatch]], Iterable[Tile]] = partial(map, as_arrays),
 ) -> DataFrame:
     """The rows of bigints that ``compare`` makes of each tile, given its items' ``contents``."""
 
@@ -102,7 +107,7 @@ def map_tiles(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for tile in _whole_tiles(batches):
+        for tile in _whole_tiles(unpack(batches)):
             rows.extend(compare(tile))
             if len(rows) >= OUTPUT_ROWS:
                 yield as_batch(rows)

@@ -119,7 +119,7 @@ def _links_in_tile(threshold: float, tile: Tile) -> Iterator[tuple[int, int, int
     left, right = np.searchsorted(involved, left), np.searchsorted(involved, right)
 
     earlier = [buckets[buckets < tile["bucket"][0]] for buckets in tile["buckets"][involved]]
-    sets = Bags(np.concatenate(earlier), np.array([len(buckets) for buckets in earlier]))
+    sets = Bags.joined(earlier)
     linked &= shared_weights(sets, np.ones(len(sets.values)), left, right)[0] == 0
     adjacent = np.zeros((len(involved), len(involved)), bool)
     adjacent[np.ix_(left, right)] = linked

@@ -24,15 +24,14 @@ from tests.support.sessions import AS_IF_LARGE, configured
 def test_each_bit_is_the_majority_of_its_voters():
     writer = Writer(0)
     sets, _ = Words([writer.words(count) for count in (1, 3, 8, 40, 2000)]).hashed().counted()
-    for line, signature in enumerate(simhash(sets, 3, 64)):
-        words = sets.values[sets.of(line)]
+    for words, signature in zip(sets.split(), simhash(sets, 3, 64), strict=True):
         for block, seed in enumerate(seeds(3) | np.uint64(1)):
             voters = words[words * seed / 2**64 < VOTING_SHARE]
             ballots = mix((voters if len(voters) >= MIN_VOTERS else words) + seed).tolist()
             won = [
                 2 * sum(ballot >> bit & 1 for ballot in ballots) > len(ballots) for bit in range(64)
             ]
-            assert signature[block] == sum(1 << bit for bit in range(64) if won[bit])
+            assert signature[block] == sum(won[bit] << bit % 8 * 8 + bit // 8 for bit in range(64))
 
 
 def test_lines_with_one_word_replaced_mostly_collide_and_unrelated_ones_never():

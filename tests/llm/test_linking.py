@@ -45,14 +45,14 @@ def test_groups_are_those_of_all_pairs_in_all_buckets(spark, monkeypatch):
     class Neighbours:
         """Matches numbers that differ by one at most, which makes long chains."""
 
-        def __init__(self, texts):
-            self.numbers = np.array(texts, int)
+        def prepare(self, texts):
+            return list(map(int, texts))
 
-        def may_match(self, left, right):
-            return np.abs(np.subtract.outer(self.numbers[left], self.numbers[right])) <= 3
+        def may_match(self, numbers, left, right):
+            return np.abs(np.subtract.outer(numbers[left], numbers[right])) <= 3
 
         def matches(self, one, other):
-            return abs(self.numbers[one] - self.numbers[other]) <= 1
+            return abs(one - other) <= 1
 
     chance = random.Random(1)
     numbers = chance.sample(range(400), 300)
@@ -62,7 +62,7 @@ def test_groups_are_those_of_all_pairs_in_all_buckets(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_TEXTS", 20)
     with configured(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         labels = linking.group_similar(
-            items, lambda few: few.join(items, "item"), Neighbours
+            items, lambda few: few.join(items, "item"), Neighbours()
         ).collect()
 
     least = least_connected(

@@ -29,8 +29,8 @@ def test_shingles_hash_alike_exactly_if_they_are_equal(texts):
     pairs = set(zip(plain, hashed.values.tolist(), strict=True))
     assert len(pairs) == len(set(plain)) == len(set(hashed.values.tolist()))
     sets, counts = hashed.counted()
-    for number, text in enumerate(texts):
-        assert sorted(counts[sets.of(number)]) == sorted(Counter(shingles_of(text, 3)).values())
+    for own, text in zip(Bags(counts, sets.sizes).split(), texts, strict=True):
+        assert sorted(own) == sorted(Counter(shingles_of(text, 3)).values())
 
 
 @repeatable
