@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from seasonstats.files import escape_glob, exists, join_path
 
-# A backfill of more days than this is filed by month, so as not to write thousands of tiny files.
+# A batch of more days than this is a backfill.
 MAX_DAY_FOLDERS = 31
+# A period is named by this many leading characters of its dates.
+YEAR, MONTH, DAY = 4, 7, 10
 
 
 class LedgerEntry:
@@ -29,22 +31,29 @@ class LedgerEntry:
         self._days: list[date] = [day for (day,) in days]
 
     def record(self) -> None:
-        """Note the batch's lines. Doing so again, wholly or in part, does no harm."""
-        by_day = len(self._days) <= MAX_DAY_FOLDERS
-        period = F.date_format("landed_on", "yyyy-MM-dd" if by_day else "yyyy-MM")
-        filed = self._entries.withColumn("period", period).hint("rebalance", "period")
+        """Note the batch's lines. Doing so again, wholly or in part, does no harm.
+
+        A backfill would write tiny files into thousands of folders. So only its last month, which
+        the next batches will ask about, is filed by day; the rest goes by month and then by year.
+        """
+        length = F.lit(DAY)
+        if len(self._days) > MAX_DAY_FOLDERS:
+            day, last_month = F.col("landed_on"), max(self._days).replace(day=1)
+            by_year = F.when(day < last_month.replace(month=1), YEAR)
+            length = by_year.when(day < last_month, MONTH).otherwise(DAY)
+        filed = self._entries.withColumn("period", F.left("landed_on", length))
         in_order = filed.sortWithinPartitions("period", "landed_on")
         in_order.write.mode("append").partitionBy("period").parquet(self._path)
 
     def first_deliveries(self) -> DataFrame:
         """The batch's lines that no earlier batch had, once each; the same ones on a replay.
 
-        Only the folders of the batch's own days are listed, and those of backfills in its months.
+        Only the folders of the batch's own days are listed, and those of backfills around them.
         """
         spark, different = self._lines.sparkSession, self._lines.distinct()
         if not exists(spark, self._path):
             return different
-        periods = {day.isoformat()[:length] for day in self._days for length in (7, 10)}
+        periods = {day.isoformat()[:length] for day in self._days for length in (YEAR, MONTH, DAY)}
         folders = (join_path(self._path, f"period={period}") for period in periods)
         seen = (
             spark.read.schema(self._entries.schema)

@@ -153,7 +153,7 @@ def test_batch_opens_only_the_ledger_of_its_own_days(spark, folder):
     new = entry(2, backfill[0], datetime(2025, 5, 3), datetime(2025, 5, 4)).first_deliveries()
     assert rows_of(new.select("loaded_at")) == [(datetime(2025, 5, 4),)]
     opened = {Path(path).parent.name for path in new.inputFiles()}
-    assert opened == {"period=2018-01", "period=2025-05-03"}
+    assert opened == {"period=2018", "period=2025-05-03"}
 
 
 @pytest.mark.parametrize(
