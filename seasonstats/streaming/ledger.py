@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.files import escape_glob, exists, join_path
+from seasonstats.files import escape_glob, exists, folder_names, join_path
 
 # A batch of more days than this is a backfill.
 MAX_DAY_FOLDERS = 31
@@ -48,16 +48,26 @@ class LedgerEntry:
     def first_deliveries(self) -> DataFrame:
         """The batch's lines that no earlier batch had, once each; the same ones on a replay.
 
-        Only the folders of the batch's own days are listed, and those of backfills around them.
+        Only the folders of the batch's own days are opened, and those of backfills around them.
         """
-        spark, different = self._lines.sparkSession, self._lines.distinct()
-        if not exists(spark, self._path):
+        different = self._lines.distinct()
+        if not (folders := self._folders_to_check()):
             return different
-        periods = {day.isoformat()[:length] for day in self._days for length in (YEAR, MONTH, DAY)}
-        folders = (join_path(self._path, f"period={period}") for period in periods)
+        days = ", ".join(f"DATE '{day}'" for day in self._days)
         seen = (
-            spark.read.schema(self._entries.schema)
-            .parquet(*(escape_glob(folder) for folder in folders if exists(spark, folder)))
-            .where(F.col("landed_on").isin(self._days) & (F.col("batch") < self._number))
+            self._lines.sparkSession.read.schema(self._entries.schema)
+            .parquet(*map(escape_glob, folders))
+            .where(f"landed_on IN ({days}) AND batch < {self._number}")
         )
         return different.join(seen.select(*self._key).distinct(), self._key, "left_anti")
+
+    def _folders_to_check(self) -> list[str]:
+        spark = self._lines.sparkSession
+        if not exists(spark, self._path):
+            return []
+        names = {f"period={str(day)[:cut]}" for day in self._days for cut in (YEAR, MONTH, DAY)}
+        if len(self._days) > MAX_DAY_FOLDERS:
+            # One listing is cheaper than asking for thousands of folders.
+            names &= set(folder_names(spark, self._path))
+        folders = (join_path(self._path, name) for name in names)
+        return [folder for folder in folders if exists(spark, folder)]
