@@ -50,7 +50,8 @@ def _career_totals(versus: DataFrame) -> DataFrame:
     A pair's state is its different versions: one for each fetch of a season, however many copies.
     """
     versions = F.sort_array(F.collect_set(F.struct(*SEASON_RECORD))).alias("versions")
-    counting = "filter(versions, (one, at) -> NOT get(versions, at + 1).season <=> one.season)"
+    is_last = "at + 1 = size(versions) OR NOT get(versions, at + 1).season <=> one.season"
+    counting = f"filter(versions, (one, at) -> {is_last})"
     pairs = versus.groupBy(*PAIR).agg(versions).selectExpr(*PAIR, f"{counting} AS records")
     added_up = "aggregate(records, 0L, (total, one) -> total + coalesce(one.{0}, 0)) AS {0}"
     careers = pairs.selectExpr(
@@ -68,7 +69,8 @@ def stream_versus_career_totals(
     """Keep each pitcher's career totals against each batter in ``career_totals``.
 
     A refetched season record takes back what its earlier version added. Pairs are kept in Spark's
-    state store, so a batch only appends the totals of its own pairs and never reads the table.
+    state store, so a batch just appends the totals of its own pairs. Only compaction reads the
+    table.
     """
     job = StreamJob(spark, data_root, folder, pace)
     careers = job.table("career_totals", PAIR)
