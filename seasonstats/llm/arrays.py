@@ -61,7 +61,7 @@ def reuse_freed_memory() -> None:
 
     The C allocator keeps freed memory of up to twice the largest block that it has unmapped so far.
     """
-    np.empty(30 << 20, np.uint8)
+    np.empty(12 << 20, np.uint8)
 
 
 def _powers(base: int, count: int) -> np.ndarray:

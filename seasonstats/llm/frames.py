@@ -16,11 +16,23 @@ from seasonstats.llm.arrays import reuse_freed_memory, slices
 # Text is worked on in slices of about this many bytes, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(join_path(root, f"{name}.parquet")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have text reach Python in small batches, unless the session has chosen a size itself.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default is too much.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The column ``text`` as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
@@ -63,6 +75,7 @@ def with_computed(
 
     Only ``source`` is sent to Python, and nothing is shuffled.
     """
+    limit_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
@@ -99,6 +112,7 @@ def map_texts(
     texts: DataFrame, make: Callable[[pa.RecordBatch], Sequence], columns: str
 ) -> DataFrame:
     """The rows that ``make`` gives for slices of keyed texts: a ``key`` and these ``columns``."""
+    limit_batches(texts.sparkSession)
     schema = StructType([texts.schema["key"], *StructType.fromDDL(columns)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

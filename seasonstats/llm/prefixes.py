@@ -12,7 +12,7 @@ from seasonstats.llm.frames import strings
 from seasonstats.llm.text import code_points, from_code_points
 
 # One trie is built for this many bytes of text.
-TRIE_BYTES = 1 << 23
+TRIE_BYTES = 1 << 21
 
 Match = TypeVar("Match")
 
