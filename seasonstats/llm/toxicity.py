@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.llm.arrays import SpanHasher, owners_of, run_sums
+from seasonstats.llm.arrays import SpanHasher, run_sums
 from seasonstats.llm.frames import quoted, strings, whole_text, with_computed
 from seasonstats.llm.logistic import SparseRows, fit_logistic, sigmoid
 from seasonstats.llm.text import Bags, Words
@@ -141,6 +141,20 @@ def _sample(
         return sample.where(chosen).toArrow().sort_by("draw")
 
 
+def _unpacked(sample: pa.Table) -> tuple[SparseRows, np.ndarray, list[np.ndarray]]:
+    """The sample's matrix, the feature of each of its columns, and each category's labels."""
+    coded = pc.dictionary_encode(pc.list_flatten(sample["features"])).combine_chunks()
+    sizes = pc.list_value_length(sample["features"]).to_numpy()
+    texts = SparseRows(
+        np.repeat(np.arange(len(sample), dtype=np.int32), sizes),
+        coded.indices.to_numpy(),
+        pc.list_flatten(sample["values"]).to_numpy(),
+        (len(sample), len(coded.dictionary)),
+    )
+    labels = sample.drop_columns(["draw", "features", "values"]).columns
+    return texts, coded.dictionary.to_numpy(), [column.to_numpy() for column in labels]
+
+
 def train_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -160,17 +174,9 @@ def train_chain(
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
-    sample = _sample(docs, labels, categories, max_texts, max_entries)
-    columns, features = pd.factorize(pc.list_flatten(sample["features"]).to_numpy())
-    texts = SparseRows(
-        owners_of(pc.list_value_length(sample["features"]).to_numpy()),
-        columns,
-        pc.list_flatten(sample["values"]).to_numpy(),
-        (len(sample), len(features)),
-    )
+    texts, features, targets = _unpacked(_sample(docs, labels, categories, max_texts, max_entries))
     links, earlier = {}, []
-    for number, category in enumerate(categories):
-        marks = sample[f"label_{number}"].to_numpy()
+    for category, marks in zip(categories, targets, strict=True):
         links[category] = _fit_link(texts, earlier, marks)
         if len(links) < len(categories):
             earlier.append(out_of_fold(texts, earlier, marks, folds))
