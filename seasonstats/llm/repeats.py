@@ -26,8 +26,7 @@ from seasonstats.workspace import materialize
 DIGEST = ("digest_high", "digest_low")
 # Spark numbers rows within this many bits, for up to eight million partitions.
 UNIT_BITS = 56
-UNIT_COLUMNS = """position int, start int, end int, n_words int,
-                  digest_high long, digest_low long, buckets array<long>"""
+UNIT_COLUMNS = "position int, start int, end int, n_words int, digest_high long, digest_low long"
 
 
 class Sketches(NamedTuple):
@@ -54,16 +53,15 @@ def _sketched_units(batch: pa.RecordBatch, separator: str | None, sketcher: Sket
     starts = offsets[chosen] - offsets[first_units]
     numbers = chosen - first_units, starts, starts + lengths[chosen], words.sizes
     digests = np.frombuffer(b"".join(map(xxh3_128_digest, words.split())), np.int64)
-    bucket_offsets = np.arange(len(chosen) + 1) * buckets.shape[1]
     return [
         batch["key"].take(rows),
         *(column.astype(np.int32) for column in numbers),
         *digests.reshape(-1, 2).T,
-        pa.ListArray.from_arrays(bucket_offsets, buckets.ravel().view(np.int64)),
+        *buckets.view(np.int64).T,
     ]
 
 
-def _different_units(units: DataFrame, n_buckets: int) -> DataFrame:
+def _different_units(units: DataFrame, buckets: list[str]) -> DataFrame:
     """One ``item`` for each digest. Every aggregate is a plain number, so that Spark needn't sort.
 
     An item is the number of one of its units, topped by bits that put much copied texts first.
@@ -73,7 +71,7 @@ def _different_units(units: DataFrame, n_buckets: int) -> DataFrame:
         F.expr(f"shiftleft(63 - floor(log2(count(*))), {UNIT_BITS}) + min(unit) AS item"),
         F.expr("count(*) AS copies"),
         F.expr("max(n_words) AS n_words"),
-        F.array(*(F.max(F.get("buckets", band)) for band in range(n_buckets))).alias("buckets"),
+        *(F.max(bucket).alias(bucket) for bucket in buckets),
         salts_in_use(),
     )
 
@@ -101,9 +99,11 @@ def repeated_units(
     """
     texts = keyed_texts(docs)
     sketched = partial(_sketched_units, separator=separator, sketcher=sketcher)
-    units = map_texts(texts, sketched, UNIT_COLUMNS)
+    # Buckets are saved as a column each, which Parquet writes and reads faster than an array.
+    buckets = [f"bucket_{band}" for band in range(n_buckets)]
+    units = map_texts(texts, sketched, UNIT_COLUMNS + "".join(f", {name} long" for name in buckets))
     units = salted(materialize(units.withColumn("unit", F.monotonically_increasing_id())), "unit")
-    items = materialize(_different_units(units, n_buckets))
+    items = materialize(_different_units(units, buckets)).withColumn("buckets", F.array(*buckets))
     with_texts = partial(_with_texts, units=units, texts=texts, separator=separator)
     repeated = (
         items.join(group_similar(items, with_texts, comparer), "item", "left")
