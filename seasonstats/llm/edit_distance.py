@@ -9,12 +9,17 @@ DRIFT = 200
 CHUNK = 3
 
 
-def edit_distance(one: str, other: str) -> int:
-    """Levenshtein distance, by the bit-vector algorithm of Myers (1999)."""
+def _trimmed(one: str, other: str) -> list[str]:
+    """Two texts without their common beginning and end, the shorter one first."""
     for _ in range(2):
-        same = len(commonprefix([one, other]))
+        same = len(commonprefix([one, other])) if one[:1] == other[:1] else 0
         one, other = one[same:][::-1], other[same:][::-1]
-    shorter, longer = sorted((one, other), key=len)
+    return sorted((one, other), key=len)
+
+
+def edit_distance(one: str, other: str) -> int:
+    """Levenshtein distance, by the bit-vector algorithm of Myers (1999)."""
+    shorter, longer = _trimmed(one, other)
     places: dict[str, int] = {}
     for place, char in enumerate(longer):
         places[char] = places.get(char, 0) | 1 << place
@@ -47,8 +52,8 @@ def _lacks_chunks(one: str, other: str, limit: int) -> bool:
     """Whether more chunks are gone than ``limit`` edits could spoil, or move out of reach."""
     lacking = 0
     for start in range(0, len(one) - CHUNK + 1, CHUNK):
-        near = max(start - limit, 0), start + limit + CHUNK
-        lacking += other.find(one[start : start + CHUNK], *near) < 0
+        earliest, end = start - limit if start > limit else 0, start + CHUNK
+        lacking += other.find(one[start:end], earliest, end + limit) < 0
         if lacking > limit:
             return True
     return False
@@ -62,10 +67,12 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     """
     if abs(len(one) - len(other)) > limit:
         return False
-    gaps = _gaps(one, other)
-    if sum(max(map(len, gap)) for gap in gaps) <= limit:
-        return True
-    if _lacks_chunks(one, other, limit):
+    gaps = [_trimmed(*gap) for gap in _gaps(one, other)]
+    at_most = sum(len(longer) for _, longer in gaps)
+    # Only the gaps can lack chunks, so looking for them pays only if the gaps hold enough.
+    if at_most > CHUNK * limit and _lacks_chunks(one, other, limit):
         return False
-    aligned = sum(edit_distance(*gap) for gap in gaps)
-    return aligned <= limit or (len(gaps) > 1 and edit_distance(one, other) <= limit)
+    for shorter, longer in gaps:
+        if at_most > limit:
+            at_most -= len(longer) - edit_distance(shorter, longer)
+    return at_most <= limit or (len(gaps) > 1 and edit_distance(one, other) <= limit)
