@@ -21,6 +21,7 @@ from seasonstats.llm.frames import computed_once, join_once, keyed_texts, map_te
 from seasonstats.llm.linking import Comparer, group_similar
 from seasonstats.llm.salting import join_figures, salted, salts_in_use, with_first_of_group
 from seasonstats.llm.text import Bags
+from seasonstats.session import session_defaults
 from seasonstats.workspace import materialize
 
 DIGEST = ("digest_high", "digest_low")
@@ -28,6 +29,12 @@ DIGEST = ("digest_high", "digest_low")
 UNIT_BITS = 56
 UNIT_COLUMNS = "position int, start int, end int, n_words int, digest_high long, digest_low long"
 
+# Hashes hardly repeat, so Parquet's dictionaries and an aggregate's small first map only cost time.
+HASH_DEFAULTS = {
+    "parquet.enable.dictionary": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+
 
 class Sketches(NamedTuple):
     """Which of some units an operator has ``chosen``, and their hashed words and buckets."""
@@ -88,6 +95,23 @@ def _with_texts(
     )
 
 
+def _occurrences(
+    units: DataFrame,
+    buckets: list[str],
+    with_texts: Callable[[DataFrame], DataFrame],
+    comparer: Comparer,
+) -> DataFrame:
+    """The units that share a group with another, each with the first of that group."""
+    items = materialize(_different_units(units, buckets)).withColumn("buckets", F.array(*buckets))
+    repeated = (
+        items.join(group_similar(items, with_texts, comparer), "item", "left")
+        .where("copies > 1 OR label IS NOT NULL")
+        .select(*DIGEST, "salts", F.coalesce("label", "item").alias("group"))
+    )
+    occurrences = join_figures(units, repeated, *DIGEST).drop(*DIGEST, *buckets, "unit")
+    return with_first_of_group(occurrences, F.struct("key", "position"))
+
+
 def repeated_units(
     docs: DataFrame, separator: str | None, sketcher: Sketcher, n_buckets: int, comparer: Comparer
 ) -> DataFrame:
@@ -102,13 +126,8 @@ def repeated_units(
     # Buckets are saved as a column each, which Parquet writes and reads faster than an array.
     buckets = [f"bucket_{band}" for band in range(n_buckets)]
     units = map_texts(texts, sketched, UNIT_COLUMNS + "".join(f", {name} long" for name in buckets))
-    units = salted(materialize(units.withColumn("unit", F.monotonically_increasing_id())), "unit")
-    items = materialize(_different_units(units, buckets)).withColumn("buckets", F.array(*buckets))
-    with_texts = partial(_with_texts, units=units, texts=texts, separator=separator)
-    repeated = (
-        items.join(group_similar(items, with_texts, comparer), "item", "left")
-        .where("copies > 1 OR label IS NOT NULL")
-        .select(*DIGEST, "salts", F.coalesce("label", "item").alias("group"))
-    )
-    occurrences = join_figures(units, repeated, *DIGEST).drop(*DIGEST, "buckets", "unit")
-    return with_first_of_group(occurrences, F.struct("key", "position"))
+    numbered = units.withColumn("unit", F.monotonically_increasing_id())
+    with session_defaults(docs.sparkSession, HASH_DEFAULTS):
+        units = salted(materialize(numbered), "unit")
+        with_texts = partial(_with_texts, units=units, texts=texts, separator=separator)
+        return _occurrences(units, buckets, with_texts, comparer)
