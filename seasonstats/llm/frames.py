@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from seasonstats.files import escape_glob, join_path
 from seasonstats.llm.arrays import reuse_freed_memory, slices
+from seasonstats.session import session_defaults
 
 # Text is worked on in slices of about this many bytes, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
@@ -19,6 +21,10 @@ SLICE_BYTES = 1 << 18
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 1 << 22
 
+# Unless the session says otherwise, a shuffle has a partition for this many bytes, up to a limit.
+PARTITION_BYTES = 32 << 20
+MAX_PARTITIONS = 50_000
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(join_path(root, f"{name}.parquet")))
@@ -33,6 +39,19 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def shuffles_sized_for(rows: DataFrame, row_bytes: Column) -> AbstractContextManager[None]:
+    """For a block, fit the number of shuffle partitions to ``rows``, unless the session sets it.
+
+    Spark's fixed default overfills the partitions of a large corpus, and has every task of a small
+    one write hundreds of nearly empty files.
+    """
+    spark = rows.sparkSession
+    (total,) = rows.agg(F.sum(row_bytes)).first()
+    needed = min((total or 0) // PARTITION_BYTES + 1, MAX_PARTITIONS)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def whole_text() -> Column:
     """The column ``text`` as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from seasonstats.llm.arrays import bounds_of, owners_of
-from seasonstats.llm.frames import computed_once, join_once, keyed_texts, map_texts, strings
+from seasonstats.llm.frames import (
+    computed_once,
+    join_once,
+    keyed_texts,
+    map_texts,
+    shuffles_sized_for,
+    strings,
+)
 from seasonstats.llm.linking import Comparer, group_similar
 from seasonstats.llm.salting import join_figures, salted, salts_in_use, with_first_of_group
 from seasonstats.llm.text import Bags
@@ -27,6 +34,8 @@ from seasonstats.workspace import materialize
 DIGEST = ("digest_high", "digest_low")
 # Spark numbers rows within this many bits, for up to eight million partitions.
 UNIT_BITS = 56
+# About what a unit takes up in a shuffle, for each of its buckets.
+BUCKET_BYTES = 48
 UNIT_COLUMNS = "position int, start int, end int, n_words int, digest_high long, digest_low long"
 
 # Hashes hardly repeat, so Parquet's dictionaries and an aggregate's small first map only cost time.
@@ -130,4 +139,6 @@ def repeated_units(
     with session_defaults(docs.sparkSession, HASH_DEFAULTS):
         units = salted(materialize(numbered), "unit")
         with_texts = partial(_with_texts, units=units, texts=texts, separator=separator)
-        return _occurrences(units, buckets, with_texts, comparer)
+        unit_bytes = F.expr(f"greatest(end - start, {BUCKET_BYTES * n_buckets})")
+        with shuffles_sized_for(units, unit_bytes):
+            return _occurrences(units, buckets, with_texts, comparer)
