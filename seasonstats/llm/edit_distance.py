@@ -1,7 +1,13 @@
 """Deciding whether two texts are within a number of character edits of each other."""
 
+from collections.abc import Sequence
 from os.path import commonprefix
 
+import numpy as np
+
+from seasonstats.llm.arrays import bounds_of
+from seasonstats.llm.text import code_points
+
 # Long texts are first aligned at common stretches of this length, looked for this far off course.
 ANCHOR = 24
 DRIFT = 200
@@ -34,6 +40,32 @@ def edit_distance(one: str, other: str) -> int:
     return len(shorter) + rises.bit_count() - falls.bit_count()
 
 
+def edit_distances(one: str, others: Sequence[str]) -> np.ndarray:
+    """``edit_distance`` to each of ``others``, which lie in one bit vector with a bit between."""
+    codes = code_points(" ".join([*others, ""]))
+    bounds = bounds_of(np.array([len(other) + 1 for other in others]))
+    inside = np.ones(len(codes), bool)
+    inside[bounds[1:] - 1] = False
+
+    def vector(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def counts(bits: int) -> np.ndarray:
+        packed = np.frombuffer(bits.to_bytes(len(codes) // 8 + 1, "little"), np.uint8)
+        return np.add.reduceat(np.unpackbits(packed, bitorder="little"), bounds[:-1], dtype=int)
+
+    everywhere, firsts = vector(inside), vector(np.roll(~inside, 1))
+    places = {char: vector(codes == ord(char)) & everywhere for char in set(one)}
+    rises, falls = everywhere, 0
+    for char in one:
+        equal = places[char] | falls
+        free = (((equal & rises) + rises) ^ rises) | equal
+        gains = (falls | (free | rises) ^ everywhere) << 1 | firsts
+        rises = ((free & rises) << 1 | (free | gains) ^ everywhere) & everywhere
+        falls = free & gains & everywhere
+    return len(one) + counts(rises) - counts(falls)
+
+
 def _gaps(one: str, other: str) -> list[tuple[str, str]]:
     """What is left of two texts between stretches that they share, in order."""
     gaps, done, other_done = [], 0, 0

@@ -1,7 +1,8 @@
-"""Fuzzy line deduplication: SimHash, pigeonhole blocks and verified edit similarity."""
+"""Fuzzy line deduplication: SimHash blocks, bands of n-grams and verified edit similarity."""
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonstats.llm.arrays import bounds_of, mix, ranges, run_sums, seeds
-from seasonstats.llm.edit_distance import within_edits
-from seasonstats.llm.frames import document_key, with_findings
+from seasonstats.llm.collisions import shared_buckets
+from seasonstats.llm.edit_distance import edit_distances, within_edits
+from seasonstats.llm.frames import document_key, keyed_texts, with_findings
+from seasonstats.llm.gram_bands import GramBands
 from seasonstats.llm.overlap import shared_weights
-from seasonstats.llm.repeats import Sketches, repeated_units
+from seasonstats.llm.repeats import Sketches, digests_of, repeated_units
 from seasonstats.llm.text import LETTERS_AND_ZEROS, Bags, Words, code_points
 from seasonstats.workspace import keeps_only_result
 
@@ -75,6 +78,18 @@ def sketch_lines(lines: list[str], blocks: int, block_bits: int) -> Sketches:
     return Sketches(has_letter, hashed, simhash(sets, blocks, block_bits) + seeds(blocks))
 
 
+def band_lines(
+    scheme: GramBands, texts: list[str], bands: range
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digest, the normal form's length and the n-gram buckets of each line with a letter."""
+    words = Words([line for text in texts for line in text.split("\n")], LETTERS_AND_ZEROS)
+    has_letter = words.greatest_codes() > ord("0")
+    digests, _ = digests_of(words.hashed().where(has_letter))
+    forms = list(compress(words.normal_forms(), has_letter))
+    lengths = np.fromiter(map(len, forms), np.int64, len(forms))
+    return digests.view(np.uint64), lengths, scheme.buckets(forms, bands)
+
+
 class EditComparer(NamedTuple):
     """Matches lines whose normal forms have an edit similarity of at least ``threshold``."""
 
@@ -98,15 +113,24 @@ class EditComparer(NamedTuple):
         spoiled = np.maximum(grams.sizes[left, None] - in_left, grams.sizes[right] - in_right)
         return close & (spoiled <= GRAM * edits)
 
+    def sift(self, one: str, others: Sequence[str]) -> np.ndarray:
+        limits = [self._edits(max(len(one), len(other))) for other in others]
+        return edit_distances(one, others) <= limits
+
     def matches(self, one: str, other: str) -> bool:
         return within_edits(one, other, self._edits(max(len(one), len(other))))
 
 
 @keeps_only_result
-def _copied_lines(docs: DataFrame, similarity: float, blocks: int, block_bits: int) -> DataFrame:
+def _copied_lines(
+    docs: DataFrame, similarity: float, blocks: int, block_bits: int, recall: float
+) -> DataFrame:
+    scheme = GramBands.tuned(similarity, recall)
+    bucketer = partial(band_lines, scheme)
+    banded = shared_buckets(keyed_texts(docs), bucketer, scheme.banding.bands, similarity)
     sketcher = partial(sketch_lines, blocks=blocks, block_bits=block_bits)
     comparer = EditComparer(similarity)
-    copies = repeated_units(docs, "\n", sketcher, blocks, comparer).where("NOT is_first")
+    copies = repeated_units(docs, "\n", sketcher, blocks, comparer, banded).where("NOT is_first")
     return copies.groupBy("key").agg(F.collect_set("position").alias("at"))
 
 
@@ -123,16 +147,25 @@ def _without_lines(positions: Column) -> Column:
 
 
 def dedup_lines(
-    docs: DataFrame, similarity: float = 0.9, blocks: int = 6, block_bits: int = 32
+    docs: DataFrame,
+    similarity: float = 0.9,
+    blocks: int = 6,
+    block_bits: int = 32,
+    recall: float = 0.9,
 ) -> DataFrame:
     """Keep one occurrence of each group of equal or nearly equal lines in the whole corpus.
 
     A line's normal form is its words in lower case, with every digit read as 0. Two lines are
-    linked if their SimHashes agree in one of the ``blocks``, which is certain when they differ in
-    fewer bits than there are blocks, and one minus the edit distance of their normal forms over
-    the longer one's length reaches ``similarity``. Of each connected group, the first line of the
-    document with the least ``doc_id`` stays. More blocks find more; wider ones, up to 64 bits,
-    keep unrelated lines apart in corpora of many billions.
+    linked if they are compared and one minus the edit distance of their normal forms over the
+    longer one's length reaches ``similarity``. Of each connected group, the first line of the
+    document with the least ``doc_id`` stays.
+
+    Lines are compared if they agree in a MinHash band of their character n-grams. The bands follow
+    from ``similarity``: a pair that only just reaches it, by single edits scattered at random,
+    meets with a probability of about ``recall``. Closer pairs and those with changed words nearly
+    always meet; evenly spaced edits are found less often. Lines are also compared if the SimHashes
+    of their words agree in one of the ``blocks`` of ``block_bits`` bits, which is certain when they
+    differ in fewer bits than there are blocks.
 
     Returns ``docs`` with the shortened ``text`` and ``n_removed``, the number of lines it lost.
 
@@ -143,7 +176,7 @@ def dedup_lines(
     """
     if not (0 < similarity <= 1 and blocks > 0 and block_bits in range(8, 65, 8)):
         raise ValueError("similarity must be in (0, 1], with blocks of 8, 16 and so on to 64 bits")
-    removals = _copied_lines(docs, similarity, blocks, block_bits)
+    removals = _copied_lines(docs, similarity, blocks, block_bits, recall)
 
     def shortened(found: Column) -> dict[str, Column]:
         return {

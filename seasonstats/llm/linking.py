@@ -12,7 +12,7 @@ Both steps emit only links that join two groups.
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import combinations
-from typing import Any, Protocol
+from typing import Any, Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ BLOCK_WORDS = 400_000
 STAR_CUTS = 8
 # In a tile of no more texts than this, checking each pair is quicker than ruling some out first.
 FEW_TEXTS = 8
+# A text's partners are sifted this many at a time, as one match often settles all the others.
+SIFTED_TEXTS = 48
 
 
 class Comparer(Protocol):
@@ -46,6 +48,14 @@ class Comparer(Protocol):
         """The exact verdict on a pair."""
 
 
+@runtime_checkable
+class Sifter(Protocol):
+    """A comparer that is quicker with many partners of a text at once."""
+
+    def sift(self, one: Any, others: Sequence) -> np.ndarray:
+        """For each of ``others``, false only if it can't match."""
+
+
 def _prepared(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
     for batch in batches:
         for part in sliced(batch["text"]):
@@ -62,8 +72,13 @@ def _candidates(comparer: Comparer, tile: Tile, labels: np.ndarray) -> Iterator[
         return
     left, right, pairs = open_pairs(tile)
     pairs &= comparer.may_match(tile["text"], left, right)
+    sifts = isinstance(comparer, Sifter)
     for row in np.flatnonzero(pairs.any(axis=1)):
         one, partners = left[row], right[pairs[row]]
+        while sifts and len(partners := partners[labels[partners] != labels[one]]) > 1:
+            some, partners = partners[:SIFTED_TEXTS], partners[SIFTED_TEXTS:]
+            passed = comparer.sift(tile["text"][one], tile["text"][some])
+            yield from ((one, other) for other in some[passed])
         yield from ((one, other) for other in partners[labels[partners] != labels[one]])
 
 

@@ -56,6 +56,11 @@ class Sketches(NamedTuple):
 Sketcher = Callable[[list[str]], Sketches]
 
 
+def digests_of(words: Bags) -> np.ndarray:
+    """The high and the low half of each unit's digest, as two rows."""
+    return np.frombuffer(b"".join(map(xxh3_128_digest, words.split())), np.int64).reshape(-1, 2).T
+
+
 def _sketched_units(batch: pa.RecordBatch, separator: str | None, sketcher: Sketcher) -> list:
     split = [text.split(separator) if separator else [text] for text in strings(batch["text"])]
     units = [unit for units in split for unit in units]
@@ -68,11 +73,10 @@ def _sketched_units(batch: pa.RecordBatch, separator: str | None, sketcher: Sket
     offsets = bounds_of(lengths + len(separator or ""))
     starts = offsets[chosen] - offsets[first_units]
     numbers = chosen - first_units, starts, starts + lengths[chosen], words.sizes
-    digests = np.frombuffer(b"".join(map(xxh3_128_digest, words.split())), np.int64)
     return [
         batch["key"].take(rows),
         *(column.astype(np.int32) for column in numbers),
-        *digests.reshape(-1, 2).T,
+        *digests_of(words),
         *buckets.view(np.int64).T,
     ]
 
@@ -109,11 +113,16 @@ def _occurrences(
     buckets: list[str],
     with_texts: Callable[[DataFrame], DataFrame],
     comparer: Comparer,
+    more_buckets: DataFrame | None,
 ) -> DataFrame:
     """The units that share a group with another, each with the first of that group."""
     items = materialize(_different_units(units, buckets)).withColumn("buckets", F.array(*buckets))
+    bucketed = items
+    if more_buckets is not None:
+        joined = items.join(more_buckets.withColumnRenamed("id", DIGEST[0]), DIGEST[0], "left")
+        bucketed = joined.withColumn("buckets", F.expr("concat(buckets, nvl(shared, array()))"))
     repeated = (
-        items.join(group_similar(items, with_texts, comparer), "item", "left")
+        items.join(group_similar(bucketed, with_texts, comparer), "item", "left")
         .where("copies > 1 OR label IS NOT NULL")
         .select(*DIGEST, "salts", F.coalesce("label", "item").alias("group"))
     )
@@ -122,13 +131,20 @@ def _occurrences(
 
 
 def repeated_units(
-    docs: DataFrame, separator: str | None, sketcher: Sketcher, n_buckets: int, comparer: Comparer
+    docs: DataFrame,
+    separator: str | None,
+    sketcher: Sketcher,
+    n_buckets: int,
+    comparer: Comparer,
+    more_buckets: DataFrame | None = None,
 ) -> DataFrame:
     """The occurrences of all units that are equal or, through a chain of links, similar to another.
 
     Units are what lies between ``separator``s, or whole texts if it is None. Returns each one's
     document ``key``, its ``position`` among the units, its ``start`` and ``end`` in characters, its
     ``n_words``, the ``first`` key and position of its group, and whether it ``is_first``.
+
+    ``more_buckets`` adds ``shared`` buckets to the units whose digest begins with its ``id``.
     """
     texts = keyed_texts(docs)
     sketched = partial(_sketched_units, separator=separator, sketcher=sketcher)
@@ -141,4 +157,4 @@ def repeated_units(
         with_texts = partial(_with_texts, units=units, texts=texts, separator=separator)
         unit_bytes = F.expr(f"greatest(end - start, {BUCKET_BYTES * n_buckets})")
         with shuffles_sized_for(units, unit_bytes):
-            return _occurrences(units, buckets, with_texts, comparer)
+            return _occurrences(units, buckets, with_texts, comparer, more_buckets)

@@ -1,8 +1,10 @@
 import re
 
 import numpy as np
+import pytest
 
 from seasonstats.llm.arrays import mix, seeds
+from seasonstats.llm.edit_distance import edit_distances
 from seasonstats.llm.frames import document_key, with_findings
 from seasonstats.llm.line_dedup import MIN_VOTERS, VOTING_SHARE, dedup_lines, simhash, sketch_lines
 from seasonstats.llm.text import Words
@@ -44,6 +46,13 @@ def test_lines_with_one_word_replaced_mostly_collide_and_unrelated_ones_never():
     assert len(np.unique(original)) == original.size
 
 
+def test_distances_to_many_lines_at_once_are_exact():
+    writer = Writer(5, "abé")
+    lines = [writer.words(count % 9) for count in range(30)]
+    for line in lines:
+        assert list(edit_distances(line, lines)) == [levenshtein(line, other) for other in lines]
+
+
 def test_result_matches_comparing_all_lines(spark):
     writer = Writer(2)
     pool = [writer.words(count) for count in (2, 6, 9, 12, 12, 15, 20)]
@@ -52,13 +61,10 @@ def test_result_matches_comparing_all_lines(spark):
     texts = [[*writer.random.choices(pool, k=3), writer.words(7)] for _ in range(50)]
     lines = [line for text in texts for line in text]
     forms = [re.sub(r"\d", "0", " ".join(words_of(line))) for line in lines]
-    blocks = sketch_lines(lines, 6, 32).buckets
 
     def linked(one: int, other: int) -> bool:
         a, b = forms[one], forms[other]
-        return (
-            blocks[one] == blocks[other]
-        ).any() and 10 * levenshtein(a, b) <= max(len(a), len(b))
+        return 10 * levenshtein(a, b) <= max(len(a), len(b))
 
     least = least_connected(len(lines), linked)
     assert sum(lines[first] != line for first, line in zip(least, lines)) > 30
@@ -72,6 +78,35 @@ def test_result_matches_comparing_all_lines(spark):
     )
 
 
+@pytest.mark.parametrize("percent", [10, 20])
+def test_copies_at_the_threshold_go_however_they_were_edited(spark, percent):
+    writer = Writer(4)
+
+    # The lines and their corruptions are made up for the test.
+    def mistyped(line: str, edits: int) -> str:
+        chars = list(line)
+        inner = [at for at in range(1, len(line)) if " " not in line[at - 1 : at + 1]]
+        for at in writer.random.sample(inner, edits):
+            chars[at] = writer.random.choice(["", "é", chars[at] + "é"])
+        return "".join(chars)
+
+    def reworded(line: str, edits: int) -> str:
+        return writer.altered(line, edits // 9)
+
+    def prefixed(line: str, edits: int) -> str:
+        return writer.words(edits)[:edits] + line
+
+    ways, rows = (mistyped, reworded, prefixed), []
+    for number, edit in enumerate(ways, 1):
+        lines = [writer.words(count) for count in (3, 6, 15, 40, 100) * 60]
+        copies = [edit(line, len(line) * percent // 100) for line in lines]
+        rows += [(-number, "\n".join(lines)), (number, "\n".join(copies))]
+    result = dedup_lines(documents(spark, rows), similarity=1 - percent / 100)
+    removed = dict(result.select("doc_id", "n_removed").collect())
+    assert removed[-1] == removed[-2] == removed[-3] == 0
+    assert removed[1] >= 270 and removed[2] == 300 and removed[3] >= 270
+
+
 def test_odd_rows(spark):
     writer = Writer(3)
     long_line = writer.words(100_000)
