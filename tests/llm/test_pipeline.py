@@ -64,6 +64,17 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
         assert all(row[name] == name for name in RESULT_NAMES)
 
 
+def test_near_copy_with_changed_words_in_each_long_line_leaves_no_remainder(spark, tmp_path):
+    writer, docs = Writer(1), []
+    # The stories and their edited copies are made up for the test.
+    for number in range(20):
+        title, lines = writer.words(5), [writer.words(80) for _ in range(4)]
+        edited = [writer.altered(line, changes) for changes, line in enumerate(lines, 2)]
+        docs += [(number, "\n".join([title, *lines])), (100 + number, "\n".join([title, *edited]))]
+    result = corpus_pipeline.run(spark, write_root(spark, tmp_path, docs, [], []))
+    assert sorted(row.doc_id for row in result.collect()) == list(range(20))
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None)]])
 def test_run_on_next_to_nothing(spark, tmp_path, docs):
     result = corpus_pipeline.run(spark, write_root(spark, tmp_path, docs, [], []))
