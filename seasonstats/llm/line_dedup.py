@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seasonstats.llm.arrays import bounds_of, mix, ranges, run_sums, seeds
 from seasonstats.llm.collisions import shared_buckets
 from seasonstats.llm.edit_distance import edit_distances, within_edits
-from seasonstats.llm.frames import document_key, keyed_texts, with_findings
+from seasonstats.llm.frames import document_key, keyed_texts, measured_broadcasts, with_findings
 from seasonstats.llm.gram_bands import GramBands
 from seasonstats.llm.overlap import shared_weights
 from seasonstats.llm.repeats import Sketches, digests_of, repeated_units
@@ -176,7 +176,8 @@ def dedup_lines(
     """
     if not (0 < similarity <= 1 and blocks > 0 and block_bits in range(8, 65, 8)):
         raise ValueError("similarity must be in (0, 1], with blocks of 8, 16 and so on to 64 bits")
-    removals = _copied_lines(docs, similarity, blocks, block_bits, recall)
+    with measured_broadcasts(docs.sparkSession):
+        removals = _copied_lines(docs, similarity, blocks, block_bits, recall)
 
     def shortened(found: Column) -> dict[str, Column]:
         return {

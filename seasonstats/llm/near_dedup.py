@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonstats.llm.arrays import mix, run_sums, seeds
-from seasonstats.llm.frames import document_key, with_findings
+from seasonstats.llm.frames import document_key, measured_broadcasts, with_findings
 from seasonstats.llm.overlap import Banding, reaches, shared_weights, tune_bands
 from seasonstats.llm.repeats import Sketches, repeated_units
 from seasonstats.llm.text import Bags, Words
@@ -134,7 +134,9 @@ def near_duplicate_classes(
     come back once. Different texts under one id are different documents, in an arbitrary but fixed
     order; null ids come last. No rows give no rows.
     """
-    classes = _classes(docs, threshold, shingle_words, tune_bands(threshold, recall, max_hashes))
+    banding = tune_bands(threshold, recall, max_hashes)
+    with measured_broadcasts(docs.sparkSession):
+        classes = _classes(docs, threshold, shingle_words, banding)
 
     def classified(found: Column) -> dict[str, Column]:
         return {

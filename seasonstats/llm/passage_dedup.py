@@ -13,7 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from seasonstats.llm.arrays import seeds
-from seasonstats.llm.frames import document_key, keyed_texts, strings, whole_text, with_findings
+from seasonstats.llm.frames import (
+    document_key,
+    keyed_texts,
+    measured_broadcasts,
+    strings,
+    whole_text,
+    with_findings,
+)
 from seasonstats.llm.overlap import Banding, reaches, shared_weights, tune_bands
 from seasonstats.llm.repeats import Sketches, repeated_units
 from seasonstats.llm.spliced_passages import copied_windows
@@ -163,7 +170,8 @@ def dedup_passages(
     if min_words < 1 or not separator:
         raise ValueError("a passage needs a word, and paragraphs need a separator")
     banding = tune_bands(threshold, recall, max_hashes)
-    copies = _copied_paragraphs(docs, separator, threshold, shingle_words, banding)
-    removals = _removals(docs, copies, min_words)
+    with measured_broadcasts(docs.sparkSession):
+        copies = _copied_paragraphs(docs, separator, threshold, shingle_words, banding)
+        removals = _removals(docs, copies, min_words)
     shortened = partial(_shortened, separator=separator)
     return with_findings(docs, document_key(), removals, shortened, once=True)

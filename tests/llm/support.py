@@ -9,6 +9,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonstats.llm import linking
+from tests.support.plans import final_plan
+
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = ("key", "item", "label", "salt", "first", "bucket", "words", "found", "row", "a.`b")
 ODD_TEXTS = [None, "", " \n\n ", "?!", "12 34"]
@@ -49,6 +52,18 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 3), schema)
 
 
+def watch_bucket_joins(monkeypatch) -> list[str]:
+    """A list that gets the plan of each join between texts' buckets and the shared ones."""
+    plans, join = [], linking._in_shared_buckets
+
+    def watched(items: DataFrame) -> DataFrame:
+        plans.append(final_plan(join(items)))
+        return join(items)
+
+    monkeypatch.setattr(linking, "_in_shared_buckets", watched)
+    return plans
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from seasonstats.llm.arrays import mix, seeds
+from seasonstats.llm.frames import ESTIMATED_LIMIT, MEASURED_LIMIT
 from seasonstats.llm.near_dedup import near_duplicate_classes, prob_minhash, probability_jaccard
 from seasonstats.llm.text import Bags
 from tests.llm.support import (
@@ -14,8 +15,10 @@ from tests.llm.support import (
     documents,
     least_connected,
     shingles_of,
+    watch_bucket_joins,
 )
 from tests.support.compare import assert_same_rows, dicts_of
+from tests.support.sessions import configured
 
 
 def by_definition(x: dict, y: dict) -> float:
@@ -98,3 +101,15 @@ def test_odd_rows(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_buckets_that_outgrow_the_broadcast_limit_when_unpacked_are_shuffled(spark, monkeypatch):
+    writer, plans = Writer(7), watch_bucket_joins(monkeypatch)
+    texts = [writer.words(200) for _ in range(400)]
+    docs = documents(spark, enumerate([*texts, *map(writer.altered, texts)]))
+    with configured(spark, {ESTIMATED_LIMIT: "200k"}):
+        classes = near_duplicate_classes(docs)
+        assert spark.conf.get(ESTIMATED_LIMIT) == "200k"
+        assert spark.conf.get(MEASURED_LIMIT, None) is None
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]
+    assert dict(classes.select("doc_id", "class_id").collect()) == {n: n % 400 for n in range(800)}
