@@ -3,11 +3,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from seasonstats.llm.frames import read_table
+from seasonstats.llm.frames import ESTIMATED_LIMIT, read_table
 from seasonstats.llm.vocabulary import default_model
 from seasonstats.workspace import materialize
-from tests.llm.support import Writer, assert_clashing_columns_survive, documents, table
+from tests.llm.support import (
+    Writer,
+    assert_clashing_columns_survive,
+    documents,
+    table,
+    watch_bucket_joins,
+)
 from tests.support.compare import dicts_of
+from tests.support.sessions import configured
 
 RESULT_NAMES = ("toxic", "n_removed", "kept", "class_id", "contaminated", "n_words", "decoded")
 
@@ -79,3 +86,13 @@ def test_near_copy_with_changed_words_in_each_long_line_leaves_no_remainder(spar
 def test_run_on_next_to_nothing(spark, tmp_path, docs):
     result = corpus_pipeline.run(spark, write_root(spark, tmp_path, docs, [], []))
     assert [row.ids for row in result.collect()] == [[2]] * len(docs)
+
+
+def test_near_duplicate_stage_does_not_broadcast_the_buckets_of_all_texts(spark, monkeypatch):
+    writer, plans = Writer(2), watch_bucket_joins(monkeypatch)
+    texts = [writer.words(200) for _ in range(400)]
+    docs = documents(spark, enumerate([*texts, *map(writer.altered, texts)]))
+    with configured(spark, {ESTIMATED_LIMIT: "200k"}):
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(400))
