@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonstats.llm.arrays import bounds_of, mix, ranges, run_sums, seeds
+from seasonstats.llm.banded_edits import PackedTexts
 from seasonstats.llm.collisions import shared_buckets
 from seasonstats.llm.edit_distance import edit_distances, within_edits
 from seasonstats.llm.frames import document_key, keyed_texts, measured_broadcasts, with_findings
 from seasonstats.llm.gram_bands import GramBands
+from seasonstats.llm.linking import Verifier
 from seasonstats.llm.overlap import shared_weights
 from seasonstats.llm.repeats import Sketches, digests_of, repeated_units
 from seasonstats.llm.text import LETTERS_AND_ZEROS, Bags, Words, code_points
@@ -25,6 +27,8 @@ MIN_VOTERS = 4
 # Pairs are ruled out by their character n-grams of this length where there are many pairs.
 GRAM = 4
 PAIRS_PER_LINE = 4
+# Lines of up to this many characters are verified in bulk.
+BULK_LENGTH = 4096
 
 LOWEST_BITS = np.uint64(0x0101010101010101)
 BYTE_MAX = 255
@@ -117,6 +121,17 @@ class EditComparer(NamedTuple):
         limits = [self._edits(max(len(one), len(other))) for other in others]
         return edit_distances(one, others) <= limits
 
+    def is_long(self, forms: Sequence[str]) -> np.ndarray:
+        return np.fromiter(map(len, forms), np.int64, len(forms)) > BULK_LENGTH
+
+    def verifier(self, forms: Sequence[str]) -> Verifier:
+        packed, edits = PackedTexts(forms), np.array([self._edits(len(form)) for form in forms])
+
+        def verify(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+            return packed.within_edits(ones, others, np.maximum(edits[ones], edits[others]))
+
+        return verify
+
     def matches(self, one: str, other: str) -> bool:
         return within_edits(one, other, self._edits(max(len(one), len(other))))
 

@@ -19,9 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.llm.frames import sliced
+from seasonstats.llm.arrays import seeds
+from seasonstats.llm.frames import SLICE_BYTES, sliced, strings
 from seasonstats.llm.salting import join_figures, salted, salts_in_use
-from seasonstats.llm.tiles import TILE_KEY, Tile, as_arrays, cut_into_tiles, map_tiles, open_pairs
+from seasonstats.llm.tiles import (
+    TILE_KEY,
+    Tile,
+    as_arrays,
+    cut_into_tiles,
+    each_tile,
+    map_tiles,
+    open_pairs,
+    open_pairs_of_all,
+    picked,
+    tile_numbers,
+)
 from seasonstats.operators.components import connected_components
 from seasonstats.operators.joins import join_lookup
 from seasonstats.workspace import materialize
@@ -35,6 +47,12 @@ STAR_CUTS = 8
 FEW_TEXTS = 8
 # A text's partners are sifted this many at a time, as one match often settles all the others.
 SIFTED_TEXTS = 48
+# In bulk, tiles with about this many bytes of text are taken together, so many pairs at a time.
+BULK_BYTES = 2 << 20
+BULK_PAIRS = 8192
+
+# For two arrays of places among some texts, the exact verdict on each pair.
+Verifier = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Comparer(Protocol):
@@ -56,11 +74,24 @@ class Sifter(Protocol):
         """For each of ``others``, false only if it can't match."""
 
 
+@runtime_checkable
+class BulkComparer(Comparer, Protocol):
+    """A comparer that is quicker with thousands of pairs of short texts at once."""
+
+    def is_long(self, prepared: Sequence) -> np.ndarray:
+        """Which texts are better compared tile by tile."""
+
+    def verifier(self, prepared: Sequence) -> Verifier:
+        """What gives the verdicts on pairs of these texts."""
+
+
 def _prepared(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
+    size = BULK_BYTES if isinstance(comparer, BulkComparer) else SLICE_BYTES
     for batch in batches:
-        for part in sliced(batch["text"]):
-            rows = as_arrays(batch[part])
-            yield rows | {"text": np.fromiter(comparer.prepare(rows["text"].tolist()), object)}
+        for stretch in sliced(batch["text"], size):
+            texts, rows = batch["text"][stretch], as_arrays(batch[stretch].drop_columns("text"))
+            each = (one for part in sliced(texts) for one in comparer.prepare(strings(texts[part])))
+            yield rows | {"text": np.fromiter(each, object)}
 
 
 def _candidates(comparer: Comparer, tile: Tile, labels: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -91,6 +122,32 @@ def _spanning_links(comparer: Comparer, tile: Tile) -> Iterator[tuple[int, int]]
             labels[labels == labels[other]] = labels[one]
 
 
+def _spanning_links_in_bulk(comparer: BulkComparer, rows: Tile) -> Iterator[tuple[int, int]]:
+    """``_spanning_links`` for the rows of several tiles, whose pairs are verified together."""
+    numbers = tile_numbers(rows)
+    apart = np.isin(numbers, numbers[comparer.is_long(rows["text"])])
+    if apart.any():
+        for tile in each_tile(picked(rows, apart)):
+            yield from _spanning_links(comparer, tile)
+    ones, others = open_pairs_of_all(rows := picked(rows, ~apart))
+    if not len(ones):
+        return
+    # Tiles share texts and pairs. In random order, the first few pairs connect most of a crowd.
+    _, firsts, places = np.unique(rows["item"], return_index=True, return_inverse=True)
+    pairs = np.sort([places[ones], places[others]], axis=0)
+    different = np.unique(pairs[0] * len(firsts) + pairs[1], return_index=True)[1]
+    pairs = pairs[:, different[np.argsort(seeds(len(different)))]]
+    labels, groups = np.unique(rows["label"][firsts], return_inverse=True)
+    verify = comparer.verifier(rows["text"][firsts])
+    for start in range(0, len(different), BULK_PAIRS):
+        some = pairs[:, start : start + BULK_PAIRS]
+        some = some[:, groups[some[0]] != groups[some[1]]]
+        for one, other in some[:, verify(*some)].T.tolist():
+            if groups[one] != groups[other]:
+                yield labels[groups[one]], labels[groups[other]]
+                groups[groups == groups[other]] = groups[one]
+
+
 def _in_shared_buckets(items: DataFrame) -> DataFrame:
     """The members of buckets that have several, with the bucket's pivot and number of blocks."""
     members = salted(items.select("item", "n_words", F.explode("buckets").alias("bucket")), "item")
@@ -129,9 +186,11 @@ def group_similar(
     texts = materialize(with_texts(members.select("item").distinct()).select("item", "text"))
 
     def connect(tiles: DataFrame) -> DataFrame:
-        compare, unpack = partial(_spanning_links, comparer), partial(_prepared, comparer)
-        links = materialize(map_tiles(tiles, texts, compare, "a", "b", unpack=unpack))
-        return materialize(connected_components(links).toDF("item", "label"))
+        in_bulk = isinstance(comparer, BulkComparer)
+        compare = partial(_spanning_links_in_bulk if in_bulk else _spanning_links, comparer)
+        unpack = partial(_prepared, comparer)
+        links = map_tiles(tiles, texts, compare, "a", "b", unpack=unpack, in_bulk=in_bulk)
+        return materialize(connected_components(materialize(links)).toDF("item", "label"))
 
     stars = connect(_star_tiles(members))
     # Loads are decimals so that their sums, and with them the tiles, are the same in a rerun task.

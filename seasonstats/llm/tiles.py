@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasonstats.llm.arrays import bounds_of, ranges
 from seasonstats.llm.salting import join_figures, salted, salts_in_use
 from seasonstats.operators.joins import join_lookup
 
@@ -71,21 +72,46 @@ def as_arrays(batch: pa.RecordBatch) -> Tile:
     return {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
 
 
+def tile_numbers(rows: Tile) -> np.ndarray:
+    """For rows that are sorted by tile, the number of each one's tile, from 0."""
+    changes = np.any([rows[name][1:] != rows[name][:-1] for name in TILE_KEY], axis=0)
+    return bounds_of(changes)
+
+
+def picked(rows: Tile, chosen: slice | np.ndarray) -> Tile:
+    return {name: values[chosen] for name, values in rows.items()}
+
+
 def _whole_tiles(stretches: Iterable[Tile]) -> Iterator[Tile]:
-    """Regroup stretches of rows that are sorted by tile."""
+    """Regroup stretches of rows that are sorted by tile, so that each ends with a tile."""
     unfinished: Tile = {}
     for rows in stretches:
         if unfinished:
             rows = {name: np.concatenate([unfinished[name], rows[name]]) for name in rows}
-        changes = np.any([rows[name][1:] != rows[name][:-1] for name in TILE_KEY], axis=0)
-        starts = [0, *(np.flatnonzero(changes) + 1)]
-        for start, end in pairwise(starts):
-            yield {name: values[start:end] for name, values in rows.items()}
-        unfinished = {name: values[starts[-1] :] for name, values in rows.items()}
+        numbers = tile_numbers(rows)
+        if last := np.searchsorted(numbers, numbers[-1]):
+            yield picked(rows, slice(last))
+        unfinished = picked(rows, slice(last, None))
     if unfinished:
         yield unfinished
 
 
+def each_tile(rows: Tile) -> Iterator[Tile]:
+    bounds = bounds_of(np.bincount(tile_numbers(rows))).tolist()
+    return (picked(rows, slice(start, end)) for start, end in pairwise(bounds))
+
+
+def open_pairs_of_all(rows: Tile) -> tuple[np.ndarray, np.ndarray]:
+    """In the rows of several tiles, the two places of each pair that needs comparing."""
+    numbers, on_left, on_right = tile_numbers(rows), rows["on_left"], rows["on_right"]
+    left, right = np.flatnonzero(on_left), np.flatnonzero(on_right)
+    first, end = (np.searchsorted(numbers[right], numbers[left], at) for at in ("left", "right"))
+    ones, others = np.repeat(left, end - first), right[ranges(first, end - first)]
+    mirrored = (ones > others) & on_right[ones] & on_left[others]
+    needed = ~mirrored & (rows["label"][ones] != rows["label"][others])
+    return ones[needed], others[needed]
+
+
 def open_pairs(tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows on the left, those on the right, and which of their pairs need comparing."""
     left, right = np.flatnonzero(tile["on_left"]), np.flatnonzero(tile["on_right"])
@@ -99,16 +125,21 @@ def map_tiles(
     compare: Callable[[Tile], Iterable[tuple[int, ...]]],
     *names: str,
     unpack: Callable[[Iterator[pa.RecordBatch]], Iterable[Tile]] = partial(map, as_arrays),
+    in_bulk: bool = False,
 ) -> DataFrame:
-    """The rows of bigints that ``compare`` makes of each tile, given its items' ``contents``."""
+    """The rows of bigints that ``compare`` makes of each tile, given its items' ``contents``.
+
+    With ``in_bulk``, it gets the rows of several whole tiles at a time.
+    """
 
     def as_batch(rows: list[tuple[int, ...]]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for tile in _whole_tiles(unpack(batches)):
-            rows.extend(compare(tile))
+        for tiles in _whole_tiles(unpack(batches)):
+            for tile in [tiles] if in_bulk else each_tile(tiles):
+                rows.extend(compare(tile))
             if len(rows) >= OUTPUT_ROWS:
                 yield as_batch(rows)
                 rows = []

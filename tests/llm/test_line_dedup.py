@@ -3,10 +3,18 @@ import re
 import numpy as np
 import pytest
 
+from seasonstats.llm import linking
 from seasonstats.llm.arrays import mix, seeds
 from seasonstats.llm.edit_distance import edit_distances
 from seasonstats.llm.frames import document_key, with_findings
-from seasonstats.llm.line_dedup import MIN_VOTERS, VOTING_SHARE, dedup_lines, simhash, sketch_lines
+from seasonstats.llm.line_dedup import (
+    MIN_VOTERS,
+    VOTING_SHARE,
+    EditComparer,
+    dedup_lines,
+    simhash,
+    sketch_lines,
+)
 from seasonstats.llm.text import Words
 from seasonstats.workspace import materialize
 from tests.llm.support import (
@@ -16,6 +24,7 @@ from tests.llm.support import (
     documents,
     least_connected,
     levenshtein,
+    table,
     words_of,
 )
 from tests.support.compare import assert_same_rows, dicts_of
@@ -138,3 +147,21 @@ def test_texts_are_shuffled_once_to_meet_their_findings(spark):
     with configured(spark, AS_IF_LARGE):
         joined = with_findings(docs, document_key(), findings, lambda found: {"it": found}, True)
         assert final_plan(joined).count("Exchange hashpartitioning") == 2
+
+
+def test_crowd_of_lines_around_one_passage_is_verified_in_bulk(spark):
+    class OnlyInBulk(EditComparer):
+        def sift(self, one, others):
+            raise AssertionError("short lines were verified line by line")
+
+        matches = sift
+
+    writer = Writer(6)
+    passage = writer.words(50)
+    lines = [f"{passage} {writer.words(20)}" for _ in range(150)]
+    rows = [(n, 70, [0], line) for n, line in enumerate([*lines, *map(writer.altered, lines)])]
+    items = table(spark, rows, "item long, n_words int, buckets array<long>, text string")
+    found = linking.group_similar(items, lambda few: few.join(items, "item"), OnlyInBulk(0.9))
+    labels = dict(found.collect())
+    assert len(set(labels.values())) == 150
+    assert all(labels[n] == labels[n + 150] for n in range(150))
