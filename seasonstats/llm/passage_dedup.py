@@ -22,10 +22,11 @@ from seasonstats.llm.frames import (
     with_findings,
 )
 from seasonstats.llm.overlap import Banding, reaches, shared_weights, tune_bands
-from seasonstats.llm.repeats import Sketches, repeated_units
+from seasonstats.llm.repeats import HASH_DEFAULTS, Sketches, repeated_units
 from seasonstats.llm.spliced_passages import copied_windows
 from seasonstats.llm.text import Bags, Words
-from seasonstats.workspace import keeps_only_result
+from seasonstats.session import session_defaults
+from seasonstats.workspace import keeps_only_result, materialize
 
 
 def minhash(bags: Bags, length: int) -> np.ndarray:
@@ -94,7 +95,7 @@ def _by_document(spans: DataFrame) -> DataFrame:
 
 @keeps_only_result
 def _removals(docs: DataFrame, copies: DataFrame, min_words: int) -> DataFrame:
-    runs = _long_runs(copies, min_words)
+    runs = materialize(_long_runs(copies, min_words))
     windows = copied_windows(keyed_texts(docs), _by_document(runs), min_words)
     return _by_document(runs.union(windows))
 
@@ -172,6 +173,7 @@ def dedup_passages(
     banding = tune_bands(threshold, recall, max_hashes)
     with measured_broadcasts(docs.sparkSession):
         copies = _copied_paragraphs(docs, separator, threshold, shingle_words, banding)
-        removals = _removals(docs, copies, min_words)
+        with session_defaults(docs.sparkSession, HASH_DEFAULTS):
+            removals = _removals(docs, copies, min_words)
     shortened = partial(_shortened, separator=separator)
     return with_findings(docs, document_key(), removals, shortened, once=True)

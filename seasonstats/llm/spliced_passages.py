@@ -12,15 +12,18 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonstats.llm.arrays import SpanHasher, bounds_of, owners_of, ranges
-from seasonstats.llm.frames import join_once, map_texts, strings
+from seasonstats.llm.frames import join_once, map_texts, shuffles_sized_for, strings
 from seasonstats.llm.salting import join_figures, salted, salts_in_use
 from seasonstats.llm.text import Words
 from seasonstats.workspace import materialize
 
+# About what a window takes up in a shuffle.
+WINDOW_BYTES = 56
+
 
 class _Windows(NamedTuple):
     """All windows of some texts: their row, their span of characters in it, and two hashes."""
@@ -96,19 +99,38 @@ def _colliding_minhashes(texts: DataFrame, removed: DataFrame, length: int) -> D
     return colliding.groupBy("key").agg(F.collect_set("minhash").alias("colliding"))
 
 
+def _later_copies(windows: DataFrame) -> DataFrame:
+    windows = salted(windows, "key", "start")
+    holders = windows.groupBy("minhash", "digest").agg(
+        F.min("key").alias("first"), F.max("key").alias("last"), salts_in_use()
+    )
+    shared = join_figures(windows, holders.where("first != last"), "minhash", "digest")
+    return shared.where("key != first").select("key", "start", "end")
+
+
+def _merged(windows: DataFrame) -> DataFrame:
+    """One span for each chain of overlapping windows, of which a passage has one per word."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    opens = F.col("start") >= F.lag("end", default=0).over(in_order)
+    chains = windows.withColumn("opens", opens).withColumn(
+        "chain", F.count_if("opens").over(in_order)
+    )
+    edges = F.min("start").alias("start"), F.max("end").alias("end")
+    return chains.groupBy("key", "chain").agg(*edges).drop("chain")
+
+
 def copied_windows(texts: DataFrame, removed: DataFrame, length: int) -> DataFrame:
     """The ``key``, ``start`` and ``end`` of windows of ``length`` words that a lesser key has too.
 
     ``texts`` has ``key`` and ``text``. ``removed`` has a key's ``spans`` that are cut out already,
-    inside which nothing needs to be found.
+    inside which nothing needs to be found. Windows that overlap come as one span.
     """
-    colliding = materialize(_colliding_minhashes(texts, removed, length))
-    suspects = join_once(texts, colliding)
+    # Numbers in the order of the keys stand in for them: Spark has to sort to aggregate structs.
+    colliding = materialize(_colliding_minhashes(texts, removed, length)).orderBy("key")
+    colliding = materialize(colliding.withColumn("number", F.monotonically_increasing_id()))
+    suspects = join_once(texts, colliding).selectExpr("number AS key", "text", "colliding")
     columns = "start int, end int, minhash long, digest long"
-    windows = map_texts(suspects, partial(_colliding_windows, length=length), columns)
-    windows = salted(materialize(windows), "key", "start")
-    holders = windows.groupBy("minhash", "digest").agg(
-        F.min("key").alias("first"), F.max("key").alias("last"), salts_in_use()
-    )
-    shared = join_figures(windows, holders.where("first != last"), "minhash", "digest")
-    return shared.where("key != first").select("key", "start", "end")
+    windows = materialize(map_texts(suspects, partial(_colliding_windows, length=length), columns))
+    with shuffles_sized_for(windows, F.lit(WINDOW_BYTES)):
+        spans = materialize(_merged(_later_copies(windows))).withColumnRenamed("key", "number")
+    return spans.join(colliding, "number").select("key", "start", "end")

@@ -1,6 +1,8 @@
 import pytest
 
+from seasonstats.llm.frames import keyed_texts
 from seasonstats.llm.passage_dedup import cut_spans, dedup_passages
+from seasonstats.llm.spliced_passages import copied_windows
 from tests.llm.support import (
     ODD_TEXTS,
     Writer,
@@ -80,3 +82,15 @@ def test_near_copies_of_paragraphs_and_odd_rows(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert dedup_passages(documents(spark, [])).collect() == []
+
+
+def test_copied_passage_is_one_span_however_many_windows_it_has(spark):
+    writer = Writer(2)
+    one, other = writer.words(300), writer.words(80)
+    copy = f"{other} between {one}"
+    texts = keyed_texts(documents(spark, [(None, one), (7, copy), (-1, f"{one} {other}")]))
+    nothing = texts.selectExpr("key", "array(named_struct('start', 0, 'end', 0)) AS spans")
+    assert_same_rows(
+        copied_windows(texts, nothing, 50).select("key.id", "start", "end").collect(),
+        [(None, 0, len(one)), (7, 0, len(other)), (7, len(copy) - len(one), len(copy))],
+    )
