@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from seasonstats.functions.situations import situation_family
 from seasonstats.operators.frames import columns_first
+from seasonstats.operators.sizing import spread_by
 from seasonstats.operators.versions import latest
 from seasonstats.sinks.store import ResultSet
 from seasonstats.sources.schemas import PLAYER_SEASON
@@ -18,7 +19,9 @@ def latest_documents(
 
     Versions are grouped by the store's own key, so a publish compares them without reshuffling.
     """
-    documents = latest(result_set.identify(versions.drop("source_file")), result_set.key)
+    # The id is long and follows from the row, so it is added only after the shuffle.
+    dealt = spread_by(versions.drop("source_file"), [result_set.id(), *result_set.told_apart_by])
+    documents = latest(result_set.identify(dealt), result_set.key)
     return documents if keep_loaded_at else documents.drop("loaded_at")
 
 

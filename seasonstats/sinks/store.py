@@ -23,6 +23,7 @@ from seasonstats.operators.changes import (
     find_changes,
 )
 from seasonstats.operators.frames import columns_first, labelled
+from seasonstats.operators.sizing import short_scans
 from seasonstats.sinks.merging import concerned_rows
 from seasonstats.sinks.table import Commit, RevisedTable, Seasons
 from seasonstats.workspace import materialized, output_folder
@@ -142,7 +143,8 @@ class DocumentStore:
         The container is created if it is absent. An ``increment`` is small next to what is stored,
         so only the stored documents with its ids are brought to the comparison.
         """
-        return self.commit(self.prepare(result_set, documents, comparison, increment))
+        with short_scans(self.spark):
+            return self.commit(self.prepare(result_set, documents, comparison, increment))
 
     def prepare(
         self,
