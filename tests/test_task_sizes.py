@@ -79,3 +79,17 @@ def test_key_that_would_fill_a_task_is_thinned_before_its_shuffle(games):
     documents = daily_documents(games.withColumn("player_id", games.player_id * 0))
     assert "row_number(), 1, Partial" in final_plan(documents).partition("Exchange")[2]
     assert documents.count() == 10
+
+
+def test_rerun_compares_documents_in_the_tasks_that_built_them(spark, games, tasks, monkeypatch):
+    store, seen, write = DocumentStore(spark), [], RevisedTable.prepare
+    publish_in_order(store, [BATTER_DAYS], {BATTER_DAILY: games.where("player_id > 0")})
+
+    def watched(table, rows, head):
+        seen.append((set(shuffle_widths(rows)), spark.conf.get(SCAN_BYTES, None)))
+        return write(table, rows, head)
+
+    monkeypatch.setattr(RevisedTable, "prepare", watched)
+    (rerun,) = publish_in_order(store, [BATTER_DAYS], {BATTER_DAILY: games})
+    assert seen == [({tasks}, "16m")]
+    assert rerun.written().count() == 10
