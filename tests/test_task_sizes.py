@@ -93,3 +93,9 @@ def test_rerun_compares_documents_in_the_tasks_that_built_them(spark, games, tas
     (rerun,) = publish_in_order(store, [BATTER_DAYS], {BATTER_DAILY: games})
     assert seen == [({tasks}, "16m")]
     assert rerun.written().count() == 10
+
+
+def test_undeclared_columns_pass_through_tasks_of_bounded_size(games, tasks):
+    documents = daily_documents(games.withColumn("added", games.player_id + 1))
+    assert shuffle_widths(documents) == [tasks]
+    assert documents.where("added = player_id + 1").count() == 10 * tasks
