@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonstats.files import escape_glob, exists, folder_names, join_path
+from seasonstats.operators.sizing import spread_by
 
 # A batch of more days than this is a backfill.
 MAX_DAY_FOLDERS = 31
@@ -50,7 +51,9 @@ class LedgerEntry:
 
         Only the folders of the batch's own days are opened, and those of backfills around them.
         """
-        different = self._lines.distinct()
+        # Dealt without their landing time, a game's lines need no second shuffle to be added up.
+        game = [name for name in self._key if name != "loaded_at"]
+        different = spread_by(self._lines, game).distinct()
         if not (folders := self._folders_to_check()):
             return different
         days = ", ".join(f"DATE '{day}'" for day in self._days)

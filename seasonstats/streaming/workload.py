@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import sums
+from seasonstats.operators.sizing import tasks_for
 from seasonstats.plans.games import LINE_KEY, day_totals, with_outs
 from seasonstats.sinks.merging import add_to, replacing
 from seasonstats.sinks.table import Progress, RevisedTable
@@ -27,7 +28,7 @@ def workload_alerts(days: DataFrame) -> DataFrame:
     period_ends = F.array(*(F.date_add("game_date", later) for later in range(PERIOD_DAYS)))
     # A pitcher's days, which the calendar bounds, are shuffled before being repeated per period.
     periods = (
-        days.repartition("player_id")
+        days.repartition(tasks_for(days, PERIOD_DAYS), "player_id")
         .withColumn("period_end", F.explode(period_ends))
         .groupBy("player_id", "period_end")
         .agg(*sums("g", "outs"))

@@ -99,3 +99,12 @@ def test_undeclared_columns_pass_through_tasks_of_bounded_size(games, tasks):
     documents = daily_documents(games.withColumn("added", games.player_id + 1))
     assert shuffle_widths(documents) == [tasks]
     assert documents.where("added = player_id + 1").count() == 10 * tasks
+
+
+def test_alerts_have_tasks_for_every_period_of_every_day(games, tasks, tmp_path):
+    lines = games.selectExpr(*LINE_KEY, "h AS outs")
+    days = day_totals(LedgerEntry(str(tmp_path), LINE_KEY, lines, 0).first_deliveries(), "outs")
+    assert shuffle_widths(days) == [tasks]
+    alerts = workload_alerts(days)
+    assert shuffle_widths(alerts) == [-(-7 * tasks // 2), tasks]
+    assert len(alerts.collect()) == 10 * tasks
