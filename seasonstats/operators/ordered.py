@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 
 
-def in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], slices: int | None = None
+) -> DataFrame:
     """Add a slice number that never decreases along the order within a group.
 
     Rows must differ in ``order`` within their group. The cuts come from a sample and can move
-    from one evaluation to the next, so read the result once or materialize it.
+    from one evaluation to the next, so read the result once or materialize it. By default there
+    are as many ``slices`` as the session has shuffle partitions.
     """
-    return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+    number = [slices] if slices else []
+    return rows.repartitionByRange(*number, *by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: str, value: Column) -> DataFrame:

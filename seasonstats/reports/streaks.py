@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonstats.operators.ordered import SLICE, in_slices
+from seasonstats.operators.sizing import tasks_for
 from seasonstats.plans.games import distinct_lines
 from seasonstats.sources.records import Records
 from seasonstats.sources.schemas import BATTER_DAILY, PLAYER_SEASON
@@ -23,12 +24,13 @@ def _longest() -> Column:
     return F.min_by(run, F.struct(-F.col("length"), "run")).alias("best")
 
 
-def _runs_by_slice(lines: DataFrame) -> DataFrame:
+def _runs_by_slice(lines: DataFrame, tasks: int) -> DataFrame:
     """Within each slice, run n holds the hits that follow its n-th hitless game."""
     so_far = Window.partitionBy(*PLAYER_SEASON, SLICE).orderBy(*GAME_ORDER)
     hit_date = F.when(F.col("hit"), F.col("game_date"))
     return (
-        in_slices(lines, PLAYER_SEASON, GAME_ORDER)
+        in_slices(lines, PLAYER_SEASON, GAME_ORDER, tasks)
+        .repartition(tasks, *PLAYER_SEASON, SLICE)
         .withColumn("run", F.count_if(~F.col("hit")).over(so_far))
         .groupBy(*PLAYER_SEASON, SLICE, "run")
         .agg(
@@ -74,7 +76,8 @@ def hitting_streaks(spark: SparkSession, data_root: str) -> DataFrame:
     """
     games = Records(spark, data_root).read(BATTER_DAILY).where("h > 0 OR ab > 0")
     lines = distinct_lines(games, (F.col("h") > 0).eqNullSafe(True).alias("hit"))
-    runs = _join_up(_boil_down(_runs_by_slice(lines)))
+    tasks = tasks_for(games)
+    runs = _join_up(_boil_down(_runs_by_slice(lines, tasks)).repartition(tasks, *PLAYER_SEASON))
     seasons = runs.groupBy(*PLAYER_SEASON).agg(
         _longest(),
         (F.count_if(F.col("length") > 0) + F.sum("others")).alias("streaks"),

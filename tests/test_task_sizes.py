@@ -108,3 +108,9 @@ def test_alerts_have_tasks_for_every_period_of_every_day(games, tasks, tmp_path)
     alerts = workload_alerts(days)
     assert shuffle_widths(alerts) == [-(-7 * tasks // 2), tasks]
     assert len(alerts.collect()) == 10 * tasks
+
+
+def test_streaks_run_in_tasks_of_bounded_size(spark, root, tasks):
+    streaks = hitting_streaks(spark, root).select("player_id", "longest", "streaks", "closing")
+    assert set(shuffle_widths(streaks)) == {tasks}
+    assert_same_rows(rows_of(streaks), [(n, 10, 1, 10) for n in range(tasks)])
