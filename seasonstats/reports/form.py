@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seasonstats.functions import rates
 from seasonstats.functions.aggregates import closing_value, sums, totals
 from seasonstats.functions.innings import outs
+from seasonstats.operators.sizing import tasks_for
 from seasonstats.plans.games import dated, day_totals, distinct_lines
 from seasonstats.plans.sheets import qualifying_marks
 from seasonstats.sources.records import Records
@@ -34,9 +35,8 @@ def batter_rolling_form(spark: SparkSession, data_root: str) -> DataFrame:
         # Spark adds a sliding frame up anew for every row, but a growing one only once.
         return F.sum(name).over(by_day) - F.coalesce(F.sum(name).over(too_long_ago), F.lit(0))
 
-    form = day_totals(lines, *counts).select(
-        *PLAYER_DAY, *(recent(name).alias(name) for name in ("g", *counts))
-    )
+    days = day_totals(lines, *counts).repartition(tasks_for(games), "player_id")
+    form = days.select(*PLAYER_DAY, *(recent(name).alias(name) for name in ("g", *counts)))
     rated = form.withColumns({"avg": rates.batting_average(), "slg": rates.ratio("bases", "ab")})
     return rated.drop("bases")
 

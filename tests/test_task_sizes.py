@@ -110,6 +110,13 @@ def test_alerts_have_tasks_for_every_period_of_every_day(games, tasks, tmp_path)
     assert len(alerts.collect()) == 10 * tasks
 
 
+def test_rolling_form_runs_in_tasks_of_bounded_size(spark, root, tasks):
+    form = batter_rolling_form(spark, root)
+    assert shuffle_widths(form) == [tasks, tasks]
+    expected = [(n, g, 2 * g) for n in range(tasks) for g in range(1, 11)]
+    assert_same_rows(rows_of(form.select("player_id", "g", "ab")), expected)
+
+
 def test_streaks_run_in_tasks_of_bounded_size(spark, root, tasks):
     streaks = hitting_streaks(spark, root).select("player_id", "longest", "streaks", "closing")
     assert set(shuffle_widths(streaks)) == {tasks}
