@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from seasonstats.files import join_path
 from seasonstats.operators.frames import labelled, stack
+from seasonstats.operators.sizing import short_scans
 from seasonstats.plans.recipes import RECIPES, Builder, read_inputs
 from seasonstats.session import run_together
 from seasonstats.sinks.reader_names import with_reader_names
@@ -51,4 +52,5 @@ def reader_documents_export(
         totals = _field_totals(result_set.with_data_type(table.read()))
         return labelled(totals, container=container, data_type=data_type)
 
-    return stack(run_together(spark, [partial(export, result_set) for result_set in RECIPES]))
+    with short_scans(spark):
+        return stack(run_together(spark, [partial(export, result_set) for result_set in RECIPES]))

@@ -101,6 +101,12 @@ def test_undeclared_columns_pass_through_tasks_of_bounded_size(games, tasks):
     assert documents.where("added = player_id + 1").count() == 10 * tasks
 
 
+def test_export_is_written_in_tasks_of_bounded_size(spark, root, tasks, writes):
+    reader_documents_export(spark, root)
+    ((rows, scan_bytes),) = writes
+    assert (shuffle_widths(rows), scan_bytes, rows.count()) == ([tasks], "16m", 10 * tasks)
+
+
 def test_alerts_have_tasks_for_every_period_of_every_day(games, tasks, tmp_path):
     lines = games.selectExpr(*LINE_KEY, "h AS outs")
     days = day_totals(LedgerEntry(str(tmp_path), LINE_KEY, lines, 0).first_deliveries(), "outs")
