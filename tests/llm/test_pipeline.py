@@ -14,6 +14,7 @@ from tests.llm.support import (
     watch_bucket_joins,
 )
 from tests.support.compare import dicts_of
+from tests.support.plans import final_plan
 from tests.support.sessions import configured
 
 RESULT_NAMES = ("toxic", "n_removed", "kept", "class_id", "contaminated", "n_words", "decoded")
@@ -96,3 +97,11 @@ def test_near_duplicate_stage_does_not_broadcast_the_buckets_of_all_texts(spark,
         kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert "Join" in plans[0] and "Broadcast" not in plans[0]
     assert sorted(row.doc_id for row in kept.collect()) == list(range(400))
+
+
+@pytest.mark.parametrize("stage", ["line_dedup", "near_dedup"])
+def test_deduplicating_stages_do_not_broadcast_a_row_for_every_copy(spark, stage):
+    docs = documents(spark, enumerate([Writer(3).words(20)] * 500))
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert "Broadcast" not in final_plan(kept)
+    assert [row.doc_id for row in kept.collect()] == [0]
