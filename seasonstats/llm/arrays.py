@@ -1,6 +1,7 @@
 """Hashing and ragged-array helpers for the numpy code inside tasks."""
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +9,10 @@ import numpy as np
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# The two multipliers that finish a MurmurHash3.
+NARROW_MIXERS = (0x85EBCA6B, 0xC2B2AE35)
+# This many powers of a base are kept, which covers a usual slice of text.
+KEPT_POWERS = 1 << 19
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -20,6 +25,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def mix_narrow(values: np.ndarray) -> np.ndarray:
+    """Scramble 32-bit unsigned integers one-to-one; processors multiply several at a time."""
+    mixed = values ^ (values >> np.uint32(16))
+    mixed *= np.uint32(NARROW_MIXERS[0])
+    mixed ^= mixed >> np.uint32(13)
+    mixed *= np.uint32(NARROW_MIXERS[1])
+    return mixed
+
+
 def seeds(count: int, first: int = 0) -> np.ndarray:
     """``count`` fixed random 64-bit values, from number ``first`` of an endless series."""
     return mix(np.arange(first + 1, first + count + 1, dtype=np.uint64) * np.uint64(GOLDEN))
@@ -75,14 +89,24 @@ def _powers(base: int, count: int) -> np.ndarray:
     return powers
 
 
+@cache
+def _kept_powers(base: int) -> np.ndarray:
+    return _powers(base, KEPT_POWERS)
+
+
+def _first_powers(base: int, count: int) -> np.ndarray:
+    return _kept_powers(base)[:count] if count <= KEPT_POWERS else _powers(base, count)
+
+
 class SpanHasher:
     """Hashes any span of a sequence in constant time; equal spans hash alike wherever they lie."""
 
     def __init__(self, values: np.ndarray):
-        terms = _powers(GOLDEN, len(values) + 1)
-        terms[1:] *= values
+        terms = np.empty(len(values) + 1, np.uint64)
+        terms[0], terms[1:] = 1, values
+        terms *= _first_powers(GOLDEN, len(terms))
         self._sums = np.cumsum(terms, out=terms)
-        self._shifts = _powers(pow(GOLDEN, -1, 1 << 64), len(values) + 1)
+        self._shifts = _first_powers(pow(GOLDEN, -1, 1 << 64), len(terms))
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._shifts[starts])

@@ -34,11 +34,16 @@ class PackedTexts:
         self._starts = bounds_of(self.lengths)[:-1] + margin
         codes = code_points("".join(texts))
         ranks = np.argsort(np.argsort(-np.bincount(codes)))
-        self._has_rare = run_sums((ranks >= CLASSES).astype(np.int32)[codes], self.lengths) > 0
-        self._classes = np.pad((ranks % CLASSES).astype(np.uint8)[codes], margin)
-        places = np.stack(
-            [np.packbits(self._classes == each, bitorder="little") for each in range(CLASSES)]
-        )
+        self._has_rare = run_sums((ranks >= CLASSES).take(codes), self.lengths)
+        self._classes = np.pad((ranks % CLASSES).astype(np.uint8).take(codes), margin)
+        places = np.empty((CLASSES, -(-len(self._classes) // 8)), np.uint8)
+        places[0], known = 0xFF, 1
+        # Each bit of the classes' numbers splits the places that the lower bits have told apart.
+        while known < CLASSES:
+            has_bit = np.packbits(self._classes & known, bitorder="little")
+            np.bitwise_and(places[:known], has_bit, out=places[known : 2 * known])
+            places[:known] &= ~has_bit
+            known *= 2
         self._class_bytes = np.int64(places.shape[1])
         self._words = np.ndarray(places.size - 7, "<i8", places, strides=(1,))
 
@@ -49,7 +54,8 @@ class PackedTexts:
         limits = np.minimum(limits, self.lengths[longer])
         possible = self.lengths[longer] - self.lengths[shorter] <= limits
         unsure = self._has_rare[ones] | self._has_rare[others]
-        widths = limits // WORD_BITS + 1
+        # Few pairs need a wide band, so widths are rounded up for more of them to share steps.
+        widths = 1 << np.frexp(limits // WORD_BITS)[1]
         for width in np.unique(widths[possible]).tolist():
             own = np.flatnonzero(possible & (widths == width))
             edits, unfinished = self._least_edits(shorter[own], longer[own], limits[own], width)

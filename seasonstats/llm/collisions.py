@@ -24,7 +24,7 @@ ENTRY_BYTES = 16
 # Longer lines count as this long, which only lets more of them meet. Length 0 marks a crowd.
 LENGTH_MASK = np.uint64(0xFFFF)
 # The entries of this many bands are on disk at a time; the texts are read again for the next.
-BANDS_AT_ONCE = 32
+BANDS_AT_ONCE = 33
 # A task packs about this many lines at a time. CROWD of them in one bucket are a crowd.
 CHUNK_LINES = 16_384
 CROWD = 16
@@ -40,24 +40,40 @@ def _run_sizes(continues: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(np.concatenate([[True], ~continues, [True]])))
 
 
+def _crowds(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the buckets that make a crowd, and those without the first of each crowd."""
+    # Counting by a few of their bits rules out nearly all buckets, which then needn't be sorted.
+    cells = buckets.view(np.int64) & (1 << (len(buckets) // 8).bit_length()) - 1
+    places = np.flatnonzero((np.bincount(cells) >= CROWD).take(cells))
+    places = places[np.argsort(buckets[places])]
+    if not len(places):
+        return places, places
+    continues = buckets[places[1:]] == buckets[places[:-1]]
+    sizes = _run_sizes(continues)
+    crowded = np.repeat(sizes >= CROWD, sizes)
+    return places[crowded], places[1:][crowded[1:] & continues]
+
+
 def _packed_chunk(parts: list[tuple], shards: int) -> pa.RecordBatch:
     ids, lengths, buckets = map(np.concatenate, zip(*parts))
-    different = np.unique(ids, return_index=True)[1]
-    flat = buckets[different].ravel()
-    order = np.argsort(flat)
-    lines, buckets = different[order // buckets.shape[1]], flat[order]
-    sizes = _run_sizes(buckets[1:] == buckets[:-1])
-    crowded = np.repeat(sizes >= CROWD, sizes)
-    lengths = np.minimum(lengths.astype(np.uint64), LENGTH_MASK)[lines] * ~crowded
-    entries = np.stack([buckets & ~LENGTH_MASK | lengths, ids[lines]], axis=1)
+    ids, different = np.unique(ids, return_index=True)
+    lengths = np.minimum(lengths[different].astype(np.uint64), LENGTH_MASK)
+    buckets = buckets.take(different, axis=0)
+    entries = np.empty((*buckets.shape, 2), np.uint64)
+    entries[..., 0], entries[..., 1] = buckets & ~LENGTH_MASK | lengths[:, None], ids[:, None]
+    entries, homes = entries.reshape(-1, 2), buckets.ravel()
+    crowded, dealt = _crowds(homes)
+    entries[crowded, 0] &= ~LENGTH_MASK
     # A crowd is dealt over all shards. One of it tells the bucket's own shard that it is shared.
-    crowded[bounds_of(sizes)[:-1]] = False
-    homes = np.where(crowded, entries[:, 1], buckets) % np.uint64(shards)
-    order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-    homes, entries = homes[order].astype(np.int64), entries.take(order, axis=0)
-    bounds = bounds_of(_run_sizes(homes[1:] == homes[:-1]))
-    packs = [entries[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
-    return pa.record_batch([pa.array(homes[bounds[:-1]]), pa.array(packs)], ["shard", "entries"])
+    homes[dealt] = entries[dealt, 1]
+    homes = (homes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    sizes = np.bincount(homes)
+    in_use = np.flatnonzero(sizes)
+    offsets = (bounds_of(sizes[in_use]) * ENTRY_BYTES).astype(np.int32)
+    entries = entries.take(np.argsort(homes, kind="stable"), axis=0)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries)]
+    packs = pa.Array.from_buffers(pa.binary(), len(in_use), buffers)
+    return pa.record_batch([pa.array(in_use), packs], ["shard", "entries"])
 
 
 def _packed(
@@ -88,11 +104,27 @@ def _runs(keys: np.ndarray, length_ratio: float) -> tuple[np.ndarray, np.ndarray
     return sizes, crowded[bounds_of(sizes)[:-1]]
 
 
+def _in_company(entries: np.ndarray) -> np.ndarray:
+    """The different entries in order, without most of those that only meet copies of themselves."""
+    # Sorting numbers with their places in the lowest bits is much quicker than sorting places.
+    low = LENGTH_MASK | np.uint64((1 << len(entries).bit_length()) - 1)
+    marked = np.sort(entries[:, 0] & ~low | np.arange(len(entries), dtype=np.uint64))
+    entries = entries.take((marked & low).view(np.int64), axis=0)
+    continues = marked[1:] ^ marked[:-1] <= low
+    shows_company = entries[:, 0] & LENGTH_MASK == 0
+    shows_company[1:] |= continues & (entries[1:, 1] != entries[:-1, 1])
+    runs, is_shared = bounds_of(~continues), np.zeros(len(entries), bool)
+    is_shared[runs[shows_company]] = True
+    entries = entries.compress(is_shared.take(runs), axis=0)
+    entries = entries.take(np.lexsort(entries.T[::-1]), axis=0)
+    is_new = np.ones(len(entries), bool)
+    is_new[1:] = np.logical_or(*(entries[1:] != entries[:-1]).T)
+    return entries.compress(is_new, axis=0)
+
+
 def _shard_members(entries: np.ndarray, length_ratio: float) -> np.ndarray:
     """An id and a bucket for each entry of a shard that has company."""
-    entries = entries.take(np.argsort(entries[:, 0]), axis=0)
-    sizes, crowded = _runs(entries[:, 0], length_ratio)
-    entries = np.unique(entries[np.repeat(crowded | (sizes > 1), sizes)], axis=0)
+    entries = _in_company(entries)
     if not len(entries):
         return entries
     keys, ids = entries.T

@@ -13,6 +13,8 @@ ANCHOR = 24
 DRIFT = 200
 # Texts are ruled out by how many of their chunks of this length the other lacks.
 CHUNK = 3
+# A distance advances by this many characters between two looks at its limit.
+STRETCH = 128
 
 
 def _trimmed(one: str, other: str) -> list[str]:
@@ -23,21 +25,53 @@ def _trimmed(one: str, other: str) -> list[str]:
     return sorted((one, other), key=len)
 
 
-def edit_distance(one: str, other: str) -> int:
-    """Levenshtein distance, by the bit-vector algorithm of Myers (1999)."""
-    shorter, longer = _trimmed(one, other)
+def _vector(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _places(text: str) -> dict[str, int]:
+    """For each character of a text, a bit vector of where it stands."""
+    if len(text) > 8 * STRETCH:
+        codes = code_points(text)
+        return {char: _vector(codes == ord(char)) for char in set(text)}
     places: dict[str, int] = {}
-    for place, char in enumerate(longer):
+    for place, char in enumerate(text):
         places[char] = places.get(char, 0) | 1 << place
-    everywhere = (1 << len(longer)) - 1
-    rises, falls = everywhere, 0
-    for char in shorter:
-        equal = places.get(char, 0) | falls
-        free = (((equal & rises) + rises) ^ rises) | equal
-        gains = (falls | ~(free | rises)) << 1 | 1
-        rises = ((free & rises) << 1 | ~(free | gains)) & everywhere
-        falls = free & gains & everywhere
-    return len(shorter) + rises.bit_count() - falls.bit_count()
+    return places
+
+
+def edit_distance(one: str, other: str, limit: int | None = None) -> int:
+    """Levenshtein distance, by the bit-vector algorithm of Myers (1999).
+
+    With a ``limit``, only the band of diagonals that so many edits can reach is worked out, and any
+    greater distance is given as ``limit + 1`` as soon as that is certain.
+    """
+    shorter, longer = _trimmed(one, other)
+    limit = len(longer) if limit is None else limit
+    places, edits = _places(longer), len(longer) - len(shorter)
+    rises = falls = low = high = at_low = 0
+
+    def growth(rows: int) -> int:
+        return (rises & (1 << rows) - 1).bit_count() - (falls & (1 << rows) - 1).bit_count()
+
+    for start in range(0, len(shorter), STRETCH):
+        if edits > limit:
+            break
+        stretch, passed = shorter[start : start + STRETCH], max(start - limit, 0) - low
+        at_low, low = at_low + growth(passed) + len(stretch), low + passed
+        known, high = high - low, min(start + STRETCH + limit, len(longer))
+        everywhere = (1 << high - low) - 1
+        rises, falls = rises >> passed | everywhere >> known << known, falls >> passed
+        in_band = {char: places.get(char, 0) >> low & everywhere for char in set(stretch)}
+        for char in stretch:
+            equal = in_band[char] | falls
+            free = (((equal & rises) + rises) ^ rises) | equal
+            gains = (falls | (free | rises) ^ everywhere) << 1 | 1
+            rises = ((free & rises) << 1 | (free | gains) ^ everywhere) & everywhere
+            falls = free & gains & everywhere
+        # Along the diagonal that ends where both texts do, edits never decrease.
+        edits = at_low + growth(start + len(stretch) + len(longer) - len(shorter) - low)
+    return min(edits, limit + 1)
 
 
 def edit_distances(one: str, others: Sequence[str]) -> np.ndarray:
@@ -47,15 +81,12 @@ def edit_distances(one: str, others: Sequence[str]) -> np.ndarray:
     inside = np.ones(len(codes), bool)
     inside[bounds[1:] - 1] = False
 
-    def vector(bits: np.ndarray) -> int:
-        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
-
     def counts(bits: int) -> np.ndarray:
         packed = np.frombuffer(bits.to_bytes(len(codes) // 8 + 1, "little"), np.uint8)
         return np.add.reduceat(np.unpackbits(packed, bitorder="little"), bounds[:-1], dtype=int)
 
-    everywhere, firsts = vector(inside), vector(np.roll(~inside, 1))
-    places = {char: vector(codes == ord(char)) & everywhere for char in set(one)}
+    everywhere, firsts = _vector(inside), _vector(np.roll(~inside, 1))
+    places = {char: _vector(codes == ord(char)) & everywhere for char in set(one)}
     rises, falls = everywhere, 0
     for char in one:
         equal = places[char] | falls
@@ -106,5 +137,5 @@ def within_edits(one: str, other: str, limit: int) -> bool:
         return False
     for shorter, longer in gaps:
         if at_most > limit:
-            at_most -= len(longer) - edit_distance(shorter, longer)
-    return at_most <= limit or (len(gaps) > 1 and edit_distance(one, other) <= limit)
+            at_most -= len(longer) - edit_distance(shorter, longer, limit)
+    return at_most <= limit or (len(gaps) > 1 and edit_distance(one, other, limit) <= limit)

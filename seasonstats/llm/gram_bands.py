@@ -9,23 +9,25 @@ from typing import NamedTuple
 
 import numpy as np
 
-from seasonstats.llm.arrays import mix, ranges, seeds
+from seasonstats.llm.arrays import mix, mix_narrow, seeds
 from seasonstats.llm.overlap import Banding, tune_bands
-from seasonstats.llm.text import Bags, code_points
+from seasonstats.llm.text import Bags
 
 MAX_GRAM = 6
 MAX_ZONES = 8
 MAX_HASHES = 256
 # About the share of n-grams that scattered insertions and deletions leave in their zone.
 IN_ZONE = 0.95
+# A place in a text is counted in zones, with this many of its 32 bits as the fraction.
+FRACTION_BITS = 28
 
-EMPTY = np.iinfo(np.uint64).max
+EMPTY = np.iinfo(np.uint32).max
 
 
 @cache
 def _donors(bins: int) -> np.ndarray:
-    """For each bin, a column of all bins in a fixed random order."""
-    return seeds(bins * bins).reshape(bins, bins).argsort(axis=0)
+    """For each bin, a column of the steps from it to all bins, in a fixed random order."""
+    return seeds(bins * bins).reshape(bins, bins).argsort(axis=0) - np.arange(bins)
 
 
 def _minhash(features: Bags, bins: int) -> np.ndarray:
@@ -34,20 +36,32 @@ def _minhash(features: Bags, bins: int) -> np.ndarray:
     A feature falls into one bin, which keeps its least. An empty bin takes the value of the first
     of its donors that has one (Shrivastava, 2017).
     """
-    cells = (features.values.view(np.int64) & 0xFFFFFFFF) * bins >> 32
+    cells = features.values >> np.uint32(16)
+    cells *= np.uint32(bins)
+    cells >>= np.uint32(16)
+    cells = cells.astype(np.int64)
     cells += np.repeat(np.arange(len(features.sizes)) * bins, features.sizes)
-    least = np.full(len(features.sizes) * bins, EMPTY, np.uint64)
+    least = np.full(len(features.sizes) * bins, EMPTY, np.uint32)
     np.minimum.at(least, cells, features.values)
     signatures, empty = least.copy(), np.flatnonzero(least == EMPTY)
-    for donors in _donors(bins):
+    columns = empty % bins
+    for steps in _donors(bins):
         if not len(empty):
             break
-        columns = empty % bins
-        signatures[empty] = given = least[empty - columns + donors[columns]]
-        empty = empty[given == EMPTY]
+        signatures[empty] = given = least.take(empty + steps.take(columns))
+        still = np.flatnonzero(given == EMPTY)
+        empty, columns = empty.take(still), columns.take(still)
     return signatures.reshape(-1, bins)
 
 
+def _window_sums(codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Along the first axis, the weighted sum of the codes from each place on."""
+    sums = codes * factors[0]
+    for offset, factor in enumerate(factors[1:], 1):
+        sums[:-offset] += codes[offset:] * factor
+    return sums
+
+
 class GramBands(NamedTuple):
     """Bands over the n-grams of ``gram`` characters of a text that is cut into ``zones``."""
 
@@ -68,24 +82,27 @@ class GramBands(NamedTuple):
         shared = IN_ZONE * similarity**gram
         return cls(gram, zones, tune_bands(shared / (2 - shared), recall, MAX_HASHES))
 
-    def _zoned_grams(self, texts: list[str], seed: int) -> Bags:
+    def _zoned_grams(self, texts: Bags, seed: int) -> Bags:
+        starts, sizes, overlap = texts.bounds[:-1], texts.sizes, self.gram - 1
+        factors = seeds(self.gram, seed * self.gram).astype(np.uint32) | np.uint32(1)
+        grams = _window_sums(texts.values, factors)
         # A text is read as a ring, so that its ends are in as many n-grams as its middle.
-        overlap = self.gram - 1
-        codes = code_points("".join(f"{text}  {text[:overlap].ljust(overlap)}" for text in texts))
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 2
-        sums = np.zeros(len(codes), np.uint64)
-        for offset, factor in enumerate(seeds(self.gram, seed * self.gram)):
-            sums[: len(codes) - offset] += codes[offset:] * factor
-        is_start = np.ones(len(codes), bool)
-        is_start[np.cumsum(sizes + overlap)[:, None] - np.arange(1, self.gram)] = False
-        grams = sums[is_start]
-        # Places are in zones, with 32 bits of fraction. Each n-gram has zone borders of its own.
-        places = ranges(np.zeros_like(sizes), sizes) * np.repeat((self.zones << 32) // sizes, sizes)
-        grams += (places.view(np.uint64) + (grams >> np.uint64(32))) >> np.uint64(32)
-        return Bags(mix(grams), sizes)
-
-    def buckets(self, texts: list[str], bands: range) -> np.ndarray:
-        """A row of buckets for each text, in these ``bands``; other stretches are independent."""
-        banding = self.banding._replace(bands=len(bands))
-        grams = self._zoned_grams(texts, bands.start)
-        return banding.buckets(_minhash(grams, banding.bands * banding.rows))
+        seams = starts + np.arange(-overlap, overlap)[:, None] % sizes
+        grams[seams[:overlap]] = _window_sums(texts.values[seams], factors)[:overlap]
+        places = np.arange(len(grams), dtype=np.uint32)
+        places -= np.repeat(starts.astype(np.uint32), sizes)
+        places *= np.repeat(((self.zones << FRACTION_BITS) // sizes).astype(np.uint32), sizes)
+        # Each n-gram has zone borders of its own.
+        places += grams >> np.uint32(32 - FRACTION_BITS)
+        grams += places >> np.uint32(FRACTION_BITS)
+        return Bags(mix_narrow(grams), sizes)
+
+    def buckets(self, texts: Bags, bands: range) -> np.ndarray:
+        """A row of buckets in these ``bands`` for the code points of each non-empty text.
+
+        Other stretches of bands are independent of this one.
+        """
+        rows, bins = self.banding.rows, self.banding.rows * len(bands)
+        signatures = _minhash(self._zoned_grams(texts, bands.start), bins).astype(np.uint64)
+        signatures *= seeds(bins, rows * bands.start) | np.uint64(1)
+        return mix(signatures.reshape(-1, rows, len(bands)).sum(axis=1))

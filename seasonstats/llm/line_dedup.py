@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.llm.arrays import bounds_of, mix, ranges, run_sums, seeds
+from seasonstats.llm.arrays import SpanHasher, bounds_of, mix, ranges, run_sums, seeds
 from seasonstats.llm.banded_edits import PackedTexts
 from seasonstats.llm.collisions import shared_buckets
 from seasonstats.llm.edit_distance import edit_distances, within_edits
@@ -18,7 +17,7 @@ from seasonstats.llm.gram_bands import GramBands
 from seasonstats.llm.linking import Verifier
 from seasonstats.llm.overlap import shared_weights
 from seasonstats.llm.repeats import Sketches, digests_of, repeated_units
-from seasonstats.llm.text import LETTERS_AND_ZEROS, Bags, Words, code_points
+from seasonstats.llm.text import LETTERS_AND_ZEROS, Bags, Words, code_points, line_forms
 from seasonstats.workspace import keeps_only_result
 
 # The share of words that vote on a block. If that leaves too few in a line, all its words vote.
@@ -73,25 +72,34 @@ def simhash(words: Bags, blocks: int, block_bits: int) -> np.ndarray:
     return signatures
 
 
-def sketch_lines(lines: list[str], blocks: int, block_bits: int) -> Sketches:
-    """The words and the pigeonhole blocks of each line that has a letter."""
-    words = Words(lines, LETTERS_AND_ZEROS)
-    has_letter = words.greatest_codes() > ord("0")
-    hashed = words.hashed().where(has_letter)
-    sets, _ = hashed.counted()
-    return Sketches(has_letter, hashed, simhash(sets, blocks, block_bits) + seeds(blocks))
+def sketch_lines(texts: list[str], blocks: int, block_bits: int) -> Sketches:
+    """The normal form and the first pigeonhole ``blocks`` of each line that has a letter."""
+    forms = line_forms(texts, LETTERS_AND_ZEROS)
+    has_letter = np.maximum.reduceat(forms.values, forms.bounds[:-1]) > ord("0")
+    forms = forms.where(has_letter)
+    spaces = np.flatnonzero(forms.values == ord(" "))
+    n_words = np.diff(np.searchsorted(spaces, forms.bounds)) - 1
+    if not blocks:
+        return Sketches(has_letter, forms, np.empty((len(n_words), 0), np.uint64), n_words)
+    before = np.flatnonzero(np.diff(spaces) > 1)
+    words = Bags(SpanHasher(forms.values)(spaces[before] + 1, spaces[1:][before]), n_words)
+    buckets = simhash(words.counted()[0], blocks, block_bits) + seeds(blocks)
+    return Sketches(has_letter, forms, mix(buckets), n_words)
 
 
 def band_lines(
-    scheme: GramBands, texts: list[str], bands: range
+    scheme: GramBands, block_bits: int, texts: list[str], bands: range
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The digest, the normal form's length and the n-gram buckets of each line with a letter."""
-    words = Words([line for text in texts for line in text.split("\n")], LETTERS_AND_ZEROS)
-    has_letter = words.greatest_codes() > ord("0")
-    digests, _ = digests_of(words.hashed().where(has_letter))
-    forms = list(compress(words.normal_forms(), has_letter))
-    lengths = np.fromiter(map(len, forms), np.int64, len(forms))
-    return digests.view(np.uint64), lengths, scheme.buckets(forms, bands)
+    """The digest, the normal form's length and the buckets of each line with a letter.
+
+    The ``bands`` beyond those of the ``scheme`` are the blocks of the SimHash.
+    """
+    count = scheme.banding.bands
+    _, forms, blocks, _ = sketch_lines(texts, max(bands.stop - count, 0), block_bits)
+    buckets = blocks[:, max(bands.start - count, 0) :]
+    if of_grams := range(bands.start, min(bands.stop, count)):
+        buckets = np.hstack([scheme.buckets(forms, of_grams), buckets])
+    return digests_of(forms)[0].view(np.uint64), forms.sizes - 2, buckets
 
 
 class EditComparer(NamedTuple):
@@ -141,11 +149,12 @@ def _copied_lines(
     docs: DataFrame, similarity: float, blocks: int, block_bits: int, recall: float
 ) -> DataFrame:
     scheme = GramBands.tuned(similarity, recall)
-    bucketer = partial(band_lines, scheme)
-    banded = shared_buckets(keyed_texts(docs), bucketer, scheme.banding.bands, similarity)
-    sketcher = partial(sketch_lines, blocks=blocks, block_bits=block_bits)
+    bucketer = partial(band_lines, scheme, block_bits)
+    banded = shared_buckets(keyed_texts(docs), bucketer, scheme.banding.bands + blocks, similarity)
+    # The blocks have travelled with the bands, so a line needs no buckets beside the shared ones.
+    sketcher = partial(sketch_lines, blocks=0, block_bits=block_bits)
     comparer = EditComparer(similarity)
-    copies = repeated_units(docs, "\n", sketcher, blocks, comparer, banded).where("NOT is_first")
+    copies = repeated_units(docs, "\n", sketcher, 0, comparer, banded).where("NOT is_first")
     return copies.groupBy("key").agg(F.collect_set("position").alias("at"))
 
 

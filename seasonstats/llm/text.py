@@ -1,7 +1,9 @@
 """Words and shingles of many texts at once, as flat arrays."""
 
+import sys
 import unicodedata
 from collections.abc import Callable, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +11,7 @@ import numpy as np
 from seasonstats.llm.arrays import SpanHasher, bounds_of, owners_of, ranges
 
 SPACE = ord(" ")
-ASCII = 128
+NEWLINE = ord("\n")
 
 
 def code_points(text: str) -> np.ndarray:
@@ -20,6 +22,12 @@ def from_code_points(codes: np.ndarray) -> str:
     return str(codes, "utf-32-le")
 
 
+@cache
+def _stand_ins(rule: Callable[[str], str]) -> np.ndarray:
+    """What ``rule`` makes of each code point; 0 for those that haven't been met yet."""
+    return np.zeros(sys.maxunicode + 1, np.uint32)
+
+
 class Alphabet:
     """Says which characters make up words, and what each is compared as.
 
@@ -28,13 +36,14 @@ class Alphabet:
 
     def __init__(self, rule: Callable[[str], str]):
         self._rule = rule
-        self._ascii = np.array([ord(rule(chr(code))) for code in range(ASCII)], np.uint32)
 
     def fold(self, codes: np.ndarray) -> np.ndarray:
-        others = np.unique(codes[codes >= ASCII])
-        table = np.zeros(int(others.max(initial=ASCII)) + 1, np.uint32)
-        table[:ASCII] = self._ascii
-        table[others] = [ord(self._rule(chr(code))) for code in others.tolist()]
+        table = _stand_ins(self._rule)
+        folded = table.take(codes)
+        if folded.min(initial=SPACE):
+            return folded
+        new = np.unique(codes[folded == 0])
+        table[new] = [ord(self._rule(chr(code))) for code in new.tolist()]
         return table.take(codes)
 
 
@@ -97,18 +106,24 @@ class Words:
         edges = np.flatnonzero(self._inside[1:] != self._inside[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        self._text_bounds = bounds_of(lengths + 1)
-        self.counts = np.diff(np.searchsorted(self.starts, self._text_bounds))
+        self.counts = np.diff(np.searchsorted(self.starts, bounds_of(lengths + 1)))
 
     def hashed(self) -> Bags:
         return Bags(SpanHasher(self.codes)(self.starts, self.ends), self.counts)
 
-    def greatest_codes(self) -> np.ndarray:
-        """The greatest folded character of each text."""
-        return np.maximum.reduceat(self.codes, self._text_bounds)[:-1]
-
     def normal_forms(self) -> list[str]:
         """Each text as its folded words with single spaces between them."""
         joined = from_code_points(self.codes[1:][self._inside[1:] | self._inside[:-1]])
         cuts = bounds_of(self.ends - self.starts + 1)[bounds_of(self.counts)]
         return [joined[start : max(start, end - 1)] for start, end in pairwise(cuts.tolist())]
+
+
+def line_forms(texts: Sequence[str], alphabet: Alphabet) -> Bags:
+    """The code points of each line's folded words, with a space before each and one at the end."""
+    given = code_points("\n".join(["", *texts, ""]).replace("\n", "\n "))[1:-1]
+    codes, ends = alphabet.fold(given), np.flatnonzero(given == NEWLINE)
+    kept = codes != SPACE
+    kept[:-1] = kept[:-1] | kept[1:]
+    kept[ends] = True
+    ends -= np.searchsorted(np.flatnonzero(~kept), ends)
+    return Bags(codes[kept], np.diff(ends, prepend=-1))

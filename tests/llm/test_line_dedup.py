@@ -7,10 +7,12 @@ from seasonstats.llm import linking
 from seasonstats.llm.arrays import mix, seeds
 from seasonstats.llm.edit_distance import edit_distances
 from seasonstats.llm.frames import document_key, with_findings
+from seasonstats.llm.gram_bands import GramBands
 from seasonstats.llm.line_dedup import (
     MIN_VOTERS,
     VOTING_SHARE,
     EditComparer,
+    band_lines,
     dedup_lines,
     simhash,
     sketch_lines,
@@ -165,3 +167,27 @@ def test_crowd_of_lines_around_one_passage_is_verified_in_bulk(spark):
     labels = dict(found.collect())
     assert len(set(labels.values())) == 150
     assert all(labels[n] == labels[n + 150] for n in range(150))
+
+
+def test_only_lines_that_collide_get_rows_for_their_buckets(spark, monkeypatch):
+    counts, join = [], linking._in_shared_buckets
+
+    def watched(items):
+        counts.append(items.where("size(buckets) > 0").count())
+        return join(items)
+
+    monkeypatch.setattr(linking, "_in_shared_buckets", watched)
+    writer = Writer(7)
+    lines = [writer.words(30) for _ in range(200)]
+    result = dedup_lines(documents(spark, enumerate([*lines, writer.altered(lines[0])])))
+    assert counts == [2]
+    assert [row.doc_id for row in result.where("n_removed > 0").collect()] == [200]
+
+
+def test_every_simhash_block_travels_with_the_bands_wherever_they_are_cut():
+    lines, scheme = [Writer(8).words(count) for count in (1, 9, 40)], GramBands.tuned(0.9, 0.9)
+    count = scheme.banding.bands
+    for cut in (1, count, count + 2):
+        stretches = range(cut), range(cut, count + 6)
+        parts = [band_lines(scheme, 32, lines, bands)[2] for bands in stretches]
+        assert np.array_equal(np.hstack(parts)[:, count:], sketch_lines(lines, 6, 32).buckets)

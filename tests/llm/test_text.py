@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from seasonstats.llm.arrays import slices
 from seasonstats.llm.edit_distance import edit_distance, within_edits
 from seasonstats.llm.overlap import shared_weights, tune_bands
-from seasonstats.llm.text import Bags, Words
+from seasonstats.llm.text import LETTERS_AND_DIGITS, Bags, Words, from_code_points, line_forms
 from tests.llm.support import Writer, levenshtein, shingles_of, words_of
 
 TEXTS = st.lists(st.text("aAbÉé語1 .\n_\0", max_size=30), max_size=6)
@@ -75,3 +75,22 @@ def test_bands_are_the_most_selective_that_reach_the_recall():
 def test_slices_cover_all_rows_and_cut_none():
     assert list(slices(np.array([0, 4, 50, 3, 3]), 10)) == [slice(0, 3), slice(3, 5)]
     assert list(slices(np.array([], int), 10)) == []
+
+
+@repeatable
+@given(TEXTS)
+def test_line_forms_are_the_words_of_each_line_between_spaces(texts):
+    lines = [line for text in texts for line in text.split("\n")]
+    forms = map(from_code_points, line_forms(texts, LETTERS_AND_DIGITS).split())
+    assert list(forms) == [" ".join(["", *words_of(line), ""]) for line in lines]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_distance_is_exact_up_to_its_limit_and_stops_there(seed):
+    # The texts and their corruptions are made up for the test.
+    writer = Writer(seed, "abé")
+    one = writer.words(20 + 15 * seed)
+    other = writer.altered(one, 9)[seed % 4 * 11 :] + writer.words(seed % 3 * 4)
+    distance = levenshtein(one, other)
+    for limit in (0, distance // 2, distance - 1, distance, distance + 1, 2 * distance):
+        assert edit_distance(one, other, limit) == min(distance, limit + 1)
