@@ -1,13 +1,16 @@
 """Building several result sets and publishing them in a fixed order."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from seasonstats.operators.sizing import short_scans
 from seasonstats.plans.recipes import RECIPES, Builder, Inputs, build
-from seasonstats.session import started_together
+from seasonstats.session import session_defaults, started_together
 from seasonstats.sinks.store import DocumentStore, Publication, ResultSet
 from seasonstats.sinks.table import Seasons
 from seasonstats.sources.records import landed_before
@@ -16,12 +19,25 @@ log = logging.getLogger(__name__)
 
 Listener = Callable[[Publication], None]
 
+# Ids hardly repeat, and Spark never reads the statistics of sizes that Parquet keeps per value.
+WRITING_DEFAULTS = {
+    "parquet.enable.dictionary#id": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def log_progress(publication: Publication) -> None:
     outcome = "updated" if publication.alters_store else "already up to date"
     log.info("%s: %s", publication.result_set.name, outcome)
 
 
+@contextmanager
+def bulk_writing(spark: SparkSession) -> Iterator[None]:
+    """For a block, the settings under which large tables are read and written, unless set."""
+    with short_scans(spark), session_defaults(spark, WRITING_DEFAULTS):
+        yield
+
+
 def publish_in_order(
     store: DocumentStore,
     result_sets: Sequence[ResultSet],
@@ -50,7 +66,7 @@ def publish_in_order(
         return store.prepare(result_set, builder.build(result_set), seasons=seasons)
 
     publications, steps = [], [partial(prepare, each) for each in result_sets]
-    with short_scans(store.spark), started_together(store.spark, steps) as running:
+    with bulk_writing(store.spark), started_together(store.spark, steps) as running:
         for prepared in running:
             publications.append(store.commit(prepared.result()))
             on_published(publications[-1])

@@ -10,6 +10,7 @@ from seasonstats.functions.rates import (
     TOTAL_BASES,
     needed_plate_appearances,
     rate,
+    rounded,
 )
 from seasonstats.functions.situations import BATTER_FAMILIES
 from seasonstats.operators.frames import columns_first
@@ -59,7 +60,8 @@ def daily_documents(games: DataFrame) -> DataFrame:
     """
     documents = with_season(latest_documents(games, BATTER_DAYS, keep_loaded_at=True))
     leading = ("id", *PLAYER_SEASON, "game_date", "opponent", *BATTING_COUNTS, "season_avg")
-    return columns_first(documents.withColumn("game_avg", rate("h", "ab", 3)), *leading, "game_avg")
+    game_avg = rounded("try_divide(h, ab)", 3)
+    return columns_first(documents.withColumn("game_avg", game_avg), *leading, "game_avg")
 
 
 def split_documents(splits: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seasonstats.functions.aggregates import decision_counts, row_count, sums
 from seasonstats.functions.innings import published_innings, thousandths
-from seasonstats.functions.rates import TIMES_ON_BASE, TOTAL_BASES, rate
+from seasonstats.functions.rates import TIMES_ON_BASE, TOTAL_BASES, rate, rounded
 from seasonstats.functions.situations import PITCHER_FAMILIES
 from seasonstats.operators.frames import columns_first
 from seasonstats.plans.documents import latest_documents, situation_documents
@@ -61,7 +61,7 @@ def season_documents(sheets: DataFrame, games: DataFrame, club_sheets: DataFrame
 def daily_documents(games: DataFrame) -> DataFrame:
     """One document per player and date, from the line that landed last; innings are rounded."""
     documents = with_season(latest_documents(games, PITCHER_DAYS))
-    return columns_first(documents.withColumn("ip", F.round("ip", 3)), "id", *PLAYER_SEASON)
+    return columns_first(documents.withColumn("ip", rounded("ip", 3)), "id", *PLAYER_SEASON)
 
 
 def split_documents(splits: DataFrame) -> DataFrame:

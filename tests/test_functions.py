@@ -100,3 +100,12 @@ def test_log_odds_round_trip_stays_strictly_between_0_and_1(spark):
     (low,), (middle,), (high,) = chances.select(from_log_odds(log_odds("chance"))).collect()
     assert 0 < low < middle < high < 1
     assert middle == pytest.approx(0.3)
+
+
+def test_quick_rounding_gives_the_very_doubles_of_round(spark):
+    odd = ["NaN", "Infinity", "-Infinity", "-0.0", "-0.0001", "1.0005", "1e308", "8796093022.2085"]
+    odd_values = spark.createDataFrame([(text,) for text in odd], "x string")
+    quotients = spark.range(200_000).selectExpr("try_divide(id % 100 - 20, id div 100 * 2) AS x")
+    values = quotients.union(odd_values.selectExpr("double(x)"))
+    both = values.withColumn("quick", rates.rounded("x", 3))
+    assert both.where("NOT string(quick) <=> string(round(x, 3))").collect() == []

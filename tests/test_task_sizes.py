@@ -3,6 +3,7 @@
 import re
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from seasonstats.jobs.export import reader_documents_export
@@ -10,13 +11,13 @@ from seasonstats.jobs.publishing import publish_in_order
 from seasonstats.operators import sizing
 from seasonstats.plans.batter import daily_documents
 from seasonstats.plans.games import LINE_KEY, day_totals
-from seasonstats.plans.result_sets import BATTER_DAYS
+from seasonstats.plans.result_sets import BATTER_DAYS, FIELDER_SEASONS
 from seasonstats.reports.form import batter_rolling_form
 from seasonstats.reports.streaks import hitting_streaks
 from seasonstats.sinks.store import DocumentStore
 from seasonstats.sinks.table import RevisedTable
 from seasonstats.sources.records import Records
-from seasonstats.sources.schemas import BATTER_DAILY
+from seasonstats.sources.schemas import BATTER_DAILY, FIELDING
 from seasonstats.streaming.ledger import LedgerEntry
 from seasonstats.streaming.workload import workload_alerts
 from tests.support.compare import assert_same_rows, rows_of
@@ -127,3 +128,14 @@ def test_streaks_run_in_tasks_of_bounded_size(spark, root, tasks):
     streaks = hitting_streaks(spark, root).select("player_id", "longest", "streaks", "closing")
     assert set(shuffle_widths(streaks)) == {tasks}
     assert_same_rows(rows_of(streaks), [(n, 10, 1, 10) for n in range(tasks)])
+
+
+def test_job_builds_no_dictionary_of_document_ids(spark, make_root, tmp_path):
+    line = {"player_id": 1, "season": 2025, "team": "Owls", "loaded_at": datetime(2025, 6, 1)}
+    root = make_root(fielding=[line | {"pos": str(n)} for n in range(400)])
+    inputs = {FIELDING: Records(spark, root).read(FIELDING)}
+    publish_in_order(DocumentStore(spark, str(tmp_path)), [FIELDER_SEASONS], inputs)
+    (file,) = tmp_path.rglob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    with_dictionary = {each["path_in_schema"] for each in columns if each["has_dictionary_page"]}
+    assert "team" in with_dictionary and "id" not in with_dictionary
