@@ -1,9 +1,7 @@
 """Words and shingles of many texts at once, as flat arrays."""
 
-import sys
 import unicodedata
 from collections.abc import Callable, Sequence
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,28 +20,31 @@ def from_code_points(codes: np.ndarray) -> str:
     return str(codes, "utf-32-le")
 
 
-@cache
-def _stand_ins(rule: Callable[[str], str]) -> np.ndarray:
-    """What ``rule`` makes of each code point; 0 for those that haven't been met yet."""
-    return np.zeros(sys.maxunicode + 1, np.uint32)
-
-
 class Alphabet:
     """Says which characters make up words, and what each is compared as.
 
     ``rule`` maps a character to its stand-in, which is a space for anything between words.
+
+    Every task gets a new copy of an alphabet and its rule. What it learns is therefore kept in the
+    alphabet and goes with the task; a cache in the worker would grow with each task that it runs.
     """
 
     def __init__(self, rule: Callable[[str], str]):
         self._rule = rule
+        # By code point; 0 for those not met yet. The last entry stands for all greater ones.
+        self._stand_ins = np.zeros(1, np.uint32)
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._rule,)
 
     def fold(self, codes: np.ndarray) -> np.ndarray:
-        table = _stand_ins(self._rule)
-        folded = table.take(codes)
+        folded = self._stand_ins.take(codes, mode="clip")
         if folded.min(initial=SPACE):
             return folded
-        new = np.unique(codes[folded == 0])
+        new = np.flatnonzero(np.bincount(codes[folded == 0]))
+        table = np.pad(self._stand_ins, (0, max(new[-1] + 2 - len(self._stand_ins), 0)))
         table[new] = [ord(self._rule(chr(code))) for code in new.tolist()]
+        self._stand_ins = table
         return table.take(codes)
 
 

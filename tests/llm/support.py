@@ -1,11 +1,14 @@
 """Invented texts, and plain versions of what the operators compute."""
 
+import gc
 import random
 import re
 import string
+import tracemalloc
 from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,3 +93,17 @@ def levenshtein(one: Sequence, other: Sequence) -> int:
         for across, partner in enumerate(other):
             row.append(min(above[across] + (char != partner), above[across + 1] + 1, row[-1] + 1))
     return row[-1]
+
+
+def bytes_left_by_tasks(task: Callable[[], object], times: int = 20) -> int:
+    """What a worker still holds after running a function that was shipped anew for each task."""
+    shipped = cloudpickle.dumps(task)
+    cloudpickle.loads(shipped)()
+    tracemalloc.start()
+    try:
+        for _ in range(times):
+            cloudpickle.loads(shipped)()
+        gc.collect()
+        return tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()

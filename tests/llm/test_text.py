@@ -9,7 +9,7 @@ from seasonstats.llm.arrays import slices
 from seasonstats.llm.edit_distance import edit_distance, within_edits
 from seasonstats.llm.overlap import shared_weights, tune_bands
 from seasonstats.llm.text import LETTERS_AND_DIGITS, Bags, Words, from_code_points, line_forms
-from tests.llm.support import Writer, levenshtein, shingles_of, words_of
+from tests.llm.support import Writer, bytes_left_by_tasks, levenshtein, shingles_of, words_of
 
 TEXTS = st.lists(st.text("aAbÉé語1 .\n_\0", max_size=30), max_size=6)
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -94,3 +94,7 @@ def test_distance_is_exact_up_to_its_limit_and_stops_there(seed):
     distance = levenshtein(one, other)
     for limit in (0, distance // 2, distance - 1, distance, distance + 1, 2 * distance):
         assert edit_distance(one, other, limit) == min(distance, limit + 1)
+
+
+def test_alphabets_that_arrive_with_tasks_leave_no_memory_behind():
+    assert bytes_left_by_tasks(lambda: Words(["Some words", "𝐀 한글"]).hashed()) < 1 << 20
