@@ -1,5 +1,6 @@
 """Hashing and ragged-array helpers for the numpy code inside tasks."""
 
+import gc
 from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
@@ -34,6 +35,11 @@ def mix_narrow(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``; numpy is several times quicker at dividing by a constant."""
+    return values - values // divisor * divisor
+
+
 def seeds(count: int, first: int = 0) -> np.ndarray:
     """``count`` fixed random 64-bit values, from number ``first`` of an endless series."""
     return mix(np.arange(first + 1, first + count + 1, dtype=np.uint64) * np.uint64(GOLDEN))
@@ -63,6 +69,11 @@ def run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
+def run_counts(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How many ``flags`` are set in each of the non-empty runs that begin at ``starts``."""
+    return np.add.reduceat(flags, starts, dtype=np.uint32).astype(np.int64)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into stretches whose sizes add up to about ``limit``. No row is cut."""
     stretch = bounds_of(sizes)[:-1] // limit
@@ -78,6 +89,13 @@ def reuse_freed_memory() -> None:
     np.empty(12 << 20, np.uint8)
 
 
+@cache
+def settle_imports() -> None:
+    """Spare a worker walking all objects of the imported libraries for garbage after every task."""
+    gc.collect()
+    gc.freeze()
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     powers = np.empty(count, np.uint64)
     powers[0] = known = 1

@@ -1,28 +1,53 @@
 """Testing thousands of pairs of short texts against their limits of edits at once.
 
 Only a band of diagonals can hold an alignment within the limit. The bands of all pairs advance
-together as bit vectors (Hyyrö, 2003), and a pair leaves as soon as it has used up its edits.
+together as one bit vector (Hyyrö, 2003), and a pair leaves as soon as its verdict is certain.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from seasonstats.llm.arrays import bounds_of, run_sums
+from seasonstats.llm.arrays import bounds_of, owners_of, ranges, run_sums
 from seasonstats.llm.edit_distance import within_edits
 from seasonstats.llm.text import code_points
 
-# A band is held in words of this many bits, which can be read from any bit of a byte on.
-WORD_BITS = 56
-WORD = (1 << WORD_BITS) - 1
+# A band takes up whole words. Its last byte stays empty, to keep it apart from the next band.
+WORD = np.dtype("<u4")
+WORD_BITS = 8 * WORD.itemsize
 # Rarer characters than this many share a class with another, which can only hide edits.
 CLASSES = 64
 # Pairs advance by this many characters between two looks at their edits.
-STRIDE = 16
+STRIDE = 32
+# Common beginnings and ends are compared this many characters at a time.
+WINDOW = 64
 # Fewer pairs than this are quicker one by one.
 FEW_PAIRS = 4
 
 
+def _vector(words: np.ndarray) -> int:
+    return int.from_bytes(words.tobytes(), "little")
+
+
+def _words_of(vector: int, count: int) -> np.ndarray:
+    return np.frombuffer(vector.to_bytes(count * WORD.itemsize, "little"), WORD)
+
+
+def _advance(
+    matches: np.ndarray, rises: int, falls: int, goals: int, inside: int
+) -> tuple[int, int, int]:
+    """The bands after a row of ``matches`` for each step, and at each goal its free steps."""
+    saved = 0
+    for step, equal in enumerate(map(_vector, matches)):
+        equal >>= step % 8
+        free = (equal | ((equal & rises) + rises) ^ rises | falls) & inside
+        gains, below = falls | (free | rises) ^ inside, free >> 1
+        rises, falls = (free & rises | (below | gains) ^ inside) & inside, below & gains
+        saved += free & goals
+    return rises, falls, saved
+
+
 class PackedTexts:
     """Texts laid end to end, with a bit vector of the places of each class of characters."""
 
@@ -34,10 +59,12 @@ class PackedTexts:
         self._starts = bounds_of(self.lengths)[:-1] + margin
         codes = code_points("".join(texts))
         ranks = np.argsort(np.argsort(-np.bincount(codes)))
-        self._has_rare = run_sums((ranks >= CLASSES).take(codes), self.lengths)
-        self._classes = np.pad((ranks % CLASSES).astype(np.uint8).take(codes), margin)
-        places = np.empty((CLASSES, -(-len(self._classes) // 8)), np.uint8)
-        places[0], known = 0xFF, 1
+        marked = (ranks % CLASSES + CLASSES * (ranks >= CLASSES)).astype(np.uint8).take(codes)
+        self._has_rare = run_sums(marked >= CLASSES, self.lengths)
+        self._classes = np.pad(marked & CLASSES - 1, margin)
+        # One more class is everywhere. It follows the end of a text, where steps cost nothing.
+        places = np.empty((CLASSES + 1, -(-len(self._classes) // 8)), np.uint8)
+        places[[0, CLASSES]], known = 0xFF, 1
         # Each bit of the classes' numbers splits the places that the lower bits have told apart.
         while known < CLASSES:
             has_bit = np.packbits(self._classes & known, bitorder="little")
@@ -45,7 +72,7 @@ class PackedTexts:
             places[:known] &= ~has_bit
             known *= 2
         self._class_bytes = np.int64(places.shape[1])
-        self._words = np.ndarray(places.size - 7, "<i8", places, strides=(1,))
+        self._words = np.ndarray(places.size - WORD.itemsize + 1, WORD, places, strides=(1,))
 
     def within_edits(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """For the texts at each pair of places, whether their distance is within its limit."""
@@ -54,53 +81,73 @@ class PackedTexts:
         limits = np.minimum(limits, self.lengths[longer])
         possible = self.lengths[longer] - self.lengths[shorter] <= limits
         unsure = self._has_rare[ones] | self._has_rare[others]
-        # Few pairs need a wide band, so widths are rounded up for more of them to share steps.
-        widths = 1 << np.frexp(limits // WORD_BITS)[1]
-        for width in np.unique(widths[possible]).tolist():
-            own = np.flatnonzero(possible & (widths == width))
-            edits, unfinished = self._least_edits(shorter[own], longer[own], limits[own], width)
-            possible[own] = edits <= limits[own]
-            unsure[own[unfinished]] = True
+        if len(own := np.flatnonzero(possible)) < FEW_PAIRS:
+            unsure[own] = True
+        else:
+            possible[own] = self._least_edits(shorter[own], longer[own], limits[own]) <= limits[own]
         for at in np.flatnonzero(possible & unsure):
             one, other = self._texts[ones[at]], self._texts[others[at]]
             possible[at] = within_edits(one, other, int(limits[at]))
         return possible
 
+    def _common(
+        self, ones: np.ndarray, others: np.ndarray, most: np.ndarray, step: int
+    ) -> np.ndarray:
+        """How many characters agree, up to ``most``, going by ``step`` from each pair of places."""
+        windows = sliding_window_view(self._classes[::step], WINDOW)
+        if step < 0:
+            ones, others = (len(self._classes) - 1 - places for places in (ones, others))
+        common, going = np.zeros_like(most), np.flatnonzero(most)
+        while len(going):
+            done = common[going]
+            differs = windows[ones[going] + done] != windows[others[going] + done]
+            stops = differs.any(axis=1)
+            common[going] = done + np.where(stops, differs.argmax(axis=1), WINDOW)
+            going = going[~stops & (common[going] < most[going])]
+        return np.minimum(common, most)
+
     def _least_edits(
-        self, shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray, width: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair's edits, counted until they pass its limit; and the few left unfinished."""
+        self, shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """Each pair's edits, counted until they pass its limit or no longer can."""
         lengths = self.lengths[shorter]
         edits = self.lengths[longer] - lengths
+        starts, other_starts = self._starts[shorter], self._starts[longer]
+        # A common beginning or end costs nothing, and is much of a near copy.
+        head = self._common(starts, other_starts, lengths, 1)
+        starts, other_starts, lengths = starts + head, other_starts + head, lengths - head
+        lasts = starts + lengths - 1, other_starts + lengths + edits - 1
+        lengths -= self._common(*lasts, lengths, -1)
+
+        # Every band begins at a whole byte, so that one shift moves them all on by a character.
         slack = (limits - edits) // 2
-        offsets = np.arange(width)[:, None] * WORD_BITS
+        first_bytes = (other_starts - slack) // 8
+        before = other_starts - 8 * first_bytes
+        # The goal is the diagonal that ends where both texts do. Along it, edits never decrease.
+        goals = before + edits
+        widths = (goals + slack + 8) // WORD_BITS + 1
+        going, done = np.flatnonzero(edits + lengths > limits), 0
+        owners, words = going[owners_of(widths[going])], ranges(np.zeros_like(going), widths[going])
+        offsets = first_bytes[owners] + words * WORD.itemsize
 
         def lowest(bits: np.ndarray) -> np.ndarray:
-            return (1 << np.clip(bits - offsets, 0, WORD_BITS)) - 1
+            return ((1 << np.clip(bits[owners] - words * WORD_BITS, 0, WORD_BITS)) - 1).astype(WORD)
 
-        # The goal is the diagonal that ends where both texts do. Along it, edits never decrease.
-        goal = lowest(slack + edits + 1) ^ lowest(slack + edits)
-        falls = lowest(slack)
-        rises, going, done = falls ^ WORD, np.arange(len(limits)), 0
-        while len(going) >= FEW_PAIRS:
-            steps = np.arange(done, done + STRIDE)[:, None]
-            bits = self._starts[longer[going]] - slack[going] + steps
-            classes = self._classes[self._starts[shorter[going]] + steps]
-            firsts = classes * self._class_bytes + (bits >> 3)
-            free_steps = self._words[firsts[:, None] + offsets // 8] >> (bits & 7)[:, None]
-            for free in free_steps:
-                sums = (free & rises) + rises
-                for word in range(1, width):
-                    sums[word] += sums[word - 1] >> WORD_BITS
-                free |= sums ^ rises | falls
-                free &= WORD
-                gains, below = falls | ~(free | rises), free >> 1
-                if width > 1:
-                    below[:-1] |= (free[1:] & 1) << WORD_BITS - 1
-                rises, falls = (free & rises | ~(below | gains)) & WORD, below & gains
-            costly = ~(free_steps & goal).any(axis=1) & (steps < lengths[going])
-            edits[going] += costly.sum(axis=0)
+        falls, inside = lowest(before), lowest(widths * WORD_BITS - 8)
+        bands = np.stack([inside ^ falls, falls, lowest(goals + 1) ^ lowest(goals), inside])
+        while len(going):
+            steps, sizes = np.arange(done, done + STRIDE)[:, None], widths[going]
+            classes = self._classes.take(starts[going] + steps)
+            classes[steps >= lengths[going]] = CLASSES
+            places = (classes * self._class_bytes + steps // 8).take(owners_of(sizes), axis=1)
+            advanced = _advance(self._words[places + offsets], *map(_vector, bands))
+            bands[0], bands[1], saved = (_words_of(vector, len(offsets)) for vector in advanced)
+            byte, bit = np.divmod(bounds_of(sizes)[:-1] * WORD_BITS + goals[going], 8)
+            low, high = saved.view(np.uint8)[np.stack([byte, byte + 1])]
+            edits[going] += STRIDE - (low >> bit | high << 8 - bit)
             done += STRIDE
-            stays = np.flatnonzero((edits[going] <= limits[going]) & (lengths[going] > done))
-            going, rises, falls, goal = (x.take(stays, -1) for x in (going, rises, falls, goal))
-        return edits, going
+            spare = limits[going] - edits[going]
+            stays = (spare >= 0) & (lengths[going] - done > spare)
+            going, kept = going[stays], np.repeat(stays, sizes)
+            bands, offsets = bands.compress(kept, axis=1), offsets[kept]
+        return edits

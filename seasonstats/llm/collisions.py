@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.llm.arrays import bounds_of
-from seasonstats.llm.frames import MAX_PARTITIONS, PARTITION_BYTES, limit_batches, sliced, strings
+from seasonstats.llm.arrays import bounds_of, remainders, settle_imports
+from seasonstats.llm.frames import MAX_PARTITIONS, PARTITION_BYTES, decoded, limit_batches, sliced
 from seasonstats.llm.overlap import reaches
 from seasonstats.llm.salting import join_figures, salted, salts_in_use
 from seasonstats.workspace import keeps_only_result, materialize
 
 ENTRY_BYTES = 16
+# About what an entry takes up in a task once it is a row.
+ROW_BYTES = 64
 # Longer lines count as this long, which only lets more of them meet. Length 0 marks a crowd.
 LENGTH_MASK = np.uint64(0xFFFF)
 # The entries of this many bands are on disk at a time; the texts are read again for the next.
@@ -66,7 +68,7 @@ def _packed_chunk(parts: list[tuple], shards: int) -> pa.RecordBatch:
     entries[crowded, 0] &= ~LENGTH_MASK
     # A crowd is dealt over all shards. One of it tells the bucket's own shard that it is shared.
     homes[dealt] = entries[dealt, 1]
-    homes = (homes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    homes = remainders(homes, np.uint64(shards)).astype(np.min_scalar_type(shards))
     sizes = np.bincount(homes)
     in_use = np.flatnonzero(sizes)
     offsets = (bounds_of(sizes[in_use]) * ENTRY_BYTES).astype(np.int32)
@@ -82,13 +84,14 @@ def _packed(
     parts, lines = [], 0
     for batch in batches:
         for part in sliced(batch["text"]):
-            parts.append(bucketer(strings(batch["text"][part]), bands))
+            parts.append(bucketer(decoded(batch["text"][part]), bands))
             lines += len(parts[-1][0])
             if lines >= CHUNK_LINES:
                 yield _packed_chunk(parts, shards)
                 parts, lines = [], 0
     if lines:
         yield _packed_chunk(parts, shards)
+        settle_imports()
 
 
 def _runs(keys: np.ndarray, length_ratio: float) -> tuple[np.ndarray, np.ndarray]:
@@ -135,9 +138,18 @@ def _shard_members(entries: np.ndarray, length_ratio: float) -> np.ndarray:
     return np.stack([ids, np.repeat(names, sizes)], axis=1)[np.repeat(crowded | (sizes > 1), sizes)]
 
 
+def _joined_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Buffer]]:
+    """Each shard of each batch with its packs, which lie end to end in the batch's memory."""
+    for batch in filter(len, batches):
+        shards, packs = batch["shard"].to_numpy(), batch["entries"].cast(pa.large_binary())
+        _, offsets, entries = packs.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[packs.offset :]
+        for first, end in pairwise(bounds_of(_run_sizes(shards[1:] == shards[:-1]))):
+            yield shards[first], entries[offsets[first] : offsets[end]]
+
+
 def _members(length_ratio: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for _, packs in groupby(rows, itemgetter(0)):
+    for _, packs in groupby(_joined_packs(batches), itemgetter(0)):
         entries = np.frombuffer(b"".join(pack for _, pack in packs), np.uint64).reshape(-1, 2)
         members = _shard_members(entries, length_ratio).view(np.int64)
         yield pa.record_batch(list(members.T), ["id", "bucket"])
@@ -145,32 +157,42 @@ def _members(length_ratio: float, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 @keeps_only_result
 def shared_buckets(
-    texts: DataFrame, bucketer: Bucketer, bands: int, length_ratio: float
+    texts: DataFrame, bucketer: Bucketer, bands: int, length_ratio: float, lines: int | None = None
 ) -> DataFrame:
     """The ``id`` of each line of ``texts`` that collides with another, and its ``shared`` buckets.
 
     Two lines have one of those in common whenever ``bucketer`` gave them a common bucket and the
     shorter one has ``length_ratio`` of the other's length. Ids must be hashes of the lines.
+
+    The number of ``lines`` sizes the shuffles. Unless it is given, counting them costs a scan.
     """
-    spark, texts = texts.sparkSession, texts.select("text")
+    spark = texts.sparkSession
     limit_batches(spark)
-    (lines,) = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()
+    if lines is None:
+        (lines,) = texts.agg(F.sum(F.array_size(F.split("text", "\n")))).first()
+    texts = texts.selectExpr("binary(coalesce(text, '')) AS text")
     passes = -(-bands // BANDS_AT_ONCE)
     size = (lines or 0) * ENTRY_BYTES * bands // passes
     shards = max(size // SHARD_BYTES, MIN_SHARDS)
-    tasks = max(min(size // PARTITION_BYTES, MAX_PARTITIONS), spark.sparkContext.defaultParallelism)
+
+    def tasks(n_bytes: int) -> int:
+        needed = min(n_bytes // PARTITION_BYTES, MAX_PARTITIONS)
+        return max(needed, spark.sparkContext.defaultParallelism)
+
+    def by_id(rows: DataFrame, count: int) -> DataFrame:
+        return rows.repartition(tasks(count * ROW_BYTES), "id")
 
     def members(number: int) -> DataFrame:
         own = range(bands * number // passes, bands * (number + 1) // passes)
         pack = partial(_packed, bucketer, own, shards)
         packs = texts.mapInArrow(pack, "shard long, entries binary")
-        in_order = packs.repartition(tasks, "shard").sortWithinPartitions("shard")
+        in_order = packs.repartition(tasks(size), "shard").sortWithinPartitions("shard")
         found = in_order.mapInArrow(partial(_members, length_ratio), "id long, bucket long")
         return materialize(found)
 
     found = reduce(DataFrame.union, map(members, range(passes)))
-    found = salted(materialize(found.repartition(tasks, "id").distinct()), "id")
+    found = salted(materialize(by_id(found, found.count()).distinct()), "id")
     # No shard saw the whole of a crowd, so only now can it be named by its least member.
     names = found.groupBy("bucket").agg(F.min("id").alias("name"), salts_in_use())
-    named = join_figures(found, names, "bucket").repartition(tasks, "id")
+    named = by_id(join_figures(found, names, "bucket"), found.count())
     return named.groupBy("id").agg(F.collect_set("name").alias("shared"))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from seasonstats.llm.arrays import mix, mix_narrow, seeds
+from seasonstats.llm.arrays import mix, mix_narrow, remainders, seeds
 from seasonstats.llm.overlap import Banding, tune_bands
 from seasonstats.llm.text import Bags
 
@@ -20,6 +20,10 @@ MAX_HASHES = 256
 IN_ZONE = 0.95
 # A place in a text is counted in zones, with this many of its 32 bits as the fraction.
 FRACTION_BITS = 28
+# No more empty bins than this ask all their donors at once.
+FEW_BINS = 128
+# Chains of steps go over this many codes at a time, which stay in the processor's nearer cache.
+CACHED_CODES = 1 << 15
 
 EMPTY = np.iinfo(np.uint32).max
 
@@ -44,21 +48,27 @@ def _minhash(features: Bags, bins: int) -> np.ndarray:
     least = np.full(len(features.sizes) * bins, EMPTY, np.uint32)
     np.minimum.at(least, cells, features.values)
     signatures, empty = least.copy(), np.flatnonzero(least == EMPTY)
-    columns = empty % bins
+    columns = remainders(empty, bins)
     for steps in _donors(bins):
-        if not len(empty):
+        if len(empty) <= FEW_BINS:
             break
         signatures[empty] = given = least.take(empty + steps.take(columns))
         still = np.flatnonzero(given == EMPTY)
         empty, columns = empty.take(still), columns.take(still)
+    offers = least.take(empty[:, None] + _donors(bins).T[columns])
+    signatures[empty] = offers[np.arange(len(empty)), (offers != EMPTY).argmax(axis=1)]
     return signatures.reshape(-1, bins)
 
 
 def _window_sums(codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """Along the first axis, the weighted sum of the codes from each place on."""
-    sums = codes * factors[0]
-    for offset, factor in enumerate(factors[1:], 1):
-        sums[:-offset] += codes[offset:] * factor
+    sums = np.empty_like(codes)
+    for start in range(0, len(codes), CACHED_CODES):
+        end = start + CACHED_CODES
+        part = np.multiply(codes[start:end], factors[0], out=sums[start:end])
+        for offset, factor in enumerate(factors[1:], 1):
+            later = codes[start + offset : end + offset]
+            part[: len(later)] += later * factor
     return sums
 
 
@@ -89,13 +99,19 @@ class GramBands(NamedTuple):
         # A text is read as a ring, so that its ends are in as many n-grams as its middle.
         seams = starts + np.arange(-overlap, overlap)[:, None] % sizes
         grams[seams[:overlap]] = _window_sums(texts.values[seams], factors)[:overlap]
-        places = np.arange(len(grams), dtype=np.uint32)
-        places -= np.repeat(starts.astype(np.uint32), sizes)
-        places *= np.repeat(((self.zones << FRACTION_BITS) // sizes).astype(np.uint32), sizes)
-        # Each n-gram has zone borders of its own.
-        places += grams >> np.uint32(32 - FRACTION_BITS)
-        grams += places >> np.uint32(FRACTION_BITS)
-        return Bags(mix_narrow(grams), sizes)
+        origins = np.repeat(starts.astype(np.uint32), sizes)
+        paces = np.repeat(((self.zones << FRACTION_BITS) // sizes).astype(np.uint32), sizes)
+        for start in range(0, len(grams), CACHED_CODES):
+            end = min(start + CACHED_CODES, len(grams))
+            places = np.arange(start, end, dtype=np.uint32)
+            places -= origins[start:end]
+            places *= paces[start:end]
+            # Each n-gram has zone borders of its own.
+            places += grams[start:end] >> np.uint32(32 - FRACTION_BITS)
+            places >>= np.uint32(FRACTION_BITS)
+            places += grams[start:end]
+            grams[start:end] = mix_narrow(places)
+        return Bags(grams, sizes)
 
     def buckets(self, texts: Bags, bands: range) -> np.ndarray:
         """A row of buckets in these ``bands`` for the code points of each non-empty text.

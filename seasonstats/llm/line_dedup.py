@@ -8,11 +8,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonstats.llm.arrays import SpanHasher, bounds_of, mix, ranges, run_sums, seeds
+from seasonstats.llm.arrays import SpanHasher, bounds_of, mix, ranges, run_counts, seeds
 from seasonstats.llm.banded_edits import PackedTexts
 from seasonstats.llm.collisions import shared_buckets
 from seasonstats.llm.edit_distance import edit_distances, within_edits
-from seasonstats.llm.frames import document_key, keyed_texts, measured_broadcasts, with_findings
+from seasonstats.llm.frames import document_key, measured_broadcasts, with_findings
 from seasonstats.llm.gram_bands import GramBands
 from seasonstats.llm.linking import Verifier
 from seasonstats.llm.overlap import shared_weights
@@ -63,10 +63,9 @@ def simhash(words: Bags, blocks: int, block_bits: int) -> np.ndarray:
     signatures = np.empty((len(words.sizes), blocks), np.uint64)
     for block, seed in enumerate(seeds(blocks) | np.uint64(1)):
         votes = words.values * seed < np.uint64(VOTING_SHARE * 2**64)
-        voters = run_sums(votes.astype(np.int32), words.sizes)
+        voters = run_counts(votes, words.bounds[:-1])
         too_few = voters < MIN_VOTERS
-        voting = np.flatnonzero(votes | np.repeat(too_few, words.sizes))
-        ballots = mix(words.values[voting] + seed)
+        ballots = mix(words.values.compress(votes | np.repeat(too_few, words.sizes)) + seed)
         voters = np.where(too_few, words.sizes, voters)
         signatures[:, block] = _majority(ballots, voters, block_bits // 8)
     return signatures
@@ -77,12 +76,13 @@ def sketch_lines(texts: list[str], blocks: int, block_bits: int) -> Sketches:
     forms = line_forms(texts, LETTERS_AND_ZEROS)
     has_letter = np.maximum.reduceat(forms.values, forms.bounds[:-1]) > ord("0")
     forms = forms.where(has_letter)
-    spaces = np.flatnonzero(forms.values == ord(" "))
-    n_words = np.diff(np.searchsorted(spaces, forms.bounds)) - 1
+    is_space = forms.values == ord(" ")
+    n_words = run_counts(is_space, forms.bounds[:-1]) - 1
     if not blocks:
         return Sketches(has_letter, forms, np.empty((len(n_words), 0), np.uint64), n_words)
-    before = np.flatnonzero(np.diff(spaces) > 1)
-    words = Bags(SpanHasher(forms.values)(spaces[before] + 1, spaces[1:][before]), n_words)
+    spaces = np.flatnonzero(is_space)
+    starts, ends = spaces[:-1] + 1, spaces[1:]
+    words = Bags(SpanHasher(forms.values)(starts, ends)[starts < ends], n_words)
     buckets = simhash(words.counted()[0], blocks, block_bits) + seeds(blocks)
     return Sketches(has_letter, forms, mix(buckets), n_words)
 
@@ -150,12 +150,12 @@ def _copied_lines(
 ) -> DataFrame:
     scheme = GramBands.tuned(similarity, recall)
     bucketer = partial(band_lines, scheme, block_bits)
-    banded = shared_buckets(keyed_texts(docs), bucketer, scheme.banding.bands + blocks, similarity)
+    banded = partial(shared_buckets, docs, bucketer, scheme.banding.bands + blocks, similarity)
     # The blocks have travelled with the bands, so a line needs no buckets beside the shared ones.
     sketcher = partial(sketch_lines, blocks=0, block_bits=block_bits)
     comparer = EditComparer(similarity)
-    copies = repeated_units(docs, "\n", sketcher, 0, comparer, banded).where("NOT is_first")
-    return copies.groupBy("key").agg(F.collect_set("position").alias("at"))
+    repeats = repeated_units(docs, "\n", sketcher, 0, comparer, banded, with_extents=False)
+    return repeats.where("NOT is_first").groupBy("key").agg(F.collect_set("position").alias("at"))
 
 
 def _without_lines(positions: Column) -> Column:

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from seasonstats.llm.arrays import SpanHasher, bounds_of, owners_of, ranges
+from seasonstats.llm.arrays import SpanHasher, bounds_of, owners_of, ranges, run_counts
 
 SPACE = ord(" ")
 NEWLINE = ord("\n")
@@ -126,5 +126,4 @@ def line_forms(texts: Sequence[str], alphabet: Alphabet) -> Bags:
     kept = codes != SPACE
     kept[:-1] = kept[:-1] | kept[1:]
     kept[ends] = True
-    ends -= np.searchsorted(np.flatnonzero(~kept), ends)
-    return Bags(codes[kept], np.diff(ends, prepend=-1))
+    return Bags(codes[kept], run_counts(kept, np.append(0, ends + 1)[:-1]))

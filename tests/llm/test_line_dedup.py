@@ -23,6 +23,7 @@ from tests.llm.support import (
     ODD_TEXTS,
     Writer,
     assert_clashing_columns_survive,
+    bytes_left_by_tasks,
     documents,
     least_connected,
     levenshtein,
@@ -191,3 +192,34 @@ def test_every_simhash_block_travels_with_the_bands_wherever_they_are_cut():
         stretches = range(cut), range(cut, count + 6)
         parts = [band_lines(scheme, 32, lines, bands)[2] for bands in stretches]
         assert np.array_equal(np.hstack(parts)[:, count:], sketch_lines(lines, 6, 32).buckets)
+
+
+def test_tasks_that_hash_lines_leave_no_memory_behind():
+    scheme = GramBands.tuned(0.9, 0.9)
+    bands = range(scheme.banding.bands + 6)
+    assert bytes_left_by_tasks(lambda: band_lines(scheme, 32, ["some words"], bands)) < 1 << 20
+
+
+def test_lines_without_copy_or_collision_are_left_out_before_linking(spark, monkeypatch):
+    counts, join = [], linking._in_shared_buckets
+
+    def watched(items):
+        counts.append(items.count())
+        return join(items)
+
+    monkeypatch.setattr(linking, "_in_shared_buckets", watched)
+    writer = Writer(9)
+    lines = [writer.words(30) for _ in range(200)]
+    result = dedup_lines(documents(spark, enumerate([*lines, writer.altered(lines[0]), lines[1]])))
+    assert counts == [3]
+    assert {row.doc_id for row in result.where("n_removed > 0").collect()} == {200, 201}
+
+
+def test_invalid_bytes_stand_between_words(spark):
+    writer = Writer(10)
+    line = writer.words(30)
+    # The corruptions are made up for the test.
+    broken = writer.altered(line).encode().replace(b" ", b"\xff\xe2\x82")
+    rows = [(1, line.encode()), (2, b"own words\xe2\n" + broken)]
+    docs = table(spark, rows, "doc_id long, raw binary").selectExpr("doc_id", "string(raw) AS text")
+    assert dict(dedup_lines(docs).select("doc_id", "n_removed").collect()) == {1: 0, 2: 1}
