@@ -1,12 +1,13 @@
 import pytest
 
 from seasonstats.llm.frames import keyed_texts
-from seasonstats.llm.passage_dedup import cut_spans, dedup_passages
+from seasonstats.llm.passage_dedup import JaccardComparer, cut_spans, dedup_passages
 from seasonstats.llm.spliced_passages import copied_windows
 from tests.llm.support import (
     ODD_TEXTS,
     Writer,
     assert_clashing_columns_survive,
+    bytes_left_by_tasks,
     documents,
     words_of,
 )
@@ -94,3 +95,7 @@ def test_copied_passage_is_one_span_however_many_windows_it_has(spark):
         copied_windows(texts, nothing, 50).select("key.id", "start", "end").collect(),
         [(None, 0, len(one)), (7, 0, len(other)), (7, len(copy) - len(one), len(copy))],
     )
+
+
+def test_tasks_that_compare_paragraphs_leave_no_memory_behind():
+    assert bytes_left_by_tasks(lambda: JaccardComparer(5, 0.8).prepare(["some words"])) < 1 << 20
