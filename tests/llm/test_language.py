@@ -3,12 +3,20 @@ import re
 from collections import Counter, defaultdict
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 
 from seasonstats.llm.frames import read_table
-from seasonstats.llm.language import identify_language, train_language_model
+from seasonstats.llm.language import _word_tallies, identify_language, train_language_model
 from seasonstats.llm.queries import predicted_languages
-from tests.llm.support import ODD_TEXTS, Writer, assert_clashing_columns_survive, documents, table
+from tests.llm.support import (
+    ODD_TEXTS,
+    Writer,
+    assert_clashing_columns_survive,
+    bytes_left_by_tasks,
+    documents,
+    table,
+)
 from tests.support.compare import dicts_of
 
 LABELLED = "lang string, text string"
@@ -88,3 +96,8 @@ def test_empty_tables(spark):
     model = train_language_model(table(spark, [], LABELLED))
     assert identify_language(documents(spark, [(1, "word")]), model).first().lang_pred == "und"
     assert identify_language(documents(spark, []), model).collect() == []
+
+
+def test_tasks_that_count_words_leave_no_memory_behind():
+    batch = pa.record_batch([["en"], ["some words"]], ["lang", "text"])
+    assert bytes_left_by_tasks(lambda: list(_word_tallies([batch]))) < 1 << 20
